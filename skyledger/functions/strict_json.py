@@ -12,15 +12,11 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from skyledger.schemas import DOUBLE, LONG, STRING, struct_of
 
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "true",
-    "columnNameOfCorruptRecord": "unread",
-}
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'true', 'columnNameOfCorruptRecord', 'unread')"
 
 
-def read_object(text: Column, schema: StructType) -> Column:
-    """Read text that is exactly one JSON object as ``schema``; anything else gives null.
+def read_object(column: str, schema: StructType) -> Column:
+    """Read a column whose text is exactly one JSON object as ``schema``; anything else gives null.
 
     A bare NaN is allowed. A value that is NaN or of the wrong JSON type becomes null and costs nothing
     around it. The schema may hold structs, arrays, strings, longs and doubles.
@@ -30,31 +26,22 @@ def read_object(text: Column, schema: StructType) -> Column:
     """
     # The text is read as the first of two array elements. The second holds the text's own hash, which
     # the text cannot imitate, so finding it in place proves that the text is one whole value.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    seal = f"xxhash64(`{column}`)"
+    sealed = f"""concat('{{"items":[', `{column}`, ',{{"seal":', string({seal}), '}}]}}')"""
 
-    def parse(item_type: DataType) -> Column:
-        return F.from_json(sealed, struct_of(items=ArrayType(item_type), unread=STRING), _OPTIONS)
+    def attempt(item: DataType, found_seal: str, convert: Callable[[str, DataType], str], otherwise: str) -> str:
+        parsed = f"from_json({sealed}, 'items array<{item.simpleString()}>, unread string', {_OPTIONS})"
+        is_whole = f"it.unread IS NULL AND size(it.items) = 2 AND {found_seal} = {seal}"
+        return _once(parsed, f"if({is_whole}, {convert('get(it.items, 0)', schema)}, {otherwise})")
 
-    def is_whole(parsed: Column, found_seal: Column) -> Column:
-        return parsed["unread"].isNull() & (F.size(parsed["items"]) == 2) & (found_seal == seal)
+    tolerant = attempt(VariantType(), "try_variant_get(get(it.items, 1), '$.seal', 'long')", _from_variant, "NULL")
+    typed_item = struct_of(_text_as_variant(schema), seal=LONG)
+    return F.expr(attempt(typed_item, "get(it.items, 1).seal", _from_typed, tolerant))
 
-    def from_variants(parsed: Column) -> Column:
-        found_seal = F.try_variant_get(F.get(parsed["items"], 1), "$._seal", "long")
-        return F.when(is_whole(parsed, found_seal), _from_variant(F.get(parsed["items"], 0), schema))
 
-    def from_typed(parsed: Column) -> Column:
-        found_seal = F.get(parsed["items"], 1)["_seal"]
-        return F.when(is_whole(parsed, found_seal), _from_typed(F.get(parsed["items"], 0), schema)).otherwise(
-            _once(parse(VariantType()), from_variants)
-        )
-
-    return _once(parse(struct_of(_text_as_variant(schema), _seal=LONG)), from_typed)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` one time, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+def _once(value: str, use: str) -> str:
+    """Evaluate ``value`` one time, however often ``use`` refers to it as ``it``."""
+    return f"transform(array({value}), it -> {use})[0]"
 
 
 def _text_as_variant(kind: DataType) -> DataType:
@@ -66,33 +53,32 @@ def _text_as_variant(kind: DataType) -> DataType:
     return VariantType() if kind == STRING else kind
 
 
-def _from_typed(value: Column, kind: DataType) -> Column:
+def _from_typed(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
-        fields = [_from_typed(value[field.name], field.dataType).alias(field.name) for field in kind]
-        return F.when(value.isNotNull(), F.struct(fields))
+        return _rebuild(value, kind, _from_typed)
     if isinstance(kind, ArrayType):
-        return F.transform(value, lambda element: _from_typed(element, kind.elementType))
+        return f"transform({value}, it -> {_from_typed('it', kind.elementType)})"
     if kind == STRING:
         return _from_variant(value, kind)
     return _finite(value) if kind == DOUBLE else value
 
 
-def _from_variant(value: Column, kind: DataType) -> Column:
+def _from_variant(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
-
-        def convert(members: Column) -> Column:
-            fields = [_from_variant(members[field.name], field.dataType).alias(field.name) for field in kind]
-            return F.when(members.isNotNull(), F.struct(fields))
-
-        return _once(value.try_cast(struct_of(**dict.fromkeys(kind.names, VariantType()))), convert)
+        members = struct_of(**dict.fromkeys(kind.names, VariantType())).simpleString()
+        return _once(f"try_cast({value} AS {members})", _rebuild("it", kind, _from_variant))
     if isinstance(kind, ArrayType):
-        elements = value.try_cast(ArrayType(VariantType()))
-        return F.transform(elements, lambda element: _from_variant(element, kind.elementType))
-    json_type = F.schema_of_variant(value)
+        return f"transform(try_cast({value} AS array<variant>), it -> {_from_variant('it', kind.elementType)})"
+    converted = f"try_cast({value} AS {kind.simpleString()})"
     if kind == DOUBLE:
-        return F.when(~json_type.isin("STRING", "BOOLEAN"), _finite(value.try_cast(kind)))
-    return F.when(json_type == kind.simpleString().upper(), value.try_cast(kind))
+        return f"if(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, {_finite(converted)})"
+    return f"if(schema_of_variant({value}) = '{kind.simpleString().upper()}', {converted}, NULL)"
+
+
+def _rebuild(value: str, kind: StructType, convert: Callable[[str, DataType], str]) -> str:
+    fields = ", ".join(f"'{field.name}', {convert(f'{value}.{field.name}', field.dataType)}" for field in kind)
+    return f"if({value} IS NULL, NULL, named_struct({fields}))"
 
 
-def _finite(number: Column) -> Column:
-    return F.when(F.abs(number) < float("inf"), number)
+def _finite(number: str) -> str:
+    return f"if(abs({number}) < double('infinity'), {number}, NULL)"

@@ -97,20 +97,15 @@ def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ())
     """
     given = {field.name: field.dataType for field in rows.schema}
     problems = [f"unknown column {name}" for name in given if name not in schema.names]
-    columns = []
     for field in schema:
         name, wanted = field.name, field.dataType
         if name not in given and name not in optional:
             problems.append(f"missing column {name}")
         elif name in given and not _fits(given[name], wanted):
             problems.append(f"{name} is {given[name].simpleString()}, not {wanted.simpleString()}")
-        value = F.col(name) if name in given else F.lit(None)
-        if given.get(name) != wanted:
-            value = value.cast(wanted)
-        columns.append(value.alias(name, metadata=field.metadata))
     if problems:
         raise SchemaError("; ".join(problems))
-    return rows.select(columns)
+    return rows.to(schema)
 
 
 def _fits(given: DataType, wanted: DataType) -> bool:

@@ -24,7 +24,7 @@ def parse_payloads(payloads: DataFrame, schema: StructType = DOCUMENT_SCHEMA) ->
     """
     # As a generator's output the document is parsed once. As a plain column, the optimizer would repeat
     # the parse in every filter that it pushes down.
-    document = F.explode(F.array(read_object(F.col("body"), schema))).alias("_document")
+    document = F.explode(F.array(read_object("body", schema))).alias("_document")
     parsed = payloads.select("*", document)
     city, entries = F.col("_document.city"), F.col("_document.list")
     verdict = (
