@@ -86,8 +86,7 @@ def _parse(payloads: DataFrame, path: str) -> tuple[DataFrame, dict]:
 def _transform(valid: DataFrame, cleaning: Cleaning, path: str) -> tuple[DataFrame, dict]:
     """Transform into one folder per ``run_id``, noting the ``days`` and the number of ``rows`` on the way."""
     seen = Observation()
-    records = explode_payloads(valid).withColumn("record_id", F.xxhash64("payload_id", "list_index"))
-    batches = transform_forecasts(records, cleaning=cleaning).observe(
+    batches = transform_forecasts(explode_payloads(valid), cleaning=cleaning).observe(
         seen, F.collect_set(utc_date("forecast_timestamp")).alias("days"), F.count("*").alias("rows")
     )
     return written(batches.withColumn("run_id", F.unix_micros("load_timestamp")), path, "run_id"), seen.get

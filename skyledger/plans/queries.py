@@ -10,10 +10,9 @@ from skyledger.plans import schedule, transform
 from skyledger.plans.load import load_batch, stage_batch
 from skyledger.plans.pipeline import run_pipeline
 from skyledger.plans.report import report_table
-from skyledger.sources.provider import RecordedProvider
-from skyledger.sources.queries import REPLAY_CREDENTIAL, landed_payloads
+from skyledger.sources.provider import REPLAY_CREDENTIAL, RecordedProvider
 from skyledger.sources.records import to_readings
-from skyledger.sources.snapshot import read_payload_table, read_table
+from skyledger.sources.snapshot import landed_payloads, read_payload_table, read_table
 from skyledger.storage.warehouse import Warehouse
 
 _READING = ("record_id", "fetched_at", "city_id", "forecast_timestamp", "temperature_celsius")

@@ -48,14 +48,15 @@ def split_valid(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def explode_payloads(valid: DataFrame) -> DataFrame:
-    """One raw record per list element, with its ``list_index``. Repeats stay.
+    """One raw record per list element, with its ``list_index``. Repeats stay, and share their ``record_id``.
 
     The city comes from the body: the provider may answer a request for a district with its metropolis.
     """
     carried = [column for column in valid.columns if column not in ("city", "list")]
     city = [F.col("city.id").alias("city_id"), F.col("city.name").alias("city_name")]
     entries = valid.select(*carried, *city, F.posexplode("list").alias("list_index", "entry"))
-    return entries.select(*carried, "list_index", "city_id", "city_name", "entry.*")
+    record_id = F.xxhash64("payload_id", "list_index").alias("record_id")
+    return entries.select(record_id, *carried, "list_index", "city_id", "city_name", "entry.*")
 
 
 def payload_verdicts(parsed: DataFrame) -> DataFrame:

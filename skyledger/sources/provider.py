@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import instant
 
+# A recording accepts any credential; this one is for runs that have no real one.
+REPLAY_CREDENTIAL = "replay-credential"
+
 
 @dataclass(frozen=True)
 class Request:

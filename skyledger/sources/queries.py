@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.calendar import runs_of
 from skyledger.sources import fetch, payloads, records
-from skyledger.sources.landing import land, read_landed
-from skyledger.sources.provider import RecordedProvider
-from skyledger.sources.snapshot import read_payload_table, read_table
+from skyledger.sources.provider import REPLAY_CREDENTIAL, RecordedProvider
+from skyledger.sources.snapshot import landed_payloads, read_payload_table, read_table
 from skyledger.storage.scratch import new_folder, written
 
-# A recording accepts any credential.
-REPLAY_CREDENTIAL = "replay-credential"
-
 
 def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat every recorded run: one row per run and listed city, with how its requests ended."""
@@ -29,13 +25,6 @@ def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("fetched_at", "requested_id", "outcome", "attempts", "status", "backoff_s", "body")
 
 
-def landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot's documents, landed as JSON files and read back."""
-    folder = new_folder(spark, "landing")
-    land(read_payload_table(spark, data_dir), folder)
-    return read_landed(spark, folder)
-
-
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat record per list element of each usable document.
 
@@ -46,7 +35,7 @@ def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     valid, rejected = payloads.split_valid(parsed)
     rejected.write.parquet(f"{folder}/quarantine")
     payloads.record_counts(valid).write.parquet(f"{folder}/report")
-    return records.flatten_records(payloads.explode_payloads(valid)).drop("landed_at")
+    return records.flatten_records(payloads.explode_payloads(valid)).drop("record_id", "landed_at")
 
 
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

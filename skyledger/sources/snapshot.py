@@ -18,6 +18,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import configure
+from skyledger.sources.landing import land, read_landed
+from skyledger.storage.scratch import new_folder
 
 # The moment that snapshot queries take as "now" unless told otherwise, so that results are repeatable.
 AS_OF = datetime(2024, 1, 26, 12, tzinfo=UTC)
@@ -36,3 +38,10 @@ def read_payload_table(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = read_table(spark, data_dir, "forecast_payloads")
     cores = spark.sparkContext.defaultParallelism
     return payloads.repartition(cores) if payloads.rdd.getNumPartitions() * 2 < cores else payloads
+
+
+def landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``forecast_payloads``, landed as JSON files in scratch space and read back."""
+    folder = new_folder(spark, "landing")
+    land(read_payload_table(spark, data_dir), folder)
+    return read_landed(spark, folder)

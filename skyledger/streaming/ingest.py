@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType
 
 from skyledger.operators.calendar import days_of
-from skyledger.schemas import ENTRY_SCHEMA, LONG, STRING, TIMESTAMP, struct_of
+from skyledger.schemas import LONG, RECORD_SCHEMA, TIMESTAMP, struct_of
 from skyledger.sources.payloads import REJECTED_PAYLOAD_SCHEMA, explode_payloads, parse_payloads, split_valid
 from skyledger.storage.files import mark
 from skyledger.storage.scratch import temporary_folder, written
@@ -12,11 +12,7 @@ from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.ledger import Ledger
 
 _TAKEN_SCHEMA = struct_of(payload_id=LONG, fetched_at=TIMESTAMP)
-INGESTED_SCHEMA = struct_of(
-    _TAKEN_SCHEMA,
-    struct_of(landed_at=TIMESTAMP, requested_id=LONG, list_index=IntegerType(), city_id=LONG, city_name=STRING),
-    ENTRY_SCHEMA,
-)
+INGESTED_SCHEMA = struct_of(RECORD_SCHEMA, payload_id=LONG, requested_id=LONG, list_index=IntegerType())
 
 
 class PayloadIngest:

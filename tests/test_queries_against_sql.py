@@ -1,0 +1,30 @@
+"""Every query that SQL can state returns what DuckDB gets from the plain statement."""
+
+from importlib import import_module
+from importlib.util import find_spec
+
+import pytest
+
+from skyledger.catalog import snapshot_queries
+from tests.comparison import assert_same_rows, run_sql
+
+QUERIES = snapshot_queries()
+
+
+def statement(name: str) -> str | None:
+    module = QUERIES[name].__module__.removesuffix("queries") + "sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
+
+@pytest.mark.parametrize("snapshot", ["feed", "hostile"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
+def test_query_matches_sql(spark, request, name, snapshot):
+    data_dir = request.getfixturevalue(snapshot)
+    expected = run_sql(data_dir, statement(name))
+    assert expected.num_rows > 0
+    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+
+
+def test_only_estimates_and_models_lack_sql():
+    untested = {name for name in QUERIES if not statement(name) and not name.startswith("approx_")}
+    assert {QUERIES[name].__module__ for name in untested} == {"skyledger.models.queries"}
