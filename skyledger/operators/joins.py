@@ -1,10 +1,12 @@
 """Joins that survive a hot key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,19 +22,30 @@ def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str =
     return rows.join(figures.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def cogroup_in_lanes(
-    probes: DataFrame, stock: DataFrame, keys: Sequence[str], spread_by: Column | str, lane_rows: int
-) -> PandasCogroupedOps:
-    """Cogroup so that each group has about ``lane_rows`` probes at most, and all the stock of its key.
+def probe_in_lanes(
+    probes: DataFrame,
+    stock: DataFrame,
+    keys: Sequence[str],
+    answer: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+    lane_rows: int,
+) -> DataFrame:
+    """Call ``answer`` with about ``lane_rows`` probes at most and all the stock of their key.
 
     A key with more probes is salted into lanes, each of which gets a copy of the key's stock. The caller
-    keeps the stock of one key small. Keys without probes form no group.
+    keeps the stock of one key small, and the probes distinct.
     """
+
+    def answer_lane(lane_probes: pa.Table, lane_stock: pa.Table) -> pa.Table:
+        if not lane_probes.num_rows:
+            return to_arrow_schema(schema).empty_table()
+        return answer(lane_probes.drop_columns("_lane"), lane_stock)
+
     lanes = probes.groupBy(*keys).agg(F.ceil(F.count("*") / lane_rows).alias("_lanes"))
-    own_lane = F.pmod(F.xxhash64(spread_by), F.col("_lanes"))
+    own_lane = F.pmod(F.xxhash64(*probes.columns), F.col("_lanes"))
     every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
     probes = attach(probes, lanes, keys).withColumn("_lane", own_lane).drop("_lanes")
     stock = attach(stock, lanes, keys).withColumn("_lane", every_lane).drop("_lanes")
     # Fresh column identities, since both sides often descend from one DataFrame.
     stock = stock.toDF(*stock.columns)
-    return probes.groupBy(*keys, "_lane").cogroup(stock.groupBy(*keys, "_lane"))
+    return probes.groupBy(*keys, "_lane").cogroup(stock.groupBy(*keys, "_lane")).applyInArrow(answer_lane, schema)

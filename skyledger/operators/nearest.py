@@ -15,10 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from skyledger.operators.arrays import as_matrix, row_slices, squared_distances
-from skyledger.operators.joins import cogroup_in_lanes
+from skyledger.operators.joins import probe_in_lanes
 from skyledger.operators.ranking import top_k_per_group
+from skyledger.schemas import DOUBLE, LONG, struct_of
 from skyledger.storage.scratch import pinned
 
 CELL_POINTS = 1024
@@ -29,6 +31,10 @@ _SAMPLE_PER_CELL = 16
 
 _SEEKERS_PER_CANDIDATE = 16
 
+_POINT = struct_of(id=LONG, point=ArrayType(DOUBLE))
+_VISIT = struct_of(_POINT, cell=LONG)
+_FOUND = struct_of(_POINT, neighbours=ArrayType(LONG), distances=ArrayType(DOUBLE))
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -102,8 +108,8 @@ def nearest_neighbours(
     stock = candidates.mapInArrow(send_home, _VISIT)
 
     def search(visits: DataFrame) -> DataFrame:
-        lanes = cogroup_in_lanes(visits, stock, ["cell"], "id", cell_points * _SEEKERS_PER_CANDIDATE)
-        return lanes.applyInArrow(lambda left, right: _search_cell(left, right, k, within, decimals), _FOUND)
+        in_cell = partial(_search_cell, k=k, within=within, decimals=decimals)
+        return probe_in_lanes(visits, stock, ["cell"], in_cell, _FOUND, cell_points * _SEEKERS_PER_CANDIDATE)
 
     found = search(seekers.mapInArrow(send_home, _VISIT))
     if cells.depth:
@@ -117,10 +123,6 @@ def nearest_neighbours(
     return top_k_per_group(pairs, ["id"], ["distance", "neighbour_id"], k)
 
 
-_VISIT = "id long, point array<double>, cell long"
-_FOUND = "id long, point array<double>, neighbours array<long>, distances array<double>"
-
-
 def _plan_cells(candidates: DataFrame, cell_points: int) -> Cells:
     count = candidates.count()
     depth = min(_MAX_DEPTH, max(0, math.ceil(math.log2(max(count, 1) / cell_points))))

@@ -9,9 +9,9 @@ from skyledger.operators.joins import attach
 
 SIGMAS = 3.0
 
-# The last digits of a mean depend on the order of summation. Widening the bounds by this share keeps a
-# value that lies exactly on one, however the rows are partitioned.
-ROUNDING_SLACK = 1e-12
+# The last digits of a mean depend on the order of summation. Widening the bounds by this much keeps a
+# value that lies exactly on one, however the rows are partitioned, and one that differs by rounding alone.
+ROUNDING_SLACK = 1e-11
 
 BOUNDS = ("keep_from", "keep_to")
 
@@ -34,7 +34,7 @@ def group_stats(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 
 def bounds(k: float = SIGMAS) -> list[Column]:
     """The ``BOUNDS`` that follow from ``group_stats``; both are null for a single value."""
-    reach = F.col("stddev") * (k * (1 + ROUNDING_SLACK))
+    reach = k * F.col("stddev") + ROUNDING_SLACK
     return [(F.col("mean") - reach).alias("keep_from"), (F.col("mean") + reach).alias("keep_to")]
 
 

@@ -5,17 +5,18 @@ solved in one step. In a crowded tile the points are cut into blocks by value: o
 neighbours per block, which tells the block that holds its median, and a second pass looks only there.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from skyledger.operators.arrays import as_matrix, row_slices, squared_distances
 from skyledger.operators.groups import split_groups, with_position
-from skyledger.operators.joins import attach, cogroup_in_lanes
+from skyledger.operators.joins import attach, probe_in_lanes
 from skyledger.schemas import DOUBLE, LONG, struct_of
 from skyledger.storage.scratch import pinned
 
@@ -92,10 +93,9 @@ def _solve_crowded(copies: DataFrame, scope: str, radius: float, block_points: i
     )
     stock, residents = ordered.select(*block, "point", "value"), ordered.where("home")
 
-    def ask(questions: DataFrame, answer, **added) -> DataFrame:
-        lanes = cogroup_in_lanes(questions, stock, block, "point", block_points)
+    def ask(questions: DataFrame, answer: Callable, **added: DataType) -> DataFrame:
         schema = struct_of(questions.schema, **added)
-        return lanes.applyInArrow(lambda left, right: answer(left.drop_columns("_lane"), right, radius), schema)
+        return probe_in_lanes(questions, stock, block, partial(answer, radius=radius), schema, block_points)
 
     every_block = F.explode(F.sequence(F.lit(0), F.floor((F.col("group_rows") - 1) / block_points)))
     spots = residents.select(*spot, "group_rows").distinct().select(*spot, every_block.alias("block"))

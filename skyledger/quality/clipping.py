@@ -52,7 +52,7 @@ def _clip(ascending: np.ndarray, sigmas: float) -> tuple:
     kept, passes = ascending, 0
     while kept[0] < kept[-1]:
         mean, deviation = kept.mean(), kept.std(ddof=1)
-        inside = kept[np.abs(kept - mean) <= deviation * sigmas * (1 + ROUNDING_SLACK)]
+        inside = kept[np.abs(kept - mean) <= sigmas * deviation + ROUNDING_SLACK]
         if len(inside) == len(kept):
             return len(ascending), len(kept), passes, mean, deviation, kept[0], kept[-1]
         kept, passes = inside, passes + 1

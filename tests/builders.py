@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -100,3 +101,13 @@ def payloads(spark: SparkSession, bodies: list[str | None], fetched_at: datetime
     origin = {"fetched_at": fetched_at, "landed_at": fetched_at, "requested_id": 1}
     rows = [origin | {"payload_id": index, "body": body} for index, body in enumerate(bodies)]
     return frame(spark, rows, PAYLOAD_SCHEMA)
+
+
+def data_files(location: str) -> set[str]:
+    """The Parquet files under a folder. Every write gives its files new names."""
+    return {str(file.relative_to(location)) for file in Path(location).rglob("*.parquet")}
+
+
+def untouched_partitions(before: set[str], location: str) -> set[str]:
+    """The partition values whose files of ``before`` are still there."""
+    return {Path(file).parent.name.partition("=")[2] for file in before & data_files(location)}

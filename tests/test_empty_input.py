@@ -1,0 +1,16 @@
+"""No job needs rows to run."""
+
+import pytest
+
+from skyledger.catalog import snapshot_queries
+from tests.hostile import write_snapshot
+
+
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("empty"), seed=0, empty=True)
+
+
+@pytest.mark.parametrize("name", snapshot_queries())
+def test_empty_tables_give_an_empty_result(spark, empty, name):
+    assert snapshot_queries()[name](spark, empty).collect() == []
