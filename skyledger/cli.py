@@ -113,7 +113,7 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 
 
 def _cleaning(args: argparse.Namespace) -> Cleaning:
-    return Cleaning(city_key=args.city_key, repair=args.fill_missing)
+    return Cleaning("city_id", repair=True) if args.fill_missing else Cleaning(args.city_key)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -128,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
     stored.add_argument("--database", default="weather", help="catalog database of the tables")
     cleaned.add_argument("--city-key", choices=["city_name", "city_id"], default="city_name")
-    cleaned.add_argument("--fill-missing", action="store_true", help="drop repeats, fill missing temperatures")
+    cleaned.add_argument("--fill-missing", action="store_true", help="by city id: drop repeats, fill gaps")
     delivered.add_argument("--output", help="new folder for the result as Parquet; default: show a few rows")
 
     parser = argparse.ArgumentParser(prog="skyledger", description="Weather forecasts on Apache Spark.")

@@ -1,5 +1,7 @@
 """Expressions that are safe on missing values. Null is the library's one mark of "missing"."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def first_field(array: Column | str, name: str) -> Column:
     return F.get(array, 0)[name]
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The expressions under their names, for ``select`` and ``agg``."""
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def partial_mean(value: Column, name: str) -> list[Column]:
     """Aggregates: the sum and count from which ``merged_mean`` gives the mean of coarser groups."""
     return [F.sum(value).alias(f"{name}_sum"), F.count(value).alias(f"{name}_count")]

@@ -55,8 +55,9 @@ def top_temperature_variation(
 
 def high_humidity(forecasts: DataFrame, threshold: float = HUMID_ABOVE) -> DataFrame:
     """Every forecast with humidity strictly above the threshold, in time order."""
+    # The last sort key changes no order that matters; it lets very many equal rows spread over tasks.
     return (
         above(forecasts, "humidity", threshold)
-        .orderBy("forecast_timestamp", "city_name", "city_id")
+        .orderBy("forecast_timestamp", "city_name", "city_id", F.spark_partition_id())
         .select("city_name", "forecast_timestamp", "humidity")
     )

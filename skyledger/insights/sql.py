@@ -29,7 +29,9 @@ def _trend(table: str) -> str:
 
 
 def _ranges(table: str) -> str:
-    return f"SELECT city_id, city_name, {_SPREAD} AS temp_variation_24h FROM {table} WHERE {_HOURS_AGO} <= 24 GROUP BY ALL"
+    return f"""
+    SELECT city_id, city_name, {_SPREAD} AS temp_variation_24h FROM {table} WHERE {_HOURS_AGO} <= 24 GROUP BY ALL
+    """
 
 
 def _widest(table: str) -> str:

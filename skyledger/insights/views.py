@@ -38,7 +38,7 @@ _DEFINITIONS = {
                       PARTITION BY city_name, if(at_start OR at_end, NULL, stretch)
                       ORDER BY forecast_date, city_id ROWS 6 PRECEDING),
                   inner_trend) AS trend_last_7_days
-        FROM stretches ORDER BY city_name, forecast_date DESC
+        FROM stretches ORDER BY city_name, forecast_date DESC, city_id
     """,
     VARIATION_VIEW: """
         SELECT city_name, max(temperature_celsius) - min(temperature_celsius) AS temp_variation_24h

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import instant
 from skyledger.operators.daily import with_daily_metrics
 from skyledger.operators.filters import on_days, present
+from skyledger.operators.joins import divide
 from skyledger.operators.merge import winners
 from skyledger.plans.transform import Cleaning, transform_forecasts
 from skyledger.schemas import FORECAST_KEY, FORECAST_SCHEMA, LONG, STRING, TIMESTAMP, struct_of
+from skyledger.storage.scratch import pinned
 from skyledger.storage.tables import ByRun, PartitionedTable
 from skyledger.storage.warehouse import Warehouse
 
@@ -36,17 +38,18 @@ def backfill_days(
 def dedupe_table(warehouse: Warehouse) -> list[date | None]:
     """Leave one row per complete key, as a merge would choose it, and return the days that were rewritten.
 
-    The other rows are first saved in ``removed_rows``. Days that lose nothing are only read by key.
+    The other rows are first saved in ``removed_rows``. Faulty keys are found from the key columns alone,
+    and only their rows are compared.
     """
     table = warehouse.forecasts()
-    keys = table.read().groupBy("forecast_date", *FORECAST_KEY).count()
-    faulty = keys.where((F.col("count") > 1) | ~present(*FORECAST_KEY)).select("forecast_date").distinct()
-    days = [row.forecast_date for row in faulty.collect()]
+    keys = table.read().groupBy(*FORECAST_KEY, "forecast_date").count()
+    faulty = pinned(keys.where((F.col("count") > 1) | ~present(*FORECAST_KEY)))
+    days = [row.forecast_date for row in faulty.select("forecast_date").distinct().collect()]
     if days:
-        stored = table.rows(days)
-        kept = winners(stored)
-        removed_rows(warehouse).replace(_removed(stored, kept).withColumn("removed_at", instant()))
-        table.rewrite(kept, days)
+        suspects, sound = divide(table.rows(days), faulty.select(*FORECAST_KEY), faulty.count())
+        kept = winners(suspects)
+        removed_rows(warehouse).replace(_removed(suspects, kept).withColumn("removed_at", instant()))
+        table.rewrite(sound.unionByName(kept), days)
     return days
 
 

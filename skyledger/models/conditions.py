@@ -10,8 +10,10 @@ from skyledger.functions.text import condition_label
 from skyledger.operators.ranking import top_k
 from skyledger.quality.plausibility import VALID_RANGES
 from skyledger.sources.records import MEASURES, flatten_records
+from skyledger.storage.scratch import pinned
 
-FEATURES = ("main.temp", "main.feels_like", "main.humidity", "wind.speed", "pop")
+# The measures that the model sees, each with the width of the steps that it sees them in.
+FEATURE_STEPS = {"main.temp": 1.0, "main.humidity": 2.0, "wind.speed": 3.0, "pop": 0.01}
 
 # The provider has about 15 conditions. Should it send free text, the tree learns the commonest values.
 MAX_LABELS = 100
@@ -21,31 +23,37 @@ _UNKNOWN = -1.0
 
 
 def condition_examples(records: DataFrame) -> DataFrame:
-    """Each record once, with its ``given_label`` (null if absent) and its measures made fit for a model."""
-    flat = flatten_records(records)
-    in_percent = F.col("pop") > 1
-    flat = flat.withColumn("pop", F.when(in_percent, F.col("pop") / 100).otherwise(F.col("pop")))
+    """Each record once, with its ``given_label`` (null if absent) and its measures in whole steps."""
+    pop = F.col("pop")
+    flat = flatten_records(records).withColumn("pop", F.when(pop > 1, pop / 100).otherwise(pop))
     features = []
-    for path in FEATURES:
+    for path, step in FEATURE_STEPS.items():
         value = F.col(MEASURES[path])
-        features.append(F.when(value.between(*VALID_RANGES[path]), value).otherwise(_UNKNOWN).alias(MEASURES[path]))
+        in_steps = F.when(value.between(*VALID_RANGES[path]), F.rint(value / step))
+        features.append(in_steps.otherwise(_UNKNOWN).alias(MEASURES[path]))
     label = condition_label("weather_main").alias("given_label")
     return flat.select("record_id", "fetched_at", label, *features).distinct()
 
 
 def fit_condition_model(examples: DataFrame, max_depth: int = 7) -> PipelineModel | None:
-    """A decision tree over the labelled ``condition_examples``, or ``None`` if there are none."""
-    counts = examples.dropna(subset=["given_label"]).groupBy("given_label").count()
-    labels = [row.given_label for row in top_k(counts, "count", MAX_LABELS, ["given_label"]).collect()]
+    """A decision tree over the labelled ``condition_examples``, or ``None`` if there are none.
+
+    Equal examples become one weighted row first. Every record counts, yet the tree's many passes read a
+    table whose size is bounded by the steps.
+    """
+    features = [MEASURES[path] for path in FEATURE_STEPS]
+    weighted = pinned(examples.dropna(subset=["given_label"]).groupBy("given_label", *features).count())
+    totals = weighted.groupBy("given_label").agg(F.sum("count").alias("examples"))
+    labels = [row.given_label for row in top_k(totals, "examples", MAX_LABELS, ["given_label"]).collect()]
     if not labels:
         return None
     numbered = StringIndexerModel.from_labels(labels, "given_label", "label", handleInvalid="skip")
     stages = [
-        VectorAssembler(inputCols=[MEASURES[path] for path in FEATURES], outputCol="features"),
-        DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, seed=0),
+        VectorAssembler(inputCols=features, outputCol="features"),
+        DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, weightCol="count", seed=0),
         IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(numbered.transform(examples))
+    return Pipeline(stages=stages).fit(numbered.transform(weighted))
 
 
 def predict_conditions(examples: DataFrame, model: PipelineModel | None) -> DataFrame:

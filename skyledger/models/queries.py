@@ -10,7 +10,7 @@ from skyledger.functions.times import instant
 from skyledger.models import climate, conditions, seasonal, unusual
 from skyledger.models.bias import BiasModel, correctable_forecasts
 from skyledger.sources.snapshot import AS_OF, read_table
-from skyledger.storage.scratch import new_folder, pinned
+from skyledger.storage.scratch import new_folder
 
 
 def forecast_bias_correction(
@@ -30,7 +30,7 @@ def fill_weather_condition(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 1, 28, 12, tzinfo=UTC)
 ) -> DataFrame:
     """A condition for every record without one or fetched from the cutoff on, by a saved model of the rest."""
-    examples = pinned(conditions.condition_examples(read_table(spark, data_dir, "forecast_records")))
+    examples = conditions.condition_examples(read_table(spark, data_dir, "forecast_records"))
     for_training = F.col("given_label").isNotNull() & (F.col("fetched_at") < instant(cutoff))
     model = conditions.fit_condition_model(examples.where(for_training))
     if model is not None:

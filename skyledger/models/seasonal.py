@@ -27,19 +27,20 @@ def city_temperature_model(forecasts: DataFrame, origin: datetime | None = None)
     elapsed = micros_between(instant(origin), "forecast_timestamp")
     angle = F.pmod(elapsed, F.lit(DAY_US)) * (2 * math.pi / DAY_US)
     values = {"cos": F.cos(angle), "sin": F.sin(angle), "t": elapsed / DAY_US, "y": F.col(TEMPERATURE)}
+    readings = with_temperature(forecasts)
     moments = (
-        with_temperature(forecasts)
-        .withColumns(values)
+        readings.withColumns(values)
         .groupBy("city_id")
         .agg(
             F.count("*").alias("readings"),
-            F.count_distinct("forecast_timestamp").alias("timestamps"),
             F.when(F.min("y") == F.max("y"), F.min("y")).alias("constant"),
             *[F.avg(name).alias(f"mean_{name}") for name in values],
             *[F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(values, 2)],
         )
     )
-    solved = _solve(moments)
+    # Counted apart: within the aggregate above, it would send all the moments of every timestamp.
+    times = readings.groupBy("city_id").agg(F.count_distinct("forecast_timestamp").alias("timestamps"))
+    solved = _solve(moments.join(times, "city_id"))
 
     def figure(fitted: Column, if_constant: Column | float = 0.0) -> Column:
         value = F.when(F.col("constant").isNotNull(), if_constant).otherwise(fitted)
@@ -64,8 +65,10 @@ def _solve(moments: DataFrame) -> DataFrame:
     """
     for index, term in enumerate(_TERMS):
         pivot = F.when(F.col(f"{term}_{term}") > _DEPENDENT, F.col(f"{term}_{term}"))
-        later = combinations_with_replacement((*_TERMS[index + 1 :], "y"), 2)
-        reduced = {f"{a}_{b}": F.col(f"{a}_{b}") - F.col(f"{term}_{a}") * F.col(f"{term}_{b}") / pivot for a, b in later}
+        reduced = {
+            f"{a}_{b}": F.col(f"{a}_{b}") - F.col(f"{term}_{a}") * F.col(f"{term}_{b}") / pivot
+            for a, b in combinations_with_replacement((*_TERMS[index + 1 :], "y"), 2)
+        }
         moments = moments.withColumns({f"{term}_{term}": pivot, **reduced})
     for index, term in reversed(list(enumerate(_TERMS))):
         explained = sum(F.col(f"{term}_{other}") * F.col(f"weight_{other}") for other in _TERMS[index + 1 :])

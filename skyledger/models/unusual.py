@@ -44,7 +44,7 @@ def _learn(rows: DataFrame) -> tuple[list[float], list[list[float]]]:
     deviation = np.sqrt(covariance.diagonal())
     if not deviation.all():
         return [], []
-    # Judging the correlations instead of the covariances makes the outcome independent of the units.
+    # Testing the correlations instead of the covariances makes the outcome independent of the units.
     variances, axes = np.linalg.eigh(covariance / np.outer(deviation, deviation), UPLO="U")
     if variances.min() < _SINGULAR:
         return [], []

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_hour
+from skyledger.functions.values import named
 from skyledger.operators.filters import at_hours
 from skyledger.operators.joins import attach
 
@@ -14,40 +15,45 @@ MIDNIGHT, NOON = 0, 12
 DAILY_COLUMNS = ("daily_avg_temp_celsius", "daily_avg_feels_like_celsius", "humidity_trend")
 
 
-def hour_mean(column: str, hour: int) -> Column:
-    """Aggregate: the mean over the readings in one UTC hour, at any minute."""
-    return F.avg(F.when(utc_hour("forecast_timestamp") == hour, F.col(column)))
-
-
-def hour_means(column: str, hours: Sequence[int] = (MIDNIGHT, NOON)) -> list[Column]:
-    """Aggregates: one mean per hour, named like ``humidity_00``."""
-    return [hour_mean(column, hour).alias(f"{column}_{hour:02d}") for hour in hours]
+def hour_means(column: str, hours: Sequence[int] = (MIDNIGHT, NOON)) -> dict[str, Column]:
+    """Aggregates: the mean in each UTC hour, at any minute, named like ``humidity_00``."""
+    in_hour = utc_hour("forecast_timestamp")
+    return {f"{column}_{hour:02d}": F.avg(F.when(in_hour == hour, F.col(column))) for hour in hours}
 
 
 def hour_delta(column: str, start: int = MIDNIGHT, end: int = NOON) -> Column:
-    """Aggregate: the mean in hour ``end`` minus that in hour ``start``; null if either is missing."""
-    return hour_mean(column, end) - hour_mean(column, start)
+    """From ``hour_means``: the mean in hour ``end`` minus that in hour ``start``; null if either is missing."""
+    return F.col(f"{column}_{end:02d}") - F.col(f"{column}_{start:02d}")
 
 
 def pivot_hours(
     readings: DataFrame, column: str, by: Sequence[str], hours: Sequence[int] = (MIDNIGHT, NOON)
 ) -> DataFrame:
     """One row per group and day that has a reading in one of the hours, with a column per hour."""
-    return at_hours(readings, hours).groupBy(*by, "forecast_date").agg(*hour_means(column, hours))
+    return at_hours(readings, hours).groupBy(*by, "forecast_date").agg(*named(hour_means(column, hours)))
+
+
+def day_means() -> dict[str, Column]:
+    """Aggregates: the means that the ``DAILY_COLUMNS`` are, or are made from."""
+    return {
+        "daily_avg_temp_celsius": F.avg("temperature_celsius"),
+        "daily_avg_feels_like_celsius": F.avg("feels_like_celsius"),
+        **hour_means("humidity"),
+    }
 
 
-def daily_metrics(readings: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
-    """The ``DAILY_COLUMNS`` and any ``more`` aggregates per group and ``forecast_date``.
+def daily_metrics(readings: DataFrame, by: Sequence[str], *first: Column) -> DataFrame:
+    """Per group and ``forecast_date``: any ``first`` aggregates, the ``day_means`` and ``humidity_trend``.
 
-    Readings without a date belong to no day: their row has null in the ``DAILY_COLUMNS``.
+    Readings without a date belong to no day, so their row has null means.
     """
-    figures = (F.avg("temperature_celsius"), F.avg("feels_like_celsius"), hour_delta("humidity"))
     dated = F.col("forecast_date").isNotNull()
-    named = [F.when(dated, figure).alias(name) for name, figure in zip(DAILY_COLUMNS, figures)]
-    return readings.groupBy(*by, "forecast_date").agg(*named, *more)
+    means = [F.when(dated, mean).alias(name) for name, mean in day_means().items()]
+    days = readings.groupBy(*by, "forecast_date").agg(*first, *means)
+    return days.withColumn("humidity_trend", hour_delta("humidity"))
 
 
 def with_daily_metrics(readings: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the ``DAILY_COLUMNS`` of its group and day to every reading; nulls where a key is missing."""
-    days = daily_metrics(readings.dropna(subset=list(by)), by)
+    days = daily_metrics(readings.dropna(subset=list(by)), by).select(*by, "forecast_date", *DAILY_COLUMNS)
     return attach(readings.drop(*DAILY_COLUMNS), days, [*by, "forecast_date"], "left")

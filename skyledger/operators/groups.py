@@ -4,14 +4,15 @@ Ordinary groups take one shuffle and a window. Oversized groups are cut into ord
 processed side by side and then stitched together, with the same result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import attach
+from skyledger.functions.values import named
+from skyledger.operators.joins import attach, divide
 from skyledger.storage.scratch import pinned
 
 # The most rows of one group that a task is given; about one shuffle partition of narrow rows.
@@ -53,10 +54,11 @@ def split_groups(rows: DataFrame, by: Sequence[str], task_rows: int = TASK_ROWS)
     """
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows"))
     oversized = pinned(sizes.where(F.col("_rows") > task_rows).drop("_rows"))
-    if oversized.isEmpty():
+    count = oversized.count()
+    if not count:
         return Groups(tuple(by), rows.repartition(*by), None)
-    small = attach(rows, oversized, by, "left_anti").repartition(*by)
-    return Groups(tuple(by), small, attach(rows, oversized, by, "left_semi"))
+    large, small = divide(rows, oversized, count)
+    return Groups(tuple(by), small.repartition(*by), large)
 
 
 def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -83,6 +85,19 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> D
     return placed.withColumn("position", F.col("_start") + F.col("position") - 1).drop(BLOCK, "_start")
 
 
+def with_aggregates(groups: Groups, aggregates: Mapping[str, Column], *finer: str) -> Groups:
+    """Add to each row aggregates over its group, or over the part of it that shares the ``finer`` columns."""
+    keys = [*groups.by, *finer]
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()})
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        return attach(rows, rows.groupBy(*keys).agg(*named(aggregates)), keys)
+
+    return groups.map(by_window, by_join)
+
+
 def with_median(groups: Groups, value: Column, alias: str, row_id: str) -> Groups:
     """Add the exact median of a non-null value over each group.
 

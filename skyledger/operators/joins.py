@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Up to this many keys, some tens of megabytes, are broadcast; more are joined by shuffle.
+_BROADCAST_KEYS = 500_000
+
 
 def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join per-key ``figures`` onto ``rows``; a null key matches a null key.
@@ -22,6 +25,12 @@ def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str =
     return rows.join(figures.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def divide(rows: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the counted ``keys``, and the others. Few keys spare the rows a shuffle."""
+    wanted = F.broadcast(keys) if key_count <= _BROADCAST_KEYS else keys
+    return attach(rows, wanted, keys.columns, "left_semi"), attach(rows, wanted, keys.columns, "left_anti")
+
+
 def probe_in_lanes(
     probes: DataFrame,
     stock: DataFrame,

@@ -42,14 +42,14 @@ def upsert(
     incoming = winners(batch.select(shared), keys)
     offered = {column: f"_new_{column}" for column in shared if column not in keys}
 
-    paired = attach(stored, incoming.withColumnsRenamed(offered).withColumn("_matched", F.lit(True)), keys, "left")
-    replaces = F.col("_matched")
-    if keep_newer:
-        replaces &= F.col(offered[VERSION]) >= F.col(VERSION)
-    updates = {old: F.when(replaces, F.col(new)).otherwise(F.col(old)) for old, new in offered.items()}
-    revised = paired.withColumns({**updates, ACTION: F.when(replaces, UPDATED).otherwise(KEPT)})
-
-    inserted = incoming.join(stored.select(*keys).distinct(), list(keys), "left_anti")
-    return revised.select(*stored.columns, ACTION).unionByName(
-        inserted.withColumn(ACTION, F.lit(INSERTED)), allowMissingColumns=True
+    offers = incoming.withColumnsRenamed(offered).withColumn("_matched", F.lit(True))
+    replaces = f"{offered[VERSION]} >= {VERSION}" if keep_newer else "_matched"
+    revised = attach(stored, offers, keys, "left").selectExpr(
+        *[
+            f"if({replaces}, `{offered[column]}`, `{column}`) AS `{column}`" if column in offered else f"`{column}`"
+            for column in stored.columns
+        ],
+        f"if({replaces}, '{UPDATED}', '{KEPT}') AS {ACTION}",
     )
+    inserted = incoming.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+    return revised.unionByName(inserted.withColumn(ACTION, F.lit(INSERTED)), allowMissingColumns=True)

@@ -93,8 +93,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each seeker's ``k`` nearest candidates as ``id``, ``neighbour_id``, ``distance`` and ``rank``.
 
-    Both inputs have a unique long ``id`` and a ``point``, an array of doubles. Distance is Euclidean, at
-    most ``within``, and rounded to ``decimals`` if given. Ties go to the smaller id, and nothing is its own
+    Both inputs have a unique long ``id`` and a ``point``, an array of doubles. Distance is Euclidean and at
+    most ``within``. Ties, to ``decimals`` places if given, go to the smaller id, and nothing is its own
     neighbour.
     """
     same_rows = seekers is candidates
@@ -120,7 +120,8 @@ def nearest_neighbours(
         found = found.unionByName(search(reaching.mapInArrow(partial(_send_onward, cells), _VISIT)))
 
     pairs = found.select("id", F.inline(F.arrays_zip("neighbours", "distances")).alias("neighbour_id", "distance"))
-    return top_k_per_group(pairs, ["id"], ["distance", "neighbour_id"], k)
+    nearness = F.col("distance") if decimals is None else F.round("distance", decimals)
+    return top_k_per_group(pairs, ["id"], [nearness, "neighbour_id"], k)
 
 
 def _plan_cells(candidates: DataFrame, cell_points: int) -> Cells:
@@ -155,12 +156,11 @@ def _search_cell(seekers: pa.Table, stock: pa.Table, k: int, within: float, deci
         for rows in row_slices(len(own_ids), len(ids)):
             matrix = np.sqrt(squared_distances(own_points[rows], points))
             matrix[(matrix > within) | (own_ids[rows, None] == ids)] = np.inf
-            if decimals is not None:
-                matrix = matrix.round(decimals)
+            ranked = matrix if decimals is None else matrix.round(decimals)
             for place in range(k):
-                best = np.arange(len(matrix)), matrix.argmin(axis=1)
+                best = np.arange(len(matrix)), ranked.argmin(axis=1)
                 neighbours[rows, place], distances[rows, place] = ids[best[1]], matrix[best]
-                matrix[best] = np.inf
+                matrix[best] = ranked[best] = np.inf
 
     hits = np.isfinite(distances)
     offsets = pa.array(np.concatenate([[0], hits.sum(axis=1).cumsum()]), pa.int32())

@@ -1,31 +1,44 @@
 """From nested records to flat, named columns."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from skyledger.schemas import SchemaError
 
-def flatten(rows: DataFrame) -> DataFrame:
-    """One column per leaf of every struct, named by its dotted path. Arrays stay whole."""
-    return rows.select(
-        [leaf for field in rows.schema for leaf in _leaves(_column(field.name), field.name, field.dataType)]
-    )
+
+def leaf_paths(schema: StructType) -> dict[str, str]:
+    """The dotted path of every field that is not a struct, with the SQL that selects it. Arrays are leaves."""
+    return {".".join(parts): ".".join(map(_quoted, parts)) for parts in _walk(schema)}
+
+
+def require_paths(rows: DataFrame, paths: Sequence[str]) -> None:
+    """Raise ``SchemaError`` unless the schema has all the dotted paths."""
+    known = leaf_paths(rows.schema)
+    lacking = [path for path in paths if path not in known]
+    if lacking:
+        raise SchemaError(f"The input lacks {', '.join(lacking)}")
 
 
 def select_renamed(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """The columns that ``names`` lists, under their new names. Absent ones are skipped."""
-    return rows.select([_column(old).alias(new) for old, new in names.items() if old in rows.columns])
+    """The dotted paths that ``names`` lists, as flat columns under their new names. Absent ones are skipped."""
+    known = leaf_paths(rows.schema)
+    return rows.selectExpr([f"{known[path]} AS {_quoted(name)}" for path, name in names.items() if path in known])
+
+
+def flatten(rows: DataFrame) -> DataFrame:
+    """One column per leaf, named by its dotted path."""
+    return select_renamed(rows, {path: path for path in leaf_paths(rows.schema)})
 
 
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+def _walk(schema: StructType, *parents: str) -> Iterator[tuple[str, ...]]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _walk(field.dataType, *parents, field.name)
+        else:
+            yield (*parents, field.name)
 
 
-def _leaves(value: Column, path: str, kind: DataType) -> Iterator[Column]:
-    if isinstance(kind, StructType):
-        for field in kind:
-            yield from _leaves(value[field.name], f"{path}.{field.name}", field.dataType)
-    else:
-        yield value.alias(path)
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.values import named
 from skyledger.operators.joins import attach
 
 SIGMAS = 3.0
@@ -16,26 +17,26 @@ ROUNDING_SLACK = 1e-11
 BOUNDS = ("keep_from", "keep_to")
 
 
-def group_stats(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """Per group: ``readings``, ``mean``, sample ``stddev``, ``low`` and ``high`` of the non-null values.
+def moments(column: str) -> dict[str, Column]:
+    """Aggregates over the non-null values: their number, mean, sample deviation and extremes."""
+    return {
+        "readings": F.count(column),
+        "mean": F.avg(column),
+        "stddev": F.stddev_samp(column),
+        "low": F.min(column),
+        "high": F.max(column),
+    }
+
 
-    Equal values have exactly that value as their mean and exactly 0 as their deviation. A single value
-    has no deviation.
-    """
-    readings, low, high = F.count(column), F.min(column), F.max(column)
-    return rows.groupBy(*by).agg(
-        readings.alias("readings"),
-        F.when(low == high, low).otherwise(F.avg(column)).alias("mean"),
-        F.when((low == high) & (readings > 1), 0.0).otherwise(F.stddev_samp(column)).alias("stddev"),
-        low.alias("low"),
-        high.alias("high"),
-    )
+def group_stats(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """The ``moments`` of each group. Equal values have a deviation of exactly 0; a single one has none."""
+    return rows.groupBy(*by).agg(*named(moments(column))).withColumn("mean", _exact_mean())
 
 
 def bounds(k: float = SIGMAS) -> list[Column]:
-    """The ``BOUNDS`` that follow from ``group_stats``; both are null for a single value."""
-    reach = k * F.col("stddev") + ROUNDING_SLACK
-    return [(F.col("mean") - reach).alias("keep_from"), (F.col("mean") + reach).alias("keep_to")]
+    """The ``BOUNDS`` that follow from the ``moments``; both are null for a single value."""
+    mean, reach = _exact_mean(), k * F.col("stddev") + ROUNDING_SLACK
+    return [(mean - reach).alias("keep_from"), (mean + reach).alias("keep_to")]
 
 
 def with_bounds(rows: DataFrame, column: str, by: Sequence[str], k: float = SIGMAS) -> DataFrame:
@@ -51,3 +52,8 @@ def within_bounds(column: str) -> Column:
 def remove_outliers(rows: DataFrame, column: str, by: Sequence[str], k: float = SIGMAS) -> DataFrame:
     """Apply the rule once. A group of equal values stays; a lone value goes, as nothing vouches for it."""
     return with_bounds(rows, column, by, k).where(within_bounds(column)).drop(*BOUNDS)
+
+
+def _exact_mean() -> Column:
+    """A sum of many equal values drifts, which would put all of them outside bounds of no width."""
+    return F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(F.col("mean"))

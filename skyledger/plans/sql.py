@@ -70,7 +70,9 @@ def merged(batch: str, columns: Sequence[str] = FORECAST_SCHEMA.names, keep_newe
         for name in FORECAST_SCHEMA.names
     ]
     same_key = " AND ".join(f"held.{key} = won.{key}" for key in FORECAST_KEY)
-    return f"SELECT {', '.join(values)} FROM forecasts AS held FULL JOIN ({winners(batch, columns)}) AS won ON {same_key}"
+    return f"""
+    SELECT {", ".join(values)} FROM forecasts AS held FULL JOIN ({winners(batch, columns)}) AS won ON {same_key}
+    """
 
 
 TRANSFORM_FORECASTS = transformed()

@@ -15,13 +15,26 @@ from skyledger.functions.times import instant
 from skyledger.operators import daily
 from skyledger.operators.cities import TEMPERATURE
 from skyledger.operators.filters import drop_missing, present
-from skyledger.operators.groups import TASK_ROWS, split_groups
+from skyledger.operators.groups import TASK_ROWS, Groups, split_groups, with_aggregates
 from skyledger.operators.joins import attach
-from skyledger.operators.outliers import BOUNDS, SIGMAS, bounds, group_stats, with_bounds, within_bounds
+from skyledger.operators.nested import require_paths
+from skyledger.operators.outliers import (
+    BOUNDS,
+    SIGMAS,
+    bounds,
+    group_stats,
+    moments,
+    remove_outliers,
+    with_bounds,
+    within_bounds,
+)
 from skyledger.operators.series import impute_moving_average
 from skyledger.schemas import FORECAST_SCHEMA, conform
 from skyledger.sources.records import flatten_records, to_readings, with_converted_units, with_time_columns
 
+# The fields without which records cannot be transformed. Any other may be absent.
+REQUIRED_PATHS = ("city_id", "city_name", "dt", "main.temp", "main.feels_like", "main.humidity", "weather")
+
 
 @dataclass(frozen=True)
 class Cleaning:
@@ -39,6 +52,10 @@ class Cleaning:
     fill_rows: int = 3
     task_rows: int = TASK_ROWS
 
+    def __post_init__(self):
+        if self.repair and self.city_key != "city_id":
+            raise ValueError("Repairs follow each city id's series, so they need city_key='city_id'")
+
     @property
     def group(self) -> list[str]:
         """The columns of one city in one fetch."""
@@ -51,7 +68,7 @@ def transform_forecasts(
     """One row in the forecast table's 19 columns per record that survives cleaning.
 
     ``load_timestamp`` is the record's ``fetched_at``. Given ``loaded_at``, or without that column, all
-    records are one fetch, loaded then or now.
+    records are one fetch, loaded then or now. Raises ``SchemaError`` without the ``REQUIRED_PATHS``.
     """
     if loaded_at is not None or "fetched_at" not in records.columns:
         records = records.withColumn("fetched_at", instant(loaded_at))
@@ -64,11 +81,13 @@ def enriched_readings(records: DataFrame, cleaning: Cleaning = Cleaning()) -> Da
     Bounds and metrics come from aggregates over a few columns and are attached together, so the wide rows
     are joined once, and no task ever has to hold a whole city.
     """
+    require_paths(records, REQUIRED_PATHS)
+    if cleaning.repair:
+        return _enrich_series(_filled_series(records, cleaning.fill_rows, cleaning.task_rows), cleaning.sigmas)
     readings = usable_readings(records, cleaning)
-    kept = _survivors(readings, cleaning)
+    kept = with_bounds(readings, TEMPERATURE, cleaning.group, cleaning.sigmas).where(within_bounds(TEMPERATURE))
     days = daily.daily_metrics(kept, cleaning.group, *[F.first(bound).alias(bound) for bound in BOUNDS])
-    attached = attach(readings, days, [*cleaning.group, "forecast_date"])
-    return attached.where(within_bounds(TEMPERATURE)).drop(*BOUNDS)
+    return attach(readings, days, [*cleaning.group, "forecast_date"]).where(within_bounds(TEMPERATURE))
 
 
 def usable_readings(records: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
@@ -82,7 +101,7 @@ def usable_readings(records: DataFrame, cleaning: Cleaning = Cleaning()) -> Data
 
 def clean_readings(records: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """The readings that survive cleaning."""
-    return _survivors(usable_readings(records, cleaning), cleaning).drop(*BOUNDS)
+    return remove_outliers(usable_readings(records, cleaning), TEMPERATURE, cleaning.group, cleaning.sigmas)
 
 
 def to_forecast_schema(readings: DataFrame) -> DataFrame:
@@ -96,10 +115,7 @@ def fill_temperatures(records: DataFrame, rows: int = 3, task_rows: int = TASK_R
 
     A series is one city's records in one fetch, in time order. ``imputed`` marks the filled ones.
     """
-    placed = flatten_records(records).where(present("city_id", "dt"))
-    series = split_groups(placed, ["city_id", "fetched_at"], task_rows).once_each("dt", "record_id")
-    filled = impute_moving_average(series, "temp_kelvin", ["dt", "record_id"], rows)
-    return with_converted_units(with_time_columns(filled.rows()))
+    return _filled_series(records, rows, task_rows).rows()
 
 
 def city_temperature_stats(records: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
@@ -120,7 +136,7 @@ def dropped_records(records: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """The records that cleaning by name removes, each with its number of copies and the reason."""
     cleaning = Cleaning(sigmas=sigmas)
     stats = group_stats(usable_readings(records, cleaning), TEMPERATURE, cleaning.group)
-    judged = attach(to_readings(records), stats.select(*cleaning.group, *bounds(sigmas)), cleaning.group, "left")
+    bounded = attach(to_readings(records), stats.select(*cleaning.group, *bounds(sigmas)), cleaning.group, "left")
     reason = (
         F.when(F.col(TEMPERATURE).isNull(), "missing_temperature")
         .when(F.col("city_name").isNull(), "missing_name")
@@ -129,7 +145,7 @@ def dropped_records(records: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     )
     details = ["fetched_at", "city_id", "city_name", "temp_kelvin", "reason"]
     return (
-        judged.withColumn("reason", reason)
+        bounded.withColumn("reason", reason)
         .where(present("reason"))
         .groupBy("record_id", *details)
         .agg(F.count("*").alias("copies"))
@@ -140,19 +156,19 @@ def dropped_records(records: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
 def daily_metrics(records: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Per fetch, city and day of the cleaned records: the means, and humidity at midnight and noon."""
     dated = clean_readings(records, cleaning).where(present("forecast_date"))
-    days = daily.daily_metrics(dated, cleaning.group, F.count("*").alias("readings"), *daily.hour_means("humidity"))
-    return days.select(
-        "fetched_at",
-        cleaning.city_key,
-        "forecast_date",
-        "readings",
-        "daily_avg_temp_celsius",
-        "daily_avg_feels_like_celsius",
-        "humidity_00",
-        "humidity_12",
-        "humidity_trend",
-    )
+    return daily.daily_metrics(dated, ["fetched_at", cleaning.city_key], F.count("*").alias("readings"))
+
+
+def _filled_series(records: DataFrame, rows: int, task_rows: int) -> Groups:
+    placed = flatten_records(records).where(present("city_id", "dt"))
+    series = split_groups(placed, ["city_id", "fetched_at"], task_rows).once_each("dt", "record_id")
+    filled = impute_moving_average(series, "temp_kelvin", ["dt", "record_id"], rows)
+    return filled.map(with_time_columns).map(with_converted_units)
 
 
-def _survivors(readings: DataFrame, cleaning: Cleaning) -> DataFrame:
-    return with_bounds(readings, TEMPERATURE, cleaning.group, cleaning.sigmas).where(within_bounds(TEMPERATURE))
+def _enrich_series(series: Groups, sigmas: float) -> DataFrame:
+    """Filling has brought each ordinary series into one task, so the other steps need no further shuffle."""
+    measured = with_aggregates(series, moments(TEMPERATURE))
+    kept = measured.map(lambda rows: rows.select("*", *bounds(sigmas)).where(within_bounds(TEMPERATURE)))
+    enriched = with_aggregates(kept, daily.day_means(), "forecast_date").rows()
+    return enriched.withColumn("humidity_trend", daily.hour_delta("humidity"))

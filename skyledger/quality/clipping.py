@@ -30,33 +30,52 @@ _CLIPPED = struct_of(
 def sigma_clip_until_stable(records: DataFrame, sigmas: float = SIGMAS, task_rows: int = TASK_ROWS) -> DataFrame:
     """Per city: how many temperatures are left, after how many passes, and their statistics.
 
-    A city that fits a task is clipped there after a single shuffle. Only larger ones cost a job per pass.
+    A city is clipped inside a task, on its distinct temperatures and their counts. Only a city with too
+    many even of those is clipped by all tasks together, which costs a job per pass.
     """
     if sigmas < 1:
         raise ValueError("With less than one deviation, a pass could remove every value")
-    temperatures = to_readings(records).select("city_id", "record_id", TEMPERATURE).dropna()
-    cities = split_groups(temperatures, ["city_id"], task_rows).once_each("record_id")
-    return cities.map(lambda rows: _clip_in_tasks(rows, sigmas), lambda rows: _clip_in_jobs(rows, sigmas)).rows()
 
+    def clip_large(temperatures: DataFrame) -> DataFrame:
+        def in_jobs(counts: DataFrame) -> DataFrame:
+            theirs = attach(temperatures, counts.select("city_id").distinct(), ["city_id"], "left_semi")
+            return _clip_in_jobs(theirs, sigmas)
 
-def _clip_in_tasks(temperatures: DataFrame, sigmas: float) -> DataFrame:
+        counted = split_groups(pinned(_value_counts(temperatures)), ["city_id"], task_rows)
+        return counted.map(lambda counts: _clip_in_tasks(counts, sigmas), in_jobs).rows()
+
+    readings = to_readings(records).select("city_id", "record_id", TEMPERATURE).dropna()
+    cities = split_groups(readings, ["city_id"], task_rows).once_each("record_id")
+    return cities.map(lambda rows: _clip_in_tasks(_value_counts(rows), sigmas), clip_large).rows()
+
+
+def _value_counts(temperatures: DataFrame) -> DataFrame:
+    return temperatures.groupBy("city_id", F.col(TEMPERATURE).alias("value")).count()
+
+
+def _clip_in_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
     @F.pandas_udf(_CLIPPED)
-    def clip(cities: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_clip(np.sort(values), sigmas) for values in cities], columns=_CLIPPED.names)
+    def clip(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_clip(*city, sigmas) for city in zip(values, weights)], columns=_CLIPPED.names)
 
-    cities = temperatures.groupBy("city_id").agg(F.collect_list(TEMPERATURE).alias("values"))
-    return cities.select("city_id", clip("values").alias("clipped")).select("city_id", "clipped.*")
+    cities = counts.groupBy("city_id").agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("bins"))
+    clipped = cities.select("city_id", clip("bins.value", "bins.count").alias("clipped"))
+    return clipped.select("city_id", "clipped.*")
 
 
-def _clip(ascending: np.ndarray, sigmas: float) -> tuple:
-    kept, passes = ascending, 0
-    while kept[0] < kept[-1]:
-        mean, deviation = kept.mean(), kept.std(ddof=1)
-        inside = kept[np.abs(kept - mean) <= sigmas * deviation + ROUNDING_SLACK]
-        if len(inside) == len(kept):
-            return len(ascending), len(kept), passes, mean, deviation, kept[0], kept[-1]
-        kept, passes = inside, passes + 1
-    return len(ascending), len(kept), passes, kept[0], 0.0 if len(kept) > 1 else None, kept[0], kept[0]
+def _clip(values: np.ndarray, counts: np.ndarray, sigmas: float) -> tuple:
+    """The ``_CLIPPED`` figures of ascending, distinct values with their counts."""
+    readings, passes = counts.sum(), 0
+    while len(values) > 1:
+        mean = np.average(values, weights=counts)
+        deviation = np.sqrt((counts * (values - mean) ** 2).sum() / (counts.sum() - 1))
+        inside = np.abs(values - mean) <= sigmas * deviation + ROUNDING_SLACK
+        if inside.all():
+            break
+        values, counts, passes = values[inside], counts[inside], passes + 1
+    else:
+        mean, deviation = values[0], 0.0 if counts[0] > 1 else None
+    return readings, counts.sum(), passes, mean, deviation, values[0], values[-1]
 
 
 def _clip_in_jobs(temperatures: DataFrame, sigmas: float) -> DataFrame:
@@ -69,10 +88,10 @@ def _clip_in_jobs(temperatures: DataFrame, sigmas: float) -> DataFrame:
 
     stable = []
     while True:
-        judged = stats.select("*", *bounds(sigmas))
+        bounded = stats.select("*", *bounds(sigmas))
         figures = ["city_id", "readings", F.lit(len(stable)), "mean", "stddev", "low", "high"]
-        stable.append(judged.where(~loses_values).select(figures).toDF("city_id", *_CLIPPED.names[1:]))
-        unstable = judged.where(loses_values)
+        stable.append(bounded.where(~loses_values).select(figures).toDF("city_id", *_CLIPPED.names[1:]))
+        unstable = bounded.where(loses_values)
         if unstable.isEmpty():
             return totals.join(reduce(DataFrame.unionByName, stable), "city_id")
         stats = pinned(group_stats(attach(values, unstable, ["city_id"]).where(remains), TEMPERATURE, ["city_id"]))

@@ -17,15 +17,19 @@ def missed_fetches(cities: DataFrame, payloads: DataFrame) -> DataFrame:
     """Per listed city: the runs that did and did not bring it a forecast, and its longest dry streak.
 
     Streaks are the distances between the numbers of the runs that served a city, so no row is made for a
-    run that did not.
+    run that did not. The list of runs grows only with the schedule, by eight a day.
     """
-    runs = np.array([to_micros(run) for run in runs_of(payloads)], dtype=np.int64)
+    runs = runs_of(payloads)
+    starts = F.lit(np.array([to_micros(run) for run in runs], dtype=np.int64))
+    numbers = payloads.sparkSession.tvf.posexplode(starts).select(
+        F.timestamp_micros("col").alias("fetched_at"), (F.col("pos") + 1).cast("long").alias("run")
+    )
     valid, _ = split_valid(parse_payloads(payloads, OUTLINE_SCHEMA))
     servings = (
         valid.where(F.size("list") > 0)
         .select(F.col("requested_id").alias("city_id"), "fetched_at")
         .distinct()
-        .withColumn("run", F.array_position(F.lit(runs), F.unix_micros("fetched_at")))
+        .join(F.broadcast(numbers), "fetched_at")
         .withColumn("previous", F.lag("run", 1, 0).over(Window.partitionBy("city_id").orderBy("run")))
     )
     service = servings.groupBy("city_id").agg(

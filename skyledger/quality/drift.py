@@ -4,8 +4,9 @@ The jobs read documents with a fixed schema, so a new field or a changed type wo
 """
 
 import json
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -40,14 +41,16 @@ def payload_schema_drift(payloads: DataFrame) -> DataFrame:
 def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(_TALLY_SCHEMA)
     for batch in batches:
-        occurrences, documents = Counter(), Counter()
-        for fetched_at, body in zip(batch["fetched_at"].to_pylist(), batch["body"]):
+        per_document = defaultdict(list)
+        for fetched_at, body in zip(batch["fetched_at"].cast(pa.int64()).to_pylist(), batch["body"]):
             for (path, kind), count in _count_values(body.as_py()).items():
-                key = (fetched_at, path, _JSON_TYPES[kind])
-                occurrences[key] += count
-                documents[key] += 1
-        rows = [dict(zip(schema.names, (*key, count, documents[key]))) for key, count in occurrences.items()]
-        yield pa.RecordBatch.from_pylist(rows, schema)
+                per_document[fetched_at, path, kind].append(count)
+        # An escape can put half a surrogate pair into a key, which UTF-8 cannot hold.
+        rows = [
+            (fetched_at, path.encode(errors="replace"), _JSON_TYPES[kind], sum(counts), len(counts))
+            for (fetched_at, path, kind), counts in per_document.items()
+        ]
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def _count_values(body: str | None) -> dict[tuple[str, type], int]:
@@ -56,19 +59,18 @@ def _count_values(body: str | None) -> dict[tuple[str, type], int]:
         root = json.loads(body or "", parse_int=float)
     except (ValueError, RecursionError):
         return {}
-    counts = Counter()
+    counts = defaultdict(int)
     # All values of one path are looked at together, so the work in Python is per path more than per value.
     pending = [(key, [value]) for key, value in root.items()] if isinstance(root, dict) else []
     while pending:
         path, values = pending.pop()
-        kinds = Counter(map(type, values))
-        # An escape can put half a surrogate pair into a key, which UTF-8 cannot hold.
-        printable = path.encode(errors="replace").decode()
-        counts.update({(printable, kind): count for kind, count in kinds.items()})
-        if list in kinds:
-            pending.append((f"{path}[]", [item for value in values if type(value) is list for item in value]))
-        if dict in kinds:
-            objects = [value for value in values if type(value) is dict]
-            for key in set().union(*objects):
-                pending.append((f"{path}.{key}", [value[key] for value in objects if key in value]))
+        kinds = set(map(type, values))
+        for kind in kinds:
+            alike = values if len(kinds) == 1 else [value for value in values if type(value) is kind]
+            counts[path, kind] += len(alike)
+            if kind is list:
+                pending.append((f"{path}[]", list(chain.from_iterable(alike))))
+            elif kind is dict:
+                for key in set().union(*alike):
+                    pending.append((f"{path}.{key}", [value[key] for value in alike if key in value]))
     return counts

@@ -8,6 +8,7 @@ from skyledger.functions.times import DAY_S, period_number
 from skyledger.operators.filters import present
 from skyledger.schemas import LONG, TIMESTAMP, struct_of
 from skyledger.sources.records import flatten_records
+from skyledger.storage.scratch import pinned
 from skyledger.storage.tables import ByRun, PartitionedTable
 from skyledger.storage.warehouse import Warehouse
 
@@ -16,6 +17,8 @@ PERCENTILES = (1, 25, 50, 75, 99)
 # 2**14 HyperLogLog registers: at most 16 KB a sketch, with a standard error of 0.8 percent.
 _REGISTER_BITS = 14
 
+_MERGE_LANES = 1024
+
 KEY_SKETCH_SCHEMA = struct_of(fetched_at=TIMESTAMP, records=LONG, cities=BinaryType(), keys=BinaryType())
 
 
@@ -35,13 +38,24 @@ def temperature_quantiles(records: DataFrame, accuracy: int = 1000) -> DataFrame
 def heavy_city_names(records: DataFrame, share: float = 0.02) -> DataFrame:
     """Every name on at least ``share`` of the records, and none on less than half of that.
 
-    A frequent-items sketch with ``40 / share`` counters is off by less than a tenth of the share, so
+    The tasks' frequent-items sketches are merged in lanes, so that no task has to read them all, and the
+    lanes' commonest names are added up. Together these steps are off by less than a fifth of the share, so
     reporting from three quarters of it keeps both promises.
     """
-    top = F.call_function("approx_top_k", F.col("city_name"), F.lit(int(2 / share)), F.lit(int(40 / share)))
-    sketched = records.where(present("city_name")).agg(top.alias("top"), F.count("*").alias("total_records"))
-    names = sketched.select(F.inline("top").alias("city_name", "est_records"), "total_records")
-    return names.where(F.col("est_records") >= 0.75 * share * F.col("total_records"))
+    top = F.expr(f"approx_top_k(city_name, {int(10 / share)}, {int(40 / share)})")
+    lanes = pinned(
+        records.where(present("city_name"))
+        .select("city_name", (F.spark_partition_id() % _MERGE_LANES).alias("lane"))
+        .groupBy("lane")
+        .agg(top.alias("top"), F.count("*").alias("rows"))
+    )
+    total = lanes.agg(F.sum("rows")).first()[0] or 0
+    return (
+        lanes.select(F.inline("top").alias("city_name", "rows"))
+        .groupBy("city_name")
+        .agg(F.sum("rows").alias("est_records"), F.lit(total).cast("long").alias("total_records"))
+        .where(F.col("est_records") >= 0.75 * share * total)
+    )
 
 
 def key_sketch_table(warehouse: Warehouse) -> PartitionedTable:

@@ -10,13 +10,13 @@ from skyledger.functions.sql import (
     known,
 )
 from skyledger.plans.sql import readings
-from skyledger.sources.sql import FLATTEN_RECORDS, judged
+from skyledger.sources.sql import FLATTEN_RECORDS, validated
 
 MISSED_FETCHES = f"""
 WITH runs AS (
     SELECT city_id, fetched_at, hit, count(hit) OVER (PARTITION BY city_id ORDER BY fetched_at) AS hits_so_far
     FROM (SELECT DISTINCT city_id FROM cities) CROSS JOIN (SELECT DISTINCT fetched_at FROM forecast_payloads)
-    LEFT JOIN (SELECT DISTINCT requested_id AS city_id, fetched_at, true AS hit FROM ({judged()})
+    LEFT JOIN (SELECT DISTINCT requested_id AS city_id, fetched_at, true AS hit FROM ({validated()})
                WHERE verdict = 'ok' AND len(entries) > 0) USING (city_id, fetched_at))
 SELECT city_id, count(hit) AS served, count(*) - count(hit) AS missed, max(streak) AS longest_miss,
     max(fetched_at) FILTER (hit) AS last_served_at
@@ -49,7 +49,7 @@ FROM (
     SELECT city_id, first(city_name ORDER BY fetched_at DESC, payload_id DESC) AS city_name,
         count(DISTINCT city_name) AS spellings, count(DISTINCT requested_id) AS requested_places,
         min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
-    FROM ({judged()}) WHERE city_id IS NOT NULL AND city_name IS NOT NULL GROUP BY city_id)
+    FROM ({validated()}) WHERE city_id IS NOT NULL AND city_name IS NOT NULL GROUP BY city_id)
 LEFT JOIN (SELECT DISTINCT city_id, true AS listed, city_name AS listed_name FROM cities) USING (city_id)
 """
 
@@ -71,7 +71,7 @@ FROM (
         replace(regexp_replace(node.fullkey[3:], '\[\d+\]', '[]', 'g'), '"', '') AS json_path,
         CASE WHEN node.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
              WHEN node.type = 'VARCHAR' THEN 'string' ELSE lower(node.type) END AS json_type
-    FROM (SELECT DISTINCT payload_id, fetched_at, document FROM ({judged()}) WHERE verdict <> 'malformed'),
+    FROM (SELECT DISTINCT payload_id, fetched_at, document FROM ({validated()}) WHERE verdict <> 'malformed'),
         json_tree(document) AS node
     WHERE node.fullkey <> '$')
 GROUP BY fetched_at, json_path, json_type

@@ -92,7 +92,7 @@ def ask_with_retries(connection: Connection, place: Mapping, credential: str, po
             reply = connection.send(request, place)
         except Exception as error:
             reply = Reply(error=f"{type(error).__name__}: {error}")
-        outcome, problem = _judge(reply)
+        outcome, problem = _classify(reply)
         if outcome != EXHAUSTED or attempt == policy.attempts:
             break
         pause = policy.first_backoff_s << (attempt - 1)
@@ -117,7 +117,7 @@ def redact(text: str, credential: str | None) -> str:
     return re.sub(r"(appid=)[^&\s\"']+", r"\1***", text)
 
 
-def _judge(reply: Reply) -> tuple[str, str | None]:
+def _classify(reply: Reply) -> tuple[str, str | None]:
     """The outcome if this reply were the last, and what is wrong with it."""
     if reply.status is None:
         return EXHAUSTED, reply.error or "no answer"

@@ -4,6 +4,7 @@ A landed file holds one JSON line per document, with the body as a string. Bodie
 broken stay whole that way, and a few splittable files take the place of one tiny file per city.
 """
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,28 +13,35 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.times import instant
 from skyledger.schemas import PAYLOAD_SCHEMA
-from skyledger.storage.files import exists, mark
+from skyledger.storage.files import mark, marked_folders
 
 # Spark's default format would cut timestamps to milliseconds.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _LANDED = "_LANDED"
 
 
 def land(payloads: DataFrame, folder: str) -> None:
-    """Write the payloads as JSON files and then mark the folder as complete."""
-    payloads.write.options(**JSON_OPTIONS).json(folder, mode="overwrite")
-    mark(payloads.sparkSession, folder, _LANDED)
+    """Write the payloads as JSON files into a new subfolder, and then mark that delivery as complete."""
+    delivery = f"{folder}/{uuid.uuid4().hex}"
+    payloads.write.options(**_JSON_OPTIONS).json(delivery)
+    mark(payloads.sparkSession, delivery, _LANDED)
 
 
 def is_landed(spark: SparkSession, folder: str) -> bool:
-    """Whether ``land`` ran to its end for this folder."""
-    return exists(spark, f"{folder}/{_LANDED}")
+    """Whether the folder holds a complete delivery."""
+    return bool(marked_folders(spark, folder, _LANDED))
 
 
-def read_landed(spark: SparkSession, folders: str | list[str], schema: StructType = PAYLOAD_SCHEMA) -> DataFrame:
-    """Read landed payloads. A bad body is data, but a damaged line is a damaged file and fails the job."""
-    return spark.read.schema(schema).options(mode="FAILFAST", **JSON_OPTIONS).json(folders)
+def read_landed(spark: SparkSession, folder: str, schema: StructType = PAYLOAD_SCHEMA) -> DataFrame:
+    """Read the complete deliveries of a folder, or of all folders that match a pattern.
+
+    A bad body is data, but a damaged line means a damaged file and fails the job.
+    """
+    deliveries = marked_folders(spark, folder, _LANDED)
+    if not deliveries:
+        raise FileNotFoundError(f"Nothing has landed in {folder}")
+    return spark.read.schema(schema).options(mode="FAILFAST", **_JSON_OPTIONS).json(deliveries)
 
 
 def read_documents(spark: SparkSession, folder: str, fetched_at: datetime) -> DataFrame:

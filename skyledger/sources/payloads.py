@@ -1,4 +1,4 @@
-"""From JSON bodies to raw records: parse, judge, unnest."""
+"""From JSON bodies to raw records: parse, validate, unnest."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from skyledger.schemas import DOCUMENT_SCHEMA, LONG, PAYLOAD_SCHEMA, STRING, str
 
 VALID = "ok"
 
-# Enough of a document to judge it and count its list, at half the cost of reading all of it.
+# Enough of a document to validate it and count its list, at half the cost of reading all of it.
 OUTLINE_SCHEMA = struct_of(city=DOCUMENT_SCHEMA["city"].dataType, list=ArrayType(struct_of(dt=LONG)))
 
 REJECTED_PAYLOAD_SCHEMA = struct_of(PAYLOAD_SCHEMA, verdict=STRING)

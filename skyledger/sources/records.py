@@ -7,8 +7,7 @@ from pyspark.sql.types import ArrayType, StructType
 from skyledger.functions.times import utc_date, utc_hour
 from skyledger.functions.units import kelvin_to_celsius, kelvin_to_fahrenheit
 from skyledger.functions.values import first_field, nan_to_null
-from skyledger.operators.nested import flatten, select_renamed
-from skyledger.schemas import SchemaError
+from skyledger.operators.nested import select_renamed
 
 # The numeric fields of a record, by the provider's path, with their flat names.
 MEASURES = {
@@ -23,37 +22,29 @@ MEASURES = {
 }
 # The fields of the leading weather condition, with their flat names.
 CONDITIONS = {"main": "weather_main", "description": "weather_description", "icon": "weather_icon"}
-# The paths without which records cannot be transformed.
-REQUIRED_PATHS = ("city_id", "city_name", "dt", "main.temp", "main.feels_like", "main.humidity", "weather")
 
 _PROVENANCE = ("record_id", "payload_id", "fetched_at", "landed_at", "list_index")
+_IDENTITY = {"city_id": "long", "city_name": "string", "dt": "long"}
 
 
 def flatten_records(records: DataFrame) -> DataFrame:
     """One flat row per record, in the provider's units, with NaN as null.
 
-    Raises ``SchemaError`` if one of the ``REQUIRED_PATHS`` is not in the schema; other absent fields become
-    typed nulls. Columns that say where a record came from are carried along.
+    Fields that the schema lacks become typed nulls. Columns that say where a record came from are carried
+    along if they are there.
     """
-    flat = flatten(records)
-    lacking = [path for path in REQUIRED_PATHS if path not in flat.columns]
-    if lacking:
-        raise SchemaError(f"The records lack {', '.join(lacking)}")
-    unchanged = (*_PROVENANCE, "city_id", "city_name", "dt", "weather")
-    named = select_renamed(flat, {name: name for name in unchanged} | MEASURES)
+    unchanged = {name: name for name in (*_PROVENANCE, *_IDENTITY, "weather")}
+    flat = select_renamed(records, unchanged | MEASURES)
+    given = {name: F.col(name) for name in flat.columns}
+    for field in CONDITIONS.keys() & _element_fields(flat, "weather"):
+        given[CONDITIONS[field]] = first_field("weather", field)
 
     absent = F.lit(None)
-    described = _element_fields(named, "weather")
-    return named.select(
-        *[name for name in _PROVENANCE if name in named.columns],
-        F.col("city_id").cast("long"),
-        "city_name",
-        F.col("dt").cast("long"),
-        *[nan_to_null(F.col(name) if name in named.columns else absent).alias(name) for name in MEASURES.values()],
-        *[
-            (first_field("weather", field) if field in described else absent).cast("string").alias(name)
-            for field, name in CONDITIONS.items()
-        ],
+    return flat.select(
+        *[name for name in _PROVENANCE if name in given],
+        *[given.get(name, absent).cast(kind).alias(name) for name, kind in _IDENTITY.items()],
+        *[nan_to_null(given.get(name, absent)).alias(name) for name in MEASURES.values()],
+        *[given.get(name, absent).cast("string").alias(name) for name in CONDITIONS.values()],
     )
 
 
@@ -82,6 +73,6 @@ def to_readings(records: DataFrame) -> DataFrame:
 
 
 def _element_fields(rows: DataFrame, array: str) -> list[str]:
-    kind = rows.schema[array].dataType
+    kind = rows.schema[array].dataType if array in rows.columns else None
     holds_structs = isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType)
     return kind.elementType.names if holds_structs else []

@@ -25,9 +25,14 @@ from skyledger.storage.scratch import new_folder
 AS_OF = datetime(2024, 1, 26, 12, tzinfo=UTC)
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a table of the snapshot lies."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of the snapshot."""
-    return configure(spark).read.parquet(f"{data_dir}/{table}.parquet")
+    return configure(spark).read.parquet(table_path(data_dir, table))
 
 
 def read_payload_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from skyledger.functions.sql import FREEZING, known, utc_date, utc_hour
 
 
 def _typed(document: str, path: str, json_types: str, sql_type: str) -> str:
-    return f"CASE WHEN json_type({document}, '{path}') IN ({json_types}) THEN TRY_CAST({document} ->> '{path}' AS {sql_type}) END"
+    value = f"TRY_CAST({document} ->> '{path}' AS {sql_type})"
+    return f"CASE WHEN json_type({document}, '{path}') IN ({json_types}) THEN {value} END"
 
 
 def _integer(document: str, path: str) -> str:
@@ -19,7 +20,7 @@ def _number(path: str) -> str:
     return known(_typed("entry", path, "'BIGINT', 'UBIGINT', 'DOUBLE'", "DOUBLE"))
 
 
-def judged(payloads: str = "forecast_payloads") -> str:
+def validated(payloads: str = "forecast_payloads") -> str:
     """The payloads with their parsed ``document``, its city and its verdict."""
     return f"""
     SELECT *, {_integer("document", "$.city.id")} AS city_id, {_text("document", "$.city.name")} AS city_name,
@@ -48,7 +49,7 @@ def extracted(payloads: str = "forecast_payloads") -> str:
     FROM (
         SELECT payload_id, fetched_at, city_id, city_name,
             unnest(entries) AS entry, generate_subscripts(entries, 1) AS place
-        FROM ({judged(payloads)}) WHERE verdict = 'ok')
+        FROM ({validated(payloads)}) WHERE verdict = 'ok')
     """
 
 
@@ -75,13 +76,13 @@ SELECT payload_id, count(*) AS copies, verdict,
     CASE WHEN verdict = 'ok' THEN city_id END AS city_id,
     CASE WHEN verdict = 'ok' THEN CAST(len(entries) AS INTEGER) END AS record_count,
     CASE WHEN verdict = 'ok' THEN city_id <> requested_id END AS redirected
-FROM ({judged()}) GROUP BY ALL
+FROM ({validated()}) GROUP BY ALL
 """
 
 PARSE_PAYLOADS = f"""
 SELECT payload_id, verdict, city_id, city_name, CAST(len(times) AS INTEGER) AS record_count,
     list_min(times) AS first_dt, list_max(times) AS last_dt
-FROM (SELECT *, [{_integer("entry", "$.dt")} FOR entry IN entries] AS times FROM ({judged()}))
+FROM (SELECT *, [{_integer("entry", "$.dt")} FOR entry IN entries] AS times FROM ({validated()}))
 """
 
 EXPLODE_PAYLOADS = f"""

@@ -9,6 +9,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    system, resolved = hadoop_path(spark, path)
+    return system.makeQualified(resolved).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, resolved = hadoop_path(spark, path)
@@ -22,6 +28,6 @@ def mark(spark: SparkSession, folder: str, marker: str) -> None:
 
 
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """The sorted names of the folders directly under ``parent`` that hold the marker."""
+    """The sorted paths of the folders directly under ``parent``, which may be a pattern, that hold the marker."""
     system, pattern = hadoop_path(spark, f"{parent}/*/{marker}")
-    return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or ())
+    return sorted(status.getPath().getParent().toString() for status in system.globStatus(pattern) or ())

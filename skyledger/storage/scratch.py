@@ -14,14 +14,16 @@ from skyledger.storage.files import hadoop_path
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The folder that the session names. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="skyledger-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+    elif context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

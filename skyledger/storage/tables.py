@@ -92,8 +92,7 @@ class Table:
         """Replace all rows, matching columns by name, and return how many were written."""
         seen = Observation()
         counted = conform(rows, self.schema).observe(seen, F.count("*").alias("rows"))
-        counted.write.parquet(self.location, mode="overwrite")
-        self.spark.catalog.refreshTable(self.name)
+        counted.write.insertInto(self.name, overwrite=True)
         return seen.get["rows"]
 
     def _create(self, fields: list[StructField], partitioning: str = "") -> None:
@@ -221,10 +220,10 @@ class PartitionedTable(Table):
 
     def _finish_rewrites(self) -> None:
         published = marked_folders(self.spark, self._pending, _PUBLISHED)
-        for name in marked_folders(self.spark, self._pending, _READY):
-            if name not in published:
+        for folder in marked_folders(self.spark, self._pending, _READY):
+            if folder not in published:
                 log.warning("Finishing an interrupted rewrite of %s", self.name)
-                self._publish(f"{self._pending}/{name}")
+                self._publish(folder)
 
     def _alter(self, action: str, partitions: Collection[Partition], separator: str) -> None:
         if partitions:
@@ -232,8 +231,8 @@ class PartitionedTable(Table):
             specs = separator.join(f"PARTITION ({self.partitioning.column} = {value})" for value in values)
             self.spark.sql(f"ALTER TABLE {self.name} {action} {specs}")
 
-    def _parse(self, folder_name: str) -> Partition:
-        value = folder_name.partition("=")[2]
+    def _parse(self, folder: str) -> Partition:
+        value = folder.rpartition("=")[2]
         return None if value == _NULL_PARTITION else self.partitioning.parse(value)
 
 

@@ -3,12 +3,14 @@
 import uuid
 from collections.abc import Sequence
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.schemas import FORECAST_KEY, FORECAST_SCHEMA
 from skyledger.session import configure
+from skyledger.storage.files import qualified
 from skyledger.storage.scratch import new_folder
 from skyledger.storage.tables import ByDay, ByRun, PartitionedTable, Table, checked_name, sql_text
 
@@ -18,9 +20,12 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, database: str = "weather"):
         self.spark = configure(spark)
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root)
         self.database = checked_name(database)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.root)}")
+        registered = qualified(spark, unquote(spark.catalog.getDatabase(database).locationUri))
+        if registered != self.root:
+            raise ValueError(f"The database {database} lies at {registered}, not at {self.root}")
 
     @classmethod
     def sandbox(cls, spark: SparkSession, forecasts: DataFrame | None = None) -> Self:
@@ -42,8 +47,8 @@ class Warehouse:
         self, name: str, schema: StructType, partitioning: ByDay | ByRun, cluster_by: Sequence[str] = ()
     ) -> PartitionedTable:
         """The partitioned table of that name, with any interrupted rewrite finished."""
-        qualified = f"{self.database}.{name}"
-        return PartitionedTable(self.spark, qualified, self.path(name), schema, partitioning, cluster_by).ensure()
+        full_name, location = f"{self.database}.{name}", self.path(name)
+        return PartitionedTable(self.spark, full_name, location, schema, partitioning, cluster_by).ensure()
 
     def forecasts(self) -> PartitionedTable:
         """The forecast table: one partition per UTC day, clustered by city."""

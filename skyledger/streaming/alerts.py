@@ -17,6 +17,7 @@ from skyledger.sources.records import to_readings
 from skyledger.storage.tables import ByDay
 from skyledger.storage.warehouse import Warehouse
 
+_RECORD = struct_of(record_id=LONG, fetched_at=TIMESTAMP, city_id=LONG, dt=LONG)
 _KEY = struct_of(city_id=LONG, forecast_timestamp=TIMESTAMP)
 _HUMIDITY = struct_of(
     _KEY, raised_at=TIMESTAMP, peak_humidity=DOUBLE, latest_fetched_at=TIMESTAMP, latest_humidity=DOUBLE
@@ -33,6 +34,8 @@ JUMP_SCHEMA = struct_of(
 class HumidityAlerts:
     """An alert per forecast that ever showed more than 90 percent: ``active``, or ``cleared`` since."""
 
+    input_schema = struct_of(_RECORD, main=struct_of(humidity=DOUBLE))
+
     def __init__(self, warehouse: Warehouse):
         self.state = warehouse.partitioned_table("humidity_alert_state", HUMIDITY_STATE_SCHEMA, ByDay())
         self.alerts = warehouse.partitioned_table("humidity_alerts", ALERT_SCHEMA, ByDay())
@@ -75,6 +78,8 @@ class HumidityAlerts:
 class RevisionJumps:
     """A flag per forecast whose two latest fetches differ by at least ``jump_kelvin``."""
 
+    input_schema = struct_of(_RECORD, main=struct_of(temp=DOUBLE))
+
     def __init__(self, warehouse: Warehouse, jump_kelvin: float = 2.0):
         self.state = warehouse.partitioned_table("revision_jump_state", JUMP_STATE_SCHEMA, ByDay())
         self.flags = warehouse.partitioned_table("revision_jumps", JUMP_SCHEMA, ByDay())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType
 
 from skyledger.operators.calendar import days_of
-from skyledger.schemas import LONG, RECORD_SCHEMA, TIMESTAMP, struct_of
+from skyledger.schemas import LONG, PAYLOAD_SCHEMA, RECORD_SCHEMA, TIMESTAMP, struct_of
 from skyledger.sources.payloads import REJECTED_PAYLOAD_SCHEMA, explode_payloads, parse_payloads, split_valid
 from skyledger.storage.files import mark
 from skyledger.storage.scratch import temporary_folder, written
@@ -18,6 +18,8 @@ INGESTED_SCHEMA = struct_of(RECORD_SCHEMA, payload_id=LONG, requested_id=LONG, l
 class PayloadIngest:
     """Appends the records of usable documents to one folder and the other documents to another."""
 
+    input_schema = PAYLOAD_SCHEMA
+
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.records_folder = warehouse.path("ingest/records")

@@ -33,9 +33,9 @@ class Ledger:
 
     def record(self, rows: DataFrame, increment: int) -> None:
         """File the schema's columns of the rows that this increment took."""
-        filed = rows.select(*self.schema.names, utc_date(self.dated_by).alias("day"), F.lit(increment).alias("increment"))
-        writer = filed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder, mode="overwrite", partitionBy=["day", "increment"])
+        filing = {"day": utc_date(self.dated_by), "increment": F.lit(increment)}
+        writer = rows.select(self.schema.names).withColumns(filing).write.partitionBy(*filing)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
 
     def rows(self, days: Collection[date]) -> DataFrame:
         """All rows taken so far on the given days."""

@@ -39,6 +39,8 @@ MAX_SILENCE_US = 4 * HOUR_US
 class FetchHealth:
     """Errors, retries and latency in five-minute windows that start at every minute."""
 
+    input_schema = _RESPONSE_SCHEMA
+
     def __init__(self, warehouse: Warehouse):
         folder = warehouse.path("fetch_health_taken")
         self.ledger = Ledger(warehouse.spark, folder, _RESPONSE_SCHEMA, _RESPONSE_KEY, "received_at")
@@ -84,6 +86,8 @@ class FeedSessions:
     records, and the sessions are then put together from the pieces, about one per city and day.
     """
 
+    input_schema = _DELIVERY_SCHEMA
+
     def __init__(self, warehouse: Warehouse):
         folder = warehouse.path("feed_sessions_taken")
         self.ledger = Ledger(warehouse.spark, folder, _DELIVERY_SCHEMA, ["record_id"], "landed_at")
@@ -108,29 +112,28 @@ class FeedSessions:
 
 def _hourly_pieces(deliveries: DataFrame) -> DataFrame:
     """No session can break within an hour, so a city's records are reduced to one piece per hour."""
-    hours = deliveries.groupBy("city_id", period_number("landed_at", HOUR_S).alias("hour")).agg(
+    per_fetch = deliveries.groupBy("city_id", period_number("landed_at", HOUR_S).alias("hour"), "fetched_at").agg(
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
         F.count("*").alias("records"),
-        F.collect_set("fetched_at").alias("fetches"),
         F.count_if(micros_between("fetched_at", "landed_at") > SLOT_US).alias("late_records"),
     )
-    return hours.drop("hour")
+    return _fuse(per_fetch.withColumn("fetches", F.array("fetched_at")), "hour")
 
 
 def _join_pieces(pieces: DataFrame, *scope: str) -> DataFrame:
     """Within each city and ``scope``, fuse the pieces that no long silence parts."""
     series = Window.partitionBy("city_id", *scope).orderBy("first_landed_at")
     silence = micros_between(F.lag("last_landed_at").over(series), "first_landed_at")
-    return (
-        number_runs(pieces, series, silence <= MAX_SILENCE_US)
-        .groupBy("city_id", *scope, "run")
-        .agg(
-            F.min("first_landed_at").alias("first_landed_at"),
-            F.max("last_landed_at").alias("last_landed_at"),
-            F.sum("records").alias("records"),
-            F.array_distinct(F.flatten(F.collect_list("fetches"))).alias("fetches"),
-            F.sum("late_records").alias("late_records"),
-        )
-        .drop(*scope, "run")
+    return _fuse(number_runs(pieces, series, silence <= MAX_SILENCE_US), *scope, "run")
+
+
+def _fuse(pieces: DataFrame, *by: str) -> DataFrame:
+    fused = pieces.groupBy("city_id", *by).agg(
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.max("last_landed_at").alias("last_landed_at"),
+        F.sum("records").alias("records"),
+        F.array_distinct(F.flatten(F.collect_list("fetches"))).alias("fetches"),
+        F.sum("late_records").alias("late_records"),
     )
+    return fused.drop(*by)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.records import to_readings
-from skyledger.sources.snapshot import AS_OF, read_table
+from skyledger.sources.snapshot import AS_OF, read_table, table_path
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.alerts import HumidityAlerts, RevisionJumps
 from skyledger.streaming.ingest import PayloadIngest
@@ -28,7 +28,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every usable document, each document taken once."""
     job = PayloadIngest(Warehouse.sandbox(spark))
-    records = replay(job, read_table(spark, data_dir, "forecast_payloads"), "landed_at")
+    records = replay(spark, job, table_path(data_dir, "forecast_payloads"), "landed_at")
     return to_readings(records).select(
         "payload_id",
         "list_index",
@@ -46,35 +46,35 @@ def stream_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily means and trend, after the staged rows revised the stored ones."""
     job = TemperatureTrend(Warehouse.sandbox(spark))
     job.absorb(read_table(spark, data_dir, "forecasts"))
-    return replay(job, read_table(spark, data_dir, "forecasts_staging"), "load_timestamp")
+    return replay(spark, job, table_path(data_dir, "forecasts_staging"), "load_timestamp")
 
 
 def stream_top_variation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The top three cities by temperature range, after the staged rows revised the stored ones."""
     job = TopVariation(Warehouse.sandbox(spark), as_of)
     job.absorb(read_table(spark, data_dir, "forecasts"))
-    return replay(job, read_table(spark, data_dir, "forecasts_staging"), "load_timestamp")
+    return replay(spark, job, table_path(data_dir, "forecasts_staging"), "load_timestamp")
 
 
 def stream_humidity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raised and cleared humidity alerts."""
     job = HumidityAlerts(Warehouse.sandbox(spark))
-    return replay(job, read_table(spark, data_dir, "forecast_records"), "landed_at")
+    return replay(spark, job, table_path(data_dir, "forecast_records"), "landed_at")
 
 
 def stream_revision_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts whose newest temperature differs sharply from the one issued before."""
     job = RevisionJumps(Warehouse.sandbox(spark))
-    return replay(job, read_table(spark, data_dir, "forecast_records"), "landed_at")
+    return replay(spark, job, table_path(data_dir, "forecast_records"), "landed_at")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's errors, retries and latency in sliding five-minute windows."""
     job = FetchHealth(Warehouse.sandbox(spark))
-    return replay(job, read_table(spark, data_dir, "api_responses"), "received_at")
+    return replay(spark, job, table_path(data_dir, "api_responses"), "received_at")
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's unbroken periods of delivery."""
     job = FeedSessions(Warehouse.sandbox(spark))
-    return replay(job, read_table(spark, data_dir, "forecast_records"), "landed_at")
+    return replay(spark, job, table_path(data_dir, "forecast_records"), "landed_at")

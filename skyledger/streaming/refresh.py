@@ -41,6 +41,8 @@ def manifest_stream(spark: SparkSession, landing: str) -> DataFrame:
 class TableRefresh:
     """Transforms announced fetches and merges them. A late fetch never replaces a newer forecast."""
 
+    input_schema = MANIFEST_SCHEMA
+
     def __init__(self, warehouse: Warehouse, cleaning: Cleaning = Cleaning()):
         self.warehouse = warehouse
         self.cleaning = cleaning

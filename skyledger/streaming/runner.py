@@ -2,16 +2,22 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from skyledger.functions.times import from_micros, instant
+from skyledger.schemas import TIMESTAMP, struct_of
 from skyledger.storage.scratch import new_folder
 
 
 class StreamJob(Protocol):
     """A stored result and the way to bring it up to date."""
 
+    # The fields that the job reads. Files may have more.
+    input_schema: StructType
+
     def absorb(self, batch: DataFrame, increment: int) -> None:
         """Take in one increment. After a restart the last one may come again."""
 
@@ -22,26 +28,34 @@ class StreamJob(Protocol):
 def start(job: StreamJob, stream: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Feed the job from the stream ``every`` so often, such as ``"3 hours"``, or once over what has landed."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.foreachBatch(job.absorb).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(job.absorb).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).start()
+
+
+def watch(
+    spark: SparkSession, job: StreamJob, inbox: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """``start`` the job on the Parquet files that arrive in a folder."""
+    return start(job, spark.readStream.schema(job.input_schema).parquet(inbox), checkpoint, every)
 
 
-def replay(job: StreamJob, rows: DataFrame, arrival: str) -> DataFrame:
-    """Stream archived rows through the job in their order of ``arrival``, and return its result.
+def replay(spark: SparkSession, job: StreamJob, archive: str, arrival: str) -> DataFrame:
+    """Stream a Parquet archive through the job in its order of ``arrival``, and return the job's result.
 
     The stream is stopped halfway and resumed from its checkpoint, as a deployment would be.
     """
-    spark = rows.sparkSession
+    schema = job.input_schema
+    if arrival not in schema.names:
+        schema = struct_of(schema, **{arrival: TIMESTAMP})
     folder = new_folder(spark, "replay")
-    for delivery in halves(rows, arrival):
+    for delivery in halves(spark.read.schema(schema).parquet(archive), arrival):
         delivery.write.parquet(f"{folder}/inbox", mode="append")
-        stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox")
-        start(job, stream, f"{folder}/progress").awaitTermination()
+        watch(spark, job, f"{folder}/inbox", f"{folder}/progress").awaitTermination()
     return job.result()
 
 
 def halves(rows: DataFrame, timestamp: str) -> tuple[DataFrame, DataFrame]:
-    """The rows up to about the median of a timestamp column, and all the others."""
-    micros = F.unix_micros(timestamp)
-    middle = rows.select(F.percentile_approx(micros, 0.5, 100)).first()[0]
-    early = (micros <= F.lit(middle)).eqNullSafe(True)
+    """The rows up to about the median of a non-null timestamp column, and those after it."""
+    (median,) = rows.select(F.percentile_approx(F.unix_micros(timestamp), 0.5, 100)).first()
+    early = F.col(timestamp) <= instant(from_micros(median or 0))
     return rows.where(early), rows.where(~early)

@@ -6,7 +6,8 @@ keep the standing temperature of every city and time, and redo their figures fro
 
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
@@ -35,6 +36,8 @@ _ROWS_BEFORE = 6
 class TemperatureTrend:
     """Each city's daily means and their seven-row moving average."""
 
+    input_schema = STANDING_SCHEMA
+
     def __init__(self, warehouse: Warehouse):
         self.standing = warehouse.partitioned_table("live_trend_state", STANDING_SCHEMA, ByDay())
         self.trend = warehouse.partitioned_table("live_trend", TREND_SCHEMA, ByDay("forecast_date"))
@@ -71,6 +74,8 @@ class TopVariation:
     Without ``as_of`` the look-back moves with the clock.
     """
 
+    input_schema = STANDING_SCHEMA
+
     def __init__(self, warehouse: Warehouse, as_of: datetime | None = None, k: int = 3):
         self.standing = warehouse.partitioned_table("live_top_variation_state", STANDING_SCHEMA, ByDay())
         self.top = warehouse.table("live_top_variation", TOP_SCHEMA)
@@ -87,9 +92,9 @@ class TopVariation:
             .groupBy("city_id")
             .agg(low.alias("min_celsius"), high.alias("max_celsius"), (high - low).alias("temp_variation_24h"))
         )
-        leaders = top_k(ranges, "temp_variation_24h", self.k, ["city_id"])
-        rank = F.row_number().over(Window.orderBy(F.desc("temp_variation_24h"), "city_id"))
-        self.top.overwrite(leaders.withColumn("city_rank", rank))
+        leaders = top_k(ranges, "temp_variation_24h", self.k, ["city_id"]).toArrow()
+        ranked = leaders.append_column("city_rank", pa.array(range(1, len(leaders) + 1), pa.int32()))
+        self.top.overwrite(batch.sparkSession.createDataFrame(ranked).coalesce(1))
 
     def result(self) -> DataFrame:
         """The published ranking."""

@@ -103,11 +103,18 @@ def payloads(spark: SparkSession, bodies: list[str | None], fetched_at: datetime
     return frame(spark, rows, PAYLOAD_SCHEMA)
 
 
-def data_files(location: str) -> set[str]:
-    """The Parquet files under a folder. Every write gives its files new names."""
-    return {str(file.relative_to(location)) for file in Path(location).rglob("*.parquet")}
+def local_path(location: str) -> Path:
+    """A table's location without its scheme."""
+    return Path(location.removeprefix("file:"))
 
 
-def untouched_partitions(before: set[str], location: str) -> set[str]:
+def data_files(location: str) -> set[Path]:
+    """The Parquet files under a folder, which must have some. Every write gives its files new names."""
+    files = set(local_path(location).rglob("*.parquet"))
+    assert files
+    return files
+
+
+def untouched_partitions(before: set[Path], location: str) -> set[str]:
     """The partition values whose files of ``before`` are still there."""
-    return {Path(file).parent.name.partition("=")[2] for file in before & data_files(location)}
+    return {file.parent.name.partition("=")[2] for file in before & data_files(location)}

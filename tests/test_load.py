@@ -47,7 +47,8 @@ def test_an_empty_batch_leaves_the_table_alone(spark, warehouse):
 def test_a_batch_that_does_not_fit_fails_and_leaves_staging_alone(spark, warehouse):
     batch = forecasts(spark, [forecast()])
     stage_batch(warehouse, batch.withColumn("humidity", F.lit(80)))
-    for misfit in (batch.drop("humidity"), batch.withColumn("extra", F.lit(1)), batch.withColumn("humidity", F.lit("80"))):
+    mistyped = batch.withColumn("humidity", F.lit("80"))
+    for misfit in (batch.drop("humidity"), batch.withColumn("extra", F.lit(1)), mistyped):
         with pytest.raises(SchemaError):
             load_batch(warehouse, misfit)
     assert column(warehouse.staging().read(), "humidity") == [80.0]

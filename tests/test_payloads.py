@@ -93,8 +93,18 @@ def test_landing_keeps_bodies_and_microseconds(spark, tmp_path):
     assert_same_rows(read_landed(spark, str(tmp_path / "landed")), landed)
 
 
+def test_an_unfinished_delivery_is_not_read(spark, tmp_path):
+    payloads(spark, ["unfinished"]).write.json(str(tmp_path / "stopped"))
+    with pytest.raises(FileNotFoundError):
+        read_landed(spark, str(tmp_path))
+    land(payloads(spark, [GOOD]), str(tmp_path))
+    assert column(read_landed(spark, str(tmp_path)), "body") == [GOOD]
+
+
 def test_a_damaged_landing_file_fails_the_job(spark, tmp_path):
-    (tmp_path / "part.json").write_text('{"payload_id": 1, "bo')
+    land(payloads(spark, [GOOD]), str(tmp_path))
+    (delivery,) = tmp_path.iterdir()
+    (delivery / "part.json").write_text('{"payload_id": 1, "bo')
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         read_landed(spark, str(tmp_path)).collect()
 

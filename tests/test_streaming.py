@@ -11,7 +11,7 @@ from skyledger.streaming.alerts import HumidityAlerts, RevisionJumps
 from skyledger.streaming.ingest import PayloadIngest
 from skyledger.streaming.monitoring import FeedSessions, FetchHealth
 from skyledger.streaming.refresh import land_fetches, refresh_stream
-from skyledger.streaming.runner import start
+from skyledger.streaming.runner import watch
 from skyledger.streaming.temperatures import TemperatureTrend, TopVariation
 from tests.builders import at, column, document, forecast, forecasts, payloads, record, records, series
 from tests.comparison import assert_same_rows, run_sql
@@ -33,6 +33,7 @@ class StopsBeforeCommit:
 
     def __init__(self, job):
         self.job = job
+        self.input_schema = job.input_schema
 
     def absorb(self, batch, increment):
         self.job.absorb(batch, increment)
@@ -47,7 +48,7 @@ def test_shuffled_increments_and_a_crash_give_the_same_result(spark, warehouse,
     shuffled = rows.withColumn("delivery", F.floor(F.rand(7) * 3)).checkpoint()
 
     def resume(job):
-        start(job, spark.readStream.schema(rows.schema).parquet(inbox), progress).awaitTermination()
+        watch(spark, job, inbox, progress).awaitTermination()
 
     for delivery in range(3):
         shuffled.where(F.col("delivery") == delivery).drop("delivery").write.parquet(inbox, mode="append")

@@ -1,7 +1,6 @@
 """Layout, durability and housekeeping of stored tables."""
 
 import shutil
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -12,7 +11,7 @@ from skyledger.schemas import FORECAST_SCHEMA
 from skyledger.storage.scratch import shared_folder
 from skyledger.storage.tables import PartitionedTable
 from skyledger.storage.warehouse import Warehouse
-from tests.builders import at, column, forecast, forecasts
+from tests.builders import at, column, data_files, forecast, forecasts, local_path
 
 
 def test_table_is_described_partitioned_and_clustered(spark, warehouse):
@@ -23,7 +22,7 @@ def test_table_is_described_partitioned_and_clustered(spark, warehouse):
     assert all(described[name].description and described[name].nullable for name in FORECAST_SCHEMA.names)
     assert described["forecast_date"].isPartition
     assert table.partitions() == {at(0).date(), at(24).date(), None}
-    for file in Path(table.location).rglob("*.parquet"):
+    for file in data_files(table.location):
         assert pq.ParquetFile(file).read()["city_id"].to_pylist() == [1, 2, 3]
     assert warehouse.forecasts().rows().count() == 9
 
@@ -43,7 +42,7 @@ def test_a_rewrite_that_stops_while_swapping_days_is_finished_once(spark, wareho
     table.replace(forecasts(spark, [forecast(1, 0), forecast(2, 24)]))
 
     def lose_a_day_and_stop(self, *args, **kwargs):
-        shutil.rmtree(f"{self.location}/forecast_date=2024-01-01")
+        shutil.rmtree(local_path(self.location) / "forecast_date=2024-01-01")
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -66,7 +65,7 @@ def test_a_rewrite_that_fails_early_changes_nothing(spark, warehouse):
 def test_a_finished_rewrite_leaves_no_copy_behind(spark, warehouse):
     table = warehouse.forecasts()
     table.rewrite(forecasts(spark, [forecast()]))
-    assert not list(Path(f"{table.location}.pending").iterdir())
+    assert not list(local_path(f"{table.location}.pending").iterdir())
 
 
 def test_names_are_checked_and_paths_are_quoted(spark, tmp_path):
@@ -77,6 +76,11 @@ def test_names_are_checked_and_paths_are_quoted(spark, tmp_path):
     assert table.rows().count() == 1
 
 
+def test_a_database_cannot_be_opened_at_another_folder(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="lies at"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 

@@ -5,9 +5,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans.transform import Cleaning, dropped_records, fill_temperatures, transform_forecasts
+from skyledger.plans.transform import REQUIRED_PATHS, Cleaning, dropped_records, fill_temperatures, transform_forecasts
 from skyledger.schemas import FORECAST_SCHEMA, OPTIONAL_COLUMNS, SchemaError
-from skyledger.sources.records import REQUIRED_PATHS
 from skyledger.sources.snapshot import read_table
 from tests.builders import at, column, record, records, series
 
