@@ -4,11 +4,11 @@ The feed has no observations, so the last forecast issued within three hours of
 what happened. It is called the final forecast.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import condition_label
-from skyledger.functions.times import HOUR_US, SLOT_US, micros_between
+from skyledger.functions.times import HOUR_US, SLOT_S, SLOT_US, micros_between
 from skyledger.history.revisions import issued_forecasts
 from skyledger.operators.filters import present
 from skyledger.plans.transform import clean_readings
@@ -35,7 +35,8 @@ def against_final(ahead: DataFrame, column: str) -> DataFrame:
 
 def forecast_drift_by_lead(records: DataFrame) -> DataFrame:
     """Per city and lead, how far cleaned temperature forecasts lie from the final one, in Kelvin."""
-    pairs = against_final(forecasts_ahead(clean_readings(records), "temp_kelvin"), "temp_kelvin")
+    due = clean_readings(records).where(_can_be_final(records))
+    pairs = against_final(forecasts_ahead(due, "temp_kelvin"), "temp_kelvin")
     error = F.col("temp_kelvin") - F.col("final")
     return pairs.groupBy("city_id", "lead_hours").agg(
         F.count("*").alias("pairs"),
@@ -48,7 +49,8 @@ def forecast_drift_by_lead(records: DataFrame) -> DataFrame:
 def rain_probability_reliability(records: DataFrame, bins: int = 10) -> DataFrame:
     """Per band of stated precipitation probability: how often the final forecast was wet, and the Brier score."""
     wet = condition_label("weather_main").isin(*WET_CONDITIONS).cast("double")
-    pairs = against_final(forecasts_ahead(to_readings(records).withColumn("wet", wet), "pop", "wet"), "wet")
+    due = to_readings(records).where(_can_be_final(records)).withColumn("wet", wet)
+    pairs = against_final(forecasts_ahead(due, "pop", "wet"), "wet")
     pop, miss = F.col("pop"), F.col("pop") - F.col("final")
     return (
         pairs.where(pop.between(0, 1))
@@ -60,3 +62,8 @@ def rain_probability_reliability(records: DataFrame, bins: int = 10) -> DataFram
             F.avg(miss * miss).alias("brier"),
         )
     )
+
+
+def _can_be_final(records: DataFrame) -> Column:
+    """Times more than three hours after the last fetch have no final forecast yet, and need no shuffle."""
+    return F.col("dt") <= records.select(F.max(F.unix_seconds("fetched_at")) + SLOT_S).scalar()

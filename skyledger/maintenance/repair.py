@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import instant
 from skyledger.operators.daily import with_daily_metrics
-from skyledger.operators.filters import on_days, present
+from skyledger.operators.filters import forecast_date, on_days, present
 from skyledger.operators.joins import divide
 from skyledger.operators.merge import winners
 from skyledger.plans.transform import Cleaning, transform_forecasts
@@ -41,15 +41,18 @@ def dedupe_table(warehouse: Warehouse) -> list[date | None]:
     The other rows are first saved in ``removed_rows``. Faulty keys are found from the key columns alone,
     and only their rows are compared.
     """
-    table = warehouse.forecasts()
+    table = warehouse.forecasts().recover()
     keys = table.read().groupBy(*FORECAST_KEY, "forecast_date").count()
     faulty = pinned(keys.where((F.col("count") > 1) | ~present(*FORECAST_KEY)))
-    days = [row.forecast_date for row in faulty.select("forecast_date").distinct().collect()]
-    if days:
-        suspects, sound = divide(table.rows(days), faulty.select(*FORECAST_KEY), faulty.count())
+
+    def quarantine_and_dedupe(stored: DataFrame) -> DataFrame:
+        suspects, sound = divide(stored, faulty.select(*FORECAST_KEY), faulty.count())
         kept = winners(suspects)
         removed_rows(warehouse).replace(_removed(suspects, kept).withColumn("removed_at", instant()))
-        table.rewrite(sound.unionByName(kept), days)
+        return sound.unionByName(kept)
+
+    days = [row.forecast_date for row in faulty.select("forecast_date").distinct().collect()]
+    table.update(days, quarantine_and_dedupe)
     return days
 
 
@@ -63,9 +66,12 @@ def repair_daily_metrics(warehouse: Warehouse, days: Collection[date | None] | N
 
     A load takes them from the hours that its fetch happened to cover, and pools cities of one name.
     """
-    table = warehouse.forecasts()
-    stored = table.read() if days is None else on_days(table.read(), days)
-    return table.rewrite(with_daily_metrics(stored, ["city_id"]).drop("forecast_date"))
+
+    def recompute(stored: DataFrame) -> DataFrame:
+        return with_daily_metrics(stored.select("*", forecast_date(stored)), ["city_id"]).drop("forecast_date")
+
+    table = warehouse.forecasts().recover()
+    return table.update(table.partitions() if days is None else days, recompute)
 
 
 def _removed(stored: DataFrame, kept: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def expire_days(warehouse: Warehouse, keep_from: date) -> list[date]:
     An archive row is known by its city, day and latest load. A rerun after a stop finds the same rows and
     replaces them, while a late load that brought an expired day back adds to what was archived.
     """
-    table, archive = warehouse.forecasts(), archive_table(warehouse)
+    table, archive = warehouse.forecasts().recover(), archive_table(warehouse)
     days = sorted(day for day in table.partitions() if day is not None and day < keep_from)
     if days:
         rolled = roll_up(table.rows(days))

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.values import named
 from skyledger.operators.cities import TEMPERATURE
 from skyledger.operators.filters import present
 from skyledger.storage.scratch import pinned
@@ -37,9 +38,14 @@ def climate_clusters(forecasts: DataFrame, k: int = 6, seed: int = 0) -> DataFra
 
 
 def _profiles(forecasts: DataFrame) -> DataFrame:
-    figures = (F.avg(TEMPERATURE), F.stddev_samp(TEMPERATURE), F.avg("humidity"), F.avg("wind_speed"))
-    named = [figure.alias(name) for name, figure in zip(FIGURES, figures)]
-    return forecasts.where(present("city_id")).groupBy("city_id").agg(*named).dropna()
+    """The figures per city. Those of unchanging values are exact, so that equal cities are one point."""
+
+    def mean(column: str) -> Column:
+        return F.when(F.min(column) == F.max(column), F.min(column)).otherwise(F.avg(column))
+
+    spread = F.stddev_samp(TEMPERATURE) * (F.min(TEMPERATURE) < F.max(TEMPERATURE)).cast("double")
+    figures = dict(zip(FIGURES, (mean(TEMPERATURE), spread, mean("humidity"), mean("wind_speed"))))
+    return forecasts.where(present("city_id")).groupBy("city_id").agg(*named(figures)).dropna()
 
 
 def _standardised(cities: DataFrame) -> Column:

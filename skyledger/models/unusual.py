@@ -14,7 +14,7 @@ MEASURES = ("temp_kelvin", "feels_like_kelvin", "humidity", "wind_speed")
 # The 99.9 percent point of the chi-squared distribution with four degrees of freedom.
 UNUSUAL_ABOVE = 18.47
 
-# A correlation matrix whose smallest eigenvalue is below this is singular but for rounding.
+# A relative deviation, or an eigenvalue of the correlations, that is below this is 0 but for rounding.
 _SINGULAR = 1e-11
 
 
@@ -42,7 +42,7 @@ def _learn(rows: DataFrame) -> tuple[list[float], list[list[float]]]:
     covariance = np.zeros((len(MEASURES), len(MEASURES)))
     covariance[np.triu_indices(len(MEASURES))] = upper
     deviation = np.sqrt(covariance.diagonal())
-    if not deviation.all():
+    if (deviation <= _SINGULAR * np.abs(mean)).any():
         return [], []
     # Testing the correlations instead of the covariances makes the outcome independent of the units.
     variances, axes = np.linalg.eigh(covariance / np.outer(deviation, deviation), UPLO="U")

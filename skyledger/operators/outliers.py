@@ -30,12 +30,13 @@ def moments(column: str) -> dict[str, Column]:
 
 def group_stats(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """The ``moments`` of each group. Equal values have a deviation of exactly 0; a single one has none."""
-    return rows.groupBy(*by).agg(*named(moments(column))).withColumn("mean", _exact_mean())
+    return rows.groupBy(*by).agg(*named(moments(column))).withColumns(_exact_moments())
 
 
 def bounds(k: float = SIGMAS) -> list[Column]:
     """The ``BOUNDS`` that follow from the ``moments``; both are null for a single value."""
-    mean, reach = _exact_mean(), k * F.col("stddev") + ROUNDING_SLACK
+    mean, stddev = _exact_moments().values()
+    reach = k * stddev + ROUNDING_SLACK
     return [(mean - reach).alias("keep_from"), (mean + reach).alias("keep_to")]
 
 
@@ -54,6 +55,10 @@ def remove_outliers(rows: DataFrame, column: str, by: Sequence[str], k: float =
     return with_bounds(rows, column, by, k).where(within_bounds(column)).drop(*BOUNDS)
 
 
-def _exact_mean() -> Column:
-    """A sum of many equal values drifts, which would put all of them outside bounds of no width."""
-    return F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(F.col("mean"))
+def _exact_moments() -> dict[str, Column]:
+    """Mean and deviation without the drift of summing equal values, which could put them all out of bounds."""
+    constant = (F.col("low") == F.col("high")) & (F.col("readings") > 1)
+    return {
+        "mean": F.when(constant, F.col("low")).otherwise(F.col("mean")),
+        "stddev": F.when(constant, 0.0).otherwise(F.col("stddev")),
+    }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_date
 from skyledger.operators.filters import present
-from skyledger.operators.merge import ACTION, INSERTED, UPDATED, upsert
+from skyledger.operators.merge import ACTION, KEPT, UPDATED, upsert
 from skyledger.schemas import FORECAST_KEY, FORECAST_SCHEMA, OPTIONAL_COLUMNS, STRING, conform, struct_of
 from skyledger.storage.tables import ByRun, PartitionedTable
 from skyledger.storage.warehouse import Warehouse
@@ -69,14 +69,18 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, keep_newer: bool = False)
     if staged.null_keys:
         rejected_rows(warehouse).replace(with_null_key_reason(warehouse.staging().read()))
 
-    affected = {}
+    seen = Observation()
+
+    def merge(stored: DataFrame) -> DataFrame:
+        counts = [F.count_if(F.col(ACTION) == action).alias(action) for action in (KEPT, UPDATED)]
+        return upsert(stored, staged.rows, keep_newer=keep_newer).observe(seen, *counts).drop(ACTION)
+
+    updated = inserted = 0
     if staged.days:
-        seen = Observation()
-        counts = [F.count_if(F.col(ACTION) == action).alias(action) for action in (UPDATED, INSERTED)]
-        merged = upsert(table.rows(staged.days), staged.rows, keep_newer=keep_newer)
-        table.rewrite(merged.observe(seen, *counts).drop(ACTION))
-        affected = seen.get
-    result = LoadResult(staged.count, staged.null_keys, **affected)
+        written = table.update(staged.days, merge)
+        updated = seen.get[UPDATED]
+        inserted = written - seen.get[KEPT] - updated
+    result = LoadResult(staged.count, staged.null_keys, updated, inserted)
     log.info("Loaded %s: %s", table.name, result)
     return result
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import utc_date
 from skyledger.plans.load import load_batch
 from skyledger.plans.report import load_report, report_table
-from skyledger.plans.transform import Cleaning, transform_forecasts
+from skyledger.plans.transform import Cleaning, clean_readings, transform_forecasts
 from skyledger.schemas import PAYLOAD_SCHEMA
 from skyledger.sources.payloads import (
     REJECTED_PAYLOAD_SCHEMA,
+    SURVIVAL_SCHEMA,
     VALID,
     explode_payloads,
     parse_payloads,
@@ -51,8 +52,9 @@ def run_pipeline(
         batches, kept = _transform(valid, cleaning, f"{work}/transformed")
 
         # The report tells new keys from stored ones, so it is worked out before the merge.
-        stored = warehouse.forecasts().rows(kept["days"])
-        report = written(load_report(parsed, batches, stored), f"{work}/report")
+        stored = warehouse.forecasts().recover().rows(kept["days"])
+        cleaned = batches.withColumnRenamed("load_timestamp", "fetched_at")
+        report = written(load_report(parsed, cleaned, stored), f"{work}/report")
 
         runs = sorted(landed["runs"])
         loads = [
@@ -67,6 +69,15 @@ def run_pipeline(
     return result
 
 
+def report_only(warehouse: Warehouse, payloads: DataFrame, stored: DataFrame, cleaning: Cleaning = Cleaning()) -> None:
+    """Write the report that ``run_pipeline`` would write for a table holding ``stored``, and load nothing."""
+    with temporary_folder(warehouse.spark) as work:
+        parsed = written(parse_payloads(payloads, SURVIVAL_SCHEMA), work)
+        valid, _ = split_valid(parsed)
+        cleaned = clean_readings(explode_payloads(valid), cleaning)
+        report_table(warehouse).replace(load_report(parsed, cleaned, stored))
+
+
 def rejected_payloads(warehouse: Warehouse) -> PartitionedTable:
     """The quarantine of unusable documents, with their bodies and verdicts."""
     return warehouse.partitioned_table("rejected_payloads", REJECTED_PAYLOAD_SCHEMA, ByRun("fetched_at"))

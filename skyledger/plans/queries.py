@@ -8,7 +8,7 @@ from skyledger.operators import daily, filters
 from skyledger.operators.calendar import runs_of
 from skyledger.plans import schedule, transform
 from skyledger.plans.load import load_batch, stage_batch
-from skyledger.plans.pipeline import run_pipeline
+from skyledger.plans.pipeline import report_only, run_pipeline
 from skyledger.plans.report import report_table
 from skyledger.sources.provider import REPLAY_CREDENTIAL, RecordedProvider
 from skyledger.sources.records import to_readings
@@ -36,9 +36,9 @@ def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report table after loading the documents: where each fetch's records went, per city and in total."""
-    warehouse = Warehouse.sandbox(spark, read_table(spark, data_dir, "forecasts"))
-    run_pipeline(warehouse, read_payload_table(spark, data_dir), catch_up=True)
+    """Where each fetch's records go when the documents are loaded, per city and in total."""
+    warehouse = Warehouse.sandbox(spark)
+    report_only(warehouse, read_payload_table(spark, data_dir), read_table(spark, data_dir, "forecasts"))
     return report_table(warehouse).rows()
 
 

@@ -17,12 +17,13 @@ def report_table(warehouse: Warehouse) -> PartitionedTable:
     return warehouse.partitioned_table("load_report", REPORT_SCHEMA, ByRun("fetched_at"))
 
 
-def load_report(parsed: DataFrame, transformed: DataFrame, stored: DataFrame) -> DataFrame:
+def load_report(parsed: DataFrame, cleaned: DataFrame, stored: DataFrame) -> DataFrame:
     """Count, per fetch and city, what loading the fetches into ``stored`` in time order does.
 
-    Each fetch also gets a total under a null ``city_id``. A transformed row has no timestamp
+    ``cleaned`` are the records of the ``parsed`` payloads that survive the transform. Each has no timestamp
     (``null_keys``), loses to another of its key (``superseded``), or wins; its key is then ``inserted``
-    unless it is stored or an earlier fetch brought it (``updated``).
+    unless it is stored or an earlier fetch brought it (``updated``). Each fetch also gets a total under a
+    null ``city_id``.
     """
     has_records = (F.col("verdict") == VALID) & (F.size("list") > 0)
     extracted = parsed.select(
@@ -31,7 +32,7 @@ def load_report(parsed: DataFrame, transformed: DataFrame, stored: DataFrame) ->
         F.when(has_records, F.size("list")).alias("extracted"),
     )
     return (
-        extracted.unionByName(_fates(transformed, stored), allowMissingColumns=True)
+        extracted.unionByName(_fates(cleaned, stored), allowMissingColumns=True)
         .groupingSets([("fetched_at", "city_id"), ("fetched_at",)], "fetched_at", "city_id")
         .agg(
             (F.grouping("city_id") == 1).alias("is_total"),
@@ -42,9 +43,9 @@ def load_report(parsed: DataFrame, transformed: DataFrame, stored: DataFrame) ->
     )
 
 
-def _fates(transformed: DataFrame, stored: DataFrame) -> DataFrame:
+def _fates(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per fetch and key, with what becomes of that key's transformed rows."""
-    keys = transformed.groupBy(*FORECAST_KEY, F.col("load_timestamp").alias("fetched_at")).count()
+    keys = cleaned.groupBy(*FORECAST_KEY, "fetched_at").count()
     first_fetch = F.min("fetched_at").over(Window.partitionBy(*FORECAST_KEY))
     known = stored.select(*FORECAST_KEY).distinct().withColumn("is_stored", F.lit(True))
     keys = keys.withColumn("first_fetch", first_fetch).join(known, list(FORECAST_KEY), "left")

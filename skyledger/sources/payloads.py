@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from skyledger.functions.strict_json import read_object
-from skyledger.schemas import DOCUMENT_SCHEMA, LONG, PAYLOAD_SCHEMA, STRING, struct_of
+from skyledger.schemas import DOCUMENT_SCHEMA, DOUBLE, LONG, PAYLOAD_SCHEMA, STRING, struct_of
 
 VALID = "ok"
 
+_CITY = DOCUMENT_SCHEMA["city"].dataType
 # Enough of a document to validate it and count its list, at half the cost of reading all of it.
-OUTLINE_SCHEMA = struct_of(city=DOCUMENT_SCHEMA["city"].dataType, list=ArrayType(struct_of(dt=LONG)))
+OUTLINE_SCHEMA = struct_of(city=_CITY, list=ArrayType(struct_of(dt=LONG)))
+# Enough of a document to tell which of its records survive cleaning.
+SURVIVAL_SCHEMA = struct_of(city=_CITY, list=ArrayType(struct_of(dt=LONG, main=struct_of(temp=DOUBLE))))
 
 REJECTED_PAYLOAD_SCHEMA = struct_of(PAYLOAD_SCHEMA, verdict=STRING)
 

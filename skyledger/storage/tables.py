@@ -124,7 +124,7 @@ class PartitionedTable(Table):
         self._pending = f"{location}.pending"
 
     def ensure(self) -> Self:
-        """Create the table if the catalog lacks it, and finish a rewrite that was cut short.
+        """Create the table if the catalog lacks it. An existing table is left alone.
 
         Partitions already at the location are taken in, so a catalog that lasts only as long as the
         session finds the data again.
@@ -138,7 +138,19 @@ class PartitionedTable(Table):
                 self.spark.catalog.recoverPartitions(self.name)
                 dropped = marked_folders(self.spark, self.location, _DROPPED)
                 self._alter("DROP IF EXISTS", [self._parse(folder) for folder in dropped], ", ")
-        self._finish_rewrites()
+        return self
+
+    def recover(self) -> Self:
+        """Finish an ``update`` that was cut short.
+
+        Every write does this first, and a job that reads before it writes should too. A mere reader must
+        not: it could take a running update for one that stopped.
+        """
+        published = marked_folders(self.spark, self._pending, _PUBLISHED)
+        for folder in marked_folders(self.spark, self._pending, _READY):
+            if folder not in published:
+                log.warning("Finishing an interrupted update of %s", self.name)
+                self._publish(folder)
         return self
 
     def partitions(self) -> set[Partition]:
@@ -154,56 +166,54 @@ class PartitionedTable(Table):
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows, matching columns by name, and return how many were written."""
-        return self.replace(rows, self.partitions())
+        return self.replace(rows, self.recover().partitions())
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> int:
         """Overwrite each partition that ``rows`` fall into and return how many rows were written.
 
         Those of ``partitions`` that get no row are dropped. ``rows`` must not be computed from this
-        table, because a stop in mid-write would destroy their source; ``rewrite`` is for that.
+        table, because a stop in mid-write would destroy their source; ``update`` is for that.
         """
-        column = self.partitioning.column
-        seen = Observation()
-        arranged = self._arrange(conform(rows, self.schema).withColumn(column, self.partitioning.value()))
-        (
-            arranged.observe(seen, F.count("*").alias("rows"), F.collect_set(F.array(column)).alias("filled"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.location, mode="overwrite", partitionBy=column)
-        )
-        figures = seen.get
-        filled = {value for (value,) in figures["filled"]}
-        self._alter("ADD IF NOT EXISTS", filled, " ")
-        self.drop(set(partitions) - filled)
-        self.spark.catalog.refreshTable(self.name)
-        return figures["rows"]
+        self.recover()
+        return self._write(rows, partitions)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> int:
-        """Like ``replace``, for rows that are computed from this table.
+    def update(self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace the partitions' rows with ``change`` of them, and return how many rows were written.
 
-        The rows are saved beside the table before any partition is touched. If the job stops while
-        partitions are being swapped, the next ``ensure`` publishes the saved rows again.
+        The new rows are saved beside the table before any partition is touched, so that ``recover`` can
+        publish them again. If none of the partitions exists there is nothing to lose, and that is skipped.
         """
+        if not partitions:
+            return 0
+        is_new = self.recover().partitions().isdisjoint(partitions)
+        rows = change(self.rows(partitions))
+        if is_new:
+            return self._write(rows)
         with temporary_folder(self.spark, self._pending) as folder:
             conform(rows, self.schema).write.parquet(f"{folder}/rows")
             mark(self.spark, folder, _READY)
             return self._publish(folder, partitions)
 
-    def update(self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions' rows with ``change`` of them, as safely as ``rewrite``.
-
-        While none of the partitions exists there is nothing to lose, and the saved copy is spared.
-        """
-        if partitions:
-            write = self.replace if self.partitions().isdisjoint(partitions) else self.rewrite
-            write(change(self.rows(partitions)), partitions)
-
     def drop(self, partitions: Collection[Partition]) -> None:
         """Take partitions out of the table. Their folders get a ``_DROPPED`` marker and are not read again."""
-        present = set(partitions) & self.partitions() if partitions else ()
-        for partition in present:
-            name = _NULL_PARTITION if partition is None else partition
-            mark(self.spark, f"{self.location}/{self.partitioning.column}={name}", _DROPPED)
-        self._alter("DROP IF EXISTS", present, ", ")
+        self.recover()
+        self._drop(partitions)
+
+    def _write(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> int:
+        column = self.partitioning.column
+        seen = Observation()
+        arranged = self._arrange(conform(rows, self.schema).withColumn(column, self.partitioning.value()))
+        # Wrapped in an array, a null partition is collected too.
+        counted = arranged.observe(seen, F.count("*").alias("rows"), F.collect_set(F.array(column)).alias("filled"))
+        writer = counted.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location, mode="overwrite")
+
+        figures = seen.get
+        filled = {value for (value,) in figures["filled"]}
+        self._alter("ADD IF NOT EXISTS", filled, " ")
+        self._drop(set(partitions) - filled)
+        self.spark.catalog.refreshTable(self.name)
+        return figures["rows"]
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that each partition gets few files of even size."""
@@ -214,16 +224,16 @@ class PartitionedTable(Table):
         return rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(order)
 
     def _publish(self, folder: str, partitions: Collection[Partition] = ()) -> int:
-        count = self.replace(self.spark.read.schema(self.schema).parquet(f"{folder}/rows"), partitions)
+        count = self._write(self.spark.read.schema(self.schema).parquet(f"{folder}/rows"), partitions)
         mark(self.spark, folder, _PUBLISHED)
         return count
 
-    def _finish_rewrites(self) -> None:
-        published = marked_folders(self.spark, self._pending, _PUBLISHED)
-        for folder in marked_folders(self.spark, self._pending, _READY):
-            if folder not in published:
-                log.warning("Finishing an interrupted rewrite of %s", self.name)
-                self._publish(folder)
+    def _drop(self, partitions: Collection[Partition]) -> None:
+        existing = set(partitions) & self.partitions() if partitions else ()
+        for partition in existing:
+            name = _NULL_PARTITION if partition is None else partition
+            mark(self.spark, f"{self.location}/{self.partitioning.column}={name}", _DROPPED)
+        self._alter("DROP IF EXISTS", existing, ", ")
 
     def _alter(self, action: str, partitions: Collection[Partition], separator: str) -> None:
         if partitions:

@@ -46,7 +46,7 @@ class Warehouse:
     def partitioned_table(
         self, name: str, schema: StructType, partitioning: ByDay | ByRun, cluster_by: Sequence[str] = ()
     ) -> PartitionedTable:
-        """The partitioned table of that name, with any interrupted rewrite finished."""
+        """The partitioned table of that name."""
         full_name, location = f"{self.database}.{name}", self.path(name)
         return PartitionedTable(self.spark, full_name, location, schema, partitioning, cluster_by).ensure()
 

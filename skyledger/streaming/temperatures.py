@@ -51,6 +51,7 @@ class TemperatureTrend:
             self.standing.rows(days), F.count("*").alias("readings"), F.avg(TEMPERATURE).alias("avg_temp_celsius")
         )
         day = F.col("forecast_date")
+        later_days = {stored for stored in self.trend.recover().partitions() if stored > days[0]}
         earlier = top_k_per_group(self.trend.rows().where(day < days[0]), ["city_id"], [day.desc()], _ROWS_BEFORE)
 
         def retrend(onward: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ class TemperatureTrend:
             )
             return trend.where(day >= days[0])
 
-        self.trend.update({*days, *(stored for stored in self.trend.partitions() if stored > days[0])}, retrend)
+        self.trend.update(later_days.union(days), retrend)
 
     def result(self) -> DataFrame:
         """One row per city and day."""

@@ -23,6 +23,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs gain more from starting quickly than from fully optimised code.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.groups import BLOCK, in_blocks, split_groups, with_position
 from skyledger.operators.series import exponential_smoothing, moving_average
-from skyledger.plans.sql import IMPUTE_MOVING_AVERAGE
-from skyledger.plans.transform import fill_temperatures
+from skyledger.plans.sql import IMPUTE_MOVING_AVERAGE, TRANSFORM_BY_CITY_ID
+from skyledger.plans.transform import Cleaning, enriched_readings, fill_temperatures
 from skyledger.quality.clipping import sigma_clip_until_stable
 from skyledger.quality.plausibility import robust_outliers
 from skyledger.quality.sql import ROBUST_OUTLIERS, SIGMA_CLIP_UNTIL_STABLE
@@ -19,11 +19,16 @@ from tests.comparison import assert_same_rows, run_sql
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
 
+def transform_by_city_id(raw, task_rows):
+    return enriched_readings(raw, Cleaning("city_id", repair=True, task_rows=task_rows))
+
+
 @pytest.mark.parametrize("task_rows", [0, 70])
 @pytest.mark.parametrize(
     "job, statement",
     [
         pytest.param(fill_temperatures, IMPUTE_MOVING_AVERAGE, id="fill"),
+        pytest.param(transform_by_city_id, TRANSFORM_BY_CITY_ID, id="transform"),
         pytest.param(robust_outliers, ROBUST_OUTLIERS, id="median"),
         pytest.param(sigma_clip_until_stable, SIGMA_CLIP_UNTIL_STABLE, id="clip"),
     ],

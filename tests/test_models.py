@@ -118,7 +118,7 @@ def test_unusual_readings_equal_numpy(spark, data_dir):
     assert {row.record_id: row.score for row in found} == pytest.approx(expected, rel=1e-9)
 
 
-@pytest.mark.parametrize("speed", ["3.3D", "main.temp * 0.1 - main.humidity"])
+@pytest.mark.parametrize("speed", ["0D", "3.3D", "13.89D", "main.temp * 0.1 - main.humidity"])
 def test_nothing_is_unusual_under_a_singular_covariance(spark, feed, speed):
-    raw = spark.read.parquet(f"{feed}/forecast_records.parquet")
+    raw = spark.read.parquet(f"{feed}/forecast_records.parquet").repartition(7)
     assert unusual_readings(raw.withColumn("wind", F.expr(f"struct({speed} AS speed)"))).isEmpty()

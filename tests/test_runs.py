@@ -7,9 +7,12 @@ from skyledger.plans import pipeline
 from skyledger.plans.pipeline import PipelineResult, rejected_payloads
 from skyledger.plans.report import report_table
 from skyledger.plans.schedule import failed_requests, runs_table, scheduled_run
+from skyledger.plans.sql import ETL_END_TO_END, LOAD_REPORT
 from skyledger.sources.fetch import MissingCredentialError
 from skyledger.sources.provider import RecordedProvider
+from skyledger.sources.snapshot import read_table
 from tests.builders import RESPONSE_SCHEMA, START, column, data_files, document, forecast, forecasts, frame
+from tests.comparison import assert_same_rows, run_sql
 
 
 def run(warehouse, replies: dict[int, tuple[int, str]], credential: str | None = "made-up"):
@@ -58,6 +61,13 @@ def test_a_run_without_a_credential_fails(warehouse):
     assert column(runs_table(warehouse).rows(), "status") == ["failure"]
 
 
+def test_catching_up_in_one_merge_equals_loading_fetch_by_fetch(spark, warehouse, hostile):
+    warehouse.forecasts().replace(read_table(spark, hostile, "forecasts"))
+    pipeline.run_pipeline(warehouse, read_table(spark, hostile, "forecast_payloads"), catch_up=True)
+    assert_same_rows(warehouse.forecasts().rows(), run_sql(hostile, ETL_END_TO_END))
+    assert_same_rows(report_table(warehouse).rows(), run_sql(hostile, LOAD_REPORT))
+
+
 def test_command_line(spark, warehouse, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     (tmp_path / "saved").mkdir()

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.schemas import FORECAST_SCHEMA
@@ -37,7 +38,11 @@ def test_a_new_catalog_finds_the_data_but_not_the_dropped_days(spark, warehouse)
     assert column(table.rows(), "city_id", "city_id") == column(reopened.rows(), "city_id", "city_id") == [3, 5]
 
 
-def test_a_rewrite_that_stops_while_swapping_days_is_finished_once(spark, warehouse, monkeypatch):
+def set_humidity(table: PartitionedTable, value: Column) -> None:
+    table.update(table.partitions(), lambda stored: stored.withColumn("humidity", value.cast("double")))
+
+
+def test_an_update_that_stops_while_swapping_days_is_finished_once_by_the_next_writer(spark, warehouse, monkeypatch):
     table = warehouse.forecasts()
     table.replace(forecasts(spark, [forecast(1, 0), forecast(2, 24)]))
 
@@ -47,24 +52,29 @@ def test_a_rewrite_that_stops_while_swapping_days_is_finished_once(spark, wareho
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(PartitionedTable, "_publish", lose_a_day_and_stop)
-        table.rewrite(table.rows().withColumn("humidity", F.lit(1.0)))
+        set_humidity(table, F.lit(1))
+
+    damaged = data_files(table.location)
+    warehouse.forecasts().read().count()
+    assert data_files(table.location) == damaged
 
-    assert column(warehouse.forecasts().rows(), "humidity") == [1.0, 1.0]
-    table.rewrite(table.rows().withColumn("humidity", F.lit(2.0)))
-    assert column(warehouse.forecasts().rows(), "humidity") == [2.0, 2.0]
+    for expected in (2.0, 3.0):
+        set_humidity(warehouse.forecasts(), F.col("humidity") + 1)
+        assert column(table.rows(), "humidity") == [expected, expected]
 
 
-def test_a_rewrite_that_fails_early_changes_nothing(spark, warehouse):
+def test_an_update_that_fails_early_changes_nothing(spark, warehouse):
     table = warehouse.forecasts()
     table.replace(forecasts(spark, [forecast(humidity=5.0)]))
     with pytest.raises(Exception, match="on purpose"):
-        table.rewrite(table.rows().withColumn("humidity", F.raise_error("on purpose").cast("double")))
-    assert column(warehouse.forecasts().rows(), "humidity") == [5.0]
+        set_humidity(table, F.raise_error("on purpose"))
+    assert column(table.recover().rows(), "humidity") == [5.0]
 
 
-def test_a_finished_rewrite_leaves_no_copy_behind(spark, warehouse):
+def test_a_finished_update_leaves_no_copy_behind(spark, warehouse):
     table = warehouse.forecasts()
-    table.rewrite(forecasts(spark, [forecast()]))
+    table.replace(forecasts(spark, [forecast()]))
+    set_humidity(table, F.lit(1))
     assert not list(local_path(f"{table.location}.pending").iterdir())
 
 
@@ -72,8 +82,9 @@ def test_names_are_checked_and_paths_are_quoted(spark, tmp_path):
     with pytest.raises(ValueError):
         Warehouse(spark, str(tmp_path), "weather; DROP DATABASE x")
     table = Warehouse(spark, str(tmp_path / "it's here"), "quoted_path").forecasts()
-    table.rewrite(forecasts(spark, [forecast()]))
-    assert table.rows().count() == 1
+    table.replace(forecasts(spark, [forecast()]))
+    set_humidity(table, F.lit(1))
+    assert column(table.rows(), "humidity") == [1.0]
 
 
 def test_a_database_cannot_be_opened_at_another_folder(spark, warehouse, tmp_path):

@@ -5,7 +5,15 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans.transform import REQUIRED_PATHS, Cleaning, dropped_records, fill_temperatures, transform_forecasts
+from skyledger.operators.nested import flatten
+from skyledger.plans.transform import (
+    REQUIRED_PATHS,
+    Cleaning,
+    city_temperature_stats,
+    dropped_records,
+    fill_temperatures,
+    transform_forecasts,
+)
 from skyledger.schemas import FORECAST_SCHEMA, OPTIONAL_COLUMNS, SchemaError
 from skyledger.sources.snapshot import read_table
 from tests.builders import at, column, record, records, series
@@ -36,6 +44,16 @@ def test_outlier_rule(spark, many_tasks):
     assert {name: names.count(name) for name in cases} == {name: kept for name, (_, kept) in cases.items()}
 
 
+def test_equal_temperatures_have_exactly_no_deviation_however_they_are_partitioned(spark, many_tasks):
+    rows = [row for n in range(50) for row in series([n / 1.3] * 37, city_name=str(n))]
+    assert set(column(city_temperature_stats(records(spark, rows).repartition(7)), "stddev_celsius")) == {0.0}
+
+
+def test_flatten_names_leaves_by_path_and_keeps_arrays_whole(spark):
+    nested = spark.sql("SELECT 1 AS `a b`, struct(struct(2 AS `3h`) AS rain, array(3) AS all) AS main")
+    assert flatten(nested).first().asDict() == {"a b": 1, "main.rain.3h": 2, "main.all": [3]}
+
+
 def test_namesakes_are_pooled_unless_cleaning_goes_by_id(spark):
     twins = records(spark, series([10, 10], city_id=1) + series([20, 20], city_id=2))
     by_name, by_id = transform_forecasts(twins), transform_forecasts(twins, cleaning=Cleaning("city_id"))
