@@ -21,7 +21,9 @@ from skyledger.sources.city_list import read_cities
 from skyledger.sources.landing import read_documents, read_landed
 from skyledger.sources.provider import HttpProvider
 from skyledger.storage.warehouse import Warehouse
+from skyledger.streaming import alerts, ingest, monitoring, temperatures
 from skyledger.streaming.refresh import REFRESH_PERIOD, refresh_stream
+from skyledger.streaming.runner import watch
 
 CREDENTIAL_VARIABLE = "SKYLEDGER_API_KEY"
 
@@ -31,6 +33,16 @@ REPORTS = {
     "humidity": lambda forecasts, as_of: headlines.high_humidity(forecasts),
 }
 
+STREAM_JOBS = {
+    "ingest": ingest.PayloadIngest,
+    "trend": temperatures.TemperatureTrend,
+    "variation": temperatures.TopVariation,
+    "alerts": alerts.HumidityAlerts,
+    "jumps": alerts.RevisionJumps,
+    "health": monitoring.FetchHealth,
+    "sessions": monitoring.FeedSessions,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -60,8 +72,14 @@ def _load(args: argparse.Namespace) -> None:
 
 def _refresh(args: argparse.Namespace) -> None:
     """Keep the table current from a landing folder of raw records."""
-    every = None if args.once else args.every
-    refresh_stream(_warehouse(args), args.landing, every, _cleaning(args)).awaitTermination()
+    refresh_stream(_warehouse(args), args.landing, args.every, _cleaning(args)).awaitTermination()
+
+
+def _watch(args: argparse.Namespace) -> None:
+    """Keep a live result current from the Parquet files that arrive in a folder."""
+    warehouse = _warehouse(args)
+    job, progress = STREAM_JOBS[args.job](warehouse), warehouse.path(f"progress/{args.job}")
+    watch(warehouse.spark, job, args.inbox, progress, args.every).awaitTermination()
 
 
 def _report(args: argparse.Namespace) -> None:
@@ -124,11 +142,13 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, cleaned, delivered = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    stored, cleaned, streamed, delivered = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
     stored.add_argument("--database", default="weather", help="catalog database of the tables")
     cleaned.add_argument("--city-key", choices=["city_name", "city_id"], default="city_name")
     cleaned.add_argument("--fill-missing", action="store_true", help="by city id: drop repeats, fill gaps")
+    streamed.add_argument("--every", default=REFRESH_PERIOD)
+    streamed.add_argument("--once", dest="every", action="store_const", const=None, help="take what is there and stop")
     delivered.add_argument("--output", help="new folder for the result as Parquet; default: show a few rows")
 
     parser = argparse.ArgumentParser(prog="skyledger", description="Weather forecasts on Apache Spark.")
@@ -151,10 +171,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--fetched-at", type=datetime.fromisoformat, help="the folder has bare documents, fetched at this time")
     option("--catch-up", action="store_true", help="merge all fetches at once")
 
-    option = command("refresh", _refresh, stored, cleaned)
-    option("landing")
-    option("--every", default=REFRESH_PERIOD)
-    option("--once", action="store_true", help="take what has landed, then stop")
+    command("refresh", _refresh, stored, cleaned, streamed)("landing")
+
+    option = command("watch", _watch, stored, streamed)
+    option("job", choices=STREAM_JOBS)
+    option("inbox")
 
     option = command("report", _report, stored, delivered)
     option("name", choices=REPORTS)

@@ -1,24 +1,16 @@
 """Group cities into climate types."""
 
-from collections.abc import Sequence
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import named
 from skyledger.operators.cities import TEMPERATURE
 from skyledger.operators.filters import present
+from skyledger.operators.kmeans import fit_centres, nearest_centre
 from skyledger.storage.scratch import pinned
 
 FIGURES = ("avg_celsius", "stddev_celsius", "avg_humidity", "avg_wind_speed")
 
-# The search ends once fewer than this share of the cities would still change cluster.
-_RESTLESS_SHARE = 0.005
-
-Centres = Sequence[Sequence[float]]
-
 
 def climate_clusters(forecasts: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:
     """Each city that has all four ``FIGURES``, with its k-means cluster over their standardised values.
@@ -29,12 +21,8 @@ def climate_clusters(forecasts: DataFrame, k: int = 6, seed: int = 0) -> DataFra
     cities = pinned(_profiles(forecasts))
     if cities.isEmpty():
         return cities.withColumn("cluster_no", F.lit(None).cast("int"))
-    points = cities.withColumn("features", _standardised(cities))
-    vectors = points.select(array_to_vector("features").alias("features"))
-    found = KMeans(k=k, seed=seed, maxIter=30).fit(vectors).clusterCenters()
-    centres, first_ids = _settle(points, [centre.tolist() for centre in found], k)
-    numbers = F.lit([sorted(first_ids).index(first_id) for first_id in first_ids])
-    return points.select("city_id", *FIGURES, numbers[_nearest(centres)["cluster"]].alias("cluster_no"))
+    points = cities.withColumns({"id": F.col("city_id"), "point": _standardised(cities)})
+    return points.select("city_id", *FIGURES, nearest_centre(fit_centres(points, k, seed)).alias("cluster_no"))
 
 
 def _profiles(forecasts: DataFrame) -> DataFrame:
@@ -56,45 +44,3 @@ def _standardised(cities: DataFrame) -> Column:
         for name, (mean, deviation) in zip(FIGURES, moments)
     ]
     return F.array(scaled)
-
-
-def _nearest(centres: Centres) -> Column:
-    """The squared ``distance`` to the nearest centre, and that centre's index as ``cluster``."""
-
-    def distance(centre: Sequence[float]) -> Column:
-        gaps = [F.col("features")[axis] - value for axis, value in enumerate(centre)]
-        return sum(gap * gap for gap in gaps).alias("distance")
-
-    return F.array_min(F.array([F.struct(distance(c), F.lit(n).alias("cluster")) for n, c in enumerate(centres)]))
-
-
-def _settle(points: DataFrame, centres: Centres, k: int) -> tuple[Centres, list[int]]:
-    """Carry on until the clusters are stable and none is empty, which ``KMeans`` does not promise.
-
-    Returns the centres and the smallest city id of each.
-    """
-    while True:
-        assigned = points.withColumn("nearest", _nearest(centres))
-        clusters = (
-            assigned.groupBy("nearest.cluster")
-            .agg(
-                F.array([F.avg(F.col("features")[axis]) for axis in range(len(FIGURES))]).alias("mean"),
-                F.min("city_id").alias("first_id"),
-                F.sum("nearest.distance").alias("cost"),
-                F.min("features").alias("one_end"),
-                F.max("features").alias("other_end"),
-            )
-            .collect()
-        )
-        clusters.sort(key=lambda cluster: cluster.cluster)
-        means = [cluster.mean for cluster in clusters]
-        divisible = [cluster for cluster in clusters if cluster.one_end != cluster.other_end]
-        if len(clusters) < k and divisible:
-            worst = max(divisible, key=lambda cluster: cluster.cost)
-            means.remove(worst.mean)
-            means += [worst.one_end, worst.other_end]
-        elif len(clusters) == len(centres):
-            restless = _nearest(means)["cluster"] != F.col("nearest.cluster")
-            if assigned.select(F.avg(restless.cast("int"))).first()[0] < _RESTLESS_SHARE:
-                return centres, [cluster.first_id for cluster in clusters]
-        centres = means

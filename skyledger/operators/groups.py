@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import named
@@ -48,12 +48,16 @@ class Groups:
 
 
 def split_groups(rows: DataFrame, by: Sequence[str], task_rows: int = TASK_ROWS) -> Groups:
-    """Count the groups, in a pass over the key columns, and set apart those above ``task_rows``.
+    """Count the groups, in a pass over the key columns, and set the oversized ones apart.
 
-    The small groups come back partitioned by key, so that the steps that follow share one shuffle.
+    A group is oversized above ``task_rows``, or from a twentieth of that if it is more than one core's share
+    of all rows. The small groups come back partitioned by key, so the steps that follow share one shuffle.
     """
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows"))
-    oversized = pinned(sizes.where(F.col("_rows") > task_rows).drop("_rows"))
+    seen, size = Observation(), F.col("_rows")
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows")).observe(seen, F.sum(size).alias("total"))
+    sizeable = pinned(sizes.where(size > task_rows // 20))
+    fair_share = (seen.get["total"] or 0) // rows.sparkSession.sparkContext.defaultParallelism
+    oversized = sizeable.where(size > min(task_rows, fair_share)).drop("_rows")
     count = oversized.count()
     if not count:
         return Groups(tuple(by), rows.repartition(*by), None)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.filters import present
@@ -21,9 +21,13 @@ def winners(rows: DataFrame, keys: Sequence[str] = FORECAST_KEY) -> DataFrame:
 
     Nulls rank lowest. Every column takes part, so the choice never depends on the order of the rows.
     """
-    others = [column for column in rows.columns if column not in (*keys, VERSION)]
-    order = [F.desc_nulls_last(column) for column in (VERSION, *others)]
-    return top_k_per_group(rows.where(present(*keys)), keys, order, 1, "_rank").drop("_rank")
+    return _first_in_merge_order(rows.where(present(*keys)), keys, keys)
+
+
+def without_losers(rows: DataFrame, keys: Sequence[str] = FORECAST_KEY) -> DataFrame:
+    """The ``winners`` and the distinct rows with an incomplete key: all that a load of ``rows`` would keep."""
+    own_group = F.when(~present(*keys), F.xxhash64(*rows.columns))
+    return _first_in_merge_order(rows, keys, [*keys, own_group])
 
 
 def upsert(
@@ -53,3 +57,9 @@ def upsert(
     )
     inserted = incoming.join(stored.select(*keys).distinct(), list(keys), "left_anti")
     return revised.unionByName(inserted.withColumn(ACTION, F.lit(INSERTED)), allowMissingColumns=True)
+
+
+def _first_in_merge_order(rows: DataFrame, keys: Sequence[str], groups: Sequence[Column | str]) -> DataFrame:
+    others = [column for column in rows.columns if column not in (*keys, VERSION)]
+    order = [F.desc_nulls_last(column) for column in (VERSION, *others)]
+    return top_k_per_group(rows, groups, order, 1, "_rank").drop("_rank")

@@ -12,7 +12,7 @@ def top_k(rows: DataFrame, column: str, k: int, tie_break: Sequence[str]) -> Dat
 
 
 def top_k_per_group(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
+    rows: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str], k: int, rank: str = "rank"
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 

@@ -162,8 +162,9 @@ def daily_metrics(records: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFr
 def _filled_series(records: DataFrame, rows: int, task_rows: int) -> Groups:
     placed = flatten_records(records).where(present("city_id", "dt"))
     series = split_groups(placed, ["city_id", "fetched_at"], task_rows).once_each("dt", "record_id")
-    filled = impute_moving_average(series, "temp_kelvin", ["dt", "record_id"], rows)
-    return filled.map(with_time_columns).map(with_converted_units)
+    # The date adds nothing to the order, but lets daily windows reuse this sort.
+    order = ["forecast_date", "dt", "record_id"]
+    return impute_moving_average(series.map(with_time_columns), "temp_kelvin", order, rows).map(with_converted_units)
 
 
 def _enrich_series(series: Groups, sigmas: float) -> DataFrame:

@@ -30,8 +30,8 @@ _CLIPPED = struct_of(
 def sigma_clip_until_stable(records: DataFrame, sigmas: float = SIGMAS, task_rows: int = TASK_ROWS) -> DataFrame:
     """Per city: how many temperatures are left, after how many passes, and their statistics.
 
-    A city is clipped inside a task, on its distinct temperatures and their counts. Only a city with too
-    many even of those is clipped by all tasks together, which costs a job per pass.
+    A city is clipped inside a task; a large one is first reduced to its distinct temperatures and their
+    counts. Only a city with too many even of those is clipped by all tasks together, at a job per pass.
     """
     if sigmas < 1:
         raise ValueError("With less than one deviation, a pass could remove every value")
@@ -41,16 +41,12 @@ def sigma_clip_until_stable(records: DataFrame, sigmas: float = SIGMAS, task_row
             theirs = attach(temperatures, counts.select("city_id").distinct(), ["city_id"], "left_semi")
             return _clip_in_jobs(theirs, sigmas)
 
-        counted = split_groups(pinned(_value_counts(temperatures)), ["city_id"], task_rows)
+        counted = split_groups(pinned(temperatures.groupBy("city_id", TEMPERATURE).count()), ["city_id"], task_rows)
         return counted.map(lambda counts: _clip_in_tasks(counts, sigmas), in_jobs).rows()
 
     readings = to_readings(records).select("city_id", "record_id", TEMPERATURE).dropna()
     cities = split_groups(readings, ["city_id"], task_rows).once_each("record_id")
-    return cities.map(lambda rows: _clip_in_tasks(_value_counts(rows), sigmas), clip_large).rows()
-
-
-def _value_counts(temperatures: DataFrame) -> DataFrame:
-    return temperatures.groupBy("city_id", F.col(TEMPERATURE).alias("value")).count()
+    return cities.map(lambda rows: _clip_in_tasks(rows.withColumn("count", F.lit(1)), sigmas), clip_large).rows()
 
 
 def _clip_in_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
@@ -58,24 +54,24 @@ def _clip_in_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
     def clip(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_clip(*city, sigmas) for city in zip(values, weights)], columns=_CLIPPED.names)
 
-    cities = counts.groupBy("city_id").agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("bins"))
-    clipped = cities.select("city_id", clip("bins.value", "bins.count").alias("clipped"))
+    cities = counts.groupBy("city_id").agg(F.collect_list(F.struct(TEMPERATURE, "count")).alias("bins"))
+    clipped = cities.select("city_id", clip(f"bins.{TEMPERATURE}", "bins.count").alias("clipped"))
     return clipped.select("city_id", "clipped.*")
 
 
 def _clip(values: np.ndarray, counts: np.ndarray, sigmas: float) -> tuple:
-    """The ``_CLIPPED`` figures of ascending, distinct values with their counts."""
+    """The ``_CLIPPED`` figures of values that occur ``counts`` times each."""
     readings, passes = counts.sum(), 0
-    while len(values) > 1:
-        mean = np.average(values, weights=counts)
+    while values.min() < values.max():
+        mean = (counts * values).sum() / counts.sum()
         deviation = np.sqrt((counts * (values - mean) ** 2).sum() / (counts.sum() - 1))
         inside = np.abs(values - mean) <= sigmas * deviation + ROUNDING_SLACK
         if inside.all():
             break
         values, counts, passes = values[inside], counts[inside], passes + 1
     else:
-        mean, deviation = values[0], 0.0 if counts[0] > 1 else None
-    return readings, counts.sum(), passes, mean, deviation, values[0], values[-1]
+        mean, deviation = values[0], 0.0 if counts.sum() > 1 else None
+    return readings, counts.sum(), passes, mean, deviation, values.min(), values.max()
 
 
 def _clip_in_jobs(temperatures: DataFrame, sigmas: float) -> DataFrame:

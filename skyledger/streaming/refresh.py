@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.operators.merge import without_losers
 from skyledger.plans.load import load_batch
 from skyledger.plans.transform import Cleaning, transform_forecasts
 from skyledger.schemas import LONG, RECORD_SCHEMA, STRING, conform, struct_of
@@ -52,7 +53,9 @@ class TableRefresh:
         folders = [row.folder for row in batch.dropDuplicates(["run_id"]).collect()]
         if folders:
             records = self.warehouse.spark.read.schema(RECORD_SCHEMA).parquet(*folders)
-            load_batch(self.warehouse, transform_forecasts(records, cleaning=self.cleaning), keep_newer=True)
+            # Successive fetches mostly revise the same keys, so a backlog shrinks a lot before it is staged.
+            newest = without_losers(transform_forecasts(records, cleaning=self.cleaning))
+            load_batch(self.warehouse, newest, keep_newer=True)
 
     def result(self) -> DataFrame:
         """The forecast table."""
