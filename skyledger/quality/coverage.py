@@ -29,7 +29,7 @@ def missed_fetches(cities: DataFrame, payloads: DataFrame) -> DataFrame:
         valid.where(F.size("list") > 0)
         .select(F.col("requested_id").alias("city_id"), "fetched_at")
         .distinct()
-        .join(F.broadcast(numbers), "fetched_at")
+        .join(numbers, "fetched_at")
         .withColumn("previous", F.lag("run", 1, 0).over(Window.partitionBy("city_id").orderBy("run")))
     )
     service = servings.groupBy("city_id").agg(

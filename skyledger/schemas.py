@@ -2,7 +2,8 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -89,6 +90,11 @@ OPTIONAL_COLUMNS = (
 )
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty, so joins with it vanish from the plan."""
+    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+
+
 def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
     """Arrange ``rows`` by name as ``schema`` describes, with nulls for absent ``optional`` columns.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.calendar import runs_of
+from skyledger.schemas import no_rows
 from skyledger.sources import fetch, payloads, records
 from skyledger.sources.provider import REPLAY_CREDENTIAL, RecordedProvider
 from skyledger.sources.snapshot import landed_payloads, read_payload_table, read_table
@@ -21,7 +22,7 @@ def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         fetch.fetch_payloads(cities, RecordedProvider(responses), REPLAY_CREDENTIAL, fetched_at, landing)
         for fetched_at in runs_of(responses)
     ]
-    answers = reduce(DataFrame.unionByName, fetches or [spark.createDataFrame([], fetch.ANSWER_SCHEMA)])
+    answers = reduce(DataFrame.unionByName, fetches or [no_rows(spark, fetch.ANSWER_SCHEMA)])
     return answers.select("fetched_at", "requested_id", "outcome", "attempts", "status", "backoff_s", "body")
 
 

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create the folder unless it exists."""
+    system, resolved = hadoop_path(spark, folder)
+    system.mkdirs(resolved)
+
+
 def mark(spark: SparkSession, folder: str, marker: str) -> None:
     """Put an empty file named ``marker`` into the folder."""
     system, resolved = hadoop_path(spark, f"{folder}/{marker}")

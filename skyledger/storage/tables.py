@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 from skyledger.functions.times import utc_date
 from skyledger.operators.filters import one_of
 from skyledger.schemas import conform
-from skyledger.storage.files import exists, mark, marked_folders
+from skyledger.storage.files import exists, make_folder, mark, marked_folders
 from skyledger.storage.scratch import temporary_folder
 
 log = logging.getLogger(__name__)
@@ -96,6 +96,7 @@ class Table:
         return seen.get["rows"]
 
     def _create(self, fields: list[StructField], partitioning: str = "") -> None:
+        make_folder(self.spark, self.location)
         columns = ", ".join(_column_definition(field) for field in fields)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "

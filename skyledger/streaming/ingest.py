@@ -6,7 +6,7 @@ from pyspark.sql.types import IntegerType
 from skyledger.operators.calendar import days_of
 from skyledger.schemas import LONG, PAYLOAD_SCHEMA, RECORD_SCHEMA, TIMESTAMP, struct_of
 from skyledger.sources.payloads import REJECTED_PAYLOAD_SCHEMA, explode_payloads, parse_payloads, split_valid
-from skyledger.storage.files import mark
+from skyledger.storage.files import make_folder
 from skyledger.storage.scratch import temporary_folder, written
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.ledger import Ledger
@@ -26,7 +26,7 @@ class PayloadIngest:
         self.dead_letter_folder = warehouse.path("ingest/dead_letters")
         self.ledger = Ledger(self.spark, warehouse.path("ingest/taken"), _TAKEN_SCHEMA, ["payload_id"], "fetched_at")
         for folder in (self.records_folder, self.dead_letter_folder):
-            mark(self.spark, folder, "_OPEN")
+            make_folder(self.spark, folder)
 
     def absorb(self, batch: DataFrame, increment: int) -> None:
         """Parse the documents not seen before. Each increment owns one subfolder of each output."""

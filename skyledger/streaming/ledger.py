@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from skyledger.functions.times import utc_date
-from skyledger.schemas import LONG, struct_of
+from skyledger.schemas import LONG, no_rows, struct_of
 from skyledger.storage.files import exists
 
 
@@ -42,6 +42,8 @@ class Ledger:
         return self._filed(days).select(self.schema.names)
 
     def _filed(self, days: Collection[date]) -> DataFrame:
+        schema = struct_of(self.schema, day=DateType(), increment=LONG)
         folders = [folder for day in days if exists(self.spark, folder := f"{self.folder}/day={day}")]
-        reader = self.spark.read.schema(struct_of(self.schema, day=DateType(), increment=LONG))
-        return (reader.option("basePath", self.folder) if folders else reader).parquet(*folders)
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)

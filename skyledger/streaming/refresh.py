@@ -14,7 +14,7 @@ from skyledger.operators.merge import without_losers
 from skyledger.plans.load import load_batch
 from skyledger.plans.transform import Cleaning, transform_forecasts
 from skyledger.schemas import LONG, RECORD_SCHEMA, STRING, conform, struct_of
-from skyledger.storage.files import mark
+from skyledger.storage.files import make_folder
 from skyledger.storage.scratch import written
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.runner import start
@@ -27,7 +27,8 @@ MANIFEST_SCHEMA = struct_of(run_id=LONG, folder=STRING, records=LONG)
 def land_fetches(records: DataFrame, landing: str) -> None:
     """Land the records of one or more complete fetches, and then announce each fetch."""
     delivery = f"{landing}/records/{uuid.uuid4().hex}"
-    by_run = conform(records, RECORD_SCHEMA).withColumn("run_id", F.unix_micros("fetched_at"))
+    raw = conform(records.select(RECORD_SCHEMA.names), RECORD_SCHEMA)
+    by_run = raw.withColumn("run_id", F.unix_micros("fetched_at"))
     manifests = written(by_run, delivery, "run_id").groupBy("run_id").agg(F.count("*").alias("records"))
     located = manifests.withColumn("folder", F.concat(F.lit(f"{delivery}/run_id="), "run_id"))
     located.write.json(f"{landing}/manifests", mode="append")
@@ -35,7 +36,7 @@ def land_fetches(records: DataFrame, landing: str) -> None:
 
 def manifest_stream(spark: SparkSession, landing: str) -> DataFrame:
     """The announcements of complete fetches, as they appear. The stream can start before the first does."""
-    mark(spark, f"{landing}/manifests", "_WATCHED")
+    make_folder(spark, f"{landing}/manifests")
     return spark.readStream.schema(MANIFEST_SCHEMA).option("mode", "FAILFAST").json(f"{landing}/manifests")
 
 
