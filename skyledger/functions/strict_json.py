@@ -4,8 +4,6 @@
 loses a whole array to one mistyped element. ``read_object`` closes these gaps without leaving the JVM.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
@@ -14,29 +12,35 @@ from skyledger.schemas import DOUBLE, LONG, STRING, struct_of
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'true', 'columnNameOfCorruptRecord', 'unread')"
 
+# How an array, object, number or boolean looks after ``from_json`` has turned it into text.
+_OTHER_VALUE_AS_TEXT = r"""r'^([\[{"]|([-+.0-9eE]+|true|false|NaN|[-+]?(INF|Infinity))$)'"""
+
 
 def read_object(column: str, schema: StructType) -> Column:
     """Read a column whose text is exactly one JSON object as ``schema``; anything else gives null.
 
-    A bare NaN is allowed. A value that is NaN or of the wrong JSON type becomes null and costs nothing
-    around it. The schema may hold structs, arrays, strings, longs and doubles.
+    A value of the wrong JSON type becomes null and costs nothing around it. NaN and infinity, bare or in
+    quotes, may come back as such. The schema may hold structs, arrays, strings, longs and doubles.
 
-    Most documents match the schema and are read straight into it. Only the others are read again as
-    variants, which takes about twice as long but tells bad syntax from a bad type.
+    Most documents plainly match the schema and are read straight into it. Only the others are read again as
+    variants, which is several times slower but knows the type of every value.
     """
     # The text is read as the first of two array elements. The second holds the text's own hash, which
     # the text cannot imitate, so finding it in place proves that the text is one whole value.
     seal = f"xxhash64(`{column}`)"
     sealed = f"""concat('{{"items":[', `{column}`, ',{{"seal":', string({seal}), '}}]}}')"""
+    document, second = "get(it.items, 0)", "get(it.items, 1)"
+    two_items = "it.unread IS NULL AND size(it.items) = 2"
+
+    def parse(item: DataType) -> str:
+        return f"from_json({sealed}, 'items array<{item.simpleString()}>, unread string', {_OPTIONS})"
 
-    def attempt(item: DataType, found_seal: str, convert: Callable[[str, DataType], str], otherwise: str) -> str:
-        parsed = f"from_json({sealed}, 'items array<{item.simpleString()}>, unread string', {_OPTIONS})"
-        is_whole = f"it.unread IS NULL AND size(it.items) = 2 AND {found_seal} = {seal}"
-        return _once(parsed, f"if({is_whole}, {convert('get(it.items, 0)', schema)}, {otherwise})")
+    is_whole = f"{two_items} AND try_variant_get({second}, '$.seal', 'long') = {seal}"
+    tolerant = _once(parse(VariantType()), f"if({is_whole}, {_from_variant(document, schema)}, NULL)")
 
-    tolerant = attempt(VariantType(), "try_variant_get(get(it.items, 1), '$.seal', 'long')", _from_variant, "NULL")
-    typed_item = struct_of(_text_as_variant(schema), seal=LONG)
-    return F.expr(attempt(typed_item, "get(it.items, 1).seal", _from_typed, tolerant))
+    is_plain = f"{two_items} AND {second}.seal = {seal} AND ({_doubtful_text(document, schema)}) IS NOT TRUE"
+    plain = _struct(document, {name: f"{document}.{name}" for name in schema.names})
+    return F.expr(_once(parse(struct_of(schema, seal=LONG)), f"if({is_plain}, {plain}, {tolerant})"))
 
 
 def _once(value: str, use: str) -> str:
@@ -44,41 +48,30 @@ def _once(value: str, use: str) -> str:
     return f"transform(array({value}), it -> {use})[0]"
 
 
-def _text_as_variant(kind: DataType) -> DataType:
-    """The type with variants in place of strings, so that text can be told from other values."""
+def _doubtful_text(value: str, kind: DataType) -> str:
+    """Whether any string within the value might have been something else in the JSON."""
     if isinstance(kind, StructType):
-        return struct_of(**{field.name: _text_as_variant(field.dataType) for field in kind})
+        return " OR ".join(_doubtful_text(f"{value}.{field.name}", field.dataType) for field in kind)
     if isinstance(kind, ArrayType):
-        return ArrayType(_text_as_variant(kind.elementType))
-    return VariantType() if kind == STRING else kind
-
-
-def _from_typed(value: str, kind: DataType) -> str:
-    if isinstance(kind, StructType):
-        return _rebuild(value, kind, _from_typed)
-    if isinstance(kind, ArrayType):
-        return f"transform({value}, it -> {_from_typed('it', kind.elementType)})"
-    if kind == STRING:
-        return _from_variant(value, kind)
-    return _finite(value) if kind == DOUBLE else value
+        return f"exists({value}, it -> {_doubtful_text('it', kind.elementType)})"
+    return f"{value} RLIKE {_OTHER_VALUE_AS_TEXT}" if kind == STRING else "false"
 
 
 def _from_variant(value: str, kind: DataType) -> str:
+    """The variant as ``kind``, with null wherever its JSON type is another."""
     if isinstance(kind, StructType):
         members = struct_of(**dict.fromkeys(kind.names, VariantType())).simpleString()
-        return _once(f"try_cast({value} AS {members})", _rebuild("it", kind, _from_variant))
+        fields = {field.name: _from_variant(f"it.{field.name}", field.dataType) for field in kind}
+        return _once(f"try_cast({value} AS {members})", _struct("it", fields))
     if isinstance(kind, ArrayType):
         return f"transform(try_cast({value} AS array<variant>), it -> {_from_variant('it', kind.elementType)})"
     converted = f"try_cast({value} AS {kind.simpleString()})"
     if kind == DOUBLE:
-        return f"if(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, {_finite(converted)})"
+        return f"if(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, {converted})"
     return f"if(schema_of_variant({value}) = '{kind.simpleString().upper()}', {converted}, NULL)"
 
 
-def _rebuild(value: str, kind: StructType, convert: Callable[[str, DataType], str]) -> str:
-    fields = ", ".join(f"'{field.name}', {convert(f'{value}.{field.name}', field.dataType)}" for field in kind)
-    return f"if({value} IS NULL, NULL, named_struct({fields}))"
-
-
-def _finite(number: str) -> str:
-    return f"if(abs({number}) < double('infinity'), {number}, NULL)"
+def _struct(source: str, fields: dict[str, str]) -> str:
+    """A struct of the fields, or null if their source is."""
+    members = ", ".join(f"'{name}', {value}" for name, value in fields.items())
+    return f"if({source} IS NULL, NULL, named_struct({members}))"

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 HUMID_ABOVE = 90.0
 
 
-def nan_to_null(value: Column) -> Column:
-    """The value as a double, or null if it is NaN."""
-    return F.nanvl(value.cast("double"), F.lit(None).cast("double"))
+def finite(value: Column) -> Column:
+    """The value as a double, or null if it is NaN or infinite."""
+    return F.when(F.abs(value) < float("inf"), value.cast("double"))
 
 
 def exceeds(value: Column, threshold: float) -> Column:

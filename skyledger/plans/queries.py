@@ -31,7 +31,8 @@ def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table after landing the documents and loading their fetches one by one."""
     warehouse = Warehouse.sandbox(spark, read_table(spark, data_dir, "forecasts"))
-    run_pipeline(warehouse, landed_payloads(spark, data_dir))
+    with landed_payloads(spark, data_dir) as landed:
+        run_pipeline(warehouse, landed)
     return warehouse.forecasts().rows()
 
 

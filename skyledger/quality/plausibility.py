@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import chord_km
-from skyledger.functions.values import nan_to_null
+from skyledger.functions.values import finite
 from skyledger.operators.cities import daily_means, located_cities
 from skyledger.operators.filters import present
 from skyledger.operators.groups import TASK_ROWS, split_groups, with_median
@@ -31,7 +31,7 @@ def record_quality_profile(records: DataFrame) -> DataFrame:
     """Per fetch and measure: how many values are null, NaN or out of range, and the extremes. One scan."""
     profiles = []
     for path, (lowest, highest) in VALID_RANGES.items():
-        raw, value = F.col(path), nan_to_null(F.col(path))
+        raw, value = F.col(path), finite(F.col(path))
         profiles.append(
             F.struct(
                 F.lit(path).alias("field"),

@@ -32,7 +32,8 @@ def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     The other documents go to a quarantine folder, and the counts per city to a report beside it.
     """
     folder = new_folder(spark, "extract")
-    parsed = written(payloads.parse_payloads(landed_payloads(spark, data_dir)), f"{folder}/parsed")
+    with landed_payloads(spark, data_dir) as landed:
+        parsed = written(payloads.parse_payloads(landed), f"{folder}/parsed")
     valid, rejected = payloads.split_valid(parsed)
     rejected.write.parquet(f"{folder}/quarantine")
     payloads.record_counts(valid).write.parquet(f"{folder}/report")

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from skyledger.functions.times import utc_date, utc_hour
 from skyledger.functions.units import kelvin_to_celsius, kelvin_to_fahrenheit
-from skyledger.functions.values import first_field, nan_to_null
+from skyledger.functions.values import finite, first_field
 from skyledger.operators.nested import select_renamed
 
 # The numeric fields of a record, by the provider's path, with their flat names.
@@ -43,7 +43,7 @@ def flatten_records(records: DataFrame) -> DataFrame:
     return flat.select(
         *[name for name in _PROVENANCE if name in given],
         *[given.get(name, absent).cast(kind).alias(name) for name, kind in _IDENTITY.items()],
-        *[nan_to_null(given.get(name, absent)).alias(name) for name in MEASURES.values()],
+        *[finite(given.get(name, absent)).alias(name) for name in MEASURES.values()],
         *[given.get(name, absent).cast("string").alias(name) for name in CONDITIONS.values()],
     )
 

@@ -13,13 +13,15 @@ The ``queries`` module of each package runs that package's jobs on a snapshot. J
 copy in scratch space; the snapshot itself is never changed.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import configure
 from skyledger.sources.landing import land, read_landed
-from skyledger.storage.scratch import new_folder
+from skyledger.storage.scratch import temporary_folder
 
 # The moment that snapshot queries take as "now" unless told otherwise, so that results are repeatable.
 AS_OF = datetime(2024, 1, 26, 12, tzinfo=UTC)
@@ -45,8 +47,9 @@ def read_payload_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.repartition(cores) if payloads.rdd.getNumPartitions() * 2 < cores else payloads
 
 
-def landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``forecast_payloads``, landed as JSON files in scratch space and read back."""
-    folder = new_folder(spark, "landing")
-    land(read_payload_table(spark, data_dir), folder)
-    return read_landed(spark, folder)
+@contextmanager
+def landed_payloads(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """``forecast_payloads``, landed as JSON files for the length of the block and read back."""
+    with temporary_folder(spark) as folder:
+        land(read_payload_table(spark, data_dir), folder)
+        yield read_landed(spark, folder)

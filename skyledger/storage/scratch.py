@@ -3,6 +3,7 @@
 Everything kept here outlives an executor, so a job that loses one carries on.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.storage.files import hadoop_path
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names. Only a local session may fall back to a temporary one."""
@@ -27,8 +30,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used, for output that outlives the call."""
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    log.info("Writing to %s", folder)
+    return folder
 
 
 @contextmanager

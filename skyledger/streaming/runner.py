@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.times import from_micros, instant
 from skyledger.schemas import TIMESTAMP, struct_of
-from skyledger.storage.scratch import new_folder
+from skyledger.storage.scratch import temporary_folder
 
 
 class StreamJob(Protocol):
@@ -47,10 +47,10 @@ def replay(spark: SparkSession, job: StreamJob, archive: str, arrival: str) -> D
     schema = job.input_schema
     if arrival not in schema.names:
         schema = struct_of(schema, **{arrival: TIMESTAMP})
-    folder = new_folder(spark, "replay")
-    for delivery in halves(spark.read.schema(schema).parquet(archive), arrival):
-        delivery.write.parquet(f"{folder}/inbox", mode="append")
-        watch(spark, job, f"{folder}/inbox", f"{folder}/progress").awaitTermination()
+    with temporary_folder(spark) as folder:
+        for delivery in halves(spark.read.schema(schema).parquet(archive), arrival):
+            delivery.write.parquet(f"{folder}/inbox", mode="append")
+            watch(spark, job, f"{folder}/inbox", f"{folder}/progress").awaitTermination()
     return job.result()
 
 

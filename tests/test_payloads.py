@@ -82,6 +82,13 @@ def test_only_text_in_the_first_weather_element_is_a_condition(spark):
     assert [row.weather_main for row in rows] == ["Ré", None, None, None, None]
 
 
+def test_text_that_looks_like_another_value_is_told_from_that_value(spark):
+    values = ["12", "-1.5e3", "true", "false", "NaN", "-Infinity", "[1]", "{}"]
+    names = [*values, *(f'"{value}"' for value in values)]
+    parsed = parse_payloads(payloads(spark, [GOOD.replace('"A"', name) for name in names]))
+    assert column(parsed, "city.name", "payload_id") == [None] * len(values) + values
+
+
 def test_record_counts_per_city_and_in_total(spark):
     valid, _ = split_valid(parse_payloads(payloads(spark, [document(1), document(1), document(2, (5.0,))])))
     assert {row.city_id: row.records for row in record_counts(valid).collect()} == {1: 4, 2: 1, None: 5}
