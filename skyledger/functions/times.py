@@ -22,10 +22,15 @@ SLOT_US = SLOT_S * SECOND_US
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+def in_utc(moment: datetime | None = None) -> datetime:
+    """The moment, by default now, in UTC, where a day always has 24 hours. One without a zone is UTC already."""
+    moment = moment or datetime.now(UTC)
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def to_micros(moment: datetime) -> int:
-    """Microseconds since the epoch. A moment without a zone is taken as UTC."""
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return (aware - _EPOCH) // timedelta(microseconds=1)
+    """Microseconds since the epoch."""
+    return (in_utc(moment) - _EPOCH) // timedelta(microseconds=1)
 
 
 def from_micros(micros: int) -> datetime:
@@ -35,7 +40,7 @@ def from_micros(micros: int) -> datetime:
 
 def instant(moment: datetime | None = None) -> Column:
     """A timestamp literal. It defaults to now, read once, so that every action sees one value."""
-    return F.timestamp_micros(F.lit(to_micros(moment or datetime.now(UTC))))
+    return F.timestamp_micros(F.lit(to_micros(in_utc(moment))))
 
 
 def period_number(timestamp: Column | str, seconds: int) -> Column:

@@ -11,7 +11,7 @@ from skyledger.operators.cities import daily_means
 from skyledger.operators.filters import since
 from skyledger.plans.load import load_batch
 from skyledger.sources.snapshot import AS_OF, read_table
-from skyledger.storage.warehouse import Warehouse
+from skyledger.storage.warehouse import Sandbox
 
 
 def daily_temperature_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -31,7 +31,7 @@ def high_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registered_views(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The rows of the three views, registered before the staged rows are merged and read afterwards."""
-    warehouse = Warehouse.sandbox(spark, read_table(spark, data_dir, "forecasts"))
+    warehouse = Sandbox(spark, read_table(spark, data_dir, "forecasts"))
     register_views(spark, warehouse.forecasts().name, as_of)
     load_batch(warehouse, read_table(spark, data_dir, "forecasts_staging"))
     return spark.sql(f"""

@@ -8,35 +8,35 @@ from pyspark.sql import functions as F
 from skyledger.maintenance import preview, repair, retention, summary
 from skyledger.plans.load import load_batch
 from skyledger.sources.snapshot import read_table
-from skyledger.storage.warehouse import Warehouse
+from skyledger.storage.warehouse import Sandbox
 
 
 def backfill_forecast_days(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 27), last_day: date = date(2024, 1, 29)
 ) -> DataFrame:
     """The forecast table after a range of its days was rebuilt from the raw archive."""
-    warehouse = Warehouse.sandbox(spark, read_table(spark, data_dir, "forecasts"))
+    warehouse = Sandbox(spark, read_table(spark, data_dir, "forecasts"))
     repair.backfill_days(warehouse, read_table(spark, data_dir, "forecast_records"), first_day, last_day)
     return warehouse.forecasts().rows()
 
 
 def dedupe_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table after repeated and incomplete keys were taken out."""
-    warehouse = Warehouse.sandbox(spark, read_table(spark, data_dir, "forecasts"))
+    warehouse = Sandbox(spark, read_table(spark, data_dir, "forecasts"))
     repair.dedupe_table(warehouse)
     return warehouse.forecasts().rows()
 
 
 def repair_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table after its daily columns were recomputed per city id over whole days."""
-    warehouse = Warehouse.sandbox(spark, read_table(spark, data_dir, "forecasts"))
+    warehouse = Sandbox(spark, read_table(spark, data_dir, "forecasts"))
     repair.repair_daily_metrics(warehouse)
     return warehouse.forecasts().rows()
 
 
 def expire_old_days(spark: SparkSession, data_dir: str, keep_from: date = date(2024, 1, 12)) -> DataFrame:
     """After retention: the archived city days, and the same figures for those still in the table."""
-    warehouse = Warehouse.sandbox(spark, read_table(spark, data_dir, "forecasts"))
+    warehouse = Sandbox(spark, read_table(spark, data_dir, "forecasts"))
     retention.expire_days(warehouse, keep_from)
 
     def tier(name: str, rolled: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def expire_old_days(spark: SparkSession, data_dir: str, keep_from: date = date(2
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary, built before the staged rows are loaded and refreshed afterwards."""
-    warehouse = Warehouse.sandbox(spark, read_table(spark, data_dir, "forecasts"))
+    warehouse = Sandbox(spark, read_table(spark, data_dir, "forecasts"))
     batch = read_table(spark, data_dir, "forecasts_staging")
     summary.build_summary(warehouse)
     load_batch(warehouse, batch)

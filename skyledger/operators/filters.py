@@ -1,14 +1,14 @@
 """Row filters, written so that they reach the Parquet scan and prune partitions."""
 
 from collections.abc import Collection, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import reduce
-from operator import and_
+from operator import and_, ge, le
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import instant, utc_date, utc_hour
+from skyledger.functions.times import in_utc, instant, utc_date, utc_hour
 from skyledger.functions.values import exceeds
 
 
@@ -49,10 +49,19 @@ def on_days(forecasts: DataFrame, days: Collection[date | None]) -> DataFrame:
     return forecasts.where(one_of(forecast_date(forecasts), days))
 
 
+def between(forecasts: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """The forecasts from ``start`` to ``end``, inclusive. Of a stored table only those days are read.
+
+    Spark prunes by the partition column alone, so each bound is repeated on it.
+    """
+    for bound, holds in ((start, ge), (end, le)):
+        if bound is not None:
+            forecasts = forecasts.where(holds(F.col("forecast_timestamp"), instant(bound)))
+            if "forecast_date" in forecasts.columns:
+                forecasts = forecasts.where(holds(F.col("forecast_date"), utc_date(instant(bound))))
+    return forecasts
+
+
 def since(forecasts: DataFrame, look_back: timedelta, as_of: datetime | None = None) -> DataFrame:
     """The forecasts from ``look_back`` before ``as_of`` (default: now) onward, the future included."""
-    cutoff = instant((as_of or datetime.now(UTC)) - look_back)
-    recent = forecasts.where(F.col("forecast_timestamp") >= cutoff)
-    if "forecast_date" in forecasts.columns:
-        recent = recent.where(F.col("forecast_date") >= utc_date(cutoff))
-    return recent
+    return between(forecasts, start=in_utc(as_of) - look_back)

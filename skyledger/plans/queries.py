@@ -13,7 +13,7 @@ from skyledger.plans.report import report_table
 from skyledger.sources.provider import REPLAY_CREDENTIAL, RecordedProvider
 from skyledger.sources.records import to_readings
 from skyledger.sources.snapshot import landed_payloads, read_payload_table, read_table
-from skyledger.storage.warehouse import Warehouse
+from skyledger.storage.warehouse import Sandbox
 
 _READING = ("record_id", "fetched_at", "city_id", "forecast_timestamp", "temperature_celsius")
 
@@ -22,7 +22,7 @@ def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table after repeating every recorded run, oldest first."""
     cities = read_table(spark, data_dir, "cities")
     responses = read_table(spark, data_dir, "api_responses")
-    warehouse = Warehouse.sandbox(spark, read_table(spark, data_dir, "forecasts"))
+    warehouse = Sandbox(spark, read_table(spark, data_dir, "forecasts"))
     for fetched_at in runs_of(responses):
         schedule.scheduled_run(warehouse, cities, RecordedProvider(responses), REPLAY_CREDENTIAL, fetched_at)
     return warehouse.forecasts().rows()
@@ -30,7 +30,7 @@ def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table after landing the documents and loading their fetches one by one."""
-    warehouse = Warehouse.sandbox(spark, read_table(spark, data_dir, "forecasts"))
+    warehouse = Sandbox(spark, read_table(spark, data_dir, "forecasts"))
     with landed_payloads(spark, data_dir) as landed:
         run_pipeline(warehouse, landed)
     return warehouse.forecasts().rows()
@@ -38,28 +38,28 @@ def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each fetch's records go when the documents are loaded, per city and in total."""
-    warehouse = Warehouse.sandbox(spark)
+    warehouse = Sandbox(spark)
     report_only(warehouse, read_payload_table(spark, data_dir), read_table(spark, data_dir, "forecasts"))
     return report_table(warehouse).rows()
 
 
 def upsert_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table after loading all staged rows as one batch."""
-    warehouse = Warehouse.sandbox(spark, read_table(spark, data_dir, "forecasts"))
+    warehouse = Sandbox(spark, read_table(spark, data_dir, "forecasts"))
     load_batch(warehouse, read_table(spark, data_dir, "forecasts_staging"))
     return warehouse.forecasts().rows()
 
 
 def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored forecasts with their partition date, written to a new table that is then opened again."""
-    warehouse = Warehouse.sandbox(spark, read_table(spark, data_dir, "forecasts"))
+    """The stored forecasts with their partition date, from a new table whose creation is asked for twice."""
+    warehouse = Sandbox(spark, read_table(spark, data_dir, "forecasts"))
     return warehouse.forecasts().read()
 
 
 def staging_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after each batch has replaced the one before."""
     batches = read_table(spark, data_dir, "forecasts_staging")
-    warehouse = Warehouse.sandbox(spark)
+    warehouse = Sandbox(spark)
     for loaded_at in runs_of(batches, "load_timestamp"):
         stage_batch(warehouse, batches.where(F.col("load_timestamp") == instant(loaded_at)))
     return warehouse.staging().read()

@@ -2,12 +2,12 @@
 
 import logging
 from dataclasses import asdict, dataclass, fields
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import instant
+from skyledger.functions.times import in_utc, instant
 from skyledger.plans.pipeline import PipelineResult, run_pipeline
 from skyledger.plans.transform import Cleaning
 from skyledger.schemas import LONG, STRING, TIMESTAMP, conform, struct_of
@@ -48,7 +48,7 @@ def scheduled_run(
     a missing credential, is noted in the ``runs`` table as a ``FAILURE`` and raised. To restart a run, pass
     its ``fetched_at``: the answers that it landed are then used instead of being asked for again.
     """
-    fetched_at = fetched_at or datetime.now(UTC)
+    fetched_at = in_utc(fetched_at)
     try:
         answers = fetch_payloads(cities, provider, credential, fetched_at, warehouse.path("landing"), policy)
         answered = F.col("outcome") == OK

@@ -1,12 +1,12 @@
 """Which cities, runs and time slots are missing."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import SLOT_S, instant, period_number, to_micros
+from skyledger.functions.times import SLOT_S, in_utc, instant, period_number, to_micros
 from skyledger.operators.calendar import runs_of
 from skyledger.operators.cities import with_temperature
 from skyledger.operators.filters import present
@@ -68,7 +68,7 @@ def city_freshness(
     stale_after: timedelta = timedelta(hours=6),
 ) -> DataFrame:
     """Every city of the list or the table as ``unlisted``, ``never_loaded``, ``stale`` or ``fresh``."""
-    as_of = as_of or datetime.now(UTC)
+    as_of = in_utc(as_of)
     moment = F.col("forecast_timestamp")
     loaded = (
         forecasts.where(present("city_id"))

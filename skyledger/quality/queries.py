@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.quality import clipping, coverage, drift, identity, plausibility, sketches
 from skyledger.sources.snapshot import AS_OF, read_payload_table, read_table
-from skyledger.storage.warehouse import Warehouse
+from skyledger.storage.warehouse import Sandbox
 
 
 def missed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,6 @@ def approx_heavy_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated cities and merge keys per fetch and so far, counted from stored sketches."""
-    stored = sketches.key_sketch_table(Warehouse.sandbox(spark))
+    stored = sketches.key_sketch_table(Sandbox(spark))
     stored.replace(sketches.key_sketches(read_table(spark, data_dir, "forecast_records")))
     return sketches.key_growth(stored.rows())

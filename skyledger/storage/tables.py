@@ -1,7 +1,8 @@
 """Parquet tables in Spark's catalog.
 
-The tables are external: dropping a partition takes it out of the table and leaves its files to the
-storage's own lifecycle rules. Each table expects one writer at a time.
+Dropping a partition takes it out of the table and leaves its files to the storage's own lifecycle rules.
+Only the catalog-managed tables of a sandbox, which the same run created, lose the files too. Each table
+expects one writer at a time.
 """
 
 import logging
@@ -72,11 +73,12 @@ class ByRun:
 class Table:
     """A table that is read and replaced as a whole."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType):
+    def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType, managed: bool = False):
         self.spark = spark
         self.name = checked_name(name)
         self.location = location
         self.schema = schema
+        self.managed = managed
 
     def ensure(self) -> Self:
         """Create the table if the catalog lacks it. An existing table is left alone."""
@@ -98,10 +100,8 @@ class Table:
     def _create(self, fields: list[StructField], partitioning: str = "") -> None:
         make_folder(self.spark, self.location)
         columns = ", ".join(_column_definition(field) for field in fields)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
-            f"{partitioning} LOCATION {sql_text(self.location)}"
-        )
+        location = "" if self.managed else f"LOCATION {sql_text(self.location)}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning} {location}")
 
 
 class PartitionedTable(Table):
@@ -118,8 +118,9 @@ class PartitionedTable(Table):
         schema: StructType,
         partitioning: ByDay | ByRun,
         cluster_by: Sequence[str] = (),
+        managed: bool = False,
     ):
-        super().__init__(spark, name, location, schema)
+        super().__init__(spark, name, location, schema, managed)
         self.partitioning = partitioning
         self.cluster_by = tuple(cluster_by)
         self._pending = f"{location}.pending"

@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Sequence
-from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,8 @@ from skyledger.storage.tables import ByDay, ByRun, PartitionedTable, Table, chec
 class Warehouse:
     """Hands out tables that are ready to use, creating the database and each table on first use."""
 
+    _managed = False
+
     def __init__(self, spark: SparkSession, root: str, database: str = "weather"):
         self.spark = configure(spark)
         self.root = qualified(spark, root)
@@ -27,33 +28,37 @@ class Warehouse:
         if registered != self.root:
             raise ValueError(f"The database {database} lies at {registered}, not at {self.root}")
 
-    @classmethod
-    def sandbox(cls, spark: SparkSession, forecasts: DataFrame | None = None) -> Self:
-        """A private warehouse in scratch space, to run jobs on a copy of ``forecasts``."""
-        warehouse = cls(spark, new_folder(spark, "sandbox"), f"sandbox_{uuid.uuid4().hex}")
-        if forecasts is not None:
-            warehouse.forecasts().replace(forecasts)
-        return warehouse
-
     def path(self, name: str) -> str:
         """Where a table or folder of this warehouse lies."""
         return f"{self.root}/{name}"
 
     def table(self, name: str, schema: StructType) -> Table:
         """The unpartitioned table of that name."""
-        return Table(self.spark, f"{self.database}.{name}", self.path(name), schema).ensure()
+        return Table(self.spark, f"{self.database}.{name}", self.path(name), schema, self._managed).ensure()
 
     def partitioned_table(
         self, name: str, schema: StructType, partitioning: ByDay | ByRun, cluster_by: Sequence[str] = ()
     ) -> PartitionedTable:
         """The partitioned table of that name."""
         full_name, location = f"{self.database}.{name}", self.path(name)
-        return PartitionedTable(self.spark, full_name, location, schema, partitioning, cluster_by).ensure()
+        table = PartitionedTable(self.spark, full_name, location, schema, partitioning, cluster_by, self._managed)
+        return table.ensure()
 
     def forecasts(self) -> PartitionedTable:
-        """The forecast table: one partition per UTC day, clustered by city."""
+        """The forecast table: one partition per UTC day, clustered by city. It is created only if absent."""
         return self.partitioned_table("forecasts", FORECAST_SCHEMA, ByDay(), FORECAST_KEY)
 
     def staging(self) -> Table:
         """The table that holds the batch being merged."""
         return self.table("forecasts_staging", FORECAST_SCHEMA)
+
+
+class Sandbox(Warehouse):
+    """A new, private warehouse in scratch space, to run jobs on a copy of ``forecasts``."""
+
+    _managed = True
+
+    def __init__(self, spark: SparkSession, forecasts: DataFrame | None = None):
+        super().__init__(spark, new_folder(spark, "sandbox"), f"sandbox_{uuid.uuid4().hex}")
+        if forecasts is not None:
+            self.forecasts().replace(forecasts)

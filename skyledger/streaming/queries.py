@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.records import to_readings
 from skyledger.sources.snapshot import AS_OF, read_table, table_path
-from skyledger.storage.warehouse import Warehouse
+from skyledger.storage.warehouse import Sandbox
 from skyledger.streaming.alerts import HumidityAlerts, RevisionJumps
 from skyledger.streaming.ingest import PayloadIngest
 from skyledger.streaming.monitoring import FeedSessions, FetchHealth
@@ -17,7 +17,7 @@ from skyledger.streaming.temperatures import TemperatureTrend, TopVariation
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table after every fetch of the raw archive was streamed into it."""
-    warehouse = Warehouse.sandbox(spark, read_table(spark, data_dir, "forecasts"))
+    warehouse = Sandbox(spark, read_table(spark, data_dir, "forecasts"))
     landing = warehouse.path("landing")
     for fetches in halves(read_table(spark, data_dir, "forecast_records"), "fetched_at"):
         land_fetches(fetches, landing)
@@ -27,7 +27,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every usable document, each document taken once."""
-    job = PayloadIngest(Warehouse.sandbox(spark))
+    job = PayloadIngest(Sandbox(spark))
     records = replay(spark, job, table_path(data_dir, "forecast_payloads"), "landed_at")
     return to_readings(records).select(
         "payload_id",
@@ -44,37 +44,37 @@ def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily means and trend, after the staged rows revised the stored ones."""
-    job = TemperatureTrend(Warehouse.sandbox(spark))
+    job = TemperatureTrend(Sandbox(spark))
     job.absorb(read_table(spark, data_dir, "forecasts"))
     return replay(spark, job, table_path(data_dir, "forecasts_staging"), "load_timestamp")
 
 
 def stream_top_variation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The top three cities by temperature range, after the staged rows revised the stored ones."""
-    job = TopVariation(Warehouse.sandbox(spark), as_of)
+    job = TopVariation(Sandbox(spark), as_of)
     job.absorb(read_table(spark, data_dir, "forecasts"))
     return replay(spark, job, table_path(data_dir, "forecasts_staging"), "load_timestamp")
 
 
 def stream_humidity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raised and cleared humidity alerts."""
-    job = HumidityAlerts(Warehouse.sandbox(spark))
+    job = HumidityAlerts(Sandbox(spark))
     return replay(spark, job, table_path(data_dir, "forecast_records"), "landed_at")
 
 
 def stream_revision_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts whose newest temperature differs sharply from the one issued before."""
-    job = RevisionJumps(Warehouse.sandbox(spark))
+    job = RevisionJumps(Sandbox(spark))
     return replay(spark, job, table_path(data_dir, "forecast_records"), "landed_at")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's errors, retries and latency in sliding five-minute windows."""
-    job = FetchHealth(Warehouse.sandbox(spark))
+    job = FetchHealth(Sandbox(spark))
     return replay(spark, job, table_path(data_dir, "api_responses"), "received_at")
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's unbroken periods of delivery."""
-    job = FeedSessions(Warehouse.sandbox(spark))
+    job = FeedSessions(Sandbox(spark))
     return replay(spark, job, table_path(data_dir, "forecast_records"), "landed_at")

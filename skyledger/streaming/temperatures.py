@@ -4,16 +4,17 @@ A revision replaces a value instead of adding one, so running sums and extremes
 keep the standing temperature of every city and time, and redo their figures from the days that changed.
 """
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
+from skyledger.functions.times import in_utc
 from skyledger.operators.calendar import days_of
 from skyledger.operators.cities import TEMPERATURE, by_city_day, standing_temperatures, with_temperature
-from skyledger.operators.filters import since
+from skyledger.operators.filters import between
 from skyledger.operators.ranking import top_k, top_k_per_group
 from skyledger.operators.series import moving_average
 from skyledger.schemas import DOUBLE, LONG, TIMESTAMP, struct_of
@@ -85,11 +86,11 @@ class TopVariation:
 
     def absorb(self, batch: DataFrame, increment: int | None = None) -> None:
         """Take in the revisions and publish the ranking."""
-        look_back = timedelta(hours=24), self.as_of or datetime.now(UTC)
-        _revise(self.standing, since(batch, *look_back))
+        start = in_utc(self.as_of) - timedelta(hours=24)
+        _revise(self.standing, between(batch, start))
         low, high = F.min(TEMPERATURE), F.max(TEMPERATURE)
         ranges = (
-            since(self.standing.read(), *look_back)
+            between(self.standing.read(), start)
             .groupBy("city_id")
             .agg(low.alias("min_celsius"), high.alias("max_celsius"), (high - low).alias("temp_variation_24h"))
         )

@@ -1,6 +1,7 @@
 """The three headline reports and their views."""
 
 from datetime import UTC, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 import pytest
 
@@ -18,6 +19,12 @@ def test_look_back_includes_its_cutoff_and_the_future(spark):
     assert column(since(rows, timedelta(hours=24), at(48)), "city_id") == [2, 3]
 
 
+def test_look_back_is_in_real_hours_across_a_change_of_clocks(spark):
+    as_of = datetime(2024, 3, 31, 12, tzinfo=ZoneInfo("Europe/Lisbon"))
+    on_the_cutoff = forecasts(spark, [forecast(forecast_timestamp=datetime(2024, 3, 30, 11, tzinfo=UTC))])
+    assert since(on_the_cutoff, timedelta(hours=24), as_of).count() == 1
+
+
 def test_trend_counts_rows_and_is_sorted_by_name_then_latest_date(spark):
     days = [0, 1, 2, 5, 6, 7, 8, 9]
     rows = [forecast(2), *(forecast(1, 24 * day, float(mean)) for mean, day in enumerate(days, start=1))]

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from skyledger.catalog import snapshot_queries
 from skyledger.insights.headlines import daily_temperature_trend, top_temperature_variation
 from skyledger.insights.views import register_views
+from skyledger.operators.filters import between
 from skyledger.operators.merge import upsert
 from skyledger.plans.transform import transform_forecasts
-from tests.builders import at, forecast, forecasts
+from tests.builders import at, data_files, forecast, forecasts
 
 QUERIES = snapshot_queries()
 
@@ -60,6 +61,15 @@ def test_look_backs_read_only_their_days_and_columns(spark, warehouse):
             assert "wind_speed" not in text
 
 
+def test_a_time_range_reads_only_its_days(spark, warehouse):
+    table = warehouse.forecasts()
+    table.replace(forecasts(spark, [forecast(1, hours) for hours in range(0, 120, 12)]))
+    for file in data_files(table.location):
+        if not file.parent.name.endswith(("01-02", "01-03")):
+            file.write_bytes(b"made unreadable for the test")
+    assert between(table.read(), at(30), at(48)).count() == 2
+
+
 def test_nested_fields_are_pruned(spark, feed):
     text = plan(QUERIES["city_temperature_stats"](spark, feed))
     assert "ReadSchema: struct<fetched_at:timestamp,city_name:string,main:struct<temp:double>>" in text

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.schemas import FORECAST_SCHEMA
 from skyledger.storage.scratch import shared_folder
 from skyledger.storage.tables import PartitionedTable
-from skyledger.storage.warehouse import Warehouse
+from skyledger.storage.warehouse import Sandbox, Warehouse
 from tests.builders import at, column, data_files, forecast, forecasts, local_path
 
 
@@ -38,6 +38,14 @@ def test_a_new_catalog_finds_the_data_but_not_the_dropped_days(spark, warehouse)
     assert column(table.rows(), "city_id", "city_id") == column(reopened.rows(), "city_id", "city_id") == [3, 5]
 
 
+def test_only_a_sandbox_loses_the_files_of_a_dropped_day(spark, warehouse):
+    for place, files_left in ((warehouse, 2), (Sandbox(spark), 1)):
+        table = place.forecasts()
+        table.replace(forecasts(spark, [forecast(1, 0), forecast(2, 24)]))
+        table.drop([at(0).date()])
+        assert (table.rows().count(), len(data_files(table.location))) == (1, files_left)
+
+
 def set_humidity(table: PartitionedTable, value: Column) -> None:
     table.update(table.partitions(), lambda stored: stored.withColumn("humidity", value.cast("double")))
 
