@@ -15,6 +15,11 @@ def as_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy().reshape(len(whole), -1)
 
 
+def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """A column of arrays of the given lengths, filled with the values in order."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], lengths.cumsum()]), pa.int32()), values)
+
+
 def squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The squared distance from each of ``rows`` to each of ``columns``; exactly 0 for equal points."""
     total = np.zeros((len(rows), len(columns)))

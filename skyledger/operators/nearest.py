@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from skyledger.operators.arrays import as_matrix, row_slices, squared_distances
+from skyledger.operators.arrays import as_lists, as_matrix, row_slices
 from skyledger.operators.joins import probe_in_lanes
 from skyledger.operators.ranking import top_k_per_group
 from skyledger.schemas import DOUBLE, LONG, struct_of
@@ -32,7 +32,7 @@ _SAMPLE_PER_CELL = 16
 _SEEKERS_PER_CANDIDATE = 16
 
 _POINT = struct_of(id=LONG, point=ArrayType(DOUBLE))
-_VISIT = struct_of(_POINT, cell=LONG)
+_VISIT = struct_of(_POINT, reach=DOUBLE, cell=LONG)
 _FOUND = struct_of(_POINT, neighbours=ArrayType(LONG), distances=ArrayType(DOUBLE))
 
 
@@ -104,7 +104,7 @@ def nearest_neighbours(
     candidates = pinned(distinct.select("id", "point"))
 
     cells = _plan_cells(candidates, cell_points)
-    send_home = partial(_send_home, cells)
+    send_home = partial(_send_home, cells, within)
     stock = candidates.mapInArrow(send_home, _VISIT)
 
     def search(visits: DataFrame) -> DataFrame:
@@ -134,38 +134,50 @@ def _plan_cells(candidates: DataFrame, cell_points: int) -> Cells:
     return Cells.halving(as_matrix(sample), depth)
 
 
-def _send_home(cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_home(cells: Cells, within: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.append_column("cell", pa.array(cells.home(as_matrix(batch["point"]))))
+        reaching = batch.append_column("reach", pa.repeat(float(within), batch.num_rows))
+        yield reaching.append_column("cell", pa.array(cells.home(as_matrix(batch["point"]))))
 
 
 def _send_onward(cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, targets = cells.others_within(as_matrix(batch["point"]), batch["reach"].to_numpy())
-        yield batch.select(["id", "point"]).take(rows).append_column("cell", pa.array(targets))
+        yield batch.take(rows).append_column("cell", pa.array(targets))
 
 
 def _search_cell(seekers: pa.Table, stock: pa.Table, k: int, within: float, decimals: int | None) -> pa.Table:
     """Each seeker with the ids and distances of its nearest candidates in this cell, nearest first."""
-    neighbours = np.zeros((seekers.num_rows, k), dtype=np.int64)
-    distances = np.full((seekers.num_rows, k), np.inf)
-    if stock.num_rows:
-        stock = stock.sort_by("id")
-        own_ids, own_points = seekers["id"].to_numpy(), as_matrix(seekers["point"])
-        ids, points = stock["id"].to_numpy(), as_matrix(stock["point"])
-        for rows in row_slices(len(own_ids), len(ids)):
-            matrix = np.sqrt(squared_distances(own_points[rows], points))
-            matrix[(matrix > within) | (own_ids[rows, None] == ids)] = np.inf
-            ranked = matrix if decimals is None else matrix.round(decimals)
-            for place in range(k):
-                best = np.arange(len(matrix)), ranked.argmin(axis=1)
-                neighbours[rows, place], distances[rows, place] = ids[best[1]], matrix[best]
-                matrix[best] = ranked[best] = np.inf
-
-    hits = np.isfinite(distances)
-    offsets = pa.array(np.concatenate([[0], hits.sum(axis=1).cumsum()]), pa.int32())
+    own_ids, own_points = seekers["id"].to_numpy(), as_matrix(seekers["point"])
+    ids, points = (stock["id"].to_numpy(), as_matrix(stock["point"])) if len(stock) else (own_ids[:0], own_points[:0])
+    own, other = _shortlist(own_points, points, seekers["reach"].to_numpy(), k + 1)
+
+    distances = np.sqrt(np.square(own_points[own] - points[other]).sum(axis=1))
+    order = np.lexsort((ids[other], distances if decimals is None else distances.round(decimals), own))
+    order = order[((distances <= within) & (own_ids[own] != ids[other]))[order]]
+    nearest = order[np.arange(len(order)) - np.searchsorted(own[order], own[order]) < k]
+    lengths = np.bincount(own[nearest], minlength=len(own_ids))
     return (
         seekers.select(["id", "point"])
-        .append_column("neighbours", pa.ListArray.from_arrays(offsets, neighbours[hits]))
-        .append_column("distances", pa.ListArray.from_arrays(offsets, distances[hits]))
+        .append_column("neighbours", as_lists(ids[other[nearest]], lengths))
+        .append_column("distances", as_lists(distances[nearest], lengths))
     )
+
+
+def _shortlist(seekers: np.ndarray, candidates: np.ndarray, reach: np.ndarray, places: int) -> np.ndarray:
+    """The row numbers of both sides of each pair that may be in reach and among the seeker's first ``places``.
+
+    A matrix product gives all distances at once but rounds them, so the list errs on the generous side.
+    """
+    centre = seekers.mean(axis=0)
+    seekers, candidates = seekers - centre, candidates - centre
+    own_norms, norms = np.square(seekers).sum(axis=1), np.square(candidates).sum(axis=1)
+    pairs = []
+    for rows in row_slices(len(seekers), len(candidates)):
+        rough = own_norms[rows, None] + norms - 2 * seekers[rows] @ candidates.T
+        limits = np.square(reach[rows])
+        if len(candidates) > places:
+            limits = np.minimum(limits, np.partition(rough, places - 1)[:, places - 1])
+        limits += 1e-6 * limits + 1e-12 * (1 + own_norms[rows])
+        pairs.append(np.argwhere(rough <= limits[:, None]) + [rows.start, 0])
+    return np.concatenate(pairs).T

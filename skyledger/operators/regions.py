@@ -39,7 +39,7 @@ def linked_regions(points: DataFrame, scope: str, step: float, pack_points: int
     x, y, z = (F.floor(F.col("point")[axis] / side) + _BASE // 2 for axis in _AXES)
     placed = pinned(points.select(scope, "id", "point", ((x * _BASE + y) * _BASE + z).alias("cell")))
 
-    cells = _describe_cells(placed, scope)
+    cells = pinned(_describe_cells(placed, scope))
     roots = _connect(_link_cells(placed, cells, scope, step, pack_points), scope)
     rooted = pinned(
         cells.join(roots, [scope, "cell"], "left").select(
@@ -72,11 +72,17 @@ def _link_cells(placed: DataFrame, cells: DataFrame, scope: str, step: float, pa
     Bounding boxes rule most pairs out and the outermost points rule most of the others in. Only what is
     still open then is settled by looking at the points that face the other cell.
     """
-    cell = F.struct("cell", "size", "low", "high", "outposts")
-    seeking = cells.select(scope, cell.alias("a"), F.explode(F.lit(np.array(_NEIGHBOURS))).alias("offset"))
+
+    def described(end: str) -> DataFrame:
+        description = F.struct("cell", "size", "low", "high", "outposts")
+        return cells.select(scope, F.col("cell").alias(f"{end}_cell"), description.alias(end))
+
+    # Most cells around an occupied one are empty, so it looks for the others by number alone.
+    around = cells.select(scope, F.col("cell").alias("a_cell"), F.explode(F.lit(np.array(_NEIGHBOURS))).alias("offset"))
     pairs = pinned(
-        seeking.withColumn("cell", F.col("a.cell") + F.col("offset"))
-        .join(cells.select(scope, "cell", cell.alias("b")), [scope, "cell"])
+        around.withColumn("b_cell", F.col("a_cell") + F.col("offset"))
+        .join(described("b").hint("shuffle_hash"), [scope, "b_cell"])
+        .join(described("a"), [scope, "a_cell"])
         .where(_box_gap(F.col("a.low"), F.col("a.high"), F.col("b")) <= step**2)
         .select(scope, "a", "b", _any_within(F.col("a.outposts"), F.col("b.outposts"), step).alias("linked"))
     )

@@ -12,9 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
-from skyledger.operators.arrays import as_matrix, row_slices, squared_distances
+from skyledger.operators.arrays import as_lists, as_matrix, row_slices, squared_distances
 from skyledger.operators.groups import split_groups, with_position
 from skyledger.operators.joins import attach, probe_in_lanes
 from skyledger.schemas import DOUBLE, LONG, struct_of
@@ -26,6 +26,8 @@ BLOCK_POINTS = 4096
 _TILE_RADII = 4
 _TILE = ("tile_x", "tile_y", "tile_z")
 
+_MIDDLES = 3
+
 
 def neighbour_medians(points: DataFrame, scope: str, radius: float, block_points: int = BLOCK_POINTS) -> DataFrame:
     """``scope``, ``id``, ``value``, the number of ``neighbours`` and the ``median`` of their values.
@@ -103,15 +105,15 @@ def _solve_crowded(copies: DataFrame, scope: str, radius: float, block_points: i
 
     # Once a point's own value is taken out, its median lies among the three middle values of its spot.
     blocks, count, rank = Window.partitionBy(*spot), F.col("count"), F.col("rank")
-    first_middle = F.floor(F.col("total") / 2) - 1
+    before = F.sum(count).over(blocks.orderBy("block")) - count
     wanted = (
         counted.withColumn("total", F.sum(count).over(blocks))
-        .withColumn("before", F.sum(count).over(blocks.orderBy("block")) - count)
-        .withColumn("rank", F.explode(F.sequence(first_middle - F.col("before"), first_middle - F.col("before") + 2)))
-        .where((F.col("total") > 1) & (rank >= 0) & (rank < count))
+        .withColumn("rank", F.floor(F.col("total") / 2) - 1 - before)
+        .where((F.col("total") > 1) & (rank > -_MIDDLES) & (rank < count))
     )
-    picked = ask(pinned(wanted.select(*block, "point", "total", "rank")), _pick_in_block, picked=DOUBLE)
-    middles = picked.groupBy(*spot, "total").agg(F.sort_array(F.collect_list("picked")).alias("middles"))
+    picked = ask(pinned(wanted), _pick_in_block, picked=ArrayType(DOUBLE))
+    found = [F.max(F.when((rank + n).between(0, count - 1), F.col("picked")[n])) for n in range(_MIDDLES)]
+    middles = picked.groupBy(*spot, "total").agg(F.array(found).alias("middles"))
 
     def other(place: Column) -> Column:
         candidate = F.get("middles", place)
@@ -147,17 +149,21 @@ def _count_in_block(spots: pa.Table, block: pa.Table, radius: float) -> pa.Table
 
 
 def _pick_in_block(questions: pa.Table, block: pa.Table, radius: float) -> pa.Table:
-    """Add the value at ``rank``, from 0, among the block's points that each spot reaches."""
+    """Add three values from ``rank`` on, among the block's points that each spot reaches.
+
+    Ranks count from 0. One that lies outside the block gets an arbitrary value.
+    """
     block = block.sort_by("value")
     askers, ranks = as_matrix(questions["point"]), questions["rank"].to_numpy()
     points, values = as_matrix(block["point"]), block["value"].to_numpy()
-    picked = np.empty(len(askers))
+    picked = np.empty((len(askers), _MIDDLES))
     for rows in row_slices(len(askers), len(points)):
         seen = (squared_distances(askers[rows], points) <= radius**2).cumsum(axis=1, dtype=np.int32)
-        picked[rows] = values[_nth(seen, ranks[rows])]
-    return questions.append_column("picked", pa.array(picked))
+        for offset in range(_MIDDLES):
+            picked[rows, offset] = values[_nth(seen, ranks[rows] + offset)]
+    return questions.append_column("picked", as_lists(picked.ravel(), np.full(len(askers), _MIDDLES)))
 
 
 def _nth(seen: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Per row of running counts, the column of the hit with the given rank, from 0."""
-    return (seen > ranks[:, None]).argmax(axis=1)
+    return (seen > ranks[:, None].astype(seen.dtype)).argmax(axis=1)
