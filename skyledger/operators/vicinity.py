@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from skyledger.operators.arrays import as_lists, as_matrix, row_slices, squared_distances
-from skyledger.operators.groups import split_groups, with_position
+from skyledger.operators.groups import TASK_ROWS, split_groups, with_position
 from skyledger.operators.joins import attach, probe_in_lanes
 from skyledger.schemas import DOUBLE, LONG, struct_of
 from skyledger.storage.scratch import pinned
 
-BLOCK_POINTS = 4096
+# A tile with more points than this is crowded.
+TILE_POINTS = 4096
 
 # Tiles are this many radii wide. Narrower ones copy each point more often, wider ones test more in vain.
 _TILE_RADII = 4
@@ -29,7 +30,7 @@ _TILE = ("tile_x", "tile_y", "tile_z")
 _MIDDLES = 3
 
 
-def neighbour_medians(points: DataFrame, scope: str, radius: float, block_points: int = BLOCK_POINTS) -> DataFrame:
+def neighbour_medians(points: DataFrame, scope: str, radius: float, tile_points: int = TILE_POINTS) -> DataFrame:
     """``scope``, ``id``, ``value``, the number of ``neighbours`` and the ``median`` of their values.
 
     ``points`` has a long ``id``, a ``point`` of three coordinates and a non-null ``value``, once per value
@@ -37,10 +38,10 @@ def neighbour_medians(points: DataFrame, scope: str, radius: float, block_points
     Points without any get no row.
     """
     copies = _copy_to_tiles(pinned(points.select(scope, "id", "point", "value")), radius)
-    tiles = split_groups(copies, [scope, *_TILE], block_points)
+    tiles = split_groups(copies, [scope, *_TILE], tile_points)
     return tiles.map(
         lambda rows: _solve_ordinary(rows, scope, radius),
-        lambda rows: _solve_crowded(rows, scope, radius, block_points),
+        lambda rows: _solve_crowded(rows, scope, radius, tile_points),
     ).rows()
 
 
@@ -86,20 +87,22 @@ def _medians_of_tiles(radius: float, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pa.record_batch(columns, names=names).filter(counts > 0)
 
 
-def _solve_crowded(copies: DataFrame, scope: str, radius: float, block_points: int) -> DataFrame:
+def _solve_crowded(copies: DataFrame, scope: str, radius: float, tile_points: int) -> DataFrame:
     """Points on one spot see the same values, their own among them, so each spot is solved once."""
     tile = [scope, *_TILE]
     spot, block = [*tile, "point"], [*tile, "block"]
-    ordered = pinned(
-        with_position(copies, tile, ["value", "id"]).withColumn("block", F.floor(F.col("position") / block_points))
-    )
+    # Each spot visits every block and then searches one. Blocks that grow with the root of the crowd keep
+    # both costs low.
+    width = F.least(F.ceil(F.sqrt(F.col("group_rows") * tile_points)), F.lit(TASK_ROWS))
+    placed = with_position(copies, tile, ["value", "id"])
+    ordered = pinned(placed.withColumn("block", F.floor(F.col("position") / width)))
     stock, residents = ordered.select(*block, "point", "value"), ordered.where("home")
 
     def ask(questions: DataFrame, answer: Callable, **added: DataType) -> DataFrame:
         schema = struct_of(questions.schema, **added)
-        return probe_in_lanes(questions, stock, block, partial(answer, radius=radius), schema, block_points)
+        return probe_in_lanes(questions, stock, block, partial(answer, radius=radius), schema, tile_points)
 
-    every_block = F.explode(F.sequence(F.lit(0), F.floor((F.col("group_rows") - 1) / block_points)))
+    every_block = F.explode(F.sequence(F.lit(0), F.floor((F.col("group_rows") - 1) / width)))
     spots = residents.select(*spot, "group_rows").distinct().select(*spot, every_block.alias("block"))
     counted = ask(spots, _count_in_block, count=LONG)
 

@@ -76,8 +76,8 @@ def test_fewer_candidates_than_asked_for(spark):
     assert nearest_neighbours(rows, rows, 5, cell_points=1).count() == 6
 
 
-@pytest.mark.parametrize("block_points", [7, 100, 10_000])
-def test_neighbour_medians(spark, block_points):
+@pytest.mark.parametrize("tile_points", [7, 100, 10_000])
+def test_neighbour_medians(spark, tile_points):
     rows, expected = [], []
     for day in (1, 2):
         points = cloud(day)
@@ -89,7 +89,7 @@ def test_neighbour_medians(spark, block_points):
             for own, hits in enumerate(near)
             if hits.any()
         ]
-    assert_same_rows(neighbour_medians(frame(spark, rows), "day", 60, block_points), pa.Table.from_pylist(expected))
+    assert_same_rows(neighbour_medians(frame(spark, rows), "day", 60, tile_points), pa.Table.from_pylist(expected))
 
 
 @pytest.mark.parametrize("pack_points", [3, 256])
