@@ -9,13 +9,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from skyledger.catalog import snapshot_queries
 from skyledger.insights import headlines
 from skyledger.insights.views import register_views
 from skyledger.maintenance import repair, retention
 from skyledger.plans.pipeline import run_pipeline
 from skyledger.plans.schedule import scheduled_run
 from skyledger.plans.transform import Cleaning
+from skyledger.query_index import snapshot_queries
 from skyledger.session import build_session
 from skyledger.sources.city_list import read_cities
 from skyledger.sources.landing import read_documents, read_landed

@@ -77,7 +77,8 @@ def _link_cells(placed: DataFrame, cells: DataFrame, scope: str, step: float, pa
         description = F.struct("cell", "size", "low", "high", "outposts")
         return cells.select(scope, F.col("cell").alias(f"{end}_cell"), description.alias(end))
 
-    # Most cells around an occupied one are empty, so it looks for the others by number alone.
+    # Most cells around an occupied one are empty, so it looks for the others by number alone. The hint
+    # stops Spark, which does not foresee the growth from the explode, from broadcasting that side.
     around = cells.select(scope, F.col("cell").alias("a_cell"), F.explode(F.lit(np.array(_NEIGHBOURS))).alias("offset"))
     pairs = pinned(
         around.withColumn("b_cell", F.col("a_cell") + F.col("offset"))

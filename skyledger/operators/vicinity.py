@@ -27,6 +27,7 @@ TILE_POINTS = 4096
 _TILE_RADII = 4
 _TILE = ("tile_x", "tile_y", "tile_z")
 
+# Once a point's own value is taken out, its median lies among this many middle values of its spot.
 _MIDDLES = 3
 
 
@@ -65,6 +66,7 @@ def _solve_ordinary(copies: DataFrame, scope: str, radius: float) -> DataFrame:
 
 
 def _medians_of_tiles(radius: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row is one tile's members in order of value, so a median is a matter of counting hits."""
     for batch in batches:
         members = batch["members"].flatten()
         values, points = members.field("value").to_numpy(), as_matrix(members.field("point"))
@@ -106,7 +108,7 @@ def _solve_crowded(copies: DataFrame, scope: str, radius: float, tile_points: in
     spots = residents.select(*spot, "group_rows").distinct().select(*spot, every_block.alias("block"))
     counted = ask(spots, _count_in_block, count=LONG)
 
-    # Once a point's own value is taken out, its median lies among the three middle values of its spot.
+    # The rank of the first middle value is counted from the start of each block, so it can be negative.
     blocks, count, rank = Window.partitionBy(*spot), F.col("count"), F.col("rank")
     before = F.sum(count).over(blocks.orderBy("block")) - count
     wanted = (
@@ -119,6 +121,7 @@ def _solve_crowded(copies: DataFrame, scope: str, radius: float, tile_points: in
     middles = picked.groupBy(*spot, "total").agg(F.array(found).alias("middles"))
 
     def other(place: Column) -> Column:
+        """The middle value at ``place`` with the point's own value taken out."""
         candidate = F.get("middles", place)
         return F.when(candidate < F.col("value"), candidate).otherwise(F.get("middles", place + 1))
 

@@ -16,6 +16,7 @@ from skyledger.sources.snapshot import landed_payloads, read_payload_table, read
 from skyledger.storage.warehouse import Sandbox
 
 _READING = ("record_id", "fetched_at", "city_id", "forecast_timestamp", "temperature_celsius")
+_SERIES = ("record_id", "fetched_at", "city_id", "dt", "main")
 
 
 def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +73,15 @@ def transform_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_by_city_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transform with statistics by city id, repeats removed and missing temperatures filled."""
-    cleaning = transform.Cleaning(city_key="city_id", repair=True)
-    enriched = transform.enriched_readings(read_table(spark, data_dir, "forecast_records"), cleaning)
+    records = read_table(spark, data_dir, "forecast_records").select(*_SERIES)
+    enriched = transform.enriched_readings(records, transform.Cleaning(city_key="city_id", repair=True))
     return enriched.select(*_READING, "imputed", *daily.DAILY_COLUMNS)
 
 
 def impute_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's temperature, with gaps filled from the three records before."""
-    return transform.fill_temperatures(read_table(spark, data_dir, "forecast_records")).select(*_READING, "imputed")
+    records = read_table(spark, data_dir, "forecast_records").select(*_SERIES)
+    return transform.fill_temperatures(records).select(*_READING, "imputed")
 
 
 def city_temperature_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,7 @@ def transform_forecasts(
     ``load_timestamp`` is the record's ``fetched_at``. Given ``loaded_at``, or without that column, all
     records are one fetch, loaded then or now. Raises ``SchemaError`` without the ``REQUIRED_PATHS``.
     """
+    require_paths(records, REQUIRED_PATHS)
     if loaded_at is not None or "fetched_at" not in records.columns:
         records = records.withColumn("fetched_at", instant(loaded_at))
     return to_forecast_schema(enriched_readings(records, cleaning))
@@ -81,7 +82,6 @@ def enriched_readings(records: DataFrame, cleaning: Cleaning = Cleaning()) -> Da
     Bounds and metrics come from aggregates over a few columns and are attached together, so the wide rows
     are joined once, and no task ever has to hold a whole city.
     """
-    require_paths(records, REQUIRED_PATHS)
     if cleaning.repair:
         return _enrich_series(_filled_series(records, cleaning.fill_rows, cleaning.task_rows), cleaning.sigmas)
     readings = usable_readings(records, cleaning)
@@ -113,7 +113,8 @@ def to_forecast_schema(readings: DataFrame) -> DataFrame:
 def fill_temperatures(records: DataFrame, rows: int = 3, task_rows: int = TASK_ROWS) -> DataFrame:
     """One reading per ``record_id``, with a missing temperature filled from the ``rows`` before it.
 
-    A series is one city's records in one fetch, in time order. ``imputed`` marks the filled ones.
+    A series is one city's records in one fetch, in time order. ``imputed`` marks the filled ones. Oversized
+    series are checkpointed with all their fields, so drop those that are not needed beforehand.
     """
     return _filled_series(records, rows, task_rows).rows()
 

@@ -2,6 +2,7 @@
 
 A revision replaces a value instead of adding one, so running sums and extremes would go wrong. The jobs
 keep the standing temperature of every city and time, and redo their figures from the days that changed.
+To start from a stored table, ``absorb`` it once before the stream.
 """
 
 from datetime import date, datetime, timedelta

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.catalog import snapshot_queries
 from skyledger.insights.headlines import daily_temperature_trend, top_temperature_variation
 from skyledger.insights.views import register_views
 from skyledger.operators.filters import between
 from skyledger.operators.merge import upsert
 from skyledger.plans.transform import transform_forecasts
+from skyledger.query_index import snapshot_queries
 from tests.builders import at, data_files, forecast, forecasts
 
 QUERIES = snapshot_queries()

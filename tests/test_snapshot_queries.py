@@ -6,7 +6,7 @@ from importlib.util import find_spec
 
 import pytest
 
-from skyledger.catalog import snapshot_queries
+from skyledger.query_index import snapshot_queries
 from tests.comparison import assert_same_rows, run_sql
 from tests.hostile import write_snapshot
 
