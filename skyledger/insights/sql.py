@@ -142,7 +142,7 @@ marked AS (
     FROM readings WINDOW series AS (PARTITION BY city_id ORDER BY moment))
 SELECT city_id, min(moment) AS spell_start, max(moment) AS spell_end, count(*) AS readings,
     max(humidity) AS peak_humidity
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY city_id ORDER BY moment) AS spell
+FROM (SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY city_id ORDER BY moment) AS spell
       FROM marked WHERE humidity > 90)
 GROUP BY city_id, spell
 """

@@ -66,6 +66,6 @@ WITH marked AS (
 SELECT city_id, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at, count(*) AS records,
     count(DISTINCT fetched_at) AS fetches,
     count(*) FILTER ({hours_between("fetched_at", "landed_at")} > 3) AS late_records
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY city_id ORDER BY landed_at) AS session FROM marked)
+FROM (SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY city_id ORDER BY landed_at) AS session FROM marked)
 GROUP BY city_id, session
 """
