@@ -1,6 +1,7 @@
 """Expressions that are safe on missing values. Null is the library's one mark of "missing"."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,22 @@ def first_field(array: Column | str, name: str) -> Column:
     return F.get(array, 0)[name]
 
 
+def constant_array(values: Sequence[float], element_type: str) -> Column:
+    """An array literal. It reaches the JVM as one text, where ``lit`` would make a call per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def last_not_above(ascending: Sequence[int], value: Column) -> Column:
+    """The index of the last of the numbers that is not above the value, or -1, by binary search."""
+    numbers = constant_array(ascending, "long")
+    steps = constant_array([1 << power for power in reversed(range(len(ascending).bit_length()))], "int")
+
+    def advance(index: Column, step: Column) -> Column:
+        return F.when(F.get(numbers, index + step) <= value, index + step).otherwise(index)
+
+    return F.aggregate(steps, F.lit(-1), advance)
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The expressions under their names, for ``select`` and ``agg``."""
     return [value.alias(name) for name, value in columns.items()]

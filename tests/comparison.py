@@ -1,6 +1,7 @@
 """Holding a Spark result against DuckDB's."""
 
 import math
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 import duckdb
@@ -10,10 +11,10 @@ from pyspark.sql import DataFrame
 TABLES = ("cities", "api_responses", "forecast_payloads", "forecast_records", "forecasts", "forecasts_staging")
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables: Sequence[str] = TABLES) -> pa.Table:
     """The result of DuckDB SQL over a snapshot's tables."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in tables:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return database.sql(sql).to_arrow_table()
 
