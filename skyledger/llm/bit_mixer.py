@@ -27,7 +27,8 @@ GATES = 4
 # The adaptive map corrects the mixed log odds by their size, in steps of a half.
 MAP_STEPS = 24
 
-_MIXER_RATE, _MAP_RATE = 0.25, 0.25
+# AdaGrad: no weight moves by more than the rate in one step, and by less once its squared slopes exceed the inertia.
+_RATE, _INERTIA = 0.1, 100.0
 _SHORTEST_STEP, _LONGEST_STEP = 32, 2048
 _CHUNK_BYTES = 4096
 
@@ -107,7 +108,9 @@ def neutral_state(n_contexts: int) -> np.ndarray:
     return np.concatenate([np.repeat(trust / trust.sum(), GATES * 8), np.zeros(MAP_STEPS)]).astype(np.float32)
 
 
-def code(texts: Texts, contexts: Sequence[Context], evidence: bytes, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def code(
+    texts: Texts, contexts: Sequence[Context], evidence: bytes, state: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The bits that each text costs, and the state that its own mixer has reached at the end.
 
     Every text starts from ``state``. It is predicted a step at a time and learnt from afterwards, so no prediction
@@ -117,7 +120,7 @@ def code(texts: Texts, contexts: Sequence[Context], evidence: bytes, state: np.n
     order = np.argsort(-texts.lengths)
     starts, lengths = texts.starts[order], texts.lengths[order]
     states, nats = np.tile(state, (len(order), 1)), np.zeros(len(order))
-    done = 0
+    squares, done = np.full_like(states, _INERTIA), 0
     while active := np.count_nonzero(lengths > done):
         step = min(max(done // 6, _SHORTEST_STEP), _LONGEST_STEP)
         offsets = np.arange(done, done + step)
@@ -128,15 +131,17 @@ def code(texts: Texts, contexts: Sequence[Context], evidence: bytes, state: np.n
             inside = offsets < lengths[lanes, None]
             odds = (table.take(cells_of(windows, contexts)).view(np.uint64)[..., 0] * inside)[..., None].view(np.int8)
             begins_word = (windows >> 48).astype(np.uint8) == 0x20
-            costs = _predict_and_learn(odds, begins_word, states[lanes])
+            costs, slopes = _predict(odds, begins_word, states[lanes])
+            squares[lanes] += slopes * slopes
+            states[lanes] += _RATE * slopes / np.sqrt(squares[lanes])
             nats[lanes] += costs - 8 * float(np.log(np.float32(2))) * (~inside).sum(axis=1)
         done += step
     back = np.argsort(order)
     return nats[back] / np.log(2), states[back]
 
 
-def _predict_and_learn(odds: np.ndarray, begins_word: np.ndarray, states: np.ndarray) -> np.ndarray:
-    """Each lane's cost in nats for one step, whose ``odds`` are by context, lane, byte and bit. Updates ``states``."""
+def _predict(odds: np.ndarray, begins_word: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each lane's cost in nats for one step, and its downhill slopes. ``odds`` are by context, lane, byte and bit."""
     n_contexts, n_lanes, step, _ = odds.shape
     lane = np.arange(n_lanes)
     inputs = odds.astype(np.float32)
@@ -153,10 +158,8 @@ def _predict_and_learn(odds: np.ndarray, begins_word: np.ndarray, states: np.nda
     inverse_chances = 1 + np.exp(np.minimum(-mixed, 40))
     errors = 1 - 1 / inverse_chances
 
-    pace = np.float32(1 / (step + 128))
     inputs *= errors.reshape(n_lanes, step, 8)
-    slopes = (gates[:, None] == np.arange(GATES)[:, None]).astype(np.float32) @ inputs
-    states[:, :-MAP_STEPS] += _MIXER_RATE * pace * slopes.swapaxes(0, 1).reshape(n_lanes, -1)
-    pulls = np.bincount(entries.ravel(), (errors * sides).ravel(), n_lanes * MAP_STEPS)
-    states[:, -MAP_STEPS:] += _MAP_RATE * pace * pulls.reshape(n_lanes, -1)
-    return np.log(inverse_chances).sum(axis=1)
+    by_gate = (gates[:, None] == np.arange(GATES)[:, None]).astype(np.float32) @ inputs / _EVIDENCE_SCALE
+    by_entry = np.bincount(entries.ravel(), (errors * sides).ravel(), n_lanes * MAP_STEPS)
+    slopes = np.hstack([by_gate.swapaxes(0, 1).reshape(n_lanes, -1), by_entry.reshape(n_lanes, -1)], dtype=np.float32)
+    return np.log(inverse_chances).sum(axis=1), slopes
