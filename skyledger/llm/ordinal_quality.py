@@ -18,6 +18,9 @@ from skyledger.llm.text import as_lists, id_and_text, in_slices, sums_between
 from skyledger.llm.text_features import FEATURE_BITS, hashed_features
 from skyledger.storage.scratch import temporary_folder, written
 
+# A feature is taken to be neutral until it has been seen in about so many texts.
+_PRIOR_HOLDERS = 30
+
 
 @dataclass(frozen=True)
 class Training:
@@ -29,9 +32,9 @@ class Training:
     """
 
     max_examples: int = 10_000
-    max_features: int = 5_000_000
-    penalty: float = 0.002
-    iterations: int = 60
+    max_features: int = 8_000_000
+    penalty: float = 0.001
+    iterations: int = 80
 
 
 @dataclass(frozen=True)
@@ -65,15 +68,12 @@ def fit(docs: DataFrame, ratings: DataFrame, training: Training = Training()) ->
     used = np.flatnonzero(np.bincount(features.values.to_numpy()))
     column_of = np.zeros(len(weights), np.intp)
     column_of[used] = np.arange(len(used))
-    loss = _loss(
-        column_of[features.values.to_numpy()],
-        examples["values"].combine_chunks().values.to_numpy(),
-        features.offsets.to_numpy(),
-        ranks,
-        training.penalty,
-    )
+    columns, bounds = column_of[features.values.to_numpy()], features.offsets.to_numpy()
+    scales = _scales(columns, bounds, ranks)
+    values = examples["values"].combine_chunks().values.to_numpy() * scales[columns]
+    loss = _loss(columns, values, bounds, ranks, training.penalty)
     best = _minimise(loss, np.zeros(len(grades) - 1 + len(used)), training.iterations)
-    weights[used] = best[len(grades) - 1 :]
+    weights[used] = best[len(grades) - 1 :] * scales
     return OrdinalModel(grades, _thresholds(best[: len(grades) - 1]), weights)
 
 
@@ -121,6 +121,21 @@ def _examples(docs: DataFrame, ratings: DataFrame, training: Training) -> pa.Tab
         return examples.join(F.broadcast(fitting), "lot", "left_semi").toArrow().sort_by("lot")
 
 
+def _scales(columns: np.ndarray, bounds: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """How unevenly each feature falls on the two sides of the threshold where that is greatest, as a log ratio.
+
+    Fitting on features scaled by it (Wang and Manning, 2012) penalises telling ones less than those that are rare or
+    everywhere, with which the model could learn its examples by heart.
+    """
+    holders, scales = np.bincount(columns), 0
+    for rank in range(1, ranks.max() + 1):
+        share = np.mean(ranks >= rank)
+        above = np.bincount(columns[np.repeat(ranks >= rank, np.diff(bounds))], minlength=len(holders))
+        ratio = (above / share + _PRIOR_HOLDERS) / ((holders - above) / (1 - share) + _PRIOR_HOLDERS)
+        scales = np.maximum(scales, np.abs(np.log(ratio)))
+    return scales.astype(np.float32)
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 

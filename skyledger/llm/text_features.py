@@ -7,7 +7,7 @@ from skyledger.llm.text import GOLDEN, owners, scrambled, sums_between, text_byt
 
 FEATURE_BITS = 20
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 5, 6, 7)
 _TRAIT_STEPS = 10
 _TRAIT_VALUE = 0.3
 
@@ -17,17 +17,17 @@ _BYTE_CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#*$%&|<>@^_~=+{
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features of all texts, their values, and the bounds of each text's; every text has some.
 
-    Words and their stems have the root of their share of the text as value, so length does not matter. Traits, such as
-    the share of capitals or of distinct words, are cut into steps, each of which is a feature.
+    Words, and their beginnings at several lengths, have the root of their share of the text as value, so length does
+    not matter. Traits, such as the share of capitals or of distinct words, are cut into steps, each a feature.
     """
     words, bounds = word_hashes(texts)
-    stems, _ = word_hashes(texts, _STEM_BYTES)
+    stems = np.concatenate([word_hashes(texts, length)[0] for length in _STEM_BYTES])
     text_of, n_words = owners(bounds), np.maximum(np.diff(bounds), 1)
     following = np.roll(words, -1)
     following[bounds[1:][np.diff(bounds) > 0] - 1] = 0
 
     word_keys, word_counts = _tally(text_of, words)
-    stem_keys, stem_counts = _tally(text_of, stems * GOLDEN)
+    stem_keys, stem_counts = _tally(np.tile(text_of, len(_STEM_BYTES)), stems * GOLDEN)
     pair_keys, _ = _tally(text_of, words * GOLDEN + following)
     variety = [np.bincount(keys >> FEATURE_BITS, minlength=len(texts)) / n_words for keys in (word_keys, pair_keys)]
     traits = np.array([*variety, np.log2(n_words) / (2 * _TRAIT_STEPS), *np.sqrt(_byte_shares(texts))])
