@@ -72,11 +72,12 @@ def fingerprints(
 
     known = lexicon.terms.select(F.col("term").alias("_term"))
     known = F.broadcast(known) if lexicon.size <= _BROADCAST_TERMS else known
+    in_order = F.sort_array(F.array_distinct(F.collect_list("_term")))
     texts = (
         terms.join(known, F.xxhash64("_word") == F.col("_term"), "left")
         .where(F.col("_word").isNull() | F.col("_term").isNotNull())
         .groupBy(*identity)
-        .agg(F.sort_array(F.collect_list("_term")).alias("_terms"), F.count_if(F.isnull("_term")).alias("_rows"))
+        .agg(in_order.alias("_terms"), F.count_if(F.isnull("_term")).alias("_rows"))
     )
 
     signatures = [_signature(F.col("_terms"), number, share) for number, share in enumerate(shares)]
