@@ -39,7 +39,7 @@ class MixingModel:
     state: np.ndarray
 
     def cost(self, text: Column) -> Column:
-        """For a text that is not null, a struct of the ``bits`` it costs and the ``n_bytes`` coded, its end included."""
+        """For a text that is not null, a struct of its cost in ``bits`` and its ``n_bytes``, the end included."""
 
         def cost(texts: pa.Array) -> pa.Array:
             coded = [(bits, prepared.lengths) for prepared, bits, _ in self.coded([pa.record_batch({"text": texts})])]

@@ -57,7 +57,8 @@ def _prefixes(crowd: DataFrame, percent: int) -> DataFrame:
     """Each set's rarest shingles: so many that two linked sets must have one in both their ``prefix``."""
     postings = crowd.select("set_id", "size", F.explode("frequent").alias("shingle"))
     counted = attach(postings, postings.groupBy("shingle").count(), ["shingle"])
-    ordered = counted.groupBy("set_id", "size").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("all"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))
+    ordered = counted.groupBy("set_id", "size").agg(rarest_first.alias("all"))
     needed = F.floor((percent * F.col("size") + 99) / 100)
     return ordered.select("set_id", F.slice("all.shingle", 1, (F.size("all") - needed + 1).cast("int")).alias("prefix"))
 

@@ -93,7 +93,7 @@ def _rank() -> Column:
 
 
 def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    """Per document: ``doc_id``, ``text_hash``, ``n_shingles``, ``n_links``, and the rank of its component's ``keeper``."""
+    """Per document: ``doc_id``, ``text_hash``, ``n_shingles``, ``n_links``, and its component's ``keeper``."""
     spark = docs.sparkSession
     with temporary_folder(spark) as folder:
         members = written(describe_sets(docs, similarity.width, _text_hash()), f"{folder}/members")
@@ -167,6 +167,7 @@ def _pair_links(overlaps: DataFrame, sets: DataFrame, similarity: Similarity) ->
     pairs = overlaps.join(own, "set_id").where(within_reach).join(other, "other_id")
 
     last_fragment, sizes = F.size(F.array_intersect("frequent", "other_frequent")), (F.col("size"), F.col("other_size"))
-    linked = pairs.where(similarity.links(F.col("overlap") + last_fragment, *sizes) & ~similarity.links(last_fragment, *sizes))
+    found_in_crowds = similarity.links(last_fragment, *sizes)
+    linked = pairs.where(similarity.links(F.col("overlap") + last_fragment, *sizes) & ~found_in_crowds)
     both_ends = F.stack(F.lit(2), "set_id", "other_id", "other_copies", "other_id", "set_id", "copies")
     return linked.select(both_ends.alias("set_id", "root", "links"))

@@ -126,7 +126,8 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and give each document's place, length and checksum as read back from them."""
     folder = new_folder(spark, "tokens")
     token_files.write_tokens(read_table(spark, data_dir, "documents"), folder, tokenizer_file(TOKENIZER), STREAM_END_ID)
-    return token_files.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    stream = token_files.read_tokens(spark, folder)
+    return stream.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def _widened_crc32(pieces: pa.Array) -> pa.Array:

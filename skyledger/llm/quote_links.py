@@ -12,7 +12,7 @@ from itertools import groupby
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.text import text_or_empty
@@ -126,12 +126,14 @@ def _parents(nodes: DataFrame) -> DataFrame:
 def _with_roots(replies: DataFrame) -> DataFrame:
     """Add each message's opening message as ``ancestor``, and its ``depth``. Every step doubles the reach."""
     is_reply = F.col("parent").isNotNull()
-    reached = pinned(replies.withColumns({"ancestor": F.coalesce("parent.node", "node"), "depth": is_reply.cast("long")}))
-    while True:
+    first_step = {"ancestor": F.coalesce("parent.node", "node"), "depth": is_reply.cast("long"), "moved": is_reply}
+    next_step = {
+        "ancestor": F.coalesce("further", "ancestor"),
+        "depth": F.col("depth") + F.coalesce("more", F.lit(0)),
+        "moved": F.col("further").isNotNull(),
+    }
+    reached = pinned(replies.withColumns(first_step))
+    while reached.where("moved").count():
         onward = reached.where(is_reply).select("node", "ancestor", "depth").toDF("ancestor", "further", "more")
-        seen = Observation()
-        moved = attach(reached, onward, ["ancestor"], "left").observe(seen, F.count("further").alias("moved"))
-        changes = {"ancestor": F.coalesce("further", "ancestor"), "depth": F.col("depth") + F.coalesce("more", F.lit(0))}
-        reached = written(moved.withColumns(changes).drop("further", "more"), new_folder(replies.sparkSession, "threads"))
-        if not seen.get["moved"]:
-            return reached
+        reached = pinned(attach(reached, onward, ["ancestor"], "left").withColumns(next_step).drop("further", "more"))
+    return reached.drop("moved")

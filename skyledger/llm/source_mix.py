@@ -35,7 +35,7 @@ _MAX_BLOCKS = 900_000_000
 _STRETCHES, _STRETCH_DOCS = 256, 100_000
 
 _SOURCES = pa.schema(
-    {"source": pa.string(), "_source": pa.int64(), "source_size": pa.int64(), "target": pa.float64(), "_docs": pa.int64()}
+    dict(source=pa.string(), _source=pa.int64(), source_size=pa.int64(), target=pa.float64(), _docs=pa.int64())
 )
 
 
@@ -81,8 +81,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     targets = sources["target"].to_numpy()
     block_words = max(recipe.block_words, math.ceil(targets.sum() / _MAX_BLOCKS))
     blocks = _deal_blocks(spark, np.ceil(targets / block_words).astype(np.int64), recipe)
-    uses = _uses(sized, spark.createDataFrame(sources))
-    drawn = uses.withColumn("_block", F.floor(F.col("_middle") / block_words)).join(blocks, ["_source", "_block"], "left")
+    uses = _uses(sized, spark.createDataFrame(sources)).withColumn("_block", F.floor(F.col("_middle") / block_words))
+    drawn = uses.join(blocks, ["_source", "_block"], "left")
     is_used = (F.col("size") > 0) & (F.col("_middle") < F.col("target"))
     shard = F.when(is_used, F.col("shard")).alias("shard")
     return drawn.select("row_id", "doc_id", "source", "size", "source_size", "target", "epoch", shard, "content")
@@ -160,7 +160,8 @@ def _uses(sized: DataFrame, sources: DataFrame) -> DataFrame:
     """Each document once, and again for every further epoch in which its ``_middle`` comes before the target."""
     twins = F.broadcast(sources.withColumnRenamed("source", "_name"))
     stretches = F.greatest(F.lit(_STRETCHES), F.ceil(F.col("_docs") / _STRETCH_DOCS))
-    rows = sized.join(twins, F.col("source").eqNullSafe(F.col("_name"))).withColumn("_stretch", F.pmod("_lot", stretches))
+    rows = sized.join(twins, F.col("source").eqNullSafe(F.col("_name")))
+    rows = rows.withColumn("_stretch", F.pmod("_lot", stretches))
     rows = with_total_before(rows, F.col("size"), "_before", "_source", "_stretch", ["_lot", "content", "row_id"])
 
     middle = F.col("_before") + F.col("size") / 2

@@ -44,12 +44,15 @@ def count_tokens(docs: DataFrame) -> Vocabulary:
             yield _counted(waiting)
 
     partial = id_and_text(docs).select("text").mapInArrow(count, "token long, count long")
-    counts = written(partial.groupBy("token").agg(F.sum("count").alias("count")), new_folder(docs.sparkSession, "words"))
+    summed = partial.groupBy("token").agg(F.sum("count").alias("count"))
+    counts = written(summed, new_folder(docs.sparkSession, "vocabulary"))
     n_tokens, n_distinct = counts.agg(F.sum("count"), F.count("*")).first()
     return Vocabulary(counts, n_tokens or 0, n_distinct)
 
 
-def unigram_scores(docs: DataFrame, vocabulary: Vocabulary, *more: Column, common_tokens: int = COMMON_TOKENS) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame, vocabulary: Vocabulary, *more: Column, common_tokens: int = COMMON_TOKENS
+) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``n_known`` (those in the vocabulary) and their log10 ``base_score``.
 
     A token with count c scores log10((c + 0.5) / (N + 0.5 (V + 1))). The ``more`` columns, expressions of ``doc_id``
@@ -63,9 +66,9 @@ def unigram_scores(docs: DataFrame, vocabulary: Vocabulary, *more: Column, commo
         return pa.concat_arrays([_common_part(batch["text"], *common.value) for batch in slices])
 
     found = F.arrow_udf(look_up, "n_tokens long, n_known long, logs double, others array<long>")("text")
-    rows = id_and_text(docs).select(F.monotonically_increasing_id().alias("_row"), "doc_id", found.alias("_found"), *more)
-    carried = rows.columns[3:]
-    rows = written(rows, new_folder(spark, "scores"))
+    rows = id_and_text(docs).select("doc_id", found.alias("_found"), *more)
+    carried = rows.columns[2:]
+    rows = written(rows.withColumn("_row", F.monotonically_increasing_id()), new_folder(spark, "scores"))
 
     others = rows.select("_row", F.explode("_found.others").alias("token")).join(vocabulary.counts, "token", "left")
     rest = others.groupBy("_row").agg(
