@@ -14,12 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.text import as_lists, id_and_text, in_slices, sums_between
+from skyledger.llm.text import as_lists, bounds_of, id_and_text, in_slices, sums_between
 from skyledger.llm.text_features import FEATURE_BITS, hashed_features
 from skyledger.storage.scratch import temporary_folder, written
 
 # A feature is taken to be neutral until it has been seen in about so many texts.
 _PRIOR_HOLDERS = 30
+# A feature is used only if its texts lean to one side of a threshold by so many standard deviations.
+_MIN_LEANING = 3
+
+_CHUNK_EXAMPLES = 500
 
 
 @dataclass(frozen=True)
@@ -28,13 +32,14 @@ class Training:
 
     It is fitted on a bounded sample, chosen by a hash of ``doc_id``: at most ``max_examples`` ratings, and fewer if
     their texts have more than ``max_features`` features in all, of eight bytes each. ``penalty`` is the strength of the
-    ridge penalty on the weights.
+    ridge penalty on the weights, in each of the ``fits`` of so many ``iterations``.
     """
 
     max_examples: int = 10_000
     max_features: int = 8_000_000
-    penalty: float = 0.001
-    iterations: int = 80
+    penalty: float = 0.01
+    fits: int = 3
+    iterations: int = 60
 
 
 @dataclass(frozen=True)
@@ -64,17 +69,16 @@ def fit(docs: DataFrame, ratings: DataFrame, training: Training = Training()) ->
     if len(grades) < 2:
         return OrdinalModel(grades, np.zeros(0), weights)
 
-    features = examples["features"].combine_chunks()
-    used = np.flatnonzero(np.bincount(features.values.to_numpy()))
-    column_of = np.zeros(len(weights), np.intp)
-    column_of[used] = np.arange(len(used))
-    columns, bounds = column_of[features.values.to_numpy()], features.offsets.to_numpy()
-    scales = _scales(columns, bounds, ranks)
-    values = examples["values"].combine_chunks().values.to_numpy() * scales[columns]
-    loss = _loss(columns, values, bounds, ranks, training.penalty)
-    best = _minimise(loss, np.zeros(len(grades) - 1 + len(used)), training.iterations)
-    weights[used] = best[len(grades) - 1 :] * scales
-    return OrdinalModel(grades, _thresholds(best[: len(grades) - 1]), weights)
+    chunks = [_Chunk.of(batch, grades) for batch in examples.to_batches(_CHUNK_EXAMPLES)]
+    n_cuts, scales = len(grades) - 1, _scales(chunks, np.bincount(ranks))
+    # Adaptive ridge: each fit scales the features by the last one's weights, which leaves the few that matter.
+    for _ in range(training.fits):
+        used = np.flatnonzero(scales)
+        loss = _loss([chunk.scaled(scales, used) for chunk in chunks], n_cuts, training.penalty)
+        best = _minimise(loss, np.zeros(n_cuts + len(used)), training.iterations)
+        weights[used] = best[n_cuts:] * scales[used]
+        scales = np.abs(weights).astype(np.float32)
+    return OrdinalModel(grades, _thresholds(best[:n_cuts]), weights)
 
 
 def grade(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability: float = 0.5) -> DataFrame:
@@ -121,19 +125,47 @@ def _examples(docs: DataFrame, ratings: DataFrame, training: Training) -> pa.Tab
         return examples.join(F.broadcast(fitting), "lot", "left_semi").toArrow().sort_by("lot")
 
 
-def _scales(columns: np.ndarray, bounds: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+@dataclass(frozen=True)
+class _Chunk:
+    """Some examples as the rows of a sparse matrix, with the ``ranks`` of their grades."""
+
+    columns: np.ndarray
+    values: np.ndarray
+    bounds: np.ndarray
+    ranks: np.ndarray
+
+    @staticmethod
+    def of(examples: pa.RecordBatch, grades: np.ndarray) -> "_Chunk":
+        columns, values = (examples[name].flatten().to_numpy() for name in ("features", "values"))
+        return _Chunk(columns, values, bounds_of(examples["size"]), np.searchsorted(grades, examples["grade"]))
+
+    def scaled(self, scales: np.ndarray, used: np.ndarray) -> "_Chunk":
+        """With only the ``used`` features, scaled and numbered from 0."""
+        number_of = np.full(len(scales), -1, np.int32)
+        number_of[used] = np.arange(len(used))
+        columns, values = number_of[self.columns], self.values * scales[self.columns]
+        stays = columns >= 0
+        return _Chunk(columns[stays], values[stays], bounds_of(stays)[self.bounds], self.ranks)
+
+
+def _scales(chunks: list[_Chunk], examples_per_rank: np.ndarray) -> np.ndarray:
     """How unevenly each feature falls on the two sides of the threshold where that is greatest, as a log ratio.
 
     Fitting on features scaled by it (Wang and Manning, 2012) penalises telling ones less than those that are rare or
-    everywhere, with which the model could learn its examples by heart.
+    everywhere, with which the model could learn its examples by heart. What may be chance gets zero.
     """
-    holders, scales = np.bincount(columns), 0
-    for rank in range(1, ranks.max() + 1):
-        share = np.mean(ranks >= rank)
-        above = np.bincount(columns[np.repeat(ranks >= rank, np.diff(bounds))], minlength=len(holders))
+
+    def holders_from(rank: int) -> np.ndarray:
+        held = (chunk.columns[np.repeat(chunk.ranks >= rank, np.diff(chunk.bounds))] for chunk in chunks)
+        return sum(np.bincount(columns, minlength=1 << FEATURE_BITS) for columns in held)
+
+    holders, scales, leaning = holders_from(0), 0, 0
+    for rank in range(1, len(examples_per_rank)):
+        above, share = holders_from(rank), examples_per_rank[rank:].sum() / examples_per_rank.sum()
         ratio = (above / share + _PRIOR_HOLDERS) / ((holders - above) / (1 - share) + _PRIOR_HOLDERS)
         scales = np.maximum(scales, np.abs(np.log(ratio)))
-    return scales.astype(np.float32)
+        leaning = np.maximum(leaning, np.abs(above - holders * share) / np.sqrt(holders * share * (1 - share) + 1))
+    return np.where(leaning > _MIN_LEANING, scales, 0).astype(np.float32)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -148,24 +180,24 @@ def _thresholds(free: np.ndarray) -> np.ndarray:
 Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def _loss(columns: np.ndarray, values: np.ndarray, bounds: np.ndarray, ranks: np.ndarray, penalty: float) -> Loss:
+def _loss(chunks: list[_Chunk], n_cuts: int, penalty: float) -> Loss:
     """The penalised negative log likelihood and its gradient, of the thresholds' parameters and then the weights."""
-    n_cuts = ranks.max()
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         free, weights = parameters[:n_cuts], parameters[n_cuts:]
         cuts = np.concatenate([[-np.inf], _thresholds(free), [np.inf]])
-        scores = sums_between(weights.astype(np.float32).take(columns) * values, bounds)
-        reaches, exceeds = _sigmoid(scores - cuts[ranks]), _sigmoid(scores - cuts[ranks + 1])
-        chances = np.maximum(reaches - exceeds, 1e-12)
-        by_lower, by_upper = reaches * (1 - reaches) / chances, -exceeds * (1 - exceeds) / chances
-
-        by_cut = np.bincount(ranks, by_lower)[1:] + np.bincount(ranks, by_upper)[:-1]
-        by_free = np.cumsum(by_cut[::-1])[::-1] * np.append(1, np.exp(free[1:]))
-        pulls = np.repeat(by_lower + by_upper, np.diff(bounds))
-        pulls *= values
-        by_weight = penalty * weights - np.bincount(columns, pulls)
-        return penalty * weights @ weights / 2 - np.log(chances).sum(), np.append(by_free, by_weight)
+        value, by_cut, by_weight = penalty * weights @ weights / 2, np.zeros(n_cuts + 2), penalty * weights
+        for chunk in chunks:
+            scores = sums_between(weights.take(chunk.columns) * chunk.values, chunk.bounds)
+            reaches, exceeds = _sigmoid(scores - cuts[chunk.ranks]), _sigmoid(scores - cuts[chunk.ranks + 1])
+            chances = np.maximum(reaches - exceeds, 1e-12)
+            by_lower, by_upper = reaches * (1 - reaches) / chances, -exceeds * (1 - exceeds) / chances
+            value -= np.log(chances).sum()
+            np.add.at(by_cut, [chunk.ranks, chunk.ranks + 1], [by_lower, by_upper])
+            pulls = np.repeat(by_lower + by_upper, np.diff(chunk.bounds)) * chunk.values
+            by_weight -= np.bincount(chunk.columns, pulls, len(weights))
+        by_free = np.cumsum(by_cut[-2:0:-1])[::-1] * np.append(1, np.exp(free[1:]))
+        return value, np.append(by_free, by_weight)
 
     return loss
 

@@ -9,7 +9,6 @@ FEATURE_BITS = 20
 
 _STEM_BYTES = (4, 5, 6, 7)
 _TRAIT_STEPS = 10
-_TRAIT_VALUE = 0.3
 
 _BYTE_CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#*$%&|<>@^_~=+{}[]\\/", b".,;:!?", b" \t\r", b"\n")
 
@@ -36,7 +35,7 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
     keys = np.concatenate([word_keys, stem_keys])
     values = np.sqrt(np.concatenate([word_counts, stem_counts]) / n_words[keys >> FEATURE_BITS])
-    keys, values = np.append(keys, trait_keys), np.append(values, np.full(len(trait_keys), _TRAIT_VALUE))
+    keys, values = np.append(keys, trait_keys), np.append(values, np.ones(len(trait_keys)))
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     features = (keys & (1 << FEATURE_BITS) - 1).astype(np.int32)

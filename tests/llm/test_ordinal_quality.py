@@ -43,7 +43,8 @@ def test_held_out_grades_are_recovered(spark, docs):
 
 def test_the_gradient_is_that_of_the_likelihood():
     draw = np.random.default_rng(0)
-    loss = ordinal_quality._loss(np.arange(60) % 7, draw.random(60), np.arange(0, 61, 3), np.arange(20) % 4, 0.1)
+    chunk = ordinal_quality._Chunk(np.arange(60) % 7, draw.random(60), np.arange(0, 61, 3), np.arange(20) % 4)
+    loss = ordinal_quality._loss([chunk, chunk], 3, 0.1)
     point = draw.normal(size=10)
     steps = [(loss(point + step)[0] - loss(point - step)[0]) / 2e-3 for step in 1e-3 * np.eye(10)]
     assert loss(point)[1] == pytest.approx(steps, abs=1e-2)
