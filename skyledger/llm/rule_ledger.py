@@ -187,11 +187,16 @@ def _repeated_words(text_words: Column) -> Column:
     so that equal ones are neighbours.
     """
     n_windows = F.size(text_words) - (WINDOW - 1)
-    starts = F.sequence(F.lit(1), n_windows)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(text_words, start, WINDOW)))
+    starts = F.sequence(F.lit(0), n_windows - 1)
+
+    def members(items: Column, start: Column) -> list[Column]:
+        return [F.get(items, start + step) for step in range(WINDOW)]
+
+    def window_hashes(word_hashes: Column) -> Column:
+        return F.transform(starts, lambda start: F.xxhash64(*members(word_hashes, start)))
 
     def window(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(text_words, start, WINDOW), " ").alias("words"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *members(text_words, start)).alias("words"), start.alias("start"))
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
@@ -203,6 +208,7 @@ def _repeated_words(text_words: Column) -> Column:
         gains = F.transform(repeats, lambda start, at: F.least(F.lit(WINDOW), start - F.get(repeats, at - 1)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
+    hashes = _let(F.transform(text_words, lambda word: F.xxhash64(word)), window_hashes)
     exact = _let(_let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
     return F.when(n_windows < 2, 0).when(F.size(F.array_distinct(hashes)) == n_windows, 0).otherwise(exact)
 
