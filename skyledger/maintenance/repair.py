@@ -38,21 +38,19 @@ def backfill_days(
 def dedupe_table(warehouse: Warehouse) -> list[date | None]:
     """Leave one row per complete key, as a merge would choose it, and return the days that were rewritten.
 
-    The other rows are first saved in ``removed_rows``. Faulty keys are found from the key columns alone,
-    and only their rows are compared.
+    The other rows enter ``removed_rows`` in the step in which they leave the table, so no stop can lose or double
+    them. Faulty keys are found from the key columns alone, and only their rows are compared.
     """
     table = warehouse.forecasts().recover()
     keys = table.read().groupBy(*FORECAST_KEY, "forecast_date").count()
     faulty = pinned(keys.where((F.col("count") > 1) | ~present(*FORECAST_KEY)))
+    keys_per_day = dict(faulty.groupBy("forecast_date").agg(F.count("*")).collect())
+    days = list(keys_per_day)
 
-    def quarantine_and_dedupe(stored: DataFrame) -> DataFrame:
-        suspects, sound = divide(stored, faulty.select(*FORECAST_KEY), faulty.count())
-        kept = winners(suspects)
-        removed_rows(warehouse).replace(_removed(suspects, kept).withColumn("removed_at", instant()))
-        return sound.unionByName(kept)
-
-    days = [row.forecast_date for row in faulty.select("forecast_date").distinct().collect()]
-    table.update(days, quarantine_and_dedupe)
+    suspects, sound = divide(table.rows(days), faulty.select(*FORECAST_KEY), sum(keys_per_day.values()))
+    kept = winners(suspects)
+    removed = _removed(suspects, kept).withColumn("removed_at", instant())
+    table.update(days, lambda _: sound.unionByName(kept), alongside={removed_rows(warehouse): removed})
     return days
 
 
@@ -71,7 +69,7 @@ def repair_daily_metrics(warehouse: Warehouse, days: Collection[date | None] | N
         return with_daily_metrics(stored.select("*", forecast_date(stored)), ["city_id"]).drop("forecast_date")
 
     table = warehouse.forecasts().recover()
-    return table.update(table.partitions() if days is None else days, recompute)
+    return table.update(table.partitions() if days is None else days, recompute)["rows"]
 
 
 def _removed(stored: DataFrame, kept: DataFrame) -> DataFrame:

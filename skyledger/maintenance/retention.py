@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from skyledger.functions.times import instant
 from skyledger.functions.values import merged_mean, partial_mean
 from skyledger.operators.cities import TEMPERATURE, by_city_day
+from skyledger.operators.filters import on_days
 from skyledger.operators.joins import attach
-from skyledger.schemas import DOUBLE, LONG, TIMESTAMP, struct_of
-from skyledger.storage.tables import ByDay, PartitionedTable
+from skyledger.schemas import DOUBLE, FORECAST_SCHEMA, LONG, STRING, TIMESTAMP, struct_of
+from skyledger.storage.tables import ByDay, ByRun, PartitionedTable
 from skyledger.storage.warehouse import Warehouse
 
 # Means are kept as sums and counts, so that rows of one city and day can be combined.
@@ -33,20 +35,38 @@ def archive_table(warehouse: Warehouse) -> PartitionedTable:
     return warehouse.partitioned_table("forecasts_archive", ARCHIVE_SCHEMA, ByDay("forecast_date"))
 
 
+def returned_rows(warehouse: Warehouse) -> PartitionedTable:
+    """The quarantine of rows that came back to an expired day and are no newer than what the archive has of it."""
+    schema = struct_of(FORECAST_SCHEMA, reason=STRING, expired_at=TIMESTAMP)
+    return warehouse.partitioned_table("returned_rows", schema, ByRun("expired_at"))
+
+
 def expire_days(warehouse: Warehouse, keep_from: date) -> list[date]:
     """Archive the days before ``keep_from``, then drop them from the table. Returns those days.
 
-    An archive row is known by its city, day and latest load. A rerun after a stop finds the same rows and
-    replaces them, while a late load that brought an expired day back adds to what was archived.
+    Both happen in one update, which the next run finishes after a stop. An archived row is never replaced. If a load
+    has brought an expired day back, the rows loaded after those archived for their city and day are added. Older ones
+    may be counted there already, so they are set aside in ``returned_rows``.
     """
-    table, archive = warehouse.forecasts().recover(), archive_table(warehouse)
-    days = sorted(day for day in table.partitions() if day is not None and day < keep_from)
-    if days:
-        rolled = roll_up(table.rows(days))
-        identity = ["city_id", "forecast_date", "last_load"]
-        archive.update(days, lambda earlier: attach(earlier, rolled, identity, "left_anti").unionByName(rolled))
-        table.drop(days)
-    return days
+    table, archive = warehouse.forecasts(), archive_table(warehouse)
+
+    def due() -> set[date]:
+        return {day for day in table.partitions() if day is not None and day < keep_from}
+
+    unfinished = due()
+    table.recover()
+    days = due()
+    city_day = ["city_id", "forecast_date"]
+    archived = archive.rows(days)
+    latest = archived.groupBy(city_day).agg(F.max("last_load").alias("last_load"))
+    rows = attach(on_days(table.read(), days), latest, city_day, "left")
+    is_old = F.coalesce(F.col("load_timestamp") <= F.col("last_load"), F.lit(False))
+    returned = rows.where(is_old).select(
+        *FORECAST_SCHEMA.names, F.lit("not_newer_than_archive").alias("reason"), instant().alias("expired_at")
+    )
+    outcome = {archive: archived.unionByName(roll_up(rows.where(~is_old))), returned_rows(warehouse): returned}
+    table.update(days, lambda stored: stored.limit(0), alongside=outcome)
+    return sorted(days | unfinished)
 
 
 def roll_up(forecasts: DataFrame) -> DataFrame:

@@ -3,15 +3,17 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_date
+from skyledger.operators.daily import DAILY_COLUMNS
 from skyledger.operators.filters import present
-from skyledger.operators.merge import ACTION, KEPT, UPDATED, upsert
-from skyledger.schemas import FORECAST_KEY, FORECAST_SCHEMA, OPTIONAL_COLUMNS, STRING, conform, struct_of
-from skyledger.storage.tables import ByRun, PartitionedTable
+from skyledger.operators.merge import ACTION, INSERTED, UPDATED, upsert
+from skyledger.schemas import FORECAST_KEY, FORECAST_SCHEMA, LONG, OPTIONAL_COLUMNS, STRING, conform, struct_of
+from skyledger.storage.tables import ById, PartitionedTable
 from skyledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,9 +25,13 @@ class LoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class StagedBatch:
-    """A batch as the staging table holds it, with only the columns that it came with."""
+    """A batch as the staging table holds it, with only the columns that it came with.
+
+    ``batch_id`` is a checksum of its rows, so only a replay has the same one.
+    """
 
     rows: DataFrame
+    batch_id: int
     count: int
     null_keys: int
     days: list[date]
@@ -50,12 +56,15 @@ def stage_batch(warehouse: Warehouse, batch: DataFrame) -> StagedBatch:
     sent = staging.overwrite(conform(batch, FORECAST_SCHEMA, OPTIONAL_COLUMNS))
     staged = staging.read()
     keyed = present(*FORECAST_KEY)
-    count, null_keys, days = staged.agg(
-        F.count("*"), F.count_if(~keyed), F.collect_set(F.when(keyed, utc_date("forecast_timestamp")))
+    # The daily means are left out: their last digits can change when a batch is transformed again.
+    row_hash = F.xxhash64(*(column for column in staged.columns if column not in DAILY_COLUMNS))
+    checksum = F.pmod(F.sum(row_hash.cast("decimal(19)")), F.lit(2**63 - 1)).cast("long")
+    batch_id, count, null_keys, days = staged.agg(
+        checksum, F.count("*"), F.count_if(~keyed), F.collect_set(F.when(keyed, utc_date("forecast_timestamp")))
     ).first()
     if count != sent:
         raise LoadError(f"{staging.name} holds {count} rows, but the batch has {sent}")
-    return StagedBatch(staged.select(batch.columns), count, null_keys, sorted(days))
+    return StagedBatch(staged.select(batch.columns), batch_id or 0, count, null_keys, sorted(days))
 
 
 def load_batch(warehouse: Warehouse, batch: DataFrame, keep_newer: bool = False) -> LoadResult:
@@ -67,20 +76,12 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, keep_newer: bool = False)
     table = warehouse.forecasts()
     staged = stage_batch(warehouse, batch)
     if staged.null_keys:
-        rejected_rows(warehouse).replace(with_null_key_reason(warehouse.staging().read()))
-
-    seen = Observation()
-
-    def merge(stored: DataFrame) -> DataFrame:
-        counts = [F.count_if(F.col(ACTION) == action).alias(action) for action in (KEPT, UPDATED)]
-        return upsert(stored, staged.rows, keep_newer=keep_newer).observe(seen, *counts).drop(ACTION)
+        rejected = with_null_key_reason(warehouse.staging().read())
+        rejected_rows(warehouse).replace(rejected.withColumn("batch_id", F.lit(staged.batch_id)))
 
-    updated = inserted = 0
-    if staged.days:
-        written = table.update(staged.days, merge)
-        updated = seen.get[UPDATED]
-        inserted = written - seen.get[KEPT] - updated
-    result = LoadResult(staged.count, staged.null_keys, updated, inserted)
+    actions = {action: F.col(ACTION) == action for action in (UPDATED, INSERTED)}
+    counts = table.update(staged.days, partial(upsert, batch=staged.rows, keep_newer=keep_newer), tallies=actions)
+    result = LoadResult(staged.count, staged.null_keys, counts[UPDATED], counts[INSERTED])
     log.info("Loaded %s: %s", table.name, result)
     return result
 
@@ -93,5 +94,5 @@ def with_null_key_reason(rows: DataFrame) -> DataFrame:
 
 def rejected_rows(warehouse: Warehouse) -> PartitionedTable:
     """The quarantine of batch rows. A batch that is loaded again replaces its own rows there."""
-    schema = struct_of(FORECAST_SCHEMA, reason=STRING)
-    return warehouse.partitioned_table("rejected_rows", schema, ByRun("load_timestamp"))
+    schema = struct_of(FORECAST_SCHEMA, reason=STRING, batch_id=LONG)
+    return warehouse.partitioned_table("rejected_rows", schema, ById("batch_id"))

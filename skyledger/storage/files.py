@@ -1,5 +1,8 @@
 """Marker files and listings on whatever file system a path belongs to (HDFS, S3, local, ...)."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -33,7 +36,28 @@ def mark(spark: SparkSession, folder: str, marker: str) -> None:
     system.create(resolved, True).close()
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    system, resolved = hadoop_path(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(resolved) or ())
+
+
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The sorted paths of the folders directly under ``parent``, which may be a pattern, that hold the marker."""
-    system, pattern = hadoop_path(spark, f"{parent}/*/{marker}")
-    return sorted(status.getPath().getParent().toString() for status in system.globStatus(pattern) or ())
+    return [path.removesuffix(f"/{marker}") for path in matching(spark, f"{parent}/*/{marker}")]
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to a path where there is nothing yet."""
+    (system, source), (_, destination) = hadoop_path(spark, path), hadoop_path(spark, target)
+    if system.exists(destination) or not system.rename(source, destination):
+        raise OSError(f"Could not move {path} to {target}")
+
+
+def write_line(spark: SparkSession, folder: str, name: str, line: str) -> None:
+    """Put a new file with one line into the folder. Spark's readers see all of it or nothing."""
+    hidden = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    system, resolved = hadoop_path(spark, hidden)
+    with closing(system.create(resolved)) as file:
+        file.write(f"{line}\n".encode())
+    move(spark, hidden, f"{folder}/{name}")

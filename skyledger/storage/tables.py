@@ -1,25 +1,28 @@
 """Parquet tables in Spark's catalog.
 
-Dropping a partition takes it out of the table and leaves its files to the storage's own lifecycle rules.
-Only the catalog-managed tables of a sandbox, which the same run created, lose the files too. Each table
-expects one writer at a time.
+The folders say what a table holds, and the catalog follows them, so sessions with separate catalogs can take turns.
+Each table expects one writer at a time.
+
+The files of a dropped partition stay where they are, and those that an update replaced go to ``<table>.retired``;
+both are left to the storage's own lifecycle rules. Only in a sandbox, whose catalog-managed tables the same run
+created, does a dropped partition lose its files.
 """
 
 import logging
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from skyledger.functions.times import utc_date
 from skyledger.operators.filters import one_of
-from skyledger.schemas import conform
-from skyledger.storage.files import exists, make_folder, mark, marked_folders
+from skyledger.schemas import conform, struct_of
+from skyledger.storage.files import exists, make_folder, mark, marked_folders, matching, move
 from skyledger.storage.scratch import temporary_folder
 
 log = logging.getLogger(__name__)
@@ -70,6 +73,22 @@ class ByRun:
         return F.unix_micros(self.source)
 
 
+@dataclass(frozen=True)
+class ById:
+    """One partition per value of a long column that identifies a batch."""
+
+    column: str
+    sql_type = "BIGINT"
+    parse = staticmethod(int)
+
+    def value(self) -> Column:
+        """The partition of each row."""
+        return F.col(self.column)
+
+
+Partitioning = ByDay | ByRun | ById
+
+
 class Table:
     """A table that is read and replaced as a whole."""
 
@@ -116,7 +135,7 @@ class PartitionedTable(Table):
         name: str,
         location: str,
         schema: StructType,
-        partitioning: ByDay | ByRun,
+        partitioning: Partitioning,
         cluster_by: Sequence[str] = (),
         managed: bool = False,
     ):
@@ -124,24 +143,24 @@ class PartitionedTable(Table):
         self.partitioning = partitioning
         self.cluster_by = tuple(cluster_by)
         self._pending = f"{location}.pending"
+        self._folder_name = location.rpartition("/")[2]
 
     def ensure(self) -> Self:
-        """Create the table if the catalog lacks it. An existing table is left alone.
-
-        Partitions already at the location are taken in, so a catalog that lasts only as long as the
-        session finds the data again.
-        """
+        """Create the table if the catalog lacks it, and take in the partitions at its location."""
         column = self.partitioning.column
         if not self.spark.catalog.tableExists(self.name):
             has_data = exists(self.spark, self.location)
             fields = [field for field in self.schema if field.name != column]
             self._create(fields, f"PARTITIONED BY ({column} {self.partitioning.sql_type})")
             if has_data:
-                self.spark.catalog.recoverPartitions(self.name)
-                dropped = marked_folders(self.spark, self.location, _DROPPED)
-                self._alter("DROP IF EXISTS", [self._parse(folder) for folder in dropped], ", ")
+                self._reconcile()
         return self
 
+    def read(self) -> DataFrame:
+        """The current rows with their partition column, also if another session wrote them."""
+        self._reconcile()
+        return super().read()
+
     def recover(self) -> Self:
         """Finish an ``update`` that was cut short.
 
@@ -156,8 +175,8 @@ class PartitionedTable(Table):
         return self
 
     def partitions(self) -> set[Partition]:
-        """The partitions that the table has, from the catalog alone."""
-        return {self._parse(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        """The partitions that the table has, without reading any row."""
+        return self._reconcile()
 
     def rows(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The schema's columns, from the given partitions or from all."""
@@ -177,45 +196,65 @@ class PartitionedTable(Table):
         table, because a stop in mid-write would destroy their source; ``update`` is for that.
         """
         self.recover()
-        return self._write(rows, partitions)
-
-    def update(self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace the partitions' rows with ``change`` of them, and return how many rows were written.
+        counts, filled = self._write(rows, self.location)
+        self._drop(set(partitions) - filled)
+        return counts["rows"]
 
-        The new rows are saved beside the table before any partition is touched, so that ``recover`` can
-        publish them again. If none of the partitions exists there is nothing to lose, and that is skipped.
+    def update(
+        self,
+        partitions: Collection[Partition],
+        change: Callable[[DataFrame], DataFrame],
+        alongside: Mapping[Self, DataFrame] | None = None,
+        tallies: Mapping[str, Column] | None = None,
+    ) -> dict[str, int]:
+        """Replace the partitions' rows with ``change`` of them; a partition that gets no row is dropped.
+
+        The new files are written beside the table, in their final layout, and then moved into it. Once they are
+        complete, ``recover`` can finish the moves. ``alongside`` gives rows that replace partitions of other tables
+        of the warehouse in the same step, so that after a stop all of the tables change or none does.
+
+        Returns the number of ``rows`` written, and of those that meet each condition of ``tallies``. The changed
+        rows may have further columns for these conditions to read.
         """
         if not partitions:
-            return 0
-        is_new = self.recover().partitions().isdisjoint(partitions)
-        rows = change(self.rows(partitions))
-        if is_new:
-            return self._write(rows)
+            return dict.fromkeys(["rows", *(tallies or ())], 0)
+        rows = change(self.recover().rows(partitions))
         with temporary_folder(self.spark, self._pending) as folder:
-            conform(rows, self.schema).write.parquet(f"{folder}/rows")
+            for table, other_rows in (alongside or {}).items():
+                table._write(other_rows, f"{folder}/tables/{table._folder_name}")
+            counts, filled = self._write(rows, f"{folder}/tables/{self._folder_name}", tallies)
+            for partition in set(partitions) - filled:
+                mark(self.spark, f"{folder}/emptied/{self._name_of(partition)}", _DROPPED)
             mark(self.spark, folder, _READY)
-            return self._publish(folder, partitions)
+            self._publish(folder)
+        for table in alongside or ():
+            table.read()
+        return counts
 
     def drop(self, partitions: Collection[Partition]) -> None:
         """Take partitions out of the table. Their folders get a ``_DROPPED`` marker and are not read again."""
         self.recover()
         self._drop(partitions)
 
-    def _write(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> int:
-        column = self.partitioning.column
-        seen = Observation()
-        arranged = self._arrange(conform(rows, self.schema).withColumn(column, self.partitioning.value()))
-        # Wrapped in an array, a null partition is collected too.
-        counted = arranged.observe(seen, F.count("*").alias("rows"), F.collect_set(F.array(column)).alias("filled"))
-        writer = counted.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location, mode="overwrite")
-
-        figures = seen.get
-        filled = {value for (value,) in figures["filled"]}
-        self._alter("ADD IF NOT EXISTS", filled, " ")
-        self._drop(set(partitions) - filled)
-        self.spark.catalog.refreshTable(self.name)
-        return figures["rows"]
+    def _write(
+        self, rows: DataFrame, folder: str, tallies: Mapping[str, Column] | None = None
+    ) -> tuple[dict[str, int], set[Partition]]:
+        """Overwrite partition folders under ``folder``. Returns the counts and the partitions that got rows."""
+        column, tallies = self.partitioning.column, tallies or {}
+        schema = struct_of(self.schema, **dict.fromkeys(tallies, BooleanType()))
+        if tallies:
+            rows = rows.withColumns(tallies).select(schema.names)
+        arranged = self._arrange(conform(rows, schema).withColumn(column, self.partitioning.value()))
+
+        # Counted after the arranging, whose sampling would count rows twice. In an array, null is collected too.
+        seen, tallied = Observation(), [F.count_if(name).alias(name) for name in tallies]
+        counted = arranged.observe(
+            seen, F.collect_set(F.array(column)).alias("filled"), F.count("*").alias("rows"), *tallied
+        )
+        writer = counted.drop(*tallies).write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(folder, mode="overwrite" if folder == self.location else "error")
+        counts = dict(seen.get)
+        return counts, {value for (value,) in counts.pop("filled")}
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that each partition gets few files of even size."""
@@ -225,17 +264,36 @@ class PartitionedTable(Table):
         # The last range key lets rows that agree in all clustering columns spread over several files.
         return rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(order)
 
-    def _publish(self, folder: str, partitions: Collection[Partition] = ()) -> int:
-        count = self._write(self.spark.read.schema(self.schema).parquet(f"{folder}/rows"), partitions)
+    def _publish(self, folder: str) -> None:
+        """Move what is left of a complete update into its tables. It can be stopped anywhere and called again."""
+        root, update = self.location.removesuffix(f"/{self._folder_name}"), folder.rpartition("/")[2]
+        for new in matching(self.spark, f"{folder}/tables/*/*=*"):
+            table, partition = new.split("/")[-2:]
+            if exists(self.spark, target := f"{root}/{table}/{partition}"):
+                make_folder(self.spark, retired := f"{root}/{table}.retired/{update}")
+                move(self.spark, target, f"{retired}/{partition}")
+            move(self.spark, new, target)
+        self._drop([self._parse(emptied) for emptied in marked_folders(self.spark, f"{folder}/emptied", _DROPPED)])
         mark(self.spark, folder, _PUBLISHED)
-        return count
 
     def _drop(self, partitions: Collection[Partition]) -> None:
-        existing = set(partitions) & self.partitions() if partitions else ()
-        for partition in existing:
-            name = _NULL_PARTITION if partition is None else partition
-            mark(self.spark, f"{self.location}/{self.partitioning.column}={name}", _DROPPED)
-        self._alter("DROP IF EXISTS", existing, ", ")
+        """Mark the partitions, if any, and show the catalog the table as it is now."""
+        for partition in set(partitions) & self.partitions() if partitions else ():
+            mark(self.spark, f"{self.location}/{self._name_of(partition)}", _DROPPED)
+        self._reconcile()
+        self.spark.catalog.refreshTable(self.name)
+
+    def _reconcile(self) -> set[Partition]:
+        """Bring the catalog in line with the folders, and return the partitions that it then lists."""
+        present = set(map(self._parse, matching(self.spark, f"{self.location}/{self.partitioning.column}=*")))
+        dropped = set(map(self._parse, marked_folders(self.spark, self.location, _DROPPED)))
+        listed = {self._parse(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        self._alter("ADD IF NOT EXISTS", present - dropped - listed, " ")
+        self._alter("DROP IF EXISTS", dropped & listed, ", ")
+        return (present | listed) - dropped
+
+    def _name_of(self, partition: Partition) -> str:
+        return f"{self.partitioning.column}={_NULL_PARTITION if partition is None else partition}"
 
     def _alter(self, action: str, partitions: Collection[Partition], separator: str) -> None:
         if partitions:

@@ -11,7 +11,7 @@ from skyledger.schemas import FORECAST_KEY, FORECAST_SCHEMA
 from skyledger.session import configure
 from skyledger.storage.files import qualified
 from skyledger.storage.scratch import new_folder
-from skyledger.storage.tables import ByDay, ByRun, PartitionedTable, Table, checked_name, sql_text
+from skyledger.storage.tables import ByDay, PartitionedTable, Partitioning, Table, checked_name, sql_text
 
 
 class Warehouse:
@@ -37,7 +37,7 @@ class Warehouse:
         return Table(self.spark, f"{self.database}.{name}", self.path(name), schema, self._managed).ensure()
 
     def partitioned_table(
-        self, name: str, schema: StructType, partitioning: ByDay | ByRun, cluster_by: Sequence[str] = ()
+        self, name: str, schema: StructType, partitioning: Partitioning, cluster_by: Sequence[str] = ()
     ) -> PartitionedTable:
         """The partitioned table of that name."""
         full_name, location = f"{self.database}.{name}", self.path(name)

@@ -28,6 +28,14 @@ def test_load_updates_inserts_quarantines_and_can_be_repeated(spark, warehouse):
     assert column(rejected_rows(warehouse).rows(), "reason", "reason") == ["null_city_id", "null_forecast_timestamp"]
 
 
+def test_batches_with_one_load_time_keep_their_own_rejected_rows(spark, warehouse):
+    first = forecasts(spark, [forecast(None, 0), forecast(None, 3), forecast(1, 0)])
+    second = forecasts(spark, [forecast(None, 0), forecast(2, 0)])
+    for batch in (first, second, first.orderBy(F.desc("city_id"))):
+        load_batch(warehouse, batch)
+    assert rejected_rows(warehouse).rows().count() == 3
+
+
 def test_columns_match_by_name_and_absent_ones_keep_their_values(spark, warehouse):
     warehouse.forecasts().replace(forecasts(spark, [forecast(1, wind_speed=4.0)]))
     batch = forecasts(spark, [forecast(city, humidity_trend=7.0) for city in (1, 2)]).drop(*OPTIONAL_COLUMNS)

@@ -3,9 +3,10 @@
 import pytest
 
 from skyledger.maintenance.repair import backfill_days, dedupe_table, removed_rows
-from skyledger.maintenance.retention import archive_table, daily_figures, expire_days
+from skyledger.maintenance.retention import archive_table, daily_figures, expire_days, returned_rows
 from skyledger.maintenance.summary import build_summary, refresh_summary, summary_table
 from skyledger.plans.load import load_batch
+from skyledger.storage import tables
 from skyledger.storage.tables import PartitionedTable
 from tests.builders import at, column, data_files, forecast, forecasts, records, series, untouched_partitions
 
@@ -24,6 +25,20 @@ def test_dedupe_accounts_for_every_row_and_spares_clean_days(spark, warehouse):
     assert dedupe_table(warehouse) == []
 
 
+@pytest.mark.parametrize("step", ["mark", "move"])
+def test_dedupe_removes_each_row_once_after_a_stop(spark, warehouse, monkeypatch, step):
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    warehouse.forecasts().replace(forecasts(spark, [forecast(1, 0, celsius) for celsius in (1.0, 2.0, 2.0, 3.0)]))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(tables, step, stop)
+        dedupe_table(warehouse)
+    dedupe_table(warehouse)
+    assert column(warehouse.forecasts().rows(), "temperature_celsius") == [3.0]
+    assert sum(column(removed_rows(warehouse).rows(), "copies")) == 3
+
+
 def test_backfill_empties_days_without_records_and_spares_the_rest(spark, warehouse):
     table = warehouse.forecasts()
     table.replace(forecasts(spark, [forecast(7, 0), forecast(8, 24), forecast(9, 48)]))
@@ -37,7 +52,7 @@ def test_backfill_empties_days_without_records_and_spares_the_rest(spark, wareho
 def test_retention_survives_a_stop_and_a_late_load(spark, warehouse, monkeypatch):
     table, keep_from = warehouse.forecasts(), at(24).date()
     table.replace(forecasts(spark, [forecast(1, 0, 10.0), forecast(1, 3, 20.0), forecast(1, 24), forecast(1, None)]))
-    drop = PartitionedTable.drop
+    drop = PartitionedTable._drop
 
     def stop_before_dropping(self, partitions):
         if self.name == table.name:
@@ -48,7 +63,7 @@ def test_retention_survives_a_stop_and_a_late_load(spark, warehouse, monkeypatch
         return daily_figures(archive_table(warehouse).rows()).select("readings", "avg_celsius").collect()
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(PartitionedTable, "drop", stop_before_dropping)
+        patch.setattr(PartitionedTable, "_drop", stop_before_dropping)
         expire_days(warehouse, keep_from)
     assert (archived(), table.rows().count()) == ([(2, 15.0)], 4)
 
@@ -61,6 +76,17 @@ def test_retention_survives_a_stop_and_a_late_load(spark, warehouse, monkeypatch
     assert (archived(), table.rows().count()) == ([(3, 30.0)], 2)
 
 
+def test_a_replayed_batch_does_not_change_an_archived_day(spark, warehouse):
+    readings = [forecast(1, 3 * slot, float(slot), load_timestamp=at(slot)) for slot in range(8)]
+    warehouse.forecasts().replace(forecasts(spark, readings))
+    expire_days(warehouse, at(24).date())
+    load_batch(warehouse, forecasts(spark, readings[-1:]))
+    expire_days(warehouse, at(24).date())
+    assert daily_figures(archive_table(warehouse).rows()).select("readings", "avg_celsius").collect() == [(8, 3.5)]
+    assert column(returned_rows(warehouse).rows(), "temperature_celsius") == [7.0]
+    assert warehouse.forecasts().rows().isEmpty()
+
+
 def test_summary_forgets_overwritten_values_and_spares_other_days(spark, warehouse):
     warehouse.forecasts().replace(forecasts(spark, [forecast(1, 0), forecast(1, 24, 99.0), forecast(2, 24)]))
     build_summary(warehouse)

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.plans.load import load_batch
 from skyledger.schemas import FORECAST_SCHEMA
+from skyledger.storage import files, tables
 from skyledger.storage.scratch import shared_folder
 from skyledger.storage.tables import PartitionedTable
 from skyledger.storage.warehouse import Sandbox, Warehouse
@@ -38,6 +40,18 @@ def test_a_new_catalog_finds_the_data_but_not_the_dropped_days(spark, warehouse)
     assert column(table.rows(), "city_id", "city_id") == column(reopened.rows(), "city_id", "city_id") == [3, 5]
 
 
+def test_two_catalogs_take_turns_on_one_folder(spark, warehouse):
+    other = Warehouse(spark, warehouse.root, f"{warehouse.database}_other")
+    load_batch(warehouse, forecasts(spark, [forecast(1, 0)]))
+    load_batch(other, forecasts(spark, [forecast(2, 24), forecast(3, 24), forecast(9, 48)]))
+    assert column(warehouse.forecasts().rows(), "city_id", "city_id") == [1, 2, 3, 9]
+
+    other.forecasts().drop([at(48).date()])
+    load_batch(warehouse, forecasts(spark, [forecast(4, 24)]))
+    for place in (warehouse, other):
+        assert column(place.forecasts().rows(), "city_id", "city_id") == [1, 2, 3, 4]
+
+
 def test_only_a_sandbox_loses_the_files_of_a_dropped_day(spark, warehouse):
     for place, files_left in ((warehouse, 2), (Sandbox(spark), 1)):
         table = place.forecasts()
@@ -71,6 +85,26 @@ def test_an_update_that_stops_while_swapping_days_is_finished_once_by_the_next_w
         assert column(table.rows(), "humidity") == [expected, expected]
 
 
+@pytest.mark.parametrize("moves", range(4))
+def test_a_stop_between_any_two_moves_is_finished_without_rewriting(spark, warehouse, monkeypatch, moves):
+    table, allowed = warehouse.forecasts(), iter(range(moves))
+    table.replace(forecasts(spark, [forecast(1, 0), forecast(2, 24), forecast(3, 48)]))
+
+    def move_or_stop(*args):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        files.move(*args)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(tables, "move", move_or_stop)
+        table.update(table.partitions(), lambda rows: rows.where("city_id < 3").withColumn("humidity", F.lit(7.0)))
+
+    written = {file.name for file in data_files(warehouse.root)}
+    assert column(table.recover().rows(), "humidity") == [7.0, 7.0]
+    assert table.partitions() == {at(0).date(), at(24).date()}
+    assert {file.name for file in data_files(warehouse.root)} == written
+
+
 def test_an_update_that_fails_early_changes_nothing(spark, warehouse):
     table = warehouse.forecasts()
     table.replace(forecasts(spark, [forecast(humidity=5.0)]))
