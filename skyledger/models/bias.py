@@ -10,16 +10,15 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.values import constant_array, last_not_above
 from skyledger.history.verification import against_final, forecasts_ahead
 from skyledger.operators.cities import TEMPERATURE
 from skyledger.operators.joins import attach
 from skyledger.plans.transform import clean_readings
 from skyledger.storage.scratch import pinned
 
-# Longer leads share the curve's last point, which also bounds the curve's size.
-MAX_LEAD_HOURS = 120
-# A lead with fewer examples than this share of the best-known lead takes the correction of the one before.
-MIN_SUPPORT = 0.1
+# A lead keeps close to the correction of the lead before it until its own examples outnumber this.
+LEAD_PRIOR = 10
 # An error further than this from the curve, in Kelvin, is a gross one and does not move a city's scale.
 GROSS_ERROR = 3.0
 # A city's scale stays near 1 until its evidence, in squared Kelvin of correction, outweighs this.
@@ -33,7 +32,7 @@ def correctable_forecasts(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BiasModel:
-    """``curve`` has the median ``correction`` per ``lead_hours``; ``scales`` has a ``scale`` per city."""
+    """``curve`` has the median ``correction`` and ``examples`` per ``lead_hours``; ``scales`` a ``scale`` per city."""
 
     curve: DataFrame
     scales: DataFrame
@@ -41,13 +40,8 @@ class BiasModel:
     @classmethod
     def fit(cls, forecasts: DataFrame) -> Self:
         """Learn from those ``correctable_forecasts`` that precede a final one."""
-        examples = pinned(
-            against_final(forecasts, TEMPERATURE).select(
-                "city_id",
-                F.least("lead_hours", F.lit(MAX_LEAD_HOURS)).alias("lead_hours"),
-                (F.col("final") - F.col(TEMPERATURE)).alias("needed"),
-            )
-        )
+        error = (F.col("final") - F.col(TEMPERATURE)).alias("needed")
+        examples = pinned(against_final(forecasts, TEMPERATURE).select("city_id", "lead_hours", error))
         curve = pinned(
             examples.groupBy("lead_hours").agg(
                 F.percentile_approx("needed", 0.5).alias("correction"), F.count("*").alias("examples")
@@ -76,12 +70,12 @@ class BiasModel:
 
 
 def _along(curve: DataFrame) -> Column:
-    """The correction at the longest well-supported lead that is not beyond the row's own."""
-    points = sorted(curve.collect(), key=lambda point: -point.lead_hours)
-    enough = MIN_SUPPORT * max((point.examples for point in points), default=0)
-    steps = [
-        F.when(F.col("lead_hours") >= point.lead_hours, point.correction)
-        for point in points
-        if point.examples >= enough
-    ]
-    return F.coalesce(*steps, F.lit(0.0))
+    """The correction at the longest known lead that is not beyond the row's own; none before the shortest.
+
+    The curve is collected: it has a row per hour of the provider's horizon, however many cities there are.
+    """
+    points, corrections = sorted(curve.select("lead_hours", "correction", "examples").collect()), [0.0]
+    for _, median, examples in points:
+        corrections.append((examples * median + LEAD_PRIOR * corrections[-1]) / (examples + LEAD_PRIOR))
+    point = last_not_above([lead for lead, _, _ in points], F.col("lead_hours"))
+    return F.get(constant_array(corrections, "double"), point + 1)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import condition_label
-from skyledger.operators.ranking import top_k
 from skyledger.quality.plausibility import VALID_RANGES
 from skyledger.sources.records import MEASURES, flatten_records
 from skyledger.storage.scratch import pinned
@@ -15,9 +14,6 @@ from skyledger.storage.scratch import pinned
 # The measures that the model sees, each with the width of the steps that it sees them in.
 FEATURE_STEPS = {"main.temp": 1.0, "main.humidity": 2.0, "wind.speed": 3.0, "pop": 0.01}
 
-# The provider has about 15 conditions. Should it send free text, the tree learns the commonest values.
-MAX_LABELS = 100
-
 # Stands for a missing or impossible measure. It lies below every valid value, so a tree can split it off.
 _UNKNOWN = -1.0
 
@@ -38,16 +34,15 @@ def condition_examples(records: DataFrame) -> DataFrame:
 def fit_condition_model(examples: DataFrame, max_depth: int = 7) -> PipelineModel | None:
     """A decision tree over the labelled ``condition_examples``, or ``None`` if there are none.
 
-    Equal examples become one weighted row first. Every record counts, yet the tree's many passes read a
-    table whose size is bounded by the steps.
+    Equal examples become one weighted row first. Every record and every label counts, yet the tree's many
+    passes read a table whose size is bounded by the steps and the provider's list of conditions.
     """
     features = [MEASURES[path] for path in FEATURE_STEPS]
     weighted = pinned(examples.dropna(subset=["given_label"]).groupBy("given_label", *features).count())
-    totals = weighted.groupBy("given_label").agg(F.sum("count").alias("examples"))
-    labels = [row.given_label for row in top_k(totals, "examples", MAX_LABELS, ["given_label"]).collect()]
+    labels = sorted(label for (label,) in weighted.select("given_label").distinct().collect())
     if not labels:
         return None
-    numbered = StringIndexerModel.from_labels(labels, "given_label", "label", handleInvalid="skip")
+    numbered = StringIndexerModel.from_labels(labels, "given_label", "label")
     stages = [
         VectorAssembler(inputCols=features, outputCol="features"),
         DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, weightCol="count", seed=0),

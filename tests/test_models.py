@@ -14,7 +14,7 @@ from skyledger.models.unusual import MEASURES, unusual_readings
 from skyledger.plans.sql import cleaned
 from skyledger.sources.snapshot import AS_OF
 from skyledger.sources.sql import FLATTEN_RECORDS
-from tests.builders import START, column, forecast, forecasts, record, records, series
+from tests.builders import START, at, column, forecast, forecasts, record, records, series
 from tests.comparison import run_sql
 
 
@@ -43,6 +43,24 @@ def test_bias_model_without_examples_changes_nothing(spark, tmp_path):
     assert column(corrected, "corrected_celsius", "record_id") == pytest.approx([2, 3])
 
 
+def test_a_long_lead_learns_its_own_correction_and_a_thin_one_is_shrunk(spark):
+    def issues(cities: range, lead: int, error: float) -> list[dict]:
+        fetches = ((at(300 - lead), 20 - error), (at(299), 20))
+        return [record(300, celsius, city_id=city, fetched_at=moment) for city in cities for moment, celsius in fetches]
+
+    raw = issues(range(3000), 120, 1.0) + issues(range(3000, 3190), 240, 3.0) + issues(range(4000, 4002), 252, 9.0)
+    known = correctable_forecasts(records(spark, raw)).checkpoint()
+    corrected = BiasModel.fit(known).correct(known.withColumn("city_id", F.lit(-1)))
+    learnt = corrected.groupBy("lead_hours").agg(F.avg(F.col("corrected_celsius") - F.col("temperature_celsius")))
+    assert dict(learnt.collect()) == pytest.approx({3: 0.0, 120: 1.0, 240: 2.9, 252: 3.92}, abs=0.01)
+
+
+def test_every_label_reaches_the_condition_model(spark):
+    raw = [record(celsius=number - 60, weather=[{"main": f"kind {number}"}]) for number in range(120)]
+    model = fit_condition_model(condition_examples(records(spark, raw)))
+    assert model.stages[1].numClasses == len(model.stages[2].getLabels()) == 120
+
+
 def test_conditions_beat_the_commonest_label_on_held_out_records(spark, feed):
     flat = run_sql(feed, f"SELECT DISTINCT *, lower(trim(weather_main)) AS label FROM ({FLATTEN_RECORDS})").to_pandas()
     trained = flat.label.notna() & (flat.fetched_at < "2024-01-28 12:00Z")
