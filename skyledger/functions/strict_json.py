@@ -15,12 +15,16 @@ _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'true',
 # How an array, object, number or boolean looks after ``from_json`` has turned it into text.
 _OTHER_VALUE_AS_TEXT = r"""r'^([\[{"]|([-+.0-9eE]+|true|false|NaN|[-+]?(INF|Infinity))$)'"""
 
+# Spark also reads these spellings of infinity, which other parsers refuse. The pattern skips over quoted text.
+_BARE_ODD_INFINITY = r"""r'^(?:[^"+-]++|"(?:[^"\\]++|\\.)*+"|-(?!INF)|\+(?!INF|Inf))*+[+-]I'"""
+
 
 def read_object(column: str, schema: StructType) -> Column:
     """Read a column whose text is exactly one JSON object as ``schema``; anything else gives null.
 
-    A value of the wrong JSON type becomes null and costs nothing around it. NaN and infinity, bare or in
-    quotes, may come back as such. The schema may hold structs, arrays, strings, longs and doubles.
+    A value of the wrong JSON type becomes null and costs nothing around it. As in Python, the bare words
+    ``NaN``, ``Infinity`` and ``-Infinity`` are the only additions to JSON; they may come back as such, also from
+    quotes. The schema may hold structs, arrays, strings, longs and doubles.
 
     Most documents plainly match the schema and are read straight into it. Only the others are read again as
     variants, which is several times slower but knows the type of every value.
@@ -40,7 +44,9 @@ def read_object(column: str, schema: StructType) -> Column:
 
     is_plain = f"{two_items} AND {second}.seal = {seal} AND ({_doubtful_text(document, schema)}) IS NOT TRUE"
     plain = _struct(document, {name: f"{document}.{name}" for name in schema.names})
-    return F.expr(_once(parse(struct_of(schema, seal=LONG)), f"if({is_plain}, {plain}, {tolerant})"))
+    read = _once(parse(struct_of(schema, seal=LONG)), f"if({is_plain}, {plain}, {tolerant})")
+    is_odd = f"(contains(`{column}`, 'INF') OR contains(`{column}`, '+Inf')) AND `{column}` RLIKE {_BARE_ODD_INFINITY}"
+    return F.expr(f"if({is_odd}, NULL, {read})")
 
 
 def _once(value: str, use: str) -> str:

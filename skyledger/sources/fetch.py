@@ -2,24 +2,26 @@
 
 import json
 import logging
+import math
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import quote_plus
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType
 
 from skyledger.functions.times import instant, to_micros
-from skyledger.schemas import LONG, STRING, TIMESTAMP, struct_of
-from skyledger.sources.landing import is_landed, land, read_landed
+from skyledger.schemas import LONG, PAYLOAD_SCHEMA, STRING, TIMESTAMP, no_rows, struct_of
+from skyledger.sources import landing
 from skyledger.sources.provider import Connection, Provider, Reply, Request
+from skyledger.storage.scratch import pinned
 
 log = logging.getLogger(__name__)
 
@@ -66,21 +68,33 @@ def fetch_payloads(
     """One ``ANSWER_SCHEMA`` row per distinct ``city_id``, read back from the fetch's landing folder.
 
     Requests have side effects and Spark may evaluate a plan many times, so the answers are written before
-    anything reads them. A fetch that has landed is never requested again.
+    anything reads them. They land in parts, and a restart asks only for the cities that no part holds. Readers see
+    the fetch once it is complete, and it is then announced to the streams that follow ``landing_root``.
     """
     if not credential:
         raise MissingCredentialError("No provider credential was given; nothing was requested.")
-    spark = cities.sparkSession
+    spark, run = cities.sparkSession, instant(fetched_at)
     folder = f"{landing_root}/fetch-{to_micros(fetched_at)}"
-    if is_landed(spark, folder):
+    if landing.is_landed(spark, folder):
         log.info("The fetch of %s has landed already", fetched_at)
     else:
         places = cities.select(F.col("city_id").cast("long").alias("requested_id")).dropna().distinct()
+        missing = places.join(landing.read_parts(spark, folder, places.schema), "requested_id", "left_anti")
         ask = partial(_ask_for_all, provider.connector(), credential, policy)
-        outcomes = provider.distribute(places, fetched_at).mapInArrow(ask, _OUTCOME_SCHEMA)
-        run = instant(fetched_at)
-        land(outcomes.withColumns({"fetched_at": run, "payload_id": F.xxhash64(run, "requested_id")}), folder)
-    return read_landed(spark, folder, ANSWER_SCHEMA)
+        stamps = {"fetched_at": run, "payload_id": F.xxhash64(run, "requested_id")}
+        for part in _in_parts(missing, provider.places_per_part):
+            outcomes = provider.distribute(part, fetched_at, policy.attempts).mapInArrow(ask, _OUTCOME_SCHEMA)
+            landing.land_part(outcomes.withColumns(stamps), folder)
+        landing.complete(spark, folder)
+    landing.announce(spark, landing_root, fetched_at, folder)
+    return landing.read_landed(spark, folder, ANSWER_SCHEMA)
+
+
+def answered_payloads(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The documents that the complete fetches in these folders got, without their failed requests."""
+    fetches = [landing.read_landed(spark, folder, ANSWER_SCHEMA) for folder in folders]
+    answers = reduce(DataFrame.unionByName, fetches, no_rows(spark, ANSWER_SCHEMA))
+    return answers.where(F.col("outcome") == OK).select(PAYLOAD_SCHEMA.names)
 
 
 def ask_with_retries(connection: Connection, place: Mapping, credential: str, policy: FetchPolicy) -> dict:
@@ -117,6 +131,15 @@ def redact(text: str, credential: str | None) -> str:
     return re.sub(r"(appid=)[^&\s\"']+", r"\1***", text)
 
 
+def _in_parts(places: DataFrame, size: int | None) -> list[DataFrame]:
+    """The places in parts of about that size; always at least one, so that a fetch of nothing lands too."""
+    if size is None:
+        return [places]
+    places = pinned(places)
+    count = max(1, math.ceil(places.count() / size))
+    return [places.where(F.pmod(F.xxhash64("requested_id"), F.lit(count)) == number) for number in range(count)]
+
+
 def _classify(reply: Reply) -> tuple[str, str | None]:
     """The outcome if this reply were the last, and what is wrong with it."""
     if reply.status is None:

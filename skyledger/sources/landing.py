@@ -4,6 +4,7 @@ A landed file holds one JSON line per document, with the body as a string. Bodie
 broken stay whole that way, and a few splittable files take the place of one tiny file per city.
 """
 
+import json
 import uuid
 from datetime import datetime
 
@@ -11,26 +12,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.times import instant
-from skyledger.schemas import PAYLOAD_SCHEMA
-from skyledger.storage.files import mark, marked_folders
+from skyledger.functions.times import instant, to_micros
+from skyledger.schemas import LONG, PAYLOAD_SCHEMA, STRING, no_rows, struct_of
+from skyledger.storage.files import exists, make_folder, mark, marked_folders, matching, qualified, write_line
 
 # Spark's default format would cut timestamps to milliseconds.
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-_LANDED = "_LANDED"
+_LANDED, _PART, _COMPLETE = "_LANDED", "_PART", "_COMPLETE"
+
+# A complete fetch is announced by one line in ``manifests``, with the folder of its raw records or of its documents.
+MANIFEST_SCHEMA = struct_of(run_id=LONG, folder=STRING, records=LONG, documents=STRING)
 
 
 def land(payloads: DataFrame, folder: str) -> None:
     """Write the payloads as JSON files into a new subfolder, and then mark that delivery as complete."""
-    delivery = f"{folder}/{uuid.uuid4().hex}"
-    payloads.write.options(**_JSON_OPTIONS).json(delivery)
-    mark(payloads.sparkSession, delivery, _LANDED)
+    _deliver(payloads, folder, _LANDED)
+
+
+def land_part(payloads: DataFrame, folder: str) -> None:
+    """Like ``land``, but the delivery counts only once the whole folder is ``complete``."""
+    _deliver(payloads, folder, _PART)
+
+
+def complete(spark: SparkSession, folder: str) -> None:
+    """Say that all parts of the folder have landed."""
+    mark(spark, folder, _COMPLETE)
+
+
+def announce(spark: SparkSession, landing_root: str, fetched_at: datetime, folder: str) -> None:
+    """Write the manifest of a complete fetch of documents, unless it is there."""
+    run_id, manifests = to_micros(fetched_at), f"{landing_root}/manifests"
+    if not exists(spark, f"{manifests}/fetch-{run_id}.json"):
+        line = json.dumps({"run_id": run_id, "documents": qualified(spark, folder)})
+        write_line(spark, manifests, f"fetch-{run_id}.json", line)
+
+
+def manifest_stream(spark: SparkSession, landing_root: str) -> DataFrame:
+    """The announcements of complete fetches, as they appear. The stream can start before the first does."""
+    make_folder(spark, f"{landing_root}/manifests")
+    return spark.readStream.schema(MANIFEST_SCHEMA).option("mode", "FAILFAST").json(f"{landing_root}/manifests")
 
 
 def is_landed(spark: SparkSession, folder: str) -> bool:
     """Whether the folder holds a complete delivery."""
-    return bool(marked_folders(spark, folder, _LANDED))
+    return bool(_deliveries(spark, folder))
 
 
 def read_landed(spark: SparkSession, folder: str, schema: StructType = PAYLOAD_SCHEMA) -> DataFrame:
@@ -38,10 +64,16 @@ def read_landed(spark: SparkSession, folder: str, schema: StructType = PAYLOAD_S
 
     A bad body is data, but a damaged line means a damaged file and fails the job.
     """
-    deliveries = marked_folders(spark, folder, _LANDED)
+    deliveries = _deliveries(spark, folder)
     if not deliveries:
         raise FileNotFoundError(f"Nothing has landed in {folder}")
-    return spark.read.schema(schema).options(mode="FAILFAST", **_JSON_OPTIONS).json(deliveries)
+    return _read(spark, deliveries, schema)
+
+
+def read_parts(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read the parts that have landed so far, if any."""
+    parts = marked_folders(spark, folder, _PART)
+    return _read(spark, parts, schema) if parts else no_rows(spark, schema)
 
 
 def read_documents(spark: SparkSession, folder: str, fetched_at: datetime) -> DataFrame:
@@ -53,3 +85,19 @@ def read_documents(spark: SparkSession, folder: str, fetched_at: datetime) -> Da
         F.lit(None).cast("long").alias("requested_id"),
         F.col("value").alias("body"),
     )
+
+
+def _deliver(payloads: DataFrame, folder: str, marker: str) -> None:
+    delivery = f"{folder}/{uuid.uuid4().hex}"
+    payloads.write.options(**_JSON_OPTIONS).json(delivery)
+    mark(payloads.sparkSession, delivery, marker)
+
+
+def _deliveries(spark: SparkSession, folder: str) -> list[str]:
+    completed = [marker.removesuffix(f"/{_COMPLETE}") for marker in matching(spark, f"{folder}/{_COMPLETE}")]
+    parts = [part for fetch in completed for part in marked_folders(spark, fetch, _PART)]
+    return marked_folders(spark, folder, _LANDED) + parts
+
+
+def _read(spark: SparkSession, deliveries: list[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).options(mode="FAILFAST", **_JSON_OPTIONS).json(deliveries)

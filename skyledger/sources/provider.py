@@ -52,8 +52,11 @@ class Connection(Protocol):
 class Provider(Protocol):
     """Decides how requests are laid out over tasks and how a task connects."""
 
-    def distribute(self, places: DataFrame, fetched_at: datetime) -> DataFrame:
-        """Partition the ``requested_id`` rows and add any columns that the connection needs."""
+    # About how many places to ask for before their answers are landed; None if asking again costs nothing.
+    places_per_part: int | None
+
+    def distribute(self, places: DataFrame, fetched_at: datetime, attempts: int) -> DataFrame:
+        """Partition the ``requested_id`` rows and add any columns that so many ``attempts`` at each need."""
 
     def connector(self) -> Callable[[], Connection]:
         """A picklable function that each task calls once."""
@@ -64,19 +67,26 @@ class HttpProvider:
     """A provider at an HTTP endpoint, asked over ``connections`` parallel sessions.
 
     Each session keeps to its share of ``requests_per_minute``, retries included, so the cluster as a whole
-    stays within the quota without any coordination. ``open_session`` defaults to ``requests.Session``.
+    stays within the quota without any coordination. ``open_session`` defaults to ``requests.Session``. Answers are
+    landed every ``minutes_per_part`` of quota, which is the most that a stop or a lost executor can waste.
     """
 
     endpoint: str
     requests_per_minute: float = 60
     connections: int = 4
     open_session: Callable | None = None
+    minutes_per_part: float = 5
 
     def __post_init__(self):
         if self.requests_per_minute <= 0 or self.connections < 1:
             raise ValueError("The quota and the number of connections must be positive.")
 
-    def distribute(self, places: DataFrame, fetched_at: datetime) -> DataFrame:
+    @property
+    def places_per_part(self) -> int:
+        """What the quota allows in ``minutes_per_part``."""
+        return max(1, round(self.requests_per_minute * self.minutes_per_part))
+
+    def distribute(self, places: DataFrame, fetched_at: datetime, attempts: int) -> DataFrame:
         """One partition, and so one task, per connection."""
         return places.repartition(self.connections, "requested_id")
 
@@ -113,7 +123,8 @@ class HttpConnection:
         time.sleep(max(seconds, 0))
 
     def close(self) -> None:
-        """Close the session."""
+        """Close the session, once the one that takes its place may start."""
+        self.wait(self._next_start - time.monotonic())
         self._session.close()
 
 
@@ -122,16 +133,16 @@ class RecordedProvider:
     """Answers from a log of responses, to repeat a past run without the network.
 
     The log has a row per ``fetched_at``, ``requested_id`` and ``attempt``, with ``status``, ``body`` and
-    ``error_text``. Only its first ``attempts`` tries per place are replayed.
+    ``error_text``.
     """
 
     responses: DataFrame
-    attempts: int = 3
+    places_per_part = None
 
-    def distribute(self, places: DataFrame, fetched_at: datetime) -> DataFrame:
+    def distribute(self, places: DataFrame, fetched_at: datetime, attempts: int) -> DataFrame:
         """Give each place its recorded replies, one slot per attempt."""
         reply = F.struct("status", "body", F.col("error_text").alias("error"))
-        slots = [F.first(F.when(F.col("attempt") == n + 1, reply), True) for n in range(self.attempts)]
+        slots = [F.first(F.when(F.col("attempt") == n + 1, reply), True) for n in range(attempts)]
         recorded = (
             self.responses.where(F.col("fetched_at") == instant(fetched_at))
             .groupBy("requested_id")

@@ -26,6 +26,9 @@ CONDITIONS = {"main": "weather_main", "description": "weather_description", "ico
 _PROVENANCE = ("record_id", "payload_id", "fetched_at", "landed_at", "list_index")
 _IDENTITY = {"city_id": "long", "city_name": "string", "dt": "long"}
 
+# From the start of the year 1900 to that of 9999: the times that Python and every Parquet reader can hold.
+_EPOCH_SECONDS = (-2_208_988_800, 253_370_764_800)
+
 
 def flatten_records(records: DataFrame) -> DataFrame:
     """One flat row per record, in the provider's units, with NaN as null.
@@ -49,8 +52,11 @@ def flatten_records(records: DataFrame) -> DataFrame:
 
 
 def with_time_columns(flat: DataFrame) -> DataFrame:
-    """Add ``forecast_timestamp`` and its UTC ``forecast_date`` and ``forecast_hour``."""
-    moment = F.timestamp_seconds("dt")
+    """Add ``forecast_timestamp`` and its UTC ``forecast_date`` and ``forecast_hour``.
+
+    They are null for a ``dt`` that cannot be epoch seconds, such as one in milliseconds, so a load sets the row aside.
+    """
+    moment = F.timestamp_seconds(F.when(F.col("dt").between(*_EPOCH_SECONDS), F.col("dt")))
     return flat.withColumns(
         {"forecast_timestamp": moment, "forecast_date": utc_date(moment), "forecast_hour": utc_hour(moment)}
     )

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from skyledger.sources import provider
+from skyledger.sources import landing, provider
 from skyledger.sources.city_list import DEFAULT_CITIES, read_cities
 from skyledger.sources.fetch import FetchPolicy, MissingCredentialError, ask_with_retries, fetch_payloads
 from skyledger.sources.provider import HttpProvider, RecordedProvider, Reply, Request
@@ -101,6 +101,38 @@ def test_a_landed_fetch_is_not_requested_again(spark, tmp_path):
     assert column(again, "body") == ['"first"']
 
 
+def test_a_restart_asks_only_for_the_cities_that_have_not_landed(spark, tmp_path, monkeypatch):
+    asked, root, land_part = tmp_path / "asked", str(tmp_path / "landing"), landing.land_part
+
+    def get(url, params, timeout):
+        with asked.open("a") as log:
+            log.write(f"{params['id']}\n")
+        return SimpleNamespace(status_code=200, content=b"{}")
+
+    def land_once(payloads, folder):
+        if asked.exists():
+            raise KeyboardInterrupt
+        land_part(payloads, folder)
+
+    http = HttpProvider("unused", 60_000, 2, lambda: SimpleNamespace(get=get, close=lambda: None), 10 / 60_000)
+    cities = frame(spark, [{"city_id": city_id} for city_id in range(30)])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(landing, "land_part", land_once)
+        fetch_payloads(cities, http, SECRET, START, root)
+    assert 0 < len(asked.read_text().split()) < 30
+    assert not landing.is_landed(spark, f"{root}/*")
+
+    assert sorted(column(fetch_payloads(cities, http, SECRET, START, root), "requested_id")) == list(range(30))
+    assert sorted(map(int, asked.read_text().split())) == list(range(30))
+
+
+def test_a_replay_makes_as_many_tries_as_the_policy(spark, tmp_path):
+    fifth = {"requested_id": 1, "fetched_at": START, "attempt": 5, "status": 200, "body": "{}"}
+    recorded, cities = RecordedProvider(frame(spark, [fifth], RESPONSE_SCHEMA)), frame(spark, [{"city_id": 1}])
+    answers = fetch_payloads(cities, recorded, SECRET, START, str(tmp_path), FetchPolicy(attempts=5))
+    assert answers.select("outcome", "attempts").collect() == [("ok", 5)]
+
+
 @pytest.mark.parametrize("credential", [None, ""])
 def test_nothing_is_requested_without_a_credential(spark, tmp_path, credential):
     with pytest.raises(MissingCredentialError):

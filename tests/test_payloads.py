@@ -5,8 +5,11 @@ from datetime import timedelta
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from skyledger.quality.drift import payload_schema_drift
+from skyledger.sources import fetch
 from skyledger.sources.landing import land, read_documents, read_landed
 from skyledger.sources.payloads import OUTLINE_SCHEMA, explode_payloads, parse_payloads, record_counts, split_valid
+from skyledger.sources.provider import Reply
 from skyledger.sources.records import flatten_records
 from tests.builders import START, column, document, payloads
 from tests.comparison import assert_same_rows
@@ -64,6 +67,18 @@ def test_verdicts_do_not_depend_on_how_much_is_read(spark):
         assert dict(zip(VERDICTS, column(parsed, "verdict", "payload_id"))) == VERDICTS
 
 
+def test_fetching_parsing_and_the_inventory_accept_the_same_words(spark):
+    accepted = ["NaN", "Infinity", "-Infinity", '"+INF"', '"\\" -INF"', '[-1e+5,"+Infinity"]']
+    words = [*accepted, "+INF", "-INF", "+Infinity", "INF", "nan", '["\\\\",-INF]']
+    bodies = [GOOD[:-1] + f',"{number}":{word}}}' for number, word in enumerate(words)]
+    expected = [word in accepted for word in words]
+    paths = column(payload_schema_drift(payloads(spark, bodies)), "json_path")
+    verdicts = column(parse_payloads(payloads(spark, bodies)), "verdict", "payload_id")
+    assert [fetch._classify(Reply(200, body))[0] == "ok" for body in bodies] == expected
+    assert [verdict == "ok" for verdict in verdicts] == expected
+    assert [str(number) in paths for number in range(len(words))] == expected
+
+
 def test_rejected_payloads_keep_their_body(spark):
     valid, rejected = split_valid(parse_payloads(payloads(spark, [GOOD, "<html>"])))
     assert column(valid, "payload_id") == [0]
