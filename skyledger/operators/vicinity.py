@@ -2,7 +2,9 @@
 
 Space is cut into cubic tiles, and each point is copied to the tiles that it can reach. An ordinary tile is
 solved in one step. In a crowded tile the points are cut into blocks by value: one pass counts each point's
-neighbours per block, which tells the block that holds its median, and a second pass looks only there.
+neighbours per block, which tells the block that holds its median, and a second pass looks only there. Both
+passes settle most points for a whole cell of askers at once and measure only those near the rim of its reach, so a
+crowd of m points costs about m^1.5 however it is spread.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,11 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType
 
 from skyledger.operators.arrays import as_lists, as_matrix, row_slices, squared_distances
 from skyledger.operators.groups import TASK_ROWS, split_groups, with_position
-from skyledger.operators.joins import attach, probe_in_lanes
+from skyledger.operators.joins import attach
 from skyledger.schemas import DOUBLE, LONG, struct_of
 from skyledger.storage.scratch import pinned
 
@@ -30,6 +33,9 @@ _TILE = ("tile_x", "tile_y", "tile_z")
 # Once a point's own value is taken out, its median lies among this many middle values of its spot.
 _MIDDLES = 3
 
+# A cell of askers is halved until no more than this many distances are left to measure.
+_CELL_DISTANCES = 1 << 15
+
 
 def neighbour_medians(points: DataFrame, scope: str, radius: float, tile_points: int = TILE_POINTS) -> DataFrame:
     """``scope``, ``id``, ``value``, the number of ``neighbours`` and the ``median`` of their values.
@@ -92,21 +98,27 @@ def _medians_of_tiles(radius: float, batches: Iterator[pa.RecordBatch]) -> Itera
 def _solve_crowded(copies: DataFrame, scope: str, radius: float, tile_points: int) -> DataFrame:
     """Points on one spot see the same values, their own among them, so each spot is solved once."""
     tile = [scope, *_TILE]
-    spot, block = [*tile, "point"], [*tile, "block"]
+    spot, task = [*tile, "point"], [*tile, "block", "lane"]
     # Each spot visits every block and then searches one. Blocks that grow with the root of the crowd keep
-    # both costs low.
-    width = F.least(F.ceil(F.sqrt(F.col("group_rows") * tile_points)), F.lit(TASK_ROWS))
-    placed = with_position(copies, tile, ["value", "id"])
-    ordered = pinned(placed.withColumn("block", F.floor(F.col("position") / width)))
-    stock, residents = ordered.select(*block, "point", "value"), ordered.where("home")
+    # both costs low. Spots are cut into lanes of the same size, by place.
+    width = F.least(F.ceil(F.sqrt(F.col("crowd") * tile_points)), F.lit(TASK_ROWS))
+    own, every = F.floor(F.col("position") / width), F.sequence(F.lit(0), F.floor((F.col("crowd") - 1) / width))
+    ordered = pinned(with_position(copies, tile, ["value", "id"]).withColumnRenamed("group_rows", "crowd"))
+    stock = ordered.select(*tile, own.alias("block"), F.explode(every).alias("lane"), "point", "value")
+    residents = ordered.where("home")
 
     def ask(questions: DataFrame, answer: Callable, **added: DataType) -> DataFrame:
         schema = struct_of(questions.schema, **added)
-        return probe_in_lanes(questions, stock, block, partial(answer, radius=radius), schema, tile_points)
 
-    every_block = F.explode(F.sequence(F.lit(0), F.floor((F.col("group_rows") - 1) / width)))
-    spots = residents.select(*spot, "group_rows").distinct().select(*spot, every_block.alias("block"))
-    counted = ask(spots, _count_in_block, count=LONG)
+        def answer_lane(asked: pa.Table, block: pa.Table) -> pa.Table:
+            return answer(asked, block, radius) if asked.num_rows else to_arrow_schema(schema).empty_table()
+
+        # Fresh column identities, since both sides descend from one DataFrame.
+        blocks = stock.toDF(*stock.columns).groupBy(task)
+        return questions.groupBy(task).cogroup(blocks).applyInArrow(answer_lane, schema)
+
+    spots = with_position(residents.select(*spot, "crowd").distinct(), tile, ["point"])
+    counted = ask(spots.select(*spot, own.alias("lane"), F.explode(every).alias("block")), _count_in_block, count=LONG)
 
     # The rank of the first middle value is counted from the start of each block, so it can be negative.
     blocks, count, rank = Window.partitionBy(*spot), F.col("count"), F.col("rank")
@@ -131,26 +143,35 @@ def _solve_crowded(copies: DataFrame, scope: str, radius: float, tile_points: in
     )
 
 
-def _count_in_block(spots: pa.Table, block: pa.Table, radius: float) -> pa.Table:
-    """Add how many of the block's points each spot reaches, and leave out the spots that reach none.
+def _cells(askers: np.ndarray, points: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Divide the askers into compact cells, and tell for each what its askers reach.
 
-    The points near the block's centre are all in or all out of a spot's reach, by the triangle inequality.
-    Only the rest are measured, which in a tight crowd is almost none.
+    A cell comes as its rows of ``askers``, a mask of the points that they all reach, the ascending indices of the
+    points on the rim, and which of those each asker reaches. By the triangle inequality, a point is on the rim only if
+    its distance from the cell's centre differs from the radius by less than the cell's extent. Halves of a cell
+    look at its rim alone.
     """
-    askers, points = as_matrix(spots["point"]), as_matrix(block["point"])
-    centre = np.median(points, axis=0)
-    spread = np.linalg.norm(points - centre, axis=1)
-    points, spread = points[spread.argsort()], np.sort(spread)
-    margins = radius - np.linalg.norm(askers - centre, axis=1)
-    settled = np.searchsorted(spread, np.abs(margins) - radius * 1e-9)
-
-    counts = np.where(margins > 0, len(points), 0)
-    unsure = settled.argsort()[: np.count_nonzero(settled < len(points))]
-    for piece in row_slices(len(unsure), len(points) - settled.min()):
-        rows = unsure[piece]
-        inner = settled[rows[0]]
-        outer = (squared_distances(askers[rows], points[inner:]) <= radius**2).sum(axis=1)
-        counts[rows] = outer + np.where(margins[rows] > 0, inner, 0)
+    pending = [(np.arange(len(askers)), np.zeros(len(points), bool), np.arange(len(points)))]
+    while pending:
+        rows, inside, rim = pending.pop()
+        cell = askers[rows]
+        low, high = cell.min(axis=0), cell.max(axis=0)
+        extent = np.linalg.norm(high - low) / 2 + radius * 1e-9
+        beyond = np.sqrt(squared_distances((low + high)[None] / 2, points[rim])[0]) - radius
+        inside[rim[beyond < -extent]] = True
+        rim = rim[np.abs(beyond) <= extent]
+        if len(rows) == 1 or len(rows) * len(rim) <= _CELL_DISTANCES:
+            yield rows, inside, rim, squared_distances(cell, points[rim]) <= radius**2
+        else:
+            ordered = rows[cell[:, (high - low).argmax()].argsort()]
+            pending += [(half, inside.copy(), rim) for half in np.array_split(ordered, 2)]
+
+
+def _count_in_block(spots: pa.Table, block: pa.Table, radius: float) -> pa.Table:
+    """Add how many of the block's points each spot reaches, and leave out the spots that reach none."""
+    counts = np.zeros(spots.num_rows, np.int64)
+    for rows, inside, _, near in _cells(as_matrix(spots["point"]), as_matrix(block["point"]), radius):
+        counts[rows] = np.count_nonzero(inside) + near.sum(axis=1)
     return spots.append_column("count", pa.array(counts)).filter(counts > 0)
 
 
@@ -160,14 +181,19 @@ def _pick_in_block(questions: pa.Table, block: pa.Table, radius: float) -> pa.Ta
     Ranks count from 0. One that lies outside the block gets an arbitrary value.
     """
     block = block.sort_by("value")
-    askers, ranks = as_matrix(questions["point"]), questions["rank"].to_numpy()
-    points, values = as_matrix(block["point"]), block["value"].to_numpy()
-    picked = np.empty((len(askers), _MIDDLES))
-    for rows in row_slices(len(askers), len(points)):
-        seen = (squared_distances(askers[rows], points) <= radius**2).cumsum(axis=1, dtype=np.int32)
-        for offset in range(_MIDDLES):
-            picked[rows, offset] = values[_nth(seen, ranks[rows] + offset)]
-    return questions.append_column("picked", as_lists(picked.ravel(), np.full(len(askers), _MIDDLES)))
+    ranks, values, last = questions["rank"].to_numpy(), block["value"].to_numpy(), block.num_rows - 1
+    picked = np.empty((len(ranks), _MIDDLES))
+    for rows, inside, rim, near in _cells(as_matrix(questions["point"]), as_matrix(block["point"]), radius):
+        sure = np.flatnonzero(inside)
+        hits = np.zeros((len(rows), len(rim) + 1), np.int32)
+        np.cumsum(near, axis=1, out=hits[:, 1:])
+        seen = hits[:, 1:] + np.searchsorted(sure, rim).astype(np.int32)
+        wanted = (ranks[rows, None] + np.arange(_MIDDLES)).astype(np.int32)
+        # The point of a rank is the next one of the rim, unless a sure point fills the rank before that.
+        passed = np.count_nonzero(seen[:, None] <= wanted[..., None], axis=2)
+        next_sure = np.append(sure, last).take(wanted - np.take_along_axis(hits, passed, axis=1), mode="clip")
+        picked[rows] = values[np.minimum(next_sure, np.append(rim, last)[passed])]
+    return questions.append_column("picked", as_lists(picked.ravel(), np.full(len(ranks), _MIDDLES)))
 
 
 def _nth(seen: np.ndarray, ranks: np.ndarray) -> np.ndarray:
