@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import fold_name
 from skyledger.operators.filters import present
+from skyledger.operators.joins import attach
 from skyledger.sources.payloads import OUTLINE_SCHEMA, parse_payloads
 
 
@@ -31,8 +32,9 @@ def city_name_collisions(records: DataFrame) -> DataFrame:
         records.where(present("city_id", "city_name"))
         .groupBy("city_name", "city_id")
         .agg(F.count_distinct("record_id").alias("records"))
-        .withColumn("folded_name", fold_name("city_name"))
     )
+    folded = uses.select("city_name").distinct().withColumn("folded_name", fold_name("city_name"))
+    uses = attach(uses, folded, ["city_name"])
     by_spelling_and_by_id = uses.groupingSets(
         [("folded_name", "city_name"), ("folded_name", "city_id")], "folded_name", "city_name", "city_id"
     ).agg(F.sum("records").alias("records"))
