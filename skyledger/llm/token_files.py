@@ -50,7 +50,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> N
             entry = {"file": [name], "n_documents": [batch.num_rows], "n_tokens": [len(ids)], "n_bytes": [len(content)]}
             yield pa.record_batch({"part": batch["part"][:1], "number": pa.array([number], pa.int32()), **entry})
 
-    ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The beginning of the text lets very many rows with one id spread over several tasks.
+    ranges = id_and_text(docs).repartitionByRange("doc_id", F.substring("text", 1, 32))
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     manifest = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(write_files, _MANIFEST)
     manifest.write.parquet(f"{folder}/manifest")
 

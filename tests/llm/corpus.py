@@ -48,7 +48,7 @@ ODD: list[Document] = [
     (3, " \t\r\n\x0b\x0c ", "b"),
     (4, "One", "a"),
     (5, "one", "é"),
-    (6, "ΟΔΟΣ İstanbul é ́e non breaking gap \x1c 語語 😀 \x00 it's ^ <|endoftext|> a^b", "b"),
+    (6, "ΟΔΟΣ İz e\u0301 \u0301e no\u00a0break\u2003gap \x1c 語語 😀 \x00 it's ^ <|endoftext|> a^b", "b"),
     (7, prose(7, 30_000), "a"),
     (8, "x" * 20_000, "b"),
     (9, prose(9, 40), "a"),

@@ -44,7 +44,7 @@ def test_first_signatures_agree_exactly_when_the_terms_in_the_band_do(spark, lex
 
 def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     rows = [
-        (seed, " ".join(prose(seed, 150, 3000).split()[changed:] + prose(-seed - 900, changed, 3000).split()), str(changed))
+        (seed, f"{prose(seed, 150 - changed, 3000)} {prose(seed + 900, changed, 3000)}", str(changed))
         for seed in range(40)
         for changed in (0, 1, 10, 75, 150)
     ]

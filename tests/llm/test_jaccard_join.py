@@ -51,7 +51,9 @@ def tangled():
     return rows, all_pairs(rows)
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(max_holders=1, block_sets=16), Similarity(max_holders=4)])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(), Similarity(max_holders=1, block_sets=16), Similarity(max_holders=4)]
+)
 def test_classes_and_link_counts_are_exact(spark, tangled, similarity):
     rows, expected = tangled
     assert in_any_order(similarity_classes(documents(spark, rows), similarity).collect()) == in_any_order(expected)

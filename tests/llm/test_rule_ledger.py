@@ -43,7 +43,7 @@ def ledger(spark):
 
 def test_measurements_equal_a_plain_count(spark):
     draw = random.Random(0)
-    pieces = ["a", "b", " ", " ", "\n", "\r\n", "a b a b a ", "#", "😀", " "]
+    pieces = ["a", "b", " ", " ", "\n", "\r\n", "a b a b a ", "#", "😀", "\u00a0"]
     rows = ODD + [(100 + n, "".join(draw.choices(pieces, k=n)), None) for n in range(120)]
     found = build_ledger(documents(spark, rows))
     assert not uses_python(found)

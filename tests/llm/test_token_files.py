@@ -31,7 +31,7 @@ def stored(ids: np.ndarray) -> bytes:
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(strategies.lists(strategies.text() | strategies.text(" \n\x0b\x85́'s^Σa1.<|>"), min_size=1))
+@given(strategies.lists(strategies.text() | strategies.text(" \n\x0b\x85\u0301's^Σa1.<|>"), min_size=1))
 def test_encoding_by_word_equals_encoding_whole_texts(encoder, texts):
     assert encoder.by_word
     assert encoded(encoder, texts) == [[*token_ids(text), 7] for text in texts]
