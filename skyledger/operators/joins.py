@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.storage.scratch import pinned
+
 # Up to this many keys, some tens of megabytes, are broadcast; more are joined by shuffle.
 _BROADCAST_KEYS = 500_000
 
@@ -31,6 +33,19 @@ def divide(rows: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame,
     return attach(rows, wanted, keys.columns, "left_semi"), attach(rows, wanted, keys.columns, "left_anti")
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str], taken: DataFrame | None = None) -> DataFrame:
+    """One row per key that ``taken`` lacks. This is for bulky rows: only those with a repeated key are shuffled."""
+    marks = rows.select(*keys, F.lit(False).alias("_taken"))
+    if taken is not None:
+        marks = marks.unionByName(taken.select(*keys, F.lit(True).alias("_taken")))
+    counted = marks.groupBy(*keys).agg(F.count("*").alias("_rows"), F.max("_taken").alias("_taken"))
+    repeated = pinned(counted.where(F.col("_rows") > 1))
+    count = repeated.count()
+    _, single = divide(rows, repeated.select(*keys), count)
+    copies, _ = divide(rows, repeated.where(~F.col("_taken")).select(*keys), count)
+    return single.unionByName(copies.dropDuplicates(list(keys)))
+
+
 def probe_in_lanes(
     probes: DataFrame,
     stock: DataFrame,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from skyledger.operators.joins import without_copies
 from skyledger.schemas import LONG, STRING, TIMESTAMP, struct_of
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
@@ -28,7 +29,7 @@ def payload_schema_drift(payloads: DataFrame) -> DataFrame:
     Documents can nest to any depth, which no fixed plan can follow, so tasks walk them in Python. Each
     batch of documents leaves its task as one small tally, not as a row per value.
     """
-    documents = payloads.select("payload_id", "fetched_at", "body").dropDuplicates(["payload_id"])
+    documents = without_copies(payloads.select("payload_id", "fetched_at", "body"), ["payload_id"])
     paths = (
         documents.mapInArrow(_tally_batches, _TALLY_SCHEMA)
         .groupBy("fetched_at", "json_path", "json_type")

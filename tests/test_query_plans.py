@@ -94,6 +94,12 @@ def test_the_transform_splits_a_hot_city(skewed, settings):
     assert joins and all("skew=true" in join for join in joins)
 
 
+def test_only_repeated_bodies_are_shuffled_for_the_inventory(spark, feed):
+    lines = plan(QUERIES["payload_schema_drift"](spark, feed)).splitlines()
+    union = next(number for number, line in enumerate(lines) if "Union" in line)
+    assert "BroadcastHashJoin" in lines[union + 1] and "LeftAnti" in lines[union + 1]
+
+
 def test_the_merge_splits_a_key_that_is_stored_very_often(skewed, settings):
     settings(AS_IF_LARGE)
     rows = skewed.withColumns({"forecast_timestamp": F.timestamp_seconds("city_id"), "load_timestamp": F.lit(at(0))})
