@@ -9,21 +9,24 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from skyledger.functions.times import in_utc
 from skyledger.insights import headlines
 from skyledger.insights.views import register_views
 from skyledger.maintenance import repair, retention
 from skyledger.plans.pipeline import run_pipeline
-from skyledger.plans.schedule import scheduled_run
+from skyledger.plans.schedule import LANDING, scheduled_run
 from skyledger.plans.transform import Cleaning
 from skyledger.query_index import snapshot_queries
 from skyledger.session import build_session
 from skyledger.sources.city_list import read_cities
-from skyledger.sources.landing import read_documents, read_landed
+from skyledger.sources.fetch import fetch_payloads
+from skyledger.sources.landing import manifest_stream, read_documents, read_landed
 from skyledger.sources.provider import HttpProvider
+from skyledger.storage.files import exists
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming import alerts, ingest, monitoring, temperatures
 from skyledger.streaming.refresh import REFRESH_PERIOD, refresh_stream
-from skyledger.streaming.runner import watch
+from skyledger.streaming.runner import start, watch
 
 CREDENTIAL_VARIABLE = "SKYLEDGER_API_KEY"
 
@@ -42,6 +45,8 @@ STREAM_JOBS = {
     "health": monitoring.FetchHealth,
     "sessions": monitoring.FeedSessions,
 }
+# These jobs take revisions of forecasts, so on their first start they take in the stored table.
+START_FROM_TABLE = ("trend", "variation")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -55,9 +60,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Fetch every listed city and merge the answers; start this every three hours."""
     warehouse = _warehouse(args)
-    provider = HttpProvider(args.endpoint, args.requests_per_minute, args.connections)
-    cities, credential = read_cities(warehouse.spark, args.cities), os.environ.get(CREDENTIAL_VARIABLE)
-    print(scheduled_run(warehouse, cities, provider, credential, args.fetched_at, cleaning=_cleaning(args)))
+    print(scheduled_run(warehouse, *_request(warehouse, args), args.fetched_at, cleaning=_cleaning(args)))
+
+
+def _fetch(args: argparse.Namespace) -> None:
+    """Only fetch and land the answers, for a running refresh or ingest to take up."""
+    warehouse = _warehouse(args)
+    answers = fetch_payloads(*_request(warehouse, args), in_utc(args.fetched_at), warehouse.path(LANDING))
+    print(dict(answers.groupBy("outcome").count().collect()))
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -71,15 +81,25 @@ def _load(args: argparse.Namespace) -> None:
 
 
 def _refresh(args: argparse.Namespace) -> None:
-    """Keep the table current from a landing folder of raw records."""
-    refresh_stream(_warehouse(args), args.landing, args.every, _cleaning(args)).awaitTermination()
+    """Keep the table current from the fetches that land, by default those of the fetch command."""
+    warehouse = _warehouse(args)
+    refresh_stream(warehouse, args.landing or warehouse.path(LANDING), args.every, _cleaning(args)).awaitTermination()
 
 
 def _watch(args: argparse.Namespace) -> None:
     """Keep a live result current from the Parquet files that arrive in a folder."""
     warehouse = _warehouse(args)
-    job, progress = STREAM_JOBS[args.job](warehouse), warehouse.path(f"progress/{args.job}")
-    watch(warehouse.spark, job, args.inbox, progress, args.every).awaitTermination()
+    spark, progress = warehouse.spark, warehouse.path(f"progress/{args.job}")
+    if args.inbox:
+        job = STREAM_JOBS[args.job](warehouse)
+        if args.job in START_FROM_TABLE and not exists(spark, progress):
+            job.absorb(warehouse.forecasts().read())
+        watch(spark, job, args.inbox, progress, args.every).awaitTermination()
+    elif args.job == "ingest":
+        fetches = manifest_stream(spark, warehouse.path(LANDING))
+        start(ingest.FetchIngest(warehouse), fetches, progress, args.every).awaitTermination()
+    else:
+        raise SystemExit(f"watch {args.job} needs an inbox")
 
 
 def _report(args: argparse.Namespace) -> None:
@@ -130,6 +150,11 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse, args.database)
 
 
+def _request(warehouse: Warehouse, args: argparse.Namespace) -> tuple[DataFrame, HttpProvider, str | None]:
+    provider = HttpProvider(args.endpoint, args.requests_per_minute, args.connections)
+    return read_cities(warehouse.spark, args.cities), provider, os.environ.get(CREDENTIAL_VARIABLE)
+
+
 def _cleaning(args: argparse.Namespace) -> Cleaning:
     return Cleaning("city_id", repair=True) if args.fill_missing else Cleaning(args.city_key)
 
@@ -142,9 +167,14 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, cleaned, streamed, delivered = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, asked, cleaned, streamed, delivered = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
     stored.add_argument("--database", default="weather", help="catalog database of the tables")
+    asked.add_argument("--endpoint", required=True, help=f"the provider's URL; its key is in {CREDENTIAL_VARIABLE}")
+    asked.add_argument("--cities", help="Parquet or CSV list with a city_id column; default: five built-in cities")
+    asked.add_argument("--requests-per-minute", type=float, default=HttpProvider.requests_per_minute)
+    asked.add_argument("--connections", type=int, default=HttpProvider.connections)
+    asked.add_argument("--fetched-at", type=datetime.fromisoformat, help="names the run; give it again to restart it")
     cleaned.add_argument("--city-key", choices=["city_name", "city_id"], default="city_name")
     cleaned.add_argument("--fill-missing", action="store_true", help="by city id: drop repeats, fill gaps")
     streamed.add_argument("--every", default=REFRESH_PERIOD)
@@ -159,23 +189,19 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser.add_argument
 
-    option = command("run", _run, stored, cleaned)
-    option("--endpoint", required=True, help=f"the provider's URL; its key is read from {CREDENTIAL_VARIABLE}")
-    option("--cities", help="Parquet or CSV list with a city_id column; default: five built-in cities")
-    option("--requests-per-minute", type=float, default=HttpProvider.requests_per_minute)
-    option("--connections", type=int, default=HttpProvider.connections)
-    option("--fetched-at", type=datetime.fromisoformat, help="names the run; give it again to restart the run")
+    command("run", _run, stored, asked, cleaned)
+    command("fetch", _fetch, stored, asked)
 
     option = command("load", _load, stored, cleaned)
     option("folder", help="landing folder, or a pattern for several")
     option("--fetched-at", type=datetime.fromisoformat, help="the folder has bare documents, fetched at this time")
     option("--catch-up", action="store_true", help="merge all fetches at once")
 
-    command("refresh", _refresh, stored, cleaned, streamed)("landing")
+    command("refresh", _refresh, stored, cleaned, streamed)("landing", nargs="?", help="default: the warehouse's")
 
     option = command("watch", _watch, stored, streamed)
     option("job", choices=STREAM_JOBS)
-    option("inbox")
+    option("inbox", nargs="?", help="without one, ingest follows what the run and fetch commands land")
 
     option = command("report", _report, stored, delivered)
     option("name", choices=REPORTS)

@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 
 SUCCESS, NO_DATA, FAILURE = "success", "no_data", "failure"
 
+# The folder of a warehouse in which its fetches land.
+LANDING = "landing"
+
 _COUNTS = [field.name for field in fields(PipelineResult)]
 RUN_SCHEMA = struct_of(fetched_at=TIMESTAMP, status=STRING, error=STRING, **dict.fromkeys(_COUNTS, LONG))
 
@@ -50,7 +53,7 @@ def scheduled_run(
     """
     fetched_at = in_utc(fetched_at)
     try:
-        answers = fetch_payloads(cities, provider, credential, fetched_at, warehouse.path("landing"), policy)
+        answers = fetch_payloads(cities, provider, credential, fetched_at, warehouse.path(LANDING), policy)
         answered = F.col("outcome") == OK
         failed_requests(warehouse).replace(answers.where(~answered))
         counts = run_pipeline(warehouse, answers.where(answered), cleaning)

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType
 
 from skyledger.operators.calendar import days_of
+from skyledger.operators.joins import without_copies
 from skyledger.schemas import LONG, PAYLOAD_SCHEMA, RECORD_SCHEMA, TIMESTAMP, struct_of
+from skyledger.sources.fetch import answered_payloads
+from skyledger.sources.landing import MANIFEST_SCHEMA
 from skyledger.sources.payloads import REJECTED_PAYLOAD_SCHEMA, explode_payloads, parse_payloads, split_valid
 from skyledger.storage.files import make_folder
 from skyledger.storage.scratch import temporary_folder, written
@@ -30,7 +33,7 @@ class PayloadIngest:
 
     def absorb(self, batch: DataFrame, increment: int) -> None:
         """Parse the documents not seen before. Each increment owns one subfolder of each output."""
-        fresh = self.ledger.unseen(batch, increment, days_of(batch, "fetched_at"))
+        fresh = without_copies(batch, self.ledger.keys, self.ledger.taken(increment, days_of(batch, "fetched_at")))
         with temporary_folder(self.spark) as work:
             parsed = written(parse_payloads(fresh), work)
             valid, rejected = split_valid(parsed)
@@ -45,3 +48,14 @@ class PayloadIngest:
     def dead_letters(self) -> DataFrame:
         """All unusable documents so far, with their verdicts."""
         return self.spark.read.schema(REJECTED_PAYLOAD_SCHEMA).parquet(self.dead_letter_folder).drop("increment")
+
+
+class FetchIngest(PayloadIngest):
+    """The same for a stream of manifests: it takes the documents of each fetch that is announced."""
+
+    input_schema = MANIFEST_SCHEMA
+
+    def absorb(self, batch: DataFrame, increment: int) -> None:
+        """Read the announced fetches and parse their documents."""
+        if fetches := [row.documents for row in batch.collect() if row.documents]:
+            super().absorb(answered_payloads(self.spark, fetches), increment)

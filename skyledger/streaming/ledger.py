@@ -26,10 +26,13 @@ class Ledger:
         self.keys = list(keys)
         self.dated_by = dated_by
 
+    def taken(self, increment: int, days: Collection[date]) -> DataFrame:
+        """The keys that the increments before this one took on the given days."""
+        return self._filed(days).where(F.col("increment") < increment).select(self.keys)
+
     def unseen(self, batch: DataFrame, increment: int, days: Collection[date]) -> DataFrame:
         """One row per key of the batch that no earlier increment took. ``days`` are the batch's days."""
-        taken = self._filed(days).where(F.col("increment") < increment)
-        return batch.dropDuplicates(self.keys).join(taken.select(self.keys), self.keys, "left_anti")
+        return batch.dropDuplicates(self.keys).join(self.taken(increment, days), self.keys, "left_anti")
 
     def record(self, rows: DataFrame, increment: int) -> None:
         """File the schema's columns of the rows that this increment took."""
@@ -37,9 +40,9 @@ class Ledger:
         writer = rows.select(self.schema.names).withColumns(filing).write.partitionBy(*filing)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
 
-    def rows(self, days: Collection[date]) -> DataFrame:
-        """All rows taken so far on the given days."""
-        return self._filed(days).select(self.schema.names)
+    def rows(self, days: Collection[date], since: int = 0) -> DataFrame:
+        """The rows taken on the given days, from the increment ``since`` on."""
+        return self._filed(days).where(F.col("increment") >= since).select(self.schema.names)
 
     def _filed(self, days: Collection[date]) -> DataFrame:
         schema = struct_of(self.schema, day=DateType(), increment=LONG)

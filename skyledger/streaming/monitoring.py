@@ -28,9 +28,15 @@ HEALTH_SCHEMA = struct_of(
 )
 
 _DELIVERY_SCHEMA = struct_of(record_id=LONG, city_id=LONG, fetched_at=TIMESTAMP, landed_at=TIMESTAMP)
-_SPAN = struct_of(city_id=LONG, first_landed_at=TIMESTAMP, last_landed_at=TIMESTAMP, records=LONG)
-PIECE_SCHEMA = struct_of(_SPAN, fetches=ArrayType(TIMESTAMP), late_records=LONG)
-SESSION_SCHEMA = struct_of(_SPAN, fetches=LONG, late_records=LONG)
+SESSION_SCHEMA = struct_of(
+    city_id=LONG,
+    first_landed_at=TIMESTAMP,
+    last_landed_at=TIMESTAMP,
+    records=LONG,
+    fetches=ArrayType(TIMESTAMP),
+    late_records=LONG,
+    increment=LONG,
+)
 
 # Refreshes come every three hours, so a longer silence than this means that one was missed.
 MAX_SILENCE_US = 4 * HOUR_US
@@ -82,8 +88,9 @@ def health_windows(responses: DataFrame) -> DataFrame:
 class FeedSessions:
     """Each city's unbroken periods of delivery. A record that comes out of order can join two of them.
 
-    Sessions are kept in pieces that end at midnight. An increment redoes the pieces of its days from the
-    records, and the sessions are then put together from the pieces, about one per city and day.
+    Sessions are filed under the day on which they end. An increment fuses its new records with the sessions that end
+    on the eve of its first day or later, and reads no others. It stamps them with its number, and so is not applied
+    twice.
     """
 
     input_schema = _DELIVERY_SCHEMA
@@ -91,23 +98,28 @@ class FeedSessions:
     def __init__(self, warehouse: Warehouse):
         folder = warehouse.path("feed_sessions_taken")
         self.ledger = Ledger(warehouse.spark, folder, _DELIVERY_SCHEMA, ["record_id"], "landed_at")
-        self.pieces = warehouse.partitioned_table("feed_session_pieces", PIECE_SCHEMA, ByDay("first_landed_at", "day"))
-        self.sessions = warehouse.table("feed_sessions", SESSION_SCHEMA)
+        self.sessions = warehouse.partitioned_table("feed_sessions", SESSION_SCHEMA, ByDay("last_landed_at", "day"))
 
     def absorb(self, batch: DataFrame, increment: int) -> None:
-        """Take in records and republish the sessions."""
+        """Take in records and extend, join or add sessions."""
         deliveries = batch.where(present("city_id")).select(_DELIVERY_SCHEMA.names)
         days = days_of(deliveries, "landed_at")
         if not days:
             return
+        within_reach = {day for day in self.sessions.recover().partitions() if day >= days[0] - timedelta(days=1)}
+        if not self.sessions.rows(within_reach).where(F.col("increment") == increment).isEmpty():
+            return
         self.ledger.record(self.ledger.unseen(deliveries, increment, days), increment)
-        hours = _hourly_pieces(self.ledger.rows(days)).withColumn("day", utc_date("first_landed_at"))
-        self.pieces.replace(_join_pieces(hours, "day"))
-        self.sessions.overwrite(_join_pieces(self.pieces.rows()).withColumn("fetches", F.size("fetches")))
+        pieces = _hourly_pieces(self.ledger.rows(days, increment))
+
+        def extend(known: DataFrame) -> DataFrame:
+            return _join_pieces(known.drop("increment").unionByName(pieces)).withColumn("increment", F.lit(increment))
+
+        self.sessions.update(within_reach.union(days), extend)
 
     def result(self) -> DataFrame:
-        """One row per session, the open ones included."""
-        return self.sessions.read()
+        """One row per session, the open ones included, with its number of ``fetches``."""
+        return self.sessions.rows().withColumn("fetches", F.size("fetches").cast("long")).drop("increment")
 
 
 def _hourly_pieces(deliveries: DataFrame) -> DataFrame:
@@ -121,11 +133,11 @@ def _hourly_pieces(deliveries: DataFrame) -> DataFrame:
     return _fuse(per_fetch.withColumn("fetches", F.array("fetched_at")), "hour")
 
 
-def _join_pieces(pieces: DataFrame, *scope: str) -> DataFrame:
-    """Within each city and ``scope``, fuse the pieces that no long silence parts."""
-    series = Window.partitionBy("city_id", *scope).orderBy("first_landed_at")
-    silence = micros_between(F.lag("last_landed_at").over(series), "first_landed_at")
-    return _fuse(number_runs(pieces, series, silence <= MAX_SILENCE_US), *scope, "run")
+def _join_pieces(pieces: DataFrame) -> DataFrame:
+    """Fuse the pieces of a city that overlap, or that no long silence parts."""
+    series = Window.partitionBy("city_id").orderBy("first_landed_at", "last_landed_at")
+    heard_until = F.max("last_landed_at").over(series.rowsBetween(Window.unboundedPreceding, -1))
+    return _fuse(number_runs(pieces, series, micros_between(heard_until, "first_landed_at") <= MAX_SILENCE_US), "run")
 
 
 def _fuse(pieces: DataFrame, *by: str) -> DataFrame:

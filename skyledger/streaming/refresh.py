@@ -1,28 +1,30 @@
 """Keep the forecast table current from a stream of fetches.
 
-Cleaning needs a whole fetch, but a stream of files could deliver half of one. So the records of a fetch are
-landed first and a one-line manifest after them, and it is the manifests that are streamed.
+Cleaning needs a whole fetch, but a stream of files could deliver half of one. So a fetch is landed first, as
+documents by ``fetch_payloads`` or as raw records by ``land_fetches``, and a one-line manifest after it. It is the
+manifests that are streamed.
 """
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.merge import without_losers
 from skyledger.plans.load import load_batch
+from skyledger.plans.pipeline import rejected_payloads
 from skyledger.plans.transform import Cleaning, transform_forecasts
-from skyledger.schemas import LONG, RECORD_SCHEMA, STRING, conform, struct_of
-from skyledger.storage.files import make_folder
-from skyledger.storage.scratch import written
+from skyledger.schemas import RECORD_SCHEMA, conform
+from skyledger.sources.fetch import answered_payloads
+from skyledger.sources.landing import MANIFEST_SCHEMA, manifest_stream
+from skyledger.sources.payloads import explode_payloads, parse_payloads, split_valid
+from skyledger.storage.scratch import temporary_folder, written
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.runner import start
 
 REFRESH_PERIOD = "3 hours"
 
-MANIFEST_SCHEMA = struct_of(run_id=LONG, folder=STRING, records=LONG)
-
 
 def land_fetches(records: DataFrame, landing: str) -> None:
     """Land the records of one or more complete fetches, and then announce each fetch."""
@@ -34,12 +36,6 @@ def land_fetches(records: DataFrame, landing: str) -> None:
     located.write.json(f"{landing}/manifests", mode="append")
 
 
-def manifest_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """The announcements of complete fetches, as they appear. The stream can start before the first does."""
-    make_folder(spark, f"{landing}/manifests")
-    return spark.readStream.schema(MANIFEST_SCHEMA).option("mode", "FAILFAST").json(f"{landing}/manifests")
-
-
 class TableRefresh:
     """Transforms announced fetches and merges them. A late fetch never replaces a newer forecast."""
 
@@ -51,8 +47,13 @@ class TableRefresh:
 
     def absorb(self, batch: DataFrame, increment: int) -> None:
         """Load the fetches of a batch of manifests together. One that was landed twice is read once."""
-        folders = [row.folder for row in batch.dropDuplicates(["run_id"]).collect()]
-        if folders:
+        manifests = batch.dropDuplicates(["run_id"]).collect()
+        if not manifests:
+            return
+        with temporary_folder(self.warehouse.spark) as work:
+            folders = [row.folder for row in manifests if row.folder]
+            if documents := [row.documents for row in manifests if row.documents]:
+                folders.append(self._extract(documents, work))
             records = self.warehouse.spark.read.schema(RECORD_SCHEMA).parquet(*folders)
             # Successive fetches mostly revise the same keys, so a backlog shrinks a lot before it is staged.
             newest = without_losers(transform_forecasts(records, cleaning=self.cleaning))
@@ -62,6 +63,14 @@ class TableRefresh:
         """The forecast table."""
         return self.warehouse.forecasts().rows()
 
+    def _extract(self, fetches: list[str], work: str) -> str:
+        """Set the fetches' unusable documents aside, and return a folder with the raw records of the others."""
+        parsed = written(parse_payloads(answered_payloads(self.warehouse.spark, fetches)), f"{work}/parsed")
+        valid, rejected = split_valid(parsed)
+        rejected_payloads(self.warehouse).replace(rejected)
+        explode_payloads(valid).write.parquet(f"{work}/records")
+        return f"{work}/records"
+
 
 def refresh_stream(
     warehouse: Warehouse, landing: str, every: str | None = REFRESH_PERIOD, cleaning: Cleaning = Cleaning()

@@ -8,16 +8,15 @@ To start from a stored table, ``absorb`` it once before the stream.
 from datetime import date, datetime, timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType
+from pyspark.sql.types import ArrayType, DateType, IntegerType
 
 from skyledger.functions.times import in_utc
 from skyledger.operators.calendar import days_of
 from skyledger.operators.cities import TEMPERATURE, by_city_day, standing_temperatures, with_temperature
-from skyledger.operators.filters import between
-from skyledger.operators.ranking import top_k, top_k_per_group
-from skyledger.operators.series import moving_average
+from skyledger.operators.filters import between, present
+from skyledger.operators.ranking import top_k
 from skyledger.schemas import DOUBLE, LONG, TIMESTAMP, struct_of
 from skyledger.storage.tables import ByDay, PartitionedTable
 from skyledger.storage.warehouse import Warehouse
@@ -36,13 +35,18 @@ _ROWS_BEFORE = 6
 
 
 class TemperatureTrend:
-    """Each city's daily means and their seven-row moving average."""
+    """Each city's daily means and their seven-row moving average.
+
+    Every stored row carries the six means before it, and each city has a closing row without a date, which carries its
+    last six. So an increment finds all that it needs from its first day onward, however long a city was silent.
+    """
 
     input_schema = STANDING_SCHEMA
 
     def __init__(self, warehouse: Warehouse):
         self.standing = warehouse.partitioned_table("live_trend_state", STANDING_SCHEMA, ByDay())
-        self.trend = warehouse.partitioned_table("live_trend", TREND_SCHEMA, ByDay("forecast_date"))
+        schema = struct_of(TREND_SCHEMA, means_before=ArrayType(DOUBLE))
+        self.trend = warehouse.partitioned_table("live_trend", schema, ByDay("forecast_date"))
 
     def absorb(self, batch: DataFrame, increment: int | None = None) -> None:
         """Redo the means of the days in the batch, and the trend from the first of them onward."""
@@ -52,23 +56,12 @@ class TemperatureTrend:
         redone = by_city_day(
             self.standing.rows(days), F.count("*").alias("readings"), F.avg(TEMPERATURE).alias("avg_temp_celsius")
         )
-        day = F.col("forecast_date")
-        later_days = {stored for stored in self.trend.recover().partitions() if stored > days[0]}
-        earlier = top_k_per_group(self.trend.rows().where(day < days[0]), ["city_id"], [day.desc()], _ROWS_BEFORE)
-
-        def retrend(onward: DataFrame) -> DataFrame:
-            unchanged = onward.where(~day.isin(days)).unionByName(earlier.drop("rank"))
-            means = redone.unionByName(unchanged.select(redone.columns))
-            trend = moving_average(
-                means, "avg_temp_celsius", ["city_id"], ["forecast_date"], "trend_last_7_days", (-_ROWS_BEFORE, 0)
-            )
-            return trend.where(day >= days[0])
-
-        self.trend.update(later_days.union(days), retrend)
+        later_days = {stored for stored in self.trend.recover().partitions() if stored and stored > days[0]}
+        self.trend.update({*days, *later_days, None}, lambda onward: _retrend(onward, redone))
 
     def result(self) -> DataFrame:
         """One row per city and day."""
-        return self.trend.rows()
+        return self.trend.rows().where(present("forecast_date")).select(TREND_SCHEMA.names)
 
 
 class TopVariation:
@@ -104,6 +97,25 @@ class TopVariation:
         return self.top.read().orderBy("city_rank")
 
 
+def _retrend(onward: DataFrame, redone: DataFrame) -> DataFrame:
+    """The stored rows from some day onward, with the ``redone`` means in place of theirs, in one shuffle by city."""
+    day, mean, before = F.col("forecast_date"), F.col("avg_temp_celsius"), F.col("means_before")
+    closing = redone.select("city_id")
+    offers = onward.unionByName(redone.withColumn("is_new", F.lit(True)), True).unionByName(closing, True)
+    rows = offers.repartition("city_id").groupBy("city_id", day).agg(
+        F.max(F.struct("is_new", "readings", mean)).alias("figures"), F.max(before).alias("means_before")
+    )
+
+    series = Window.partitionBy("city_id").orderBy(day.asc_nulls_last())
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inherited = F.coalesce(F.first(before, ignorenulls=True).over(whole), F.array())
+    means = F.concat(inherited, F.collect_list("figures.avg_temp_celsius").over(series.rowsBetween(-_ROWS_BEFORE, -1)))
+    last_six = F.reverse(F.slice(F.reverse(means), 1, _ROWS_BEFORE))
+    rows = rows.select("city_id", day, "figures.readings", "figures.avg_temp_celsius", last_six.alias("means_before"))
+    total = F.aggregate(before, F.lit(0.0), lambda so_far, earlier: so_far + earlier) + mean
+    return rows.withColumn("trend_last_7_days", total / (F.size(before) + 1))
+
+
 def _revise(standing: PartitionedTable, revisions: DataFrame) -> list[date]:
     """Fold revisions into the standing temperatures, and return the days that they touch."""
     usable = with_temperature(revisions).select(STANDING_SCHEMA.names)

@@ -1,16 +1,23 @@
 """Whole runs, from the library and from the command line. The credential is made up for the tests."""
 
+from functools import partial, update_wrapper
+from types import SimpleNamespace
+
 import pytest
 
 from skyledger import cli
 from skyledger.plans import pipeline
+from skyledger.plans.load import rejected_rows
 from skyledger.plans.pipeline import PipelineResult, rejected_payloads
 from skyledger.plans.report import report_table
 from skyledger.plans.schedule import failed_requests, runs_table, scheduled_run
 from skyledger.plans.sql import ETL_END_TO_END, LOAD_REPORT
+from skyledger.sources.city_list import DEFAULT_CITIES
 from skyledger.sources.fetch import MissingCredentialError
-from skyledger.sources.provider import RecordedProvider
+from skyledger.sources.provider import HttpProvider, RecordedProvider
 from skyledger.sources.snapshot import read_table
+from skyledger.streaming.ingest import PayloadIngest
+from skyledger.streaming.temperatures import TemperatureTrend
 from tests.builders import RESPONSE_SCHEMA, START, column, data_files, document, forecast, forecasts, frame
 from tests.comparison import assert_same_rows, run_sql
 
@@ -55,6 +62,13 @@ def test_a_run_without_records_leaves_the_table_alone(spark, warehouse):
     assert data_files(table.location) == before
 
 
+def test_a_time_in_the_wrong_unit_costs_only_its_own_record(warehouse):
+    seconds = str(int(START.timestamp()))
+    bodies = {city: document(city).replace(seconds, seconds + "000" * city) for city in (1, 3)}
+    assert run(warehouse, {city: (200, body) for city, body in bodies.items()}).counts.merged == 2
+    assert column(rejected_rows(warehouse).rows(), "reason") == ["null_forecast_timestamp"] * 2
+
+
 def test_a_run_without_a_credential_fails(warehouse):
     with pytest.raises(MissingCredentialError):
         run(warehouse, {}, credential=None)
@@ -68,15 +82,43 @@ def test_catching_up_in_one_merge_equals_loading_fetch_by_fetch(spark, warehouse
     assert_same_rows(report_table(warehouse).rows(), run_sql(hostile, LOAD_REPORT))
 
 
-def test_command_line(spark, warehouse, tmp_path, capsys, monkeypatch):
+@pytest.fixture
+def command(spark, warehouse, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    (tmp_path / "saved").mkdir()
-    (tmp_path / "saved" / "city.json").write_text(document(1, (10.0, 17.5)))
 
-    def command(*words) -> str:
+    def output_of(*words) -> str:
         cli.main([*map(str, words), "--warehouse", warehouse.root, "--database", warehouse.database])
         return capsys.readouterr().out
 
+    return output_of
+
+
+def test_the_stream_commands_take_up_what_was_fetched_and_stored(spark, warehouse, command, tmp_path, monkeypatch):
+    bodies = {city_id: document(city_id).encode() for city_id in DEFAULT_CITIES.values()}
+
+    def get(url, params, timeout):
+        return SimpleNamespace(status_code=200, content=bodies[params["id"]])
+
+    offline = partial(HttpProvider, open_session=lambda: SimpleNamespace(get=get, close=lambda: None))
+    monkeypatch.setattr(cli, "HttpProvider", update_wrapper(offline, HttpProvider))
+    monkeypatch.setenv(cli.CREDENTIAL_VARIABLE, "made-up")
+    request = ["--endpoint", "unused", "--requests-per-minute", 60_000, "--fetched-at"]
+    assert "merged=10" in command("run", *request, "2023-12-31T18:00")
+    assert command("fetch", *request, "2024-01-01T00:00") == "{'ok': 5}\n"
+
+    command("watch", "ingest", "--once")
+    assert PayloadIngest(warehouse).result().count() == 20
+    command("refresh", "--once")
+    assert column(warehouse.forecasts().rows(), "load_timestamp") == [START] * 10
+
+    forecasts(spark, [forecast(7)]).write.parquet(str(tmp_path / "revisions"))
+    command("watch", "trend", tmp_path / "revisions", "--once")
+    assert sorted(column(TemperatureTrend(warehouse).result(), "city_id")) == sorted([7, *bodies])
+
+
+def test_command_line(warehouse, command, tmp_path, capsys):
+    (tmp_path / "saved").mkdir()
+    (tmp_path / "saved" / "city.json").write_text(document(1, (10.0, 17.5)))
     assert "merged=2" in command("load", tmp_path / "saved", "--fetched-at", "2024-01-01T00:00")
     assert "7.5" in command("report", "variation", "--as-of", "2024-01-01")
     assert f"{warehouse.database}.high_humidity_view" in command("views")

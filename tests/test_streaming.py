@@ -1,5 +1,7 @@
 """Streaming results do not depend on order, batching, repeats or restarts."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from skyledger.streaming.monitoring import FeedSessions, FetchHealth
 from skyledger.streaming.refresh import land_fetches, refresh_stream
 from skyledger.streaming.runner import watch
 from skyledger.streaming.temperatures import TemperatureTrend, TopVariation
-from tests.builders import at, column, document, forecast, forecasts, payloads, record, records, series
+from tests.builders import at, column, data_files, document, forecast, forecasts, payloads, record, records, series
 from tests.comparison import assert_same_rows, run_sql
 
 REVISIONS = ["forecasts", "forecasts_staging"]
@@ -92,6 +94,33 @@ def test_a_revision_of_an_old_day_moves_the_later_trend(spark, warehouse):
     assert column(job.result(), "trend_last_7_days", "forecast_date") == [0.0, 3.0, 2.0]
 
 
+@contextmanager
+def unreadable(warehouse, *days: str):
+    """Spoil every file of the warehouse that is filed under one of the days, and put them back afterwards."""
+    contents = {file: file.read_bytes() for file in data_files(warehouse.root) if any(day in str(file) for day in days)}
+    for file in contents:
+        file.write_bytes(b"made unreadable for the test")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def test_sessions_grow_and_join_without_reading_older_days(spark, warehouse):
+    job = FeedSessions(warehouse)
+    job.absorb(records(spark, [record(landed_at=at(hour)) for hour in (0, *range(12, 101, 4), 108)]), 0)
+    with unreadable(warehouse, "2024-01-01", "2024-01-02", "2024-01-03"):
+        job.absorb(records(spark, [record(landed_at=at(hour), record_id=hour) for hour in (98, 104)]), 1)
+    assert column(job.result(), "records", "first_landed_at") == [1, 26]
+
+
+def test_the_trend_moves_without_reading_older_days(spark, warehouse):
+    job = TemperatureTrend(warehouse)
+    job.absorb(forecasts(spark, [forecast(1, 0, 3.0), forecast(1, 24 * 20, 0.0), forecast(2, 24, 4.0)]))
+    with unreadable(warehouse, "2024-01-01", "2024-01-02"):
+        job.absorb(forecasts(spark, [forecast(city, 240, 6.0) for city in (1, 2, 3)]))
+    assert column(job.result(), "trend_last_7_days", "city_id", "forecast_date") == [3.0, 4.5, 3.0, 4.0, 5.0, 6.0]
+
+
 def test_refresh_waits_for_whole_fetches_and_ignores_late_and_repeated_ones(spark, warehouse, tmp_path):
     landing = str(tmp_path / "landing")
 
