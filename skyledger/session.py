@@ -9,8 +9,6 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every partition of the smaller side is measured to be this small, a join skips its sorts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Rows that are already in order are aggregated as they pass.
-    "spark.sql.execution.replaceHashWithSortAgg": "true",
     # Documents are long, so the batches that Python tasks receive are bounded by size as well as by rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # JSON allows a key twice in an object; the last one counts.
