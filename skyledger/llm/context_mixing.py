@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +26,10 @@ CONTEXTS = (Context(1, 14), Context(2, 16), Context(4, 17), Context(6, 18))
 # One training text in so many belongs to the fold on which the mixer's start is learnt, in so many passes.
 _TUNING_ONE_IN, _TUNING_PASSES = 32, 3
 
-# Counts are summed in stripes of the table.
+# Counts are summed in stripes of the table, and in a tree in which each sum takes so many tasks' counts.
 _STRIPE_CELLS = 1 << 16
+_FAN_IN = 32
+_COUNTS = "stripe long, task long, cells binary, counts binary"
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ def train(docs: DataFrame, contexts: Sequence[Context] = CONTEXTS) -> MixingMode
     in_fold = F.pmod(F.xxhash64("text"), F.lit(_TUNING_ONE_IN)) == 0
     with temporary_folder(docs.sparkSession) as folder:
         fold = written(texts.where(in_fold), f"{folder}/fold")
-        counts = written(_summed(_counts(texts.where(~in_fold), contexts)), f"{folder}/counts")
+        counts = written(_counts(texts.where(~in_fold), contexts), f"{folder}/counts")
         model = MixingModel(contexts, _share_evidence(counts, contexts), neutral_state(len(contexts)))
         for _ in range(_TUNING_PASSES):
             model = replace(model, state=_mean_final_state(fold, model))
@@ -85,11 +87,8 @@ def score_columns(cost: Column) -> list[Column]:
     return [(-math.log10(2) * cost["bits"]).alias("score"), (cost["bits"] / cost["n_bytes"]).alias("bits_per_byte")]
 
 
-_COUNTS = "stripe long, cells binary, counts binary"
-
-
 def _counts(texts: DataFrame, contexts: Sequence[Context]) -> DataFrame:
-    """Each task's counts, as one sparse row per stripe."""
+    """The counts of all texts, as one sparse row per stripe."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(sum(context.cells for context in contexts), np.int64)
@@ -98,21 +97,29 @@ def _counts(texts: DataFrame, contexts: Sequence[Context]) -> DataFrame:
                 np.add.at(table, cells_of(windows, contexts).ravel(), 1)
         for stripe, counts in enumerate(table.reshape(-1, _STRIPE_CELLS)):
             if counts.any():
-                yield _sparse(stripe, counts)
+                yield _sparse(stripe, TaskContext.get().partitionId(), counts)
+
+    counts, tasks = texts.mapInArrow(count, _COUNTS), texts.rdd.getNumPartitions()
+    while tasks > _FAN_IN:
+        tasks = math.ceil(tasks / _FAN_IN)
+        counts = _summed(counts, tasks)
+    return _summed(counts)
 
-    return texts.mapInArrow(count, _COUNTS)
 
+def _summed(counts: DataFrame, tasks: int = 1) -> DataFrame:
+    """The counts as if only so many tasks had made them."""
 
-def _summed(counts: DataFrame) -> DataFrame:
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _sparse(key[0].as_py(), sum(_dense(row) for batch in batches for row in batch.to_pylist()))
+        total = sum(_dense(row) for batch in batches for row in batch.to_pylist())
+        yield _sparse(key[0].as_py(), key[1].as_py(), total)
 
-    return counts.groupBy("stripe").applyInArrow(add, _COUNTS)
+    return counts.withColumn("task", F.col("task") % tasks).groupBy("stripe", "task").applyInArrow(add, _COUNTS)
 
 
-def _sparse(stripe: int, counts: np.ndarray) -> pa.RecordBatch:
+def _sparse(stripe: int, task: int, counts: np.ndarray) -> pa.RecordBatch:
     cells = np.flatnonzero(counts).astype(np.uint16)
-    return pa.record_batch({"stripe": [stripe], "cells": [cells.tobytes()], "counts": [counts[cells].tobytes()]})
+    row = {"stripe": stripe, "task": task, "cells": cells.tobytes(), "counts": counts[cells].tobytes()}
+    return pa.RecordBatch.from_pylist([row])
 
 
 def _dense(row: dict) -> np.ndarray:
