@@ -1,9 +1,10 @@
 """Links that rest on frequent shingles alone, as in a large group of near copies, found without a row per pair.
 
-Only sets that consist mostly of frequent shingles can have such links. They are put into clusters of likely
-neighbours, and the clusters are cut into blocks of bounded size. Two clusters are compared only if the prefix filter
-allows a link between them, so every clustering gives the same result. A task compares two blocks, again fragment by
-fragment of the shingle order, and returns each set's number of links and a spanning forest of them.
+Only sets that consist mostly of frequent shingles can have such links. Those with the same size and the same frequent
+shingles, such as copies that differ in a date, behave alike and are one profile. Profiles are put into clusters of
+likely neighbours, and the clusters are cut into blocks of bounded size. Two clusters are compared only if the prefix
+filter allows a link between them, so every clustering gives the same result. A task compares two blocks, again
+fragment by fragment of the shingle order, and returns numbers of links and a spanning forest of them.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.components import component_roots
 from skyledger.llm.text import owners
 from skyledger.operators.joins import attach
-from skyledger.storage.scratch import pinned
+from skyledger.storage.scratch import new_folder, pinned, written
 
 # A block has about so many sets at most, and fewer if they are large.
 BLOCK_SETS = 512
@@ -29,11 +30,28 @@ _FRAGMENT_SHINGLES = 2048
 def crowd_links(sets: DataFrame, percent: int, count_links: bool, block_sets: int = BLOCK_SETS) -> DataFrame:
     """Rows of ``set_id``, a ``root`` that it is connected to, and a part of its ``links``, which add up per set.
 
-    ``sets`` has ``set_id``, ``size``, ``copies`` and the ``frequent`` shingles. Counting links means comparing all
-    blocks of a group. Without ``count_links``, blocks are first joined along a tree, and then only different
-    components are compared, so a connected group costs work in proportion to its size; ``links`` is then meaningless.
+    ``sets`` has ``set_id``, ``size``, ``copies`` and the sorted ``frequent`` shingles. Profiles appear in the result as
+    further nodes. Counting links means comparing all blocks of a group. Without ``count_links``, blocks are first
+    joined along a tree, and then only different components are compared, so a connected group costs work in proportion
+    to its size; ``links`` then only says whether there are any.
     """
-    crowd = sets.where(100 * F.size("frequent") >= percent * F.col("size"))
+    size, n_frequent, profile = F.col("size"), F.size("frequent").cast("long"), F.xxhash64("size", "frequent")
+    crowd = sets.where(100 * n_frequent >= percent * size)
+    profiles = crowd.groupBy("size", "frequent").agg(F.sum("copies").alias("copies"))
+    profiles = pinned(profiles.withColumn("set_id", profile))
+    between = _profile_links(profiles, percent, count_links, block_sets)
+    between = written(between, new_folder(sets.sparkSession, "crowd-links"))
+
+    links_within = 100 * n_frequent >= percent * (2 * size - n_frequent)
+    within = profiles.select("set_id", F.when(links_within, F.col("copies")).alias("alike"))
+    totals = between.unionByName(within, allowMissingColumns=True).groupBy(F.col("set_id").alias("root"))
+    totals = totals.agg(F.sum("links").alias("others"), F.sum("alike").alias("alike"))
+    links = F.zeroifnull("others") + F.zeroifnull(F.col("alike") - F.col("copies"))
+    members = attach(crowd.select("set_id", "copies", profile.alias("root")), totals, ["root"])
+    return members.select("set_id", "root", links.alias("links")).where(F.col("links") > 0).unionByName(between)
+
+
+def _profile_links(crowd: DataFrame, percent: int, count_links: bool, block_sets: int) -> DataFrame:
     prefixes = pinned(_prefixes(crowd, percent))
     # Similar sets tend to have the same smallest hash.
     crowd = crowd.withColumn("cluster", F.array_min("frequent"))
@@ -50,7 +68,7 @@ def crowd_links(sets: DataFrame, percent: int, count_links: bool, block_sets: in
     settled = roots.select(F.col("root").alias("cluster"), F.col("root").alias("other_cluster"))
     pairs = _cluster_pairs(crowd, prefixes).join(settled.distinct(), ["cluster", "other_cluster"], "left_anti")
     blocks = _blocks(crowd, block_sets)
-    return _compare(_tiles(pairs, blocks), blocks, percent).unionByName(roots.withColumn("links", F.lit(0)))
+    return _compare(_tiles(pairs, blocks), blocks, percent).unionByName(joined.withColumn("links", F.lit(1)))
 
 
 def _prefixes(crowd: DataFrame, percent: int) -> DataFrame:
