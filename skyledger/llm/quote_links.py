@@ -124,7 +124,10 @@ def _parents(nodes: DataFrame) -> DataFrame:
 
 
 def _with_roots(replies: DataFrame) -> DataFrame:
-    """Add each message's opening message as ``ancestor``, and its ``depth``. Every step doubles the reach."""
+    """Add each message's opening message as ``ancestor``, and its ``depth``.
+
+    Every step doubles the reach, and is taken only by the messages that have not arrived.
+    """
     is_reply = F.col("parent").isNotNull()
     first_step = {"ancestor": F.coalesce("parent.node", "node"), "depth": is_reply.cast("long"), "moved": is_reply}
     next_step = {
@@ -133,7 +136,10 @@ def _with_roots(replies: DataFrame) -> DataFrame:
         "moved": F.col("further").isNotNull(),
     }
     reached = pinned(replies.withColumns(first_step))
-    while reached.where("moved").count():
-        onward = reached.where(is_reply).select("node", "ancestor", "depth").toDF("ancestor", "further", "more")
-        reached = pinned(attach(reached, onward, ["ancestor"], "left").withColumns(next_step).drop("further", "more"))
-    return reached.drop("moved")
+    arrived = reached.where(~F.col("moved"))
+    while (climbing := reached.where("moved")).count():
+        known = arrived.unionByName(climbing).where(is_reply)
+        onward = known.select("node", "ancestor", "depth").toDF("ancestor", "further", "more")
+        reached = pinned(attach(climbing, onward, ["ancestor"], "left").withColumns(next_step).drop("further", "more"))
+        arrived = arrived.unionByName(reached.where(~F.col("moved")))
+    return arrived.drop("moved")
