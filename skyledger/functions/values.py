@@ -30,7 +30,7 @@ def first_field(array: Column | str, name: str) -> Column:
     return F.get(array, 0)[name]
 
 
-def constant_array(values: Sequence[float], element_type: str) -> Column:
+def constant_array(values: Sequence, element_type: str) -> Column:
     """An array literal. It reaches the JVM as one text, where ``lit`` would make a call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

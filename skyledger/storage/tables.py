@@ -228,7 +228,7 @@ class PartitionedTable(Table):
             mark(self.spark, folder, _READY)
             self._publish(folder)
         for table in alongside or ():
-            table.read()
+            table._refresh()
         return counts
 
     def drop(self, partitions: Collection[Partition]) -> None:
@@ -280,6 +280,9 @@ class PartitionedTable(Table):
         """Mark the partitions, if any, and show the catalog the table as it is now."""
         for partition in set(partitions) & self.partitions() if partitions else ():
             mark(self.spark, f"{self.location}/{self._name_of(partition)}", _DROPPED)
+        self._refresh()
+
+    def _refresh(self) -> None:
         self._reconcile()
         self.spark.catalog.refreshTable(self.name)
 
