@@ -78,9 +78,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     keepers = classes.where(F.col("keeper") == _rank()).select("doc_id", "text_hash")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), _text_hash())
     keys = ["doc_id", "text_hash"]
-    # The two keys as one that is never null, so that the join and the removal of repeats share a shuffle.
+    # The two keys as one that is never null, so that a null id matches a null id.
     rows, keepers = (side.withColumn("key", F.struct(*keys)).drop(*keys) for side in (rows, keepers))
-    return rows.dropDuplicates(["key"]).join(keepers.distinct(), "key", "left_semi").select("row.*")
+    return rows.dropDuplicates(["key"]).join(keepers.distinct(), "key").select("row.*")
 
 
 def _text_hash() -> Column:
