@@ -67,7 +67,6 @@ def fingerprints(
     rows = docs.select(*keep, F.xxhash64(text_or_empty()).alias("_text_hash"), text_or_empty().alias("_text"))
     # The null stands for the row itself: it keeps a text without terms, and counts how often a row is repeated.
     marked_terms = F.array_append(_terms(F.col("_text")), F.lit(None).cast("string"))
-    # With the rows in order, their terms are gathered again in passing instead of being sorted.
     terms = rows.sortWithinPartitions(identity).select(*identity, F.explode_outer(marked_terms).alias("_word"))
 
     known = lexicon.terms.select(F.col("term").alias("_term"))
