@@ -40,9 +40,11 @@ def without_copies(rows: DataFrame, keys: Sequence[str], taken: DataFrame | None
         marks = marks.unionByName(taken.select(*keys, F.lit(True).alias("_taken")))
     counted = marks.groupBy(*keys).agg(F.count("*").alias("_rows"), F.max("_taken").alias("_taken"))
     repeated = pinned(counted.where(F.col("_rows") > 1))
-    count = repeated.count()
+    count, wanted = repeated.agg(F.count("*"), F.count_if(~F.col("_taken"))).first()
     _, single = divide(rows, repeated.select(*keys), count)
-    copies, _ = divide(rows, repeated.where(~F.col("_taken")).select(*keys), count)
+    if not wanted:
+        return single
+    copies, _ = divide(rows, repeated.where(~F.col("_taken")).select(*keys), wanted)
     return single.unionByName(copies.dropDuplicates(list(keys)))
 
 
