@@ -26,7 +26,7 @@ from skyledger.llm.components import component_roots
 from skyledger.llm.crowds import BLOCK_SETS, crowd_links
 from skyledger.llm.shingles import SHARD_POSTINGS, describe_sets, shared_shingles
 from skyledger.llm.text import owners, places
-from skyledger.operators.joins import attach
+from skyledger.operators.joins import attach, without_copies
 from skyledger.storage.scratch import new_folder, temporary_folder, written
 
 # The pairs of holders that one fragment counts, at most.
@@ -72,15 +72,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of each component, unchanged: that with the smallest ``doc_id``, null counting as the largest.
 
     A hash of the text decides between equal ids. Rows without words are all kept, except that rows with the same id
-    and text are kept once.
+    and text are kept once. Texts are not shuffled if the rows that go are counted to be few enough to broadcast.
     """
-    classes = _classes(docs, similarity, count_links=False)
-    keepers = classes.where(F.col("keeper") == _rank()).select("doc_id", "text_hash")
+    losers = _classes(docs, similarity, count_links=False).where(F.col("keeper") != _rank())
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), _text_hash())
-    keys = ["doc_id", "text_hash"]
-    # The two keys as one that is never null, so that a null id matches a null id.
-    rows, keepers = (side.withColumn("key", F.struct(*keys)).drop(*keys) for side in (rows, keepers))
-    return rows.dropDuplicates(["key"]).join(keepers.distinct(), "key").select("row.*")
+    return without_copies(rows, ["doc_id", "text_hash"], taken=losers).select("row.*")
 
 
 def _text_hash() -> Column:

@@ -8,6 +8,7 @@ import pytest
 from skyledger.llm import queries, shingles, sql
 from skyledger.llm.components import component_roots
 from skyledger.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
+from skyledger.operators import joins
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import ODD, documents, in_any_order, lower_words, prose
 
@@ -77,7 +78,10 @@ def test_an_overfull_shard_gives_the_same_index(spark, settings, tangled, monkey
     assert index() == roomy
 
 
-def test_one_row_of_each_component_stays(spark):
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_one_row_of_each_component_stays(spark, settings, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "_BROADCAST_KEYS", broadcast_keys)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = documents(spark, [*ODD, (None, prose(10, 49), "a"), (20, prose(12, 31), "a")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -85,6 +89,12 @@ def test_one_row_of_each_component_stays(spark):
     assert in_any_order(row[:3] for row in kept.collect()) == in_any_order(expected)
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    kept = drop_near_duplicates(documents(spark, [(number, prose(number // 2, 30), "a") for number in range(8)]))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 4, 6]
+
+
 def test_no_documents_give_no_rows(spark):
     assert similarity_classes(documents(spark, [])).count() == 0
 
