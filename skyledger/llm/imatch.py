@@ -61,17 +61,19 @@ def fingerprints(
     The fingerprint has one hexadecimal signature per subset, joined by dashes; it is empty where the text has no term
     of the subset. A text with no lexicon term at all, such as an empty one, is signed by a hash of the whole text, and
     so matches only its exact copies. With a broadcast lexicon, rows that are partitioned by ``keep`` columns are not
-    shuffled.
+    shuffled. A repeated row is returned as often as it was given.
     """
-    identity = [*keep, "_text_hash"]
-    rows = docs.select(*keep, F.xxhash64(text_or_empty()).alias("_text_hash"), text_or_empty().alias("_text"))
+    # The task is a salt, so that very many copies of one row are never one group.
+    identity = [*keep, "_text_hash", "_task"]
+    rows = docs.select(*keep, text_or_empty().alias("_text"))
+    rows = rows.withColumns({"_text_hash": F.xxhash64("_text"), "_task": F.spark_partition_id()})
     # The null stands for the row itself: it keeps a text without terms, and counts how often a row is repeated.
     marked_terms = F.array_append(_terms(F.col("_text")), F.lit(None).cast("string"))
-    terms = rows.sortWithinPartitions(identity).select(*identity, F.explode_outer(marked_terms).alias("_word"))
+    terms = rows.select(*identity, F.explode_outer(marked_terms).alias("_word"))
 
     known = lexicon.terms.select(F.col("term").alias("_term"))
     known = F.broadcast(known) if lexicon.size <= _BROADCAST_TERMS else known
-    in_order = F.sort_array(F.array_distinct(F.collect_list("_term")))
+    in_order = F.sort_array(F.collect_set("_term"))
     texts = (
         terms.join(known, F.xxhash64("_word") == F.col("_term"), "left")
         .where(F.col("_word").isNull() | F.col("_term").isNotNull())
@@ -83,8 +85,8 @@ def fingerprints(
     fingerprint = F.when(F.size("_terms") > 0, F.concat_ws(_SEPARATOR, *signatures)).otherwise(
         F.concat(F.hex("_text_hash"), F.lit(_SEPARATOR * (len(shares) - 1)))
     )
-    figures = F.struct(F.size("_terms").cast("long").alias("n_terms"), F.lower(fingerprint).alias("fingerprint"))
-    return texts.select(*keep, F.inline_outer(F.array_repeat(figures, F.col("_rows").cast("int"))))
+    figures = F.size("_terms").cast("long").alias("n_terms"), F.lower(fingerprint).alias("fingerprint")
+    return texts.withColumn("_copy", F.explode_outer(F.sequence(F.lit(1), "_rows"))).select(*keep, *figures)
 
 
 def likeness(first: Column, second: Column) -> Column:

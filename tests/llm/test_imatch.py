@@ -64,6 +64,11 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, lex
     assert in_any_order(fingerprints(docs, lexicon).collect()) == expected
 
 
+def test_a_row_repeated_across_tasks_keeps_its_copies_and_its_fingerprint(spark, lexicon):
+    once = fingerprints(documents(spark, ROWS[-1:]), lexicon).collect()
+    assert fingerprints(documents(spark, ROWS[-1:] * 3000).repartition(7), lexicon).collect() == once * 3000
+
+
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     assert fingerprints(docs, build_lexicon(docs)).count() == 0
