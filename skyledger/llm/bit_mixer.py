@@ -1,8 +1,8 @@
 """The arithmetic of logistic context mixing, for the texts of one task.
 
 A byte is coded as eight bits, in two nibbles. For each context, the bytes before it (and the first nibble, when coding
-the second) are hashed to a slot of 16 cells that count the nibble's values. Those counts give the context's log odds
-for each of the nibble's four bits, its *evidence*. Odds are stored in favour of the bit that occurs; every step that
+the second) have a slot of their own, which counts the nibble's 16 values. Those counts give the context's log odds
+for each of the nibble's four bits, its *evidence*. Odds are taken in favour of the bit that occurs; every step that
 follows is odd in them, so the probabilities of a bit's two values add up to one.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skyledger.llm.text import GOLDEN, bounds_of, is_word_byte, places, sums_between, text_bytes
+from skyledger.llm.text import GOLDEN, as_lists, bounds_of, is_word_byte, owners, places, sums_between, text_bytes
 
 # Valid UTF-8 never holds these bytes. The first fills the history before a text, and the second ends it.
 _BEFORE, _END = 0xFE, 0xFF
@@ -22,6 +22,11 @@ _HISTORY = 7
 _EVIDENCE_SCALE = 12
 _PRIOR_COUNT = 0.3
 
+# A slot keeps the odds of a 0 at each fork of a binary tree. A nibble passes four forks, and a 1 negates the odds.
+FORKS = 15
+_PATHS = np.array([[(16 + nibble >> 4 - bit) - 1 for bit in range(4)] for nibble in range(16)])
+_SIGNS = np.array([[1 - 2 * (nibble >> 3 - bit & 1) for bit in range(4)] for nibble in range(16)], np.int8)
+
 # Weights are gated by the bit's place, by whether a word begins, and by whether the longest context has evidence.
 GATES = 4
 # The adaptive map corrects the mixed log odds by their size, in steps of a half.
@@ -35,15 +40,42 @@ _CHUNK_BYTES = 4096
 
 @dataclass(frozen=True)
 class Context:
-    """The ``order`` bytes before a byte, 1 to 7, hashed to one of ``2 ** slot_bits`` slots."""
+    """The ``order`` bytes before a byte, 1 to 7.
+
+    It adds room for ``2 ** slot_bits`` slots to the part of a model that tasks hold in memory. No score depends on that.
+    """
 
     order: int
     slot_bits: int
 
-    @property
-    def cells(self) -> int:
-        """The size of its table."""
-        return 16 << self.slot_bits
+    def grams(self, windows: np.ndarray) -> np.ndarray:
+        """The windows with all older bytes replaced by the end mark, which no history holds. Their order stays."""
+        return windows | np.uint64((1 << 8 * (_HISTORY - self.order)) - 1)
+
+
+@dataclass(frozen=True)
+class Slots:
+    """Sorted slot ``keys``, and a row of ``evidence`` for each."""
+
+    keys: np.ndarray
+    evidence: np.ndarray
+
+    @staticmethod
+    def of(batches: Sequence[pa.RecordBatch]) -> "Slots":
+        """From rows of ``key`` and ``evidence`` in any order, which may repeat."""
+        keys = np.concatenate([np.empty(0, np.int64), *(batch["key"].to_numpy() for batch in batches)])
+        keys.sort()
+        evidence = np.zeros((len(keys), FORKS), np.int8)
+        for batch in batches:
+            rows = text_bytes(batch["evidence"])[0].view(np.int8).reshape(-1, FORKS)
+            evidence[np.searchsorted(keys, batch["key"].to_numpy())] = rows
+        return Slots(keys, evidence)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are here, and the rows of those."""
+        rows = np.searchsorted(self.keys, keys)
+        found = self.keys.take(rows, mode="clip") == keys if len(self.keys) else np.zeros(keys.shape, bool)
+        return found, rows[found]
 
 
 @dataclass(frozen=True)
@@ -79,27 +111,46 @@ class Texts:
             yield self.windows[positions[at : at + 4 * _CHUNK_BYTES]]
 
 
-def cells_of(windows: np.ndarray, contexts: Sequence[Context]) -> np.ndarray:
-    """The cell of each context, window and nibble, with the contexts' tables laid end to end."""
-    high, low = windows >> 60, (windows >> 56) & 15
-    history, after_high = windows << 8, (high + 1) * GOLDEN * GOLDEN
-    cells = np.empty((len(contexts), *windows.shape, 2), np.uint64)
-    table = 0
-    for own, context in zip(cells, contexts):
-        hashed = (history >> 64 - 8 * context.order) * GOLDEN
-        np.add(hashed >> 64 - context.slot_bits << 4, high + table, out=own[..., 0])
-        np.add((hashed + after_high) >> 64 - context.slot_bits << 4, low + table, out=own[..., 1])
-        table += context.cells
-    return cells.view(np.int64)
+def longest(contexts: Sequence[Context]) -> Context:
+    """The context whose grams hold those of all the others."""
+    return max(contexts, key=lambda context: context.order)
+
+
+def cells_of(grams: np.ndarray) -> np.ndarray:
+    """Each gram's history, spread one to one over the top seven bytes, and below it the byte that followed."""
+    return ((grams << 8) * GOLDEN | grams >> 56).view(np.int64)
+
+
+def slots_of(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of each cell's two slots, and the nibbles that it adds to them. No two histories share a key."""
+    history, high, low = cells & ~255, cells >> 4 & 15, cells & 15
+    return np.column_stack([history, history + high + 1]), np.column_stack([high, low])
 
 
 def evidence_of(counts: np.ndarray) -> np.ndarray:
-    """For each cell of whole slots, the scaled log odds of its nibble's four bits."""
+    """For each slot's 16 counts, the scaled log odds at its forks."""
     levels = []
-    for decided in range(1, 5):
-        branches = counts.reshape(-1, 2, 16 >> decided).sum(axis=2) + _PRIOR_COUNT
-        levels.append(np.repeat(np.log(branches) - np.log(branches[:, ::-1]), 16 >> decided))
-    return np.rint(np.column_stack(levels) * _EVIDENCE_SCALE).clip(-127, 127).astype(np.int8)
+    for _ in range(4):
+        zeros, ones = counts[:, ::2], counts[:, 1::2]
+        levels.insert(0, np.log((zeros + _PRIOR_COUNT) / (ones + _PRIOR_COUNT)))
+        counts = zeros + ones
+    return np.rint(np.hstack(levels) * _EVIDENCE_SCALE).clip(-127, 127).astype(np.int8)
+
+
+def missing_slots(texts: Texts, contexts: Sequence[Context], slots: Slots) -> pa.ListArray:
+    """For each text, the keys that coding it asks for and that ``slots`` lacks. They may repeat."""
+    grams, which = _distinct(longest(contexts).grams(np.concatenate(list(texts.all_windows()))))
+    positions, keys = [], []
+    for context in contexts:
+        cells, back = _sorted_cells(context.grams(grams))
+        own, _ = slots_of(cells)
+        missing = ~slots.find(own)[0]
+        for nibble in range(2):
+            positions.append(np.flatnonzero(missing[back, nibble][which]))
+            keys.append(own[back[which[positions[-1]]], nibble])
+    text = owners(bounds_of(texts.lengths))[np.concatenate(positions)]
+    bounds = bounds_of(np.bincount(text, minlength=len(texts.lengths)))
+    return as_lists(np.concatenate(keys)[np.argsort(text, kind="stable")], bounds)
 
 
 def neutral_state(n_contexts: int) -> np.ndarray:
@@ -109,14 +160,15 @@ def neutral_state(n_contexts: int) -> np.ndarray:
 
 
 def code(
-    texts: Texts, contexts: Sequence[Context], evidence: bytes, state: np.ndarray
+    texts: Texts, contexts: Sequence[Context], evidence: Slots, state: np.ndarray, *more_evidence: Slots
 ) -> tuple[np.ndarray, np.ndarray]:
     """The bits that each text costs, and the state that its own mixer has reached at the end.
 
     Every text starts from ``state``. It is predicted a step at a time and learnt from afterwards, so no prediction
     sees its own outcome. Steps grow with the position, and many texts take the same step side by side.
     """
-    table = np.frombuffer(evidence, np.uint32)
+    grams, which = _distinct(longest(contexts).grams(texts.windows))
+    table = np.column_stack([_odds(context.grams(grams), [evidence, *more_evidence]) for context in contexts])
     order = np.argsort(-texts.lengths)
     starts, lengths = texts.starts[order], texts.lengths[order]
     states, nats = np.tile(state, (len(order), 1)), np.zeros(len(order))
@@ -126,12 +178,12 @@ def code(
         offsets = np.arange(done, done + step)
         for first in range(0, active, _CHUNK_BYTES // step):
             lanes = slice(first, min(first + _CHUNK_BYTES // step, active))
-            windows = texts.windows[starts[lanes, None] + np.minimum(offsets, lengths[lanes, None] - 1)]
+            positions = starts[lanes, None] + np.minimum(offsets, lengths[lanes, None] - 1)
             # Beyond a text's end there is no evidence, which teaches nothing and costs exactly eight bits a byte.
             inside = offsets < lengths[lanes, None]
-            odds = (table.take(cells_of(windows, contexts)).view(np.uint64)[..., 0] * inside)[..., None].view(np.int8)
-            begins_word = (windows >> 48).astype(np.uint8) == 0x20
-            costs, slopes = _predict(odds, begins_word, states[lanes])
+            odds = np.multiply(table.take(which[positions], axis=0).transpose(2, 0, 1), inside, order="C")
+            begins_word = (texts.windows[positions] >> 48).astype(np.uint8) == 0x20
+            costs, slopes = _predict(odds[..., None].view(np.int8), begins_word, states[lanes])
             squares[lanes] += slopes * slopes
             states[lanes] += _RATE * slopes / np.sqrt(squares[lanes])
             nats[lanes] += costs - 8 * float(np.log(np.float32(2))) * (~inside).sum(axis=1)
@@ -140,6 +192,33 @@ def code(
     return nats[back] / np.log(2), states[back]
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, unsorted, and which of them each value is."""
+    encoded = pc.dictionary_encode(pa.array(values), memory_pool=pa.system_memory_pool())
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def _sorted_cells(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells, sorted so that searching for them stays in the cache, and which of them each gram has."""
+    cells, which = _distinct(cells_of(grams))
+    cells, rank = np.unique(cells, return_inverse=True)
+    return cells, rank[which]
+
+
+def _odds(grams: np.ndarray, evidence: Sequence[Slots]) -> np.ndarray:
+    """The odds of each gram's eight bits, a byte each. They are even where there is no slot."""
+    cells, back = _sorted_cells(grams)
+    keys, nibbles = slots_of(cells)
+    odds = np.zeros(keys.shape, np.uint32)
+    for slots in evidence:
+        found, rows = slots.find(keys)
+        own = nibbles[found]
+        forks = _PATHS.take(own, axis=0)
+        forks += FORKS * rows[:, None]
+        odds[found] = (slots.evidence.take(forks) * _SIGNS.take(own, axis=0)).view(np.uint32)[:, 0]
+    return odds.view(np.uint64).take(back)
+
+
 def _predict(odds: np.ndarray, begins_word: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each lane's cost in nats for one step, and its downhill slopes. ``odds`` are by context, lane, byte and bit."""
     n_contexts, n_lanes, step, _ = odds.shape

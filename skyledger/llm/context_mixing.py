@@ -1,9 +1,12 @@
 """A byte-level language model in the manner of the PAQ compressors (Mahoney, 2005), to score texts by bits per byte.
 
-Several predictors, one per hashed context, give odds for every bit. A gated linear mixer combines their log odds, and
+Several predictors, one per context, give odds for every bit. A gated linear mixer combines their log odds, and
 an adaptive probability map refines the result. The predictors' counts are summed over the whole training corpus.
 Mixer and map keep learning online while they read a text, each time from the same learnt start, so a text's score does
 not depend on which other texts share its task. ``bit_mixer`` has the arithmetic.
+
+Every history that occurs in training has slots of its own, so the model grows with the corpus. The commonest slots are
+broadcast, and all others are looked up by a join.
 """
 
 import math
@@ -16,62 +19,83 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.bit_mixer import Context, Texts, cells_of, code, evidence_of, neutral_state
+from skyledger.llm.bit_mixer import Context, Slots, Texts, code, missing_slots, neutral_state
+from skyledger.llm.context_counts import count_slots
 from skyledger.llm.text import id_and_text, in_slices
-from skyledger.storage.scratch import temporary_folder, written
+from skyledger.operators.joins import attach
+from skyledger.storage.scratch import new_folder, written
+
+# They leave room for 4.8 million broadcast slots of 23 bytes, 110 MB at most.
+CONTEXTS = (Context(1, 14), Context(2, 16), Context(4, 19), Context(6, 22))
+
+# The column in which a text carries those of its slots that are not broadcast.
+RARE_SLOTS = "_rare_slots"
 
-# Their tables take 64 bytes a slot, 30 MB in all, and are broadcast.
-CONTEXTS = (Context(1, 14), Context(2, 16), Context(4, 17), Context(6, 18))
+_CODED_AT_ONCE = 2 << 20
 
 # One training text in so many belongs to the fold on which the mixer's start is learnt, in so many passes.
 _TUNING_ONE_IN, _TUNING_PASSES = 32, 3
 
-# Counts are summed in stripes of the table, and in a tree in which each sum takes so many tasks' counts.
-_STRIPE_CELLS = 1 << 16
-_FAN_IN = 32
-_COUNTS = "stripe long, task long, cells binary, counts binary"
-
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The contexts, their broadcast evidence, and the state that each text's mixer starts from."""
+    """The contexts, their broadcast evidence, the state that each text's mixer starts from, and any other slots."""
 
     contexts: tuple[Context, ...]
     evidence: Broadcast
     state: np.ndarray
+    rare: DataFrame | None = None
+
+    def with_rare_slots(self, texts: DataFrame) -> DataFrame:
+        """Add ``RARE_SLOTS`` to rows whose ``text`` is not null. Texts are shuffled only if the model has such slots."""
+        if self.rare is None:
+            return texts.withColumn(RARE_SLOTS, F.lit(None).cast("array<struct<key: long, evidence: binary>>"))
+        contexts, common = self.contexts, self.evidence
+
+        def missing(texts: pa.Array) -> pa.Array:
+            slices = in_slices([pa.record_batch({"text": texts})], _CODED_AT_ONCE)
+            return pa.concat_arrays([missing_slots(Texts.of(own["text"]), contexts, common.value) for own in slices])
+
+        texts = texts.withColumn("_digest", F.unhex(F.sha2("text", 256)))
+        wanted = texts.select("_digest", F.explode_outer(F.arrow_udf(missing, "array<long>")("text")).alias("key"))
+        found = attach(wanted.distinct(), self.rare, ["key"]).groupBy("_digest")
+        found = found.agg(F.collect_list(F.struct("key", "evidence")).alias(RARE_SLOTS))
+        return attach(texts, found, ["_digest"], "left").drop("_digest")
 
     def cost(self, text: Column) -> Column:
-        """For a text that is not null, a struct of its cost in ``bits`` and its ``n_bytes``, the end included."""
+        """For the text of a row ``with_rare_slots``, a struct of its ``bits`` and its ``n_bytes``, the end included."""
+        model = replace(self, rare=None)
 
-        def cost(texts: pa.Array) -> pa.Array:
-            coded = [(bits, prepared.lengths) for prepared, bits, _ in self.coded([pa.record_batch({"text": texts})])]
+        def cost(texts: pa.Array, rare: pa.Array) -> pa.Array:
+            batch = pa.record_batch({"text": texts, RARE_SLOTS: rare})
+            coded = [(bits, prepared.lengths) for prepared, bits, _ in model.coded([batch])]
             return pa.StructArray.from_arrays([np.concatenate(column) for column in zip(*coded)], ["bits", "n_bytes"])
 
-        return F.arrow_udf(cost, "bits double, n_bytes long")(text)
+        return F.arrow_udf(cost, "bits double, n_bytes long")(text, RARE_SLOTS)
 
     def coded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Texts, np.ndarray, np.ndarray]]:
-        """Inside a task: each slice of texts, with their bits and final states."""
-        for batch in in_slices(batches, 4 << 20):
+        """Inside a task: each slice of texts ``with_rare_slots``, with their bits and final states."""
+        for batch in in_slices(batches, _CODED_AT_ONCE):
             prepared = Texts.of(batch["text"])
-            yield prepared, *code(prepared, self.contexts, self.evidence.value, self.state)
+            rare = Slots.of([pa.RecordBatch.from_struct_array(batch[RARE_SLOTS].flatten())])
+            yield prepared, *code(prepared, self.contexts, self.evidence.value, self.state, rare)
 
 
 def train(docs: DataFrame, contexts: Sequence[Context] = CONTEXTS) -> MixingModel:
     """Learn from all rows of ``docs``; a repeated row counts each time. With no rows, every byte costs eight bits.
 
-    ``contexts`` go from short to long, with at least 12 slot bits each. Predictors flatter the texts that they have
-    counted, so the mixer's start is learnt on a fold that they have not counted yet. That fold is added afterwards.
+    ``contexts`` go from short to long. Predictors flatter the texts that they have counted, so the mixer's start is
+    learnt on a fold whose counts are taken out of the evidence meanwhile.
     """
-    contexts, texts = tuple(contexts), id_and_text(docs).select("text")
     in_fold = F.pmod(F.xxhash64("text"), F.lit(_TUNING_ONE_IN)) == 0
-    with temporary_folder(docs.sparkSession) as folder:
-        fold = written(texts.where(in_fold), f"{folder}/fold")
-        counts = written(_counts(texts.where(~in_fold), contexts), f"{folder}/counts")
-        model = MixingModel(contexts, _share_evidence(counts, contexts), neutral_state(len(contexts)))
-        for _ in range(_TUNING_PASSES):
-            model = replace(model, state=_mean_final_state(fold, model))
-        model.evidence.destroy()
-        return replace(model, evidence=_share_evidence(_summed(counts.union(_counts(fold, contexts))), contexts))
+    contexts, texts = tuple(contexts), id_and_text(docs).select("text", in_fold.cast("int").alias("fold"))
+    slots = written(count_slots(texts, contexts, 2), new_folder(docs.sparkSession, "slots"))
+    least = _least_common_count(slots, sum(1 << context.slot_bits for context in contexts))
+    model = _model(slots, "without_1", least, contexts, neutral_state(len(contexts)))
+    for _ in range(_TUNING_PASSES):
+        model = replace(model, state=_mean_final_state(texts.where(in_fold), model))
+    model.evidence.destroy()
+    return _model(slots, "evidence", least, contexts, model.state)
 
 
 def score(docs: DataFrame, model: MixingModel) -> DataFrame:
@@ -79,7 +103,7 @@ def score(docs: DataFrame, model: MixingModel) -> DataFrame:
 
     The case of A-Z and the kind and amount of white space do not count. An empty text costs its end mark.
     """
-    return id_and_text(docs).select("doc_id", *score_columns(model.cost(F.col("text"))))
+    return model.with_rare_slots(id_and_text(docs)).select("doc_id", *score_columns(model.cost(F.col("text"))))
 
 
 def score_columns(cost: Column) -> list[Column]:
@@ -87,63 +111,27 @@ def score_columns(cost: Column) -> list[Column]:
     return [(-math.log10(2) * cost["bits"]).alias("score"), (cost["bits"] / cost["n_bytes"]).alias("bits_per_byte")]
 
 
-def _counts(texts: DataFrame, contexts: Sequence[Context]) -> DataFrame:
-    """The counts of all texts, as one sparse row per stripe."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(sum(context.cells for context in contexts), np.int64)
-        for batch in in_slices(batches):
-            for windows in Texts.of(batch["text"]).all_windows():
-                np.add.at(table, cells_of(windows, contexts).ravel(), 1)
-        for stripe, counts in enumerate(table.reshape(-1, _STRIPE_CELLS)):
-            if counts.any():
-                yield _sparse(stripe, TaskContext.get().partitionId(), counts)
-
-    counts, tasks = texts.mapInArrow(count, _COUNTS), texts.rdd.getNumPartitions()
-    while tasks > _FAN_IN:
-        tasks = math.ceil(tasks / _FAN_IN)
-        counts = _summed(counts, tasks)
-    return _summed(counts)
-
-
-def _summed(counts: DataFrame, tasks: int = 1) -> DataFrame:
-    """The counts as if only so many tasks had made them."""
-
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(_dense(row) for batch in batches for row in batch.to_pylist())
-        yield _sparse(key[0].as_py(), key[1].as_py(), total)
-
-    return counts.withColumn("task", F.col("task") % tasks).groupBy("stripe", "task").applyInArrow(add, _COUNTS)
-
-
-def _sparse(stripe: int, task: int, counts: np.ndarray) -> pa.RecordBatch:
-    cells = np.flatnonzero(counts).astype(np.uint16)
-    row = {"stripe": stripe, "task": task, "cells": cells.tobytes(), "counts": counts[cells].tobytes()}
-    return pa.RecordBatch.from_pylist([row])
-
-
-def _dense(row: dict) -> np.ndarray:
-    counts = np.zeros(_STRIPE_CELLS, np.int64)
-    counts[np.frombuffer(row["cells"], np.uint16)] = np.frombuffer(row["counts"], np.int64)
-    return counts
-
-
-def _share_evidence(counts: DataFrame, contexts: Sequence[Context]) -> Broadcast:
-    """Turn summed counts into the evidence table, whose size the contexts fix."""
+def _least_common_count(slots: DataFrame, room: int) -> int:
+    """The lowest power of two that the counts of at most ``room`` slots reach."""
+    sizes = slots.groupBy(F.floor(F.log2("count"))).agg(F.count("*")).collect()
+    for magnitude, size in sorted(sizes, reverse=True):
+        room -= size
+        if room < 0:
+            return 2 << magnitude
+    return 1
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            evidence = [evidence_of(_dense(row)).tobytes() for row in batch.to_pylist()]
-            yield pa.record_batch({"stripe": batch["stripe"], "evidence": pa.array(evidence, pa.binary())})
 
-    stripes = dict(counts.mapInArrow(weigh, "stripe long, evidence binary").collect())
-    n_stripes, unseen = sum(context.cells for context in contexts) // _STRIPE_CELLS, bytes(4 * _STRIPE_CELLS)
-    table = b"".join(stripes.get(stripe, unseen) for stripe in range(n_stripes))
-    return counts.sparkSession.sparkContext.broadcast(table)
+def _model(slots: DataFrame, column: str, least: int, contexts: tuple[Context, ...], state: np.ndarray) -> MixingModel:
+    """The model with the evidence in ``column``. Slots that were counted ``least`` times or more are broadcast."""
+    is_common, columns = F.col("count") >= least, ["key", F.col(column).alias("evidence")]
+    common = Slots.of(slots.where(is_common).select(columns).toArrow().to_batches())
+    rare = slots.where(~is_common).select(columns) if least > 1 else None
+    return MixingModel(contexts, slots.sparkSession.sparkContext.broadcast(common), state, rare)
 
 
 def _mean_final_state(texts: DataFrame, model: MixingModel) -> np.ndarray:
     """Where online learning takes the mixer, averaged over the texts by their length."""
+    texts, model = model.with_rare_slots(texts.select("text")), replace(model, rare=None)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for prepared, _, states in model.coded(batches):

@@ -22,6 +22,7 @@ from skyledger.llm import (
     token_files,
     unigram,
 )
+from skyledger.llm.text import id_and_text
 from skyledger.llm.tokens import tokenizer_file
 from skyledger.sources.snapshot import read_table
 from skyledger.storage.scratch import new_folder
@@ -114,7 +115,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
     vocabulary, model = unigram.count_tokens(docs.where(~held_out)), context_mixing.train(docs.where(~held_out))
-    return unigram.unigram_scores(docs, vocabulary, model.cost(F.col("text")).alias("cost")).select(
+    texts, cost = model.with_rare_slots(id_and_text(docs)), model.cost(F.col("text")).alias("cost")
+    return unigram.unigram_scores(texts, vocabulary, cost, inputs=[context_mixing.RARE_SLOTS]).select(
         *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
         F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
         "base_score",

@@ -3,7 +3,7 @@
 Tokens are words with A-Z lower-cased, known by 64-bit hashes, and one end token per document.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,12 +51,16 @@ def count_tokens(docs: DataFrame) -> Vocabulary:
 
 
 def unigram_scores(
-    docs: DataFrame, vocabulary: Vocabulary, *more: Column, common_tokens: int = COMMON_TOKENS
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *more: Column,
+    inputs: Sequence[str] = (),
+    common_tokens: int = COMMON_TOKENS,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``n_known`` (those in the vocabulary) and their log10 ``base_score``.
 
-    A token with count c scores log10((c + 0.5) / (N + 0.5 (V + 1))). The ``more`` columns, expressions of ``doc_id``
-    and ``text``, are computed in the same pass and follow.
+    A token with count c scores log10((c + 0.5) / (N + 0.5 (V + 1))). The ``more`` columns, expressions of ``doc_id``,
+    ``text`` and the further ``inputs`` from ``docs``, are computed in the same pass and follow.
     """
     spark = docs.sparkSession
     common = spark.sparkContext.broadcast(_commonest(vocabulary, common_tokens))
@@ -66,7 +70,7 @@ def unigram_scores(
         return pa.concat_arrays([_common_part(batch["text"], *common.value) for batch in slices])
 
     found = F.arrow_udf(look_up, "n_tokens long, n_known long, logs double, others array<long>")("text")
-    rows = id_and_text(docs).select("doc_id", found.alias("_found"), *more)
+    rows = id_and_text(docs, *map(F.col, inputs)).select("doc_id", found.alias("_found"), *more)
     carried = rows.columns[2:]
     rows = written(rows.withColumn("_row", F.monotonically_increasing_id()), new_folder(spark, "scores"))
 

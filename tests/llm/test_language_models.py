@@ -3,14 +3,16 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from skyledger.llm import context_mixing, queries
-from skyledger.llm.bit_mixer import Context, Texts, code, neutral_state
+from skyledger.llm.bit_mixer import Context, Texts, code, evidence_of, neutral_state
+from skyledger.llm.context_counts import count_slots
 from skyledger.llm.unigram import count_tokens, unigram_scores
 from tests.llm.corpus import ODD, documents, in_any_order, lower_words, prose
 
@@ -66,6 +68,38 @@ def test_an_untrained_model_spends_eight_bits_a_byte(spark):
     assert context_mixing.score(nothing, model).count() == 0
 
 
+def test_unseen_contexts_do_not_read_the_odds_of_others(spark):
+    # Random letters, made up for the test, with many more contexts than there is room for in memory.
+    noise = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=50_000))
+    crowded = context_mixing.train(documents(spark, [(1, noise, None)]), [Context(6, 12)])
+    digits = "".join(random.Random(1).choices("0123456789", k=300))
+    texts = documents(spark, [(1, digits[:100], None), (2, digits, None)])
+    short, long = sorted(context_mixing.score(texts, crowded).collect())
+    assert (short.score - long.score) / math.log10(2) == pytest.approx(8 * 200, rel=1e-4)
+
+
+def test_slots_beyond_the_broadcast_give_the_same_scores(spark, model):
+    joined = context_mixing.train(documents(spark, TRAINING), [Context(context.order, 6) for context in CONTEXTS])
+    assert model.rare is None and 0 < len(joined.evidence.value.keys) <= 3 * 64 < joined.rare.count()
+    expected, found = (context_mixing.score(documents(spark, ODD), own).collect() for own in (model, joined))
+    assert sorted(row.score for row in found) == pytest.approx(sorted(row.score for row in expected), rel=1e-5)
+
+
+def test_slots_equal_a_plain_count(spark):
+    rows = [(text or "", number % 2) for number, (_, text, _) in enumerate(ODD)]
+    counted = defaultdict(lambda: np.zeros((2, 16), np.int64))
+    for text, fold in rows:
+        data = b"\xfe" * 7 + "".join(f"{word} " for word in lower_words(text)).encode() + b"\xff"
+        for at, order in product(range(7, len(data)), (1, 7)):
+            high, low = divmod(data[at], 16)
+            counted[data[at - order : at], None][fold, high] += 1
+            counted[data[at - order : at], high][fold, low] += 1
+    folds = np.array(list(counted.values()))
+    evidence = [map(bytes, evidence_of(counts)) for counts in (folds.sum(axis=1), folds[:, 1], folds[:, 0])]
+    slots = count_slots(spark.createDataFrame(rows, "text string, fold int"), [Context(1, 0), Context(7, 0)], 2)
+    assert Counter(row[1:] for row in slots.collect()) == Counter(zip(folds.sum(axis=(1, 2)).tolist(), *evidence))
+
+
 @pytest.mark.parametrize("training, common_tokens", [(TRAINING + ODD[:6], 10**6), (TRAINING + ODD[:6], 310), ([], 10)])
 def test_unigram_scores_equal_a_plain_count(spark, training, common_tokens):
     counts = Counter(token for _, text, _ in training for token in [*lower_words(text), None])
