@@ -2,8 +2,9 @@
 
 A reply repeats the text that it answers behind ``>`` marks, and often that text's own quotes behind more of them.
 Each message is parsed into its own text and its quoted passages by level. Passages are sentences, normalised and
-hashed, so re-wrapping, trimming and changes of case do not hide them. Joining quoted hashes to the messages that first
-wrote them gives each reply its parent. The result is chat turns in reply order, without the quotes.
+hashed, so re-wrapping, trimming and changes of case do not hide them. Looking quoted hashes up among the earlier
+messages that wrote them, together with the quotes nested beneath, gives each reply its parent.
+The result is chat turns in reply order, without the quotes.
 """
 
 import re
@@ -12,11 +13,11 @@ from itertools import groupby
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.text import text_or_empty
-from skyledger.operators.groups import with_position
+from skyledger.operators.groups import BLOCK, in_blocks, with_position
 from skyledger.operators.joins import attach
 from skyledger.storage.scratch import new_folder, pinned, written
 
@@ -48,8 +49,10 @@ def build_conversations(messages: DataFrame, template: str = TURN_TEMPLATE) -> D
     ``copies``            how many equal rows it stands for
     ====================  ==========================================================================================
 
-    Its ``forum``, ``message_id`` and ``role`` come first. The parent is the earlier message that first wrote most of
-    the outermost quotes that can be traced, the later one in a tie; a passage counts less the more messages wrote it.
+    Its ``forum``, ``message_id`` and ``role`` come first. The parent is the nearest earlier message whose whole text
+    is the outermost quote, and whose own quote is the one nested beneath, if there is any. Failing that, it is the one
+    that wrote most of the outermost quote that can be traced; a passage counts less the more messages wrote it. Ties
+    are settled by the nested quote, and then by nearness.
     A null forum is one forum, null ids are the earliest, a null text is empty and a null role is written ``unknown``.
     Different messages with one id are ordered by a hash.
     """
@@ -109,18 +112,91 @@ def _parse_all(texts: pa.Array) -> pa.Array:
 
 
 def _parents(nodes: DataFrame) -> DataFrame:
-    """Each reply's ``node`` and its ``parent``. A quote meets one original, however many messages hold its words."""
-    posted = F.struct("message_id", "node")
-    passages = nodes.select("forum", posted.alias("posted"), F.inline("passages"))
-    originals = passages.where(F.col("level") == 0).groupBy("forum", "digest")
-    originals = originals.agg(F.min("posted").alias("original"), F.count("*").alias("writers"))
-    traced = attach(passages.where(F.col("level") > 0), originals, ["forum", "digest"])
-    votes = (
-        traced.where(F.col("original") < F.col("posted"))
-        .groupBy("posted.node", "level", "original")
-        .agg(F.sum(F.floor(F.col("chars") / F.col("writers") * 1000)).alias("weight"))
+    """Each reply's ``node`` and its ``parent``. Only replies that no message fits as a whole are taken apart."""
+    level = F.col("level")
+
+    def at(wanted: Column) -> Column:
+        return F.filter("passages", lambda passage: passage["level"] == wanted)
+
+    levels = F.array_distinct("passages.level")
+    stretches = nodes.select("*", F.explode(levels).alias("level")).select(
+        "forum",
+        F.struct("message_id", "node").alias("posted"),
+        *("node", "level"),
+        (level == F.array_min(F.array_remove(levels, 0))).alias("outermost"),
+        at(level).alias("passages"),
+        at(level + 1)["digest"].alias("nested"),
     )
-    return votes.groupBy("node").agg(F.max(F.struct(-F.col("level"), "weight", "original"))["original"].alias("parent"))
+    writers, whole, both = stretches.where(level == 0), _cue("passages.digest"), _cue("passages.digest", "nested")
+    quotes = stretches.where("outermost").withColumn("cues", F.array(both))
+    exact = pinned(_nearest_writers(quotes, writers.withColumn("cues", F.array(whole, both))).drop("level"))
+    others = pinned(stretches.where(level > 0).join(exact, "node", "left_anti"))
+    found = exact if others.isEmpty() else exact.unionByName(_best_writers(others, writers))
+    return found.withColumnRenamed("original", "parent")
+
+
+def _cue(said: Column | str, *nested: Column | str) -> Column:
+    """A hash of one passage or an array of them, with what is nested beneath. An empty array adds nothing."""
+    return F.xxhash64("forum", F.col("forum").isNull(), said, F.lit(">"), *nested)
+
+
+def _nearest_writers(quotes: DataFrame, writers: DataFrame) -> DataFrame:
+    """For each of a quote's ``cues``, its ``node`` and ``level`` and the latest earlier ``original`` with that cue.
+
+    Quotes and writers are sorted together and cut into blocks, each of which learns the last writer of those before it.
+    So a cue that many messages share neither fills one task nor gives a row per pair.
+    """
+    columns = [F.explode(F.array_distinct("cues")).alias("cue"), "posted", "level"]
+    blocks = in_blocks(quotes.select(columns).union(writers.select(columns)), ["cue"], ["posted"])
+    writer, earlier = F.when(F.col("level") == 0, F.col("posted")), (Window.unboundedPreceding, -1)
+    before = Window.partitionBy("cue").orderBy(BLOCK).rowsBetween(*earlier)
+    carried = blocks.groupBy("cue", BLOCK).agg(F.max(writer).alias("last"))
+    carried = carried.withColumn("last", F.max("last").over(before))
+    # A message's quotes come before its own text, so that it cannot answer itself.
+    within = Window.partitionBy("cue", BLOCK).orderBy("posted", F.desc("level")).rowsBetween(*earlier)
+    asking = blocks.withColumn("near", F.max(writer).over(within)).where(F.col("level") > 0)
+    found = attach(asking, carried, ["cue", BLOCK]).withColumn("original", F.coalesce("near", "last"))
+    return found.where(F.col("original").isNotNull()).select("posted.node", "level", "original")
+
+
+def _best_writers(quotes: DataFrame, writers: DataFrame) -> DataFrame:
+    """The ``original`` of each ``node`` whose quotes are trimmed, pieced together or partly lost."""
+    keys, weight = ["node", "level"], F.col("weight")
+    wrote = writers.select("forum", F.col("posted").alias("original"), F.explode("passages.digest").alias("digest"))
+    spread = wrote.groupBy("forum", "digest").agg(F.count("*").alias("writers"))
+    traced = attach(quotes.select("forum", "posted", "node", F.inline("passages")), spread, ["forum", "digest"])
+    traced = pinned(traced.withColumn("weight", F.ceil(F.col("chars") / F.col("writers") * 1000)))
+    weighed = traced.groupBy(*keys).agg(F.collect_list(F.struct("digest", "weight")).alias("weights"))
+    weighed = weighed.join(quotes.select(*keys, "nested"), keys)
+    texts = writers.select("posted", "passages.digest", "nested").toDF("original", "said", "quoted")
+
+    def scored(candidates: DataFrame) -> DataFrame:
+        shared = F.filter("weights", lambda passage: F.array_contains("said", passage["digest"]))
+        return attach(candidates.distinct().join(weighed, keys), texts, ["original"]).select(
+            *(*keys, "original"),
+            F.aggregate(shared["weight"], F.lit(0).cast("long"), lambda total, own: total + own).alias("weight"),
+            F.size(F.array_intersect("nested", "quoted")).alias("fit"),
+        )
+
+    cues = F.concat(
+        F.transform("passages.digest", lambda digest: _cue(digest)),
+        F.transform("passages.digest", lambda digest: _cue(digest, "nested")),
+        F.transform("nested", lambda digest: _cue("passages.digest", digest)),
+        F.transform("nested", lambda digest: _cue(F.lit(0), digest)),
+    )
+    nearest = _nearest_writers(quotes.withColumn("cues", cues), writers.withColumn("cues", cues))
+    nearest = pinned(scored(nearest).where(weight > 0))
+
+    # Where none of those wrote the whole quote, an older message may have written more. It must then hold one of the
+    # rarer passages, so the commonest, which together weigh less than the best so far, need not meet their writers.
+    quote = Window.partitionBy(*keys)
+    sums = {"total": F.sum(weight).over(quote), "sum": F.sum(weight).over(quote.orderBy(F.desc("writers"), "digest"))}
+    rarer = traced.join(nearest.groupBy(*keys).agg(F.max(weight).alias("best")), keys).withColumns(sums)
+    rarer = rarer.where((F.col("best") < F.col("total")) & (F.col("sum") >= F.col("best")))
+    older = attach(rarer, wrote, ["forum", "digest"]).where(F.col("original") < F.col("posted"))
+    votes = nearest.unionByName(scored(older.select(*keys, "original")))
+    best = F.max(F.struct(-F.col("level"), "weight", "fit", "original"))
+    return votes.groupBy("node").agg(best["original"].alias("original"))
 
 
 def _with_roots(replies: DataFrame) -> DataFrame:

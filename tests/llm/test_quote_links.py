@@ -1,6 +1,7 @@
 """Linking messages by their quotes. All messages are made up for the test."""
 
 import textwrap
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
@@ -60,6 +61,31 @@ def test_a_long_chain_and_a_much_quoted_message(spark, many_tasks):
     assert [row.position for row in rows] == list(range(220)) and rows[-1].depth == 19
 
 
+def test_a_repeated_text_is_told_apart_by_its_nested_quote(spark, many_tasks):
+    said = [QUESTION, ANSWER, "Continue.", "Let it dry.", "Continue.", "That is all."]
+    replies = [said[0], *(f"{quoted(before)}\n{own}" for before, own in pairwise(said))]
+    texts = [said[0], *(f"{quoted(before)}\n{own}" for before, own in zip(replies, said[1:]))]
+    texts += [f"{quoted(replies[2])}\nA late answer.", *["> Continue.\nContinue."] * 40, *["> Continue.\nNo."] * 40]
+    rows = conversations(spark, [("a", number, "user", text) for number, text in enumerate(texts)])
+    parents = [row.parent_id for row in sorted(rows, key=lambda row: row.message_id)]
+    assert parents == [None, 0, 1, 2, 3, 4, 2, 4, *range(7, 46), *[46] * 40]
+
+
+def test_every_writer_of_a_trimmed_quote_is_a_candidate(spark):
+    texts = [
+        "Thanks. Red.",
+        QUESTION,
+        f"{quoted(QUESTION)}\nThanks. Red. Green. Blue.",
+        "Thanks. Red.",
+        "Green.",
+        "> > How do I descale a kettle?\n> Thanks.\nBoth quotes are trimmed.",
+        "> Red. Green.\nLater messages hold only a part each.",
+        "> Thanks.\nOnly nearness tells.",
+    ]
+    rows = conversations(spark, [("a", number, "user", text) for number, text in enumerate(texts)])
+    assert {row.message_id: row.parent_id for row in rows if row.depth} == {2: 1, 5: 2, 6: 2, 7: 3}
+
+
 def test_odd_rows_open_conversations_of_their_own(spark):
     rows = conversations(spark, [(source, doc_id, None, text) for doc_id, text, source in ODD])
     assert sum(row.copies for row in rows) == len(ODD)
