@@ -33,8 +33,8 @@ RARE_SLOTS = "_rare_slots"
 
 _CODED_AT_ONCE = 2 << 20
 
-# One training text in so many belongs to the fold on which the mixer's start is learnt, in so many passes.
-_TUNING_ONE_IN, _TUNING_PASSES = 32, 3
+# The mixer's start is learnt in so many passes, each over its own fold of the training texts.
+_TUNING_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -85,17 +85,18 @@ def train(docs: DataFrame, contexts: Sequence[Context] = CONTEXTS) -> MixingMode
     """Learn from all rows of ``docs``; a repeated row counts each time. With no rows, every byte costs eight bits.
 
     ``contexts`` go from short to long. Predictors flatter the texts that they have counted, so the mixer's start is
-    learnt on a fold whose counts are taken out of the evidence meanwhile.
+    learnt on each fold in turn, with that fold's counts taken out of the evidence. Every text is in one fold.
     """
-    in_fold = F.pmod(F.xxhash64("text"), F.lit(_TUNING_ONE_IN)) == 0
-    contexts, texts = tuple(contexts), id_and_text(docs).select("text", in_fold.cast("int").alias("fold"))
-    slots = written(count_slots(texts, contexts, 2), new_folder(docs.sparkSession, "slots"))
+    folds = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_TUNING_PASSES))
+    contexts, texts = tuple(contexts), id_and_text(docs).select("text", folds.alias("fold"))
+    slots = written(count_slots(texts, contexts, _TUNING_PASSES), new_folder(docs.sparkSession, "slots"))
     least = _least_common_count(slots, sum(1 << context.slot_bits for context in contexts))
-    model = _model(slots, "without_1", least, contexts, neutral_state(len(contexts)))
-    for _ in range(_TUNING_PASSES):
-        model = replace(model, state=_mean_final_state(texts.where(in_fold), model))
-    model.evidence.destroy()
-    return _model(slots, "evidence", least, contexts, model.state)
+    state = neutral_state(len(contexts))
+    for fold in range(_TUNING_PASSES):
+        model = _model(slots, f"without_{fold}", least, contexts, state)
+        state = _mean_final_state(texts.where(F.col("fold") == fold), model)
+        model.evidence.destroy()
+    return _model(slots, "evidence", least, contexts, state)
 
 
 def score(docs: DataFrame, model: MixingModel) -> DataFrame:

@@ -85,6 +85,13 @@ def test_slots_beyond_the_broadcast_give_the_same_scores(spark, model):
     assert sorted(row.score for row in found) == pytest.approx(sorted(row.score for row in expected), rel=1e-5)
 
 
+def test_any_text_teaches_the_mixer(spark):
+    rows = TRAINING[:6]
+    states = [context_mixing.train(documents(spark, own), CONTEXTS).state for own in (rows, rows[1:])]
+    assert not np.allclose(states[0], states[1], atol=1e-4)
+    assert not np.allclose(states[0], neutral_state(len(CONTEXTS)), atol=1e-4)
+
+
 def test_slots_equal_a_plain_count(spark):
     rows = [(text or "", number % 2) for number, (_, text, _) in enumerate(ODD)]
     counted = defaultdict(lambda: np.zeros((2, 16), np.int64))
