@@ -4,6 +4,7 @@ Ordinary groups take one shuffle and a window. Oversized groups are cut into ord
 processed side by side and then stitched together, with the same result.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -15,9 +16,12 @@ from skyledger.functions.values import named
 from skyledger.operators.joins import attach, divide
 from skyledger.storage.scratch import pinned
 
-# The most rows of one group that a task is given; about one shuffle partition of narrow rows.
+# The most rows of one group that a task is given.
 TASK_ROWS = 1_000_000
 
+# The rows that a task is dealt on average. Its sorts and hash tables together take some hundred bytes for each.
+PARTITION_ROWS = 250_000
+
 BLOCK = "_block"
 
 
@@ -47,22 +51,38 @@ class Groups:
         return self.small if self.large is None else self.small.unionByName(self.large)
 
 
+def partitioned(rows: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle at most ``n_rows`` rows by key, over so many tasks that the memory of one does not grow with the table.
+
+    Spark merges partitions by their compressed size, at which millions of narrow rows look small. So it chooses their
+    number only if all rows fit one task.
+    """
+    if n_rows <= PARTITION_ROWS:
+        return rows.repartition(*by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(n_rows / PARTITION_ROWS)), *by)
+
+
 def split_groups(rows: DataFrame, by: Sequence[str], task_rows: int = TASK_ROWS) -> Groups:
     """Count the groups, in a pass over the key columns, and set the oversized ones apart.
 
     A group is oversized above ``task_rows``, or from a twentieth of that if it is more than one core's share
-    of all rows. The small groups come back partitioned by key, so the steps that follow share one shuffle.
+    of all rows. The small groups come back ``partitioned`` by key, so the steps that follow share one shuffle.
     """
     seen, size = Observation(), F.col("_rows")
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows")).observe(seen, F.sum(size).alias("total"))
+    varies = [(F.min(F.xxhash64(key)) < F.max(F.xxhash64(key))).alias(f"{key}_varies") for key in by]
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows")).observe(seen, F.sum(size).alias("total"), *varies)
     sizeable = pinned(sizes.where(size > task_rows // 20))
-    fair_share = (seen.get["total"] or 0) // rows.sparkSession.sparkContext.defaultParallelism
+    total = seen.get["total"] or 0
+    fair_share = total // rows.sparkSession.sparkContext.defaultParallelism
     oversized = sizeable.where(size > min(task_rows, fair_share)).drop("_rows")
     count = oversized.count()
+    # Spark drops a constant key, such as the time of a single fetch, from later steps, and would then shuffle again.
+    keys = [key for key in by if seen.get[f"{key}_varies"]] or by
     if not count:
-        return Groups(tuple(by), rows.repartition(*by), None)
+        return Groups(tuple(by), partitioned(rows, keys, total), None)
     large, small = divide(rows, oversized, count)
-    return Groups(tuple(by), small.repartition(*by), large)
+    return Groups(tuple(by), partitioned(small, keys, total), large)
 
 
 def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

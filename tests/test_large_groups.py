@@ -1,11 +1,20 @@
 """Groups that are too large for one task take another route, and must get the same results."""
 
+from functools import partial
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators.groups import BLOCK, in_blocks, split_groups, with_position
+from skyledger.operators.groups import (
+    BLOCK,
+    PARTITION_ROWS,
+    TASK_ROWS,
+    in_blocks,
+    partitioned,
+    split_groups,
+    with_position,
+)
 from skyledger.operators.series import exponential_smoothing, moving_average
 from skyledger.plans.sql import IMPUTE_MOVING_AVERAGE, TRANSFORM_BY_CITY_ID
 from skyledger.plans.transform import Cleaning, enriched_readings, fill_temperatures
@@ -39,6 +48,31 @@ def test_all_or_some_groups_being_large_changes_nothing(spark, hostile, job, sta
     assert_same_rows(result.select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize(
+    "job, n_results",
+    [
+        pytest.param(partial(transform_by_city_id, task_rows=TASK_ROWS), 780_000, id="transform"),
+    ],
+)
+def test_tasks_stay_small_however_few_partitions_the_session_asks_for(spark, settings, job, n_results):
+    settings({"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    raw = spark.range(800_000).selectExpr(
+        "id AS record_id",
+        "timestamp_seconds(0) AS fetched_at",
+        "id DIV 40 AS city_id",
+        "id % 40 * 10800 AS dt",
+        "struct(double(if(id % 40 = 7, 900, 280 + id % 5)) AS temp) AS main",
+    )
+    by_task = column(job(raw).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(by_task) == n_results
+    assert max(by_task) < n_results / 3
+
+
+def test_the_number_of_tasks_follows_the_number_of_rows(spark):
+    rows, tasks = spark.range(10), spark.sparkContext.defaultParallelism + 30
+    assert partitioned(rows, ["id"], tasks * PARTITION_ROWS).rdd.getNumPartitions() == tasks
+
+
 def test_a_hot_group_is_set_apart_and_cut_into_even_blocks(spark):
     rows = spark.range(9000).select("id", F.when(F.col("id") >= 3000, F.col("id")).alias("city"))
     groups = split_groups(rows, ["city"], task_rows=100)
