@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import instant
 from skyledger.operators.filters import present
+from skyledger.operators.groups import partitioned
 from skyledger.operators.series import number_runs
 from skyledger.schemas import FORECAST_KEY
 from skyledger.sources.records import to_readings
@@ -24,7 +25,7 @@ def revision_history(records: DataFrame) -> DataFrame:
     tracked = ("temp_kelvin", "humidity", "pop")
     forecast = Window.partitionBy(*FORECAST_KEY)
     fetches, values = forecast.orderBy("fetched_at"), F.struct(*tracked)
-    issued = issued_forecasts(to_readings(records), *tracked)
+    issued = partitioned(issued_forecasts(to_readings(records), *tracked), FORECAST_KEY, records.count())
     versions = (
         number_runs(issued, fetches, values == F.lag(values).over(fetches))
         .groupBy(*FORECAST_KEY, F.col("run").cast("int").alias("version_no"), *tracked)
