@@ -55,6 +55,7 @@ def test_all_or_some_groups_being_large_changes_nothing(spark, hostile, job, sta
         pytest.param(partial(transform_by_city_id, task_rows=TASK_ROWS), 780_000, id="transform"),
         pytest.param(fill_temperatures, 800_000, id="fill"),
         pytest.param(revision_history, 800_000, id="revisions"),
+        pytest.param(robust_outliers, 20_000, id="median"),
     ],
 )
 def test_tasks_stay_small_however_few_partitions_the_session_asks_for(spark, settings, job, n_results):
