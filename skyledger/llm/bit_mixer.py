@@ -8,12 +8,16 @@ follows is odd in them, so the probabilities of a bit's two values add up to one
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
+from operator import iadd
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from skyledger.llm.text import GOLDEN, as_lists, bounds_of, is_word_byte, owners, places, sums_between, text_bytes
+from skyledger.llm.text import GOLDEN, as_lists, bounds_of, is_word_byte, owners, places, text_bytes
 
 # Valid UTF-8 never holds these bytes. The first fills the history before a text, and the second ends it.
 _BEFORE, _END = 0xFE, 0xFF
@@ -24,18 +28,25 @@ _PRIOR_COUNT = 0.3
 
 # A slot keeps the odds of a 0 at each fork of a binary tree. A nibble passes four forks, and a 1 negates the odds.
 FORKS = 15
-_PATHS = np.array([[(16 + nibble >> 4 - bit) - 1 for bit in range(4)] for nibble in range(16)])
-_SIGNS = np.array([[1 - 2 * (nibble >> 3 - bit & 1) for bit in range(4)] for nibble in range(16)], np.int8)
+_NIBBLES = np.array(np.divmod(np.arange(256), 16))
+_PATHS = np.stack([(16 + _NIBBLES >> 4 - bit) - 1 for bit in range(4)], axis=1)
+_SIGNS = np.array([[1 - 2 * (byte >> 7 - bit & 1) for bit in range(8)] for byte in range(256)], np.int8)
 
 # Weights are gated by the bit's place, by whether a word begins, and by whether the longest context has evidence.
 GATES = 4
 # The adaptive map corrects the mixed log odds by their size, in steps of a half.
 MAP_STEPS = 24
+# Twice the log odds, rounded down plus rounded up, is their level. It tells both their step and their sign.
+_TOP_LEVEL = 2 * (MAP_STEPS - 1)
+_LEVELS = np.arange(-_TOP_LEVEL, _TOP_LEVEL + 1)
+_SIDES = (np.sign(_LEVELS) * (abs(_LEVELS) // 2 == np.arange(MAP_STEPS)[:, None])).astype(np.float32)
 
 # AdaGrad: no weight moves by more than the rate in one step, and by less once its squared slopes exceed the inertia.
 _RATE, _INERTIA = 0.1, 100.0
 _SHORTEST_STEP, _LONGEST_STEP = 32, 2048
-_CHUNK_BYTES = 4096
+
+# So many bytes are mixed at once, and so many grams looked up, for their arrays to stay in the processor's cache.
+_CHUNK_BYTES, _CHUNK_GRAMS = 4096, 1 << 14
 
 
 @dataclass(frozen=True)
@@ -55,7 +66,7 @@ class Context:
 
 @dataclass(frozen=True)
 class Slots:
-    """Sorted slot ``keys``, and a row of ``evidence`` for each."""
+    """Sorted distinct slot ``keys``, and a row of ``evidence`` for each."""
 
     keys: np.ndarray
     evidence: np.ndarray
@@ -65,17 +76,37 @@ class Slots:
         """From rows of ``key`` and ``evidence`` in any order, which may repeat."""
         keys = np.concatenate([np.empty(0, np.int64), *(batch["key"].to_numpy() for batch in batches)])
         keys.sort()
+        keys = keys[starts_run(keys)]
         evidence = np.zeros((len(keys), FORKS), np.int8)
         for batch in batches:
             rows = text_bytes(batch["evidence"])[0].view(np.int8).reshape(-1, FORKS)
             evidence[np.searchsorted(keys, batch["key"].to_numpy())] = rows
         return Slots(keys, evidence)
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the keys are here, and the rows of those."""
-        rows = np.searchsorted(self.keys, keys)
-        found = self.keys.take(rows, mode="clip") == keys if len(self.keys) else np.zeros(keys.shape, bool)
-        return found, rows[found]
+    def find(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By nibble and cell: whether the slot is here, and if so its row. Cells in order are found fastest."""
+        keys = slots_of(cells)[0]
+        if not len(self.keys):
+            return np.zeros(keys.shape, bool), np.zeros_like(keys)
+        is_new = starts_run(keys[0])
+        rows = np.empty_like(keys)
+        rows[:] = np.searchsorted(self.keys, keys[0].compress(is_new)).take(np.cumsum(is_new) - 1)
+        # A history has at most 17 slots, which lie together.
+        for stride in (8, 4, 2, 1, 1):
+            rows[1] += (self.keys.take(rows[1] + stride, mode="clip") <= keys[1]) * stride
+        np.minimum(rows, len(self.keys) - 1, out=rows)
+        return self.keys.take(rows) == keys, rows
+
+    def odds(self, cells: np.ndarray) -> np.ndarray:
+        """The odds of each cell's eight bits, a byte each. They are even, that is 0, where there is no slot."""
+        if not len(self.keys):
+            return np.zeros(len(cells), np.uint64)
+        found, rows = self.find(cells)
+        byte = cells & 255
+        forks = _PATHS.take(byte, axis=2)
+        forks += FORKS * rows[:, None]
+        odds = self.evidence.take(forks) * found[:, None]
+        return (odds.reshape(8, -1).T.copy() * _SIGNS.take(byte, axis=0)).view(np.uint64)[:, 0]
 
 
 @dataclass(frozen=True)
@@ -92,23 +123,31 @@ class Texts:
     @staticmethod
     def of(texts: pa.Array) -> "Texts":
         """Prepare an Arrow column without nulls."""
-        data, bounds = text_bytes(pc.ascii_lower(texts))
-        data, bounds = np.insert(data, bounds[1:], 0x20), bounds + np.arange(len(bounds))
-        inside = is_word_byte(data)
+        before, after, nothing = pa.array([bytes([_BEFORE] * _HISTORY), bytes([0x20, _END]), b""], pa.large_binary())
+        lowered = pc.ascii_lower(texts).cast(pa.large_binary())
+        data, bounds = text_bytes(pc.binary_join_element_wise(before, lowered, after, nothing))
+        inside, firsts = is_word_byte(data), bounds[:-1] + _HISTORY
         stays = inside | np.roll(inside, 1)
-        lengths = sums_between(stays.astype(np.int32), bounds).astype(np.int64)
-        ends = np.cumsum(lengths)
-        marks = np.tile(np.array([_END] + [_BEFORE] * _HISTORY, np.uint8), len(lengths))
-        data = np.insert(np.where(inside, data, np.uint8(0x20))[stays], np.repeat(ends, _HISTORY + 1), marks)
-        data = np.concatenate([marks[1 : _HISTORY + 1], data])
+        stays[firsts] = inside[firsts]
+        bounds = bounds - np.searchsorted(np.flatnonzero(~stays), bounds)
+        data = np.maximum(data, ~inside * np.uint8(0x20))[stays]
         windows = np.ndarray(len(data) - _HISTORY, "<u8", data, strides=(1,))
-        return Texts(windows, bounds_of(lengths + _HISTORY + 1)[:-1], lengths + 1)
+        return Texts(windows, bounds[:-1], np.diff(bounds) - _HISTORY)
+
+    def tally(self, context: Context) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted distinct grams of all bytes, and how often each occurs."""
+        grams = context.grams(self.windows)
+        grams.sort()
+        firsts = np.flatnonzero(starts_run(grams))
+        grams, counts = grams.take(firsts), np.diff(firsts, append=len(grams))
+        in_text = grams >> 56 != _BEFORE
+        return grams[in_text], counts[in_text]
 
     def all_windows(self) -> Iterator[np.ndarray]:
         """The window of every byte, in chunks that fit the processor's cache."""
         positions = np.repeat(self.starts, self.lengths) + places(self.lengths)
-        for at in range(0, len(positions), 4 * _CHUNK_BYTES):
-            yield self.windows[positions[at : at + 4 * _CHUNK_BYTES]]
+        for at in range(0, len(positions), _CHUNK_GRAMS):
+            yield self.windows[positions[at : at + _CHUNK_GRAMS]]
 
 
 def longest(contexts: Sequence[Context]) -> Context:
@@ -122,9 +161,16 @@ def cells_of(grams: np.ndarray) -> np.ndarray:
 
 
 def slots_of(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of each cell's two slots, and the nibbles that it adds to them. No two histories share a key."""
+    """By nibble and cell: the key of the slot, and the nibble that it counts. No two histories share a key."""
     history, high, low = cells & ~255, cells >> 4 & 15, cells & 15
-    return np.column_stack([history, history + high + 1]), np.column_stack([high, low])
+    return np.stack([history, history + high + 1]), np.stack([high, low])
+
+
+def starts_run(values: np.ndarray) -> np.ndarray:
+    """Which values differ from the one before. The first does."""
+    differs = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=differs[1:])
+    return differs
 
 
 def evidence_of(counts: np.ndarray) -> np.ndarray:
@@ -139,15 +185,14 @@ def evidence_of(counts: np.ndarray) -> np.ndarray:
 
 def missing_slots(texts: Texts, contexts: Sequence[Context], slots: Slots) -> pa.ListArray:
     """For each text, the keys that coding it asks for and that ``slots`` lacks. They may repeat."""
-    grams, which = _distinct(longest(contexts).grams(np.concatenate(list(texts.all_windows()))))
+    grams, which = _distinct(np.concatenate(list(texts.all_windows())), longest(contexts))
     positions, keys = [], []
     for context in contexts:
-        cells, back = _sorted_cells(context.grams(grams))
-        own, _ = slots_of(cells)
-        missing = ~slots.find(own)[0]
-        for nibble in range(2):
-            positions.append(np.flatnonzero(missing[back, nibble][which]))
-            keys.append(own[back[which[positions[-1]]], nibble])
+        shorter, back = _distinct(grams, context)
+        cells = cells_of(shorter)
+        for own, found in zip(slots_of(cells)[0], slots.find(cells)[0]):
+            positions.append(np.flatnonzero(~found[back][which]))
+            keys.append(own[back[which[positions[-1]]]])
     text = owners(bounds_of(texts.lengths))[np.concatenate(positions)]
     bounds = bounds_of(np.bincount(text, minlength=len(texts.lengths)))
     return as_lists(np.concatenate(keys)[np.argsort(text, kind="stable")], bounds)
@@ -167,78 +212,111 @@ def code(
     Every text starts from ``state``. It is predicted a step at a time and learnt from afterwards, so no prediction
     sees its own outcome. Steps grow with the position, and many texts take the same step side by side.
     """
-    grams, which = _distinct(longest(contexts).grams(texts.windows))
-    table = np.column_stack([_odds(context.grams(grams), [evidence, *more_evidence]) for context in contexts])
+    table, gates, which = _odds(texts.windows, contexts, [evidence, *more_evidence])
+    which = np.pad(which, (0, _LONGEST_STEP))
     order = np.argsort(-texts.lengths)
     starts, lengths = texts.starts[order], texts.lengths[order]
     states, nats = np.tile(state, (len(order), 1)), np.zeros(len(order))
     squares, done = np.full_like(states, _INERTIA), 0
     while active := np.count_nonzero(lengths > done):
         step = min(max(done // 6, _SHORTEST_STEP), _LONGEST_STEP)
-        offsets = np.arange(done, done + step)
-        for first in range(0, active, _CHUNK_BYTES // step):
-            lanes = slice(first, min(first + _CHUNK_BYTES // step, active))
-            positions = starts[lanes, None] + np.minimum(offsets, lengths[lanes, None] - 1)
-            # Beyond a text's end there is no evidence, which teaches nothing and costs exactly eight bits a byte.
-            inside = offsets < lengths[lanes, None]
-            odds = np.multiply(table.take(which[positions], axis=0).transpose(2, 0, 1), inside, order="C")
-            begins_word = (texts.windows[positions] >> 48).astype(np.uint8) == 0x20
-            costs, slopes = _predict(odds[..., None].view(np.int8), begins_word, states[lanes])
-            squares[lanes] += slopes * slopes
-            states[lanes] += _RATE * slopes / np.sqrt(squares[lanes])
-            nats[lanes] += costs - 8 * float(np.log(np.float32(2))) * (~inside).sum(axis=1)
+        rows, left = sliding_window_view(which, step)[starts[:active] + done].astype(np.intp), lengths[:active] - done
+        # Beyond a text's end there is no evidence, which teaches nothing and costs exactly eight bits a byte.
+        ending = np.count_nonzero(left >= step)
+        rows[ending:][np.arange(step) >= left[ending:, None]] = len(table) - 1
+        costs, slopes = _predict(table, rows, gates.take(rows), states[:active])
+        squares[:active] += slopes * slopes
+        states[:active] += _RATE * slopes / np.sqrt(squares[:active])
+        nats[:active] += costs - 8 * float(np.log(np.float32(2))) * np.maximum(step - left, 0)
         done += step
     back = np.argsort(order)
     return nats[back] / np.log(2), states[back]
 
 
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values, unsorted, and which of them each value is."""
-    encoded = pc.dictionary_encode(pa.array(values), memory_pool=pa.system_memory_pool())
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+def _chunks(length: int, size: int = _CHUNK_GRAMS) -> Iterator[slice]:
+    return (slice(at, min(at + size, length)) for at in range(0, length, size))
 
 
-def _sorted_cells(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cells, sorted so that searching for them stays in the cache, and which of them each gram has."""
-    cells, which = _distinct(cells_of(grams))
-    cells, rank = np.unique(cells, return_inverse=True)
-    return cells, rank[which]
+def _distinct(windows: np.ndarray, context: Context) -> tuple[np.ndarray, np.ndarray]:
+    """The context's grams, nearly in the order of their cells and rarely one twice, and which of them each window has.
 
-
-def _odds(grams: np.ndarray, evidence: Sequence[Slots]) -> np.ndarray:
-    """The odds of each gram's eight bits, a byte each. They are even where there is no slot."""
-    cells, back = _sorted_cells(grams)
-    keys, nibbles = slots_of(cells)
-    odds = np.zeros(keys.shape, np.uint32)
-    for slots in evidence:
-        found, rows = slots.find(keys)
-        own = nibbles[found]
-        forks = _PATHS.take(own, axis=0)
-        forks += FORKS * rows[:, None]
-        odds[found] = (slots.evidence.take(forks) * _SIGNS.take(own, axis=0)).view(np.uint32)[:, 0]
-    return odds.view(np.uint64).take(back)
-
-
-def _predict(odds: np.ndarray, begins_word: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each lane's cost in nats for one step, and its downhill slopes. ``odds`` are by context, lane, byte and bit."""
-    n_contexts, n_lanes, step, _ = odds.shape
-    lane = np.arange(n_lanes)
-    inputs = odds.astype(np.float32)
-    gates = begins_word + 2 * (odds[-1, :, :, 0] != 0)
-    weights = states[:, :-MAP_STEPS].reshape(n_lanes, n_contexts, GATES, 8).swapaxes(0, 1) / _EVIDENCE_SCALE
-    votes = weights.reshape(n_contexts, -1, 8).take(gates + GATES * lane[:, None], axis=1)
-    votes *= inputs
-    mixed = votes.sum(axis=0).reshape(n_lanes, -1)
-
-    sides = np.sign(mixed)
-    entries = np.minimum(2 * np.abs(mixed), MAP_STEPS - 1).astype(np.intp)
-    entries += MAP_STEPS * lane[:, None]
-    mixed += sides * states[:, -MAP_STEPS:].take(entries)
-    inverse_chances = 1 + np.exp(np.minimum(-mixed, 40))
-    errors = 1 - 1 / inverse_chances
-
-    inputs *= errors.reshape(n_lanes, step, 8)
-    by_gate = (gates[:, None] == np.arange(GATES)[:, None]).astype(np.float32) @ inputs / _EVIDENCE_SCALE
-    by_entry = np.bincount(entries.ravel(), (errors * sides).ravel(), n_lanes * MAP_STEPS)
-    slopes = np.hstack([by_gate.swapaxes(0, 1).reshape(n_lanes, -1), by_entry.reshape(n_lanes, -1)], dtype=np.float32)
-    return np.log(inverse_chances).sum(axis=1), slopes
+    Sorting numbers is much quicker than sorting their indices, so each window's index replaces the end of its cell.
+    """
+    index_bits = len(windows).bit_length()
+    tags = np.arange(len(windows))
+    for own in _chunks(len(windows)):
+        cells = cells_of(context.grams(windows[own]))
+        tags[own] |= (cells >> index_bits ^ cells & 255) << index_bits
+    tags.sort()
+    distinct, which, count = [], np.empty(len(windows), np.uint32), 0
+    for own in _chunks(len(windows)):
+        indices = tags[own] & (1 << index_bits) - 1
+        grams = context.grams(windows[indices])
+        is_new = starts_run(grams)
+        which[indices] = np.cumsum(is_new, dtype=np.uint32) - 1 + count
+        distinct.append(grams.compress(is_new))
+        count += len(distinct[-1])
+    return np.concatenate(distinct), which
+
+
+def _odds(
+    windows: np.ndarray, contexts: Sequence[Context], evidence: Sequence[Slots]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Odds by gram and context, each gram's gate, and each window's gram. One more row follows, with even odds."""
+    grams, found = windows, []
+    for column in sorted(range(len(contexts)), key=lambda column: -contexts[column].order):
+        grams, which = _distinct(grams, contexts[column])
+        odds = np.zeros(len(grams) + 1, np.uint64)
+        for own, slots in product(_chunks(len(grams)), evidence):
+            odds[own] |= slots.odds(cells_of(grams[own]))
+        found.append((column, grams, odds, which))
+    # Each gram takes over the row of the next shorter gram that it ends with.
+    table, which = np.zeros((1, len(contexts)), np.uint64), np.zeros(len(grams), np.uint32)
+    for column, grams, odds, longer in reversed(found):
+        table, which = table.take(np.append(which, -1), axis=0), longer
+        table[:, column] = odds
+    begins_word = np.append(grams.view(np.uint8)[6::8] == 0x20, False)
+    return table, begins_word + np.uint8(2) * (table.view(np.int8)[:, -8] != 0), which
+
+
+def _predict(
+    table: np.ndarray, rows: np.ndarray, gates: np.ndarray, states: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each lane's cost in nats for one step, and its downhill slopes. ``rows`` and ``gates`` are by lane and byte."""
+    (n_lanes, step), n_contexts = rows.shape, table.shape[1]
+    at_once, lane = _CHUNK_BYTES // step, np.arange(n_lanes)[:, None]
+    weights = states[:, :-MAP_STEPS].reshape(n_lanes, n_contexts, GATES, 8).swapaxes(0, 1)
+    weights = np.divide(weights, _EVIDENCE_SCALE, order="C").reshape(n_contexts, -1, 8)
+    in_gate = gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]
+    corrections = -states[:, -MAP_STEPS:] @ _SIDES
+    zero_levels = (_TOP_LEVEL + len(_LEVELS) * lane[:at_once]).astype(np.float32).repeat(8 * step, axis=1)
+
+    costs, by_level = np.empty(n_lanes, np.float32), []
+    by_gate = np.empty((n_contexts, n_lanes, GATES, 8), np.float32)
+    for lanes in _chunks(n_lanes, at_once):
+        odds = table.take(rows[lanes].ravel(), axis=0).T.copy().view(np.int8)
+        inputs = odds.astype(np.float32).reshape(n_contexts, -1, step, 8)
+        votes = weights.take(gates[lanes] + GATES * lane[lanes], axis=1)
+        votes *= inputs
+        mixed = reduce(iadd, votes).reshape(-1, 8 * step)
+
+        # Each array is used again as soon as it is free, so that all of them stay in the cache.
+        spare = 2 * mixed
+        levels = np.floor(spare.clip(1 - MAP_STEPS, MAP_STEPS - 1, out=spare))
+        levels += np.ceil(spare, out=spare)
+        levels += zero_levels[: len(levels)]
+        levels = levels.astype(np.int32).astype(np.intp)
+        against = np.subtract(corrections[lanes].take(levels, mode="wrap", out=spare), mixed, out=mixed)
+        if against.max() > 40:
+            np.minimum(against, 40, out=against)
+        inverse_chances = np.exp(against, out=spare)
+        inverse_chances += 1
+        costs[lanes] = np.log(inverse_chances, out=mixed).sum(axis=1)
+        errors = np.subtract(1, np.divide(1, inverse_chances, out=spare), out=spare)
+
+        inputs *= errors.reshape(-1, step, 8)
+        by_gate[:, lanes] = in_gate[lanes].astype(np.float32) @ inputs
+        by_level.append(np.bincount(levels.ravel(), errors.ravel(), len(levels) * len(_LEVELS)))
+    by_weight = by_gate.swapaxes(0, 1).reshape(n_lanes, -1) / _EVIDENCE_SCALE
+    by_step = np.concatenate(by_level).reshape(n_lanes, -1) @ _SIDES.T
+    return costs, np.hstack([by_weight, by_step], dtype=np.float32)

@@ -3,6 +3,7 @@
 Tasks tally their own texts and send the tallies, packed, to stripes of the key range, whose number follows the input.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -19,6 +20,7 @@ Tally = tuple[np.ndarray, np.ndarray]
 
 # A task sends a fold's tally off, and begins a new one, once it holds so many grams.
 _HELD_GRAMS = 2_000_000
+_TALLIED_AT_ONCE = 8 << 20
 _WEIGHED_AT_ONCE = 1 << 14
 _STRIPES_PER_TASK = 4
 
@@ -33,14 +35,11 @@ def count_slots(texts: DataFrame, contexts: Sequence[Context], n_folds: int) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {}
-        for batch in in_slices(batches, 4 << 20):
-            for fold in batch["fold"].unique().to_pylist():
-                prepared = Texts.of(batch["text"].filter(pc.equal(batch["fold"], fold)))
-                grams = longest(contexts).grams(np.concatenate(list(prepared.all_windows())))
-                tally = np.unique(grams, return_counts=True)
-                held[fold] = _merged([held[fold], tally]) if fold in held else tally
-                if len(held[fold][0]) >= _HELD_GRAMS:
-                    yield _striped(fold, held.pop(fold), contexts, stripe_bits)
+        for fold, own in _by_fold(batches):
+            tally = Texts.of(own).tally(longest(contexts))
+            held[fold] = _merged([held[fold], tally]) if fold in held else tally
+            if len(held[fold][0]) >= _HELD_GRAMS:
+                yield _striped(fold, held.pop(fold), contexts, stripe_bits)
         for fold in list(held):
             yield _striped(fold, held.pop(fold), contexts, stripe_bits)
 
@@ -59,6 +58,18 @@ def count_slots(texts: DataFrame, contexts: Sequence[Context], n_folds: int) ->
     return tallies.groupBy("stripe").applyInArrow(weigh, f"key long, count long, evidence binary, {without}")
 
 
+def _by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    """Each fold's texts in large lots, since one long sort is cheaper than merging the tallies of short ones."""
+    waiting = defaultdict(list)
+    for batch in in_slices(batches):
+        for fold in batch["fold"].unique().to_pylist():
+            waiting[fold].append(batch["text"].filter(pc.equal(batch["fold"], fold)))
+            if sum(texts.nbytes for texts in waiting[fold]) >= _TALLIED_AT_ONCE:
+                yield fold, pa.concat_arrays(waiting.pop(fold))
+    for fold in list(waiting):
+        yield fold, pa.concat_arrays(waiting.pop(fold))
+
+
 def _merged(tallies: Sequence[Tally], kind: str = "stable") -> Tally:
     """The sum of some tallies. The stable sort is the quicker one if each is sorted already."""
     values, counts = map(np.concatenate, zip(*tallies))
@@ -97,7 +108,7 @@ def _weighed(folds: Sequence[Tally]) -> Iterator[pa.RecordBatch]:
         slots, nibbles = slots_of(cells)
         keys, rows = np.unique(slots.ravel(), return_inverse=True)
         table = np.zeros((len(folds), len(keys), 16), np.int64)
-        np.add.at(table, (fold.repeat(2), rows, nibbles.ravel()), counts.repeat(2))
+        np.add.at(table, (np.tile(fold, 2), rows, nibbles.ravel()), np.tile(counts, 2))
         total = table.sum(axis=0)
         without = {f"without_{number}": _evidence(total - own) for number, own in enumerate(table)}
         yield pa.record_batch({"key": keys, "count": total.sum(axis=1), "evidence": _evidence(total), **without})

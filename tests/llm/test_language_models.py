@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from skyledger.llm import context_mixing, queries
-from skyledger.llm.bit_mixer import Context, Texts, code, evidence_of, neutral_state
+from skyledger.llm.bit_mixer import Context, Slots, Texts, code, evidence_of, neutral_state, slots_of
 from skyledger.llm.context_counts import count_slots
 from skyledger.llm.unigram import count_tokens, unigram_scores
 from tests.llm.corpus import ODD, documents, in_any_order, lower_words, prose
@@ -85,6 +85,16 @@ def test_slots_beyond_the_broadcast_give_the_same_scores(spark, model):
     assert sorted(row.score for row in found) == pytest.approx(sorted(row.score for row in expected), rel=1e-5)
 
 
+def test_slots_are_found_among_repeated_keys_and_partial_histories():
+    draw, cells = random.Random(0), np.arange(-20 * 256, 20 * 256)
+    held = {256 * history + n for history in range(-18, 18) for n in draw.sample(range(17), history % 18)}
+    keys = list(held) * 3
+    slots = Slots.of([pa.record_batch({"key": keys, "evidence": [bytes([key % 100 + 1] * 15) for key in keys]})])
+    wanted, (found, rows) = slots_of(cells)[0], slots.find(cells)
+    assert np.array_equal(found, np.isin(wanted, keys)) and np.array_equal(slots.keys[rows[found]], wanted[found])
+    assert np.array_equal(abs(slots.odds(cells).view(np.int8)), ((wanted % 100 + 1) * found).T.repeat(4))
+
+
 def test_any_text_teaches_the_mixer(spark):
     rows = TRAINING[:6]
     states = [context_mixing.train(documents(spark, own), CONTEXTS).state for own in (rows, rows[1:])]
