@@ -32,6 +32,7 @@ class Groups:
     by: tuple[str, ...]
     small: DataFrame
     large: DataFrame | None
+    n_large_rows: int = 0
 
     def map(
         self,
@@ -44,7 +45,15 @@ class Groups:
 
     def once_each(self, *identity: str) -> Self:
         """Drop copies: rows of one group that agree in the ``identity`` columns."""
-        return self.map(lambda rows: rows.dropDuplicates([*self.by, *identity]))
+        keys = [*self.by, *identity]
+
+        def in_two_steps(rows: DataFrame) -> DataFrame:
+            # Copies first meet those from their own partition, so that no task gets all copies of one row.
+            marked = rows.withColumn("_origin", F.spark_partition_id())
+            fewer = partitioned(marked, [*identity, "_origin"], self.n_large_rows).dropDuplicates([*keys, "_origin"])
+            return partitioned(fewer.drop("_origin"), identity, self.n_large_rows).dropDuplicates(keys)
+
+        return self.map(lambda rows: rows.dropDuplicates(keys), in_two_steps)
 
     def rows(self) -> DataFrame:
         """All rows again."""
@@ -59,8 +68,12 @@ def partitioned(rows: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
     """
     if n_rows <= PARTITION_ROWS:
         return rows.repartition(*by)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, math.ceil(n_rows / PARTITION_ROWS)), *by)
+    return rows.repartition(_n_tasks(rows, n_rows), *by)
+
+
+def for_window(rows: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
+    """The rows ``partitioned`` for a window by key. If they fit one task, any shuffle is left to the window."""
+    return partitioned(rows, by, n_rows) if n_rows > PARTITION_ROWS else rows
 
 
 def split_groups(rows: DataFrame, by: Sequence[str], task_rows: int = TASK_ROWS) -> Groups:
@@ -75,22 +88,24 @@ def split_groups(rows: DataFrame, by: Sequence[str], task_rows: int = TASK_ROWS)
     sizeable = pinned(sizes.where(size > task_rows // 20))
     total = seen.get["total"] or 0
     fair_share = total // rows.sparkSession.sparkContext.defaultParallelism
-    oversized = sizeable.where(size > min(task_rows, fair_share)).drop("_rows")
-    count = oversized.count()
+    oversized = sizeable.where(size > min(task_rows, fair_share))
+    count, n_large_rows = oversized.agg(F.count("*"), F.sum(size)).first()
     # Spark drops a constant key, such as the time of a single fetch, from later steps, and would then shuffle again.
     keys = [key for key in by if seen.get[f"{key}_varies"]] or by
     if not count:
         return Groups(tuple(by), partitioned(rows, keys, total), None)
-    large, small = divide(rows, oversized, count)
-    return Groups(tuple(by), partitioned(small, keys, total), large)
+    large, small = divide(rows, oversized.drop("_rows"), count)
+    return Groups(tuple(by), partitioned(small, keys, total), large, n_large_rows)
 
 
-def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str], n_rows: int = 0) -> DataFrame:
     """Add ``BLOCK``, which cuts each group into stretches of even size that follow ``order``.
 
-    The cuts come from a sample, so the result is pinned: every reader must see the same ones.
+    Given ``n_rows``, the number of blocks follows it, as in ``partitioned``. The cuts come from a sample, so the
+    result is pinned: every reader must see the same ones.
     """
-    return pinned(rows.repartitionByRange(*by, *order).withColumn(BLOCK, F.spark_partition_id()))
+    n_blocks = [_n_tasks(rows, n_rows)] if n_rows > PARTITION_ROWS else []
+    return pinned(rows.repartitionByRange(*n_blocks, *by, *order).withColumn(BLOCK, F.spark_partition_id()))
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -137,3 +152,7 @@ def with_median(groups: Groups, value: Column, alias: str, row_id: str) -> Group
         return attach(rows, middle.groupBy(*groups.by).agg(F.avg(alias).alias(alias)), groups.by)
 
     return groups.map(by_window, by_position)
+
+
+def _n_tasks(rows: DataFrame, n_rows: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / PARTITION_ROWS))

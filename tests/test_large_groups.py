@@ -1,5 +1,6 @@
 """Groups that are too large for one task take another route, and must get the same results."""
 
+from collections import Counter
 from functools import partial
 from random import Random
 
@@ -72,6 +73,32 @@ def test_tasks_stay_small_however_few_partitions_the_session_asks_for(spark, set
     assert max(by_task) < n_results / 3
 
 
+@pytest.fixture
+def one_long_series(spark, settings, monkeypatch):
+    """Records for forty tasks, each delivered twice, in a session that asks for two partitions."""
+    settings({"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    monkeypatch.setattr("skyledger.operators.groups.PARTITION_ROWS", 200)
+    return spark.range(8000).selectExpr(
+        "id % 4000 AS record_id",
+        "timestamp_seconds(id DIV 8000) AS fetched_at",
+        "id DIV 8000 AS city_id",
+        "id % 4000 * 10800 AS dt",
+        "struct(double(CASE id % 40 WHEN 7 THEN 900 WHEN 23 THEN NULL ELSE 280 + id % 5 END) AS temp) AS main",
+    )
+
+
+def test_copies_in_an_oversized_group_are_dropped_by_small_tasks(one_long_series):
+    once = split_groups(one_long_series, ["city_id"], task_rows=100).once_each("record_id").large
+    by_task = column(once.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(by_task) == 4000 and max(by_task) <= 200
+
+
+def test_an_oversized_series_is_filled_by_small_tasks(one_long_series):
+    filled = fill_temperatures(one_long_series, task_rows=100).withColumn("task", F.spark_partition_id()).collect()
+    assert len(filled) == 4000 and max(Counter(row.task for row in filled).values()) < 1000
+    assert [row.temp_kelvin for row in filled if row.imputed] == [281] * 100
+
+
 def test_the_number_of_tasks_follows_the_number_of_rows(spark):
     rows, tasks = spark.range(10), spark.sparkContext.defaultParallelism + 30
     assert partitioned(rows, ["id"], tasks * PARTITION_ROWS).rdd.getNumPartitions() == tasks
