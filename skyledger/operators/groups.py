@@ -108,9 +108,9 @@ def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str], n_rows:
     return pinned(rows.repartitionByRange(*n_blocks, *by, *order).withColumn(BLOCK, F.spark_partition_id()))
 
 
-def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str], n_rows: int = 0) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the ``group_rows``, for groups of any size."""
-    blocks = in_blocks(rows, by, order)
+    blocks = in_blocks(rows, by, order, n_rows)
     group = Window.partitionBy(*by)
     sizes = blocks.groupBy(*by, BLOCK).agg(F.count("*").alias("_rows"))
     starts = sizes.select(
@@ -119,7 +119,8 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> D
         (F.sum("_rows").over(group.orderBy(BLOCK)) - F.col("_rows")).alias("_start"),
         F.sum("_rows").over(group).alias("group_rows"),
     )
-    numbered = blocks.withColumn("position", F.row_number().over(Window.partitionBy(*by, BLOCK).orderBy(*order)))
+    in_block = F.row_number().over(Window.partitionBy(*by, BLOCK).orderBy(*order))
+    numbered = for_window(blocks, [*by, BLOCK], n_rows).withColumn("position", in_block)
     placed = attach(numbered, starts, [*by, BLOCK])
     return placed.withColumn("position", F.col("_start") + F.col("position") - 1).drop(BLOCK, "_start")
 
@@ -147,9 +148,10 @@ def with_median(groups: Groups, value: Column, alias: str, row_id: str) -> Group
         return rows.withColumn(alias, F.median(value).over(Window.partitionBy(*groups.by)))
 
     def by_position(rows: DataFrame) -> DataFrame:
-        placed = with_position(rows.select(*groups.by, row_id, value.alias(alias)), groups.by, [alias, row_id])
+        placed = with_position(rows.withColumn(alias, value), groups.by, [alias, row_id], groups.n_large_rows)
         middle = placed.where(F.abs(2 * F.col("position") - (F.col("group_rows") - 1)) <= 1)
-        return attach(rows, middle.groupBy(*groups.by).agg(F.avg(alias).alias(alias)), groups.by)
+        # The rows are read back from their pinned blocks, which spares the steps before a second run.
+        return attach(placed.select(rows.columns), middle.groupBy(*groups.by).agg(F.avg(alias).alias(alias)), groups.by)
 
     return groups.map(by_window, by_position)
 

@@ -48,7 +48,7 @@ def neighbour_medians(points: DataFrame, scope: str, radius: float, tile_points:
     tiles = split_groups(copies, [scope, *_TILE], tile_points)
     return tiles.map(
         lambda rows: _solve_ordinary(rows, scope, radius),
-        lambda rows: _solve_crowded(rows, scope, radius, tile_points),
+        lambda rows: _solve_crowded(rows, scope, radius, tile_points, tiles.n_large_rows),
     ).rows()
 
 
@@ -95,7 +95,7 @@ def _medians_of_tiles(radius: float, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pa.record_batch(columns, names=names).filter(counts > 0)
 
 
-def _solve_crowded(copies: DataFrame, scope: str, radius: float, tile_points: int) -> DataFrame:
+def _solve_crowded(copies: DataFrame, scope: str, radius: float, tile_points: int, n_rows: int) -> DataFrame:
     """Points on one spot see the same values, their own among them, so each spot is solved once."""
     tile = [scope, *_TILE]
     spot, task = [*tile, "point"], [*tile, "block", "lane"]
@@ -103,7 +103,7 @@ def _solve_crowded(copies: DataFrame, scope: str, radius: float, tile_points: in
     # both costs low. Spots are cut into lanes of the same size, by place.
     width = F.least(F.ceil(F.sqrt(F.col("crowd") * tile_points)), F.lit(TASK_ROWS))
     own, every = F.floor(F.col("position") / width), F.sequence(F.lit(0), F.floor((F.col("crowd") - 1) / width))
-    ordered = pinned(with_position(copies, tile, ["value", "id"]).withColumnRenamed("group_rows", "crowd"))
+    ordered = pinned(with_position(copies, tile, ["value", "id"], n_rows).withColumnRenamed("group_rows", "crowd"))
     stock = ordered.select(*tile, own.alias("block"), F.explode(every).alias("lane"), "point", "value")
     residents = ordered.where("home")
 
@@ -117,7 +117,7 @@ def _solve_crowded(copies: DataFrame, scope: str, radius: float, tile_points: in
         blocks = stock.toDF(*stock.columns).groupBy(task)
         return questions.groupBy(task).cogroup(blocks).applyInArrow(answer_lane, schema)
 
-    spots = with_position(residents.select(*spot, "crowd").distinct(), tile, ["point"])
+    spots = with_position(residents.select(*spot, "crowd").distinct(), tile, ["point"], n_rows)
     counted = ask(spots.select(*spot, own.alias("lane"), F.explode(every).alias("block")), _count_in_block, count=LONG)
 
     # The rank of the first middle value is counted from the start of each block, so it can be negative.

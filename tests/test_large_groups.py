@@ -99,6 +99,20 @@ def test_an_oversized_series_is_filled_by_small_tasks(one_long_series):
     assert [row.temp_kelvin for row in filled if row.imputed] == [281] * 100
 
 
+def test_the_medians_of_an_oversized_group_come_from_small_blocks(one_long_series, monkeypatch):
+    largest = []
+
+    def watched(*arguments):
+        blocks = in_blocks(*arguments)
+        largest.append(max(column(blocks.groupBy(BLOCK).count(), "count")))
+        return blocks
+
+    monkeypatch.setattr("skyledger.operators.groups.in_blocks", watched)
+    outliers = robust_outliers(one_long_series, task_rows=100).collect()
+    assert len(largest) == 2 and max(largest) <= 200
+    assert [(row.temp_kelvin, row.median_kelvin, row.mad_kelvin) for row in outliers] == [(900, 282, 1)] * 100
+
+
 def test_the_number_of_tasks_follows_the_number_of_rows(spark):
     rows, tasks = spark.range(10), spark.sparkContext.defaultParallelism + 30
     assert partitioned(rows, ["id"], tasks * PARTITION_ROWS).rdd.getNumPartitions() == tasks
