@@ -8,9 +8,8 @@ follows is odd in them, so the probabilities of a bit's two values add up to one
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import product
-from operator import iadd
+from functools import cached_property, reduce
+from operator import ior
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,8 @@ from skyledger.llm.text import GOLDEN, as_lists, bounds_of, is_word_byte, owners
 # Valid UTF-8 never holds these bytes. The first fills the history before a text, and the second ends it.
 _BEFORE, _END = 0xFE, 0xFF
 _HISTORY = 7
+# A window of end marks, whose history has no slot.
+_PAST_END = np.uint64(2**64 - 1)
 
 _EVIDENCE_SCALE = 12
 _PRIOR_COUNT = 0.3
@@ -46,7 +47,12 @@ _RATE, _INERTIA = 0.1, 100.0
 _SHORTEST_STEP, _LONGEST_STEP = 32, 2048
 
 # So many bytes are mixed at once, and so many grams looked up, for their arrays to stay in the processor's cache.
-_CHUNK_BYTES, _CHUNK_GRAMS = 4096, 1 << 14
+_CHUNK_BYTES, _CHUNK_GRAMS = 3072, 1 << 14
+# So many bytes take a step side by side, and share one search for the grams that are not remembered.
+_STEP_BYTES = 1 << 17
+
+# A worker remembers the odds of at most 2 ** 21 grams of one context, 84 MB for the longest of four.
+_MEMO_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -84,17 +90,14 @@ class Slots:
         return Slots(keys, evidence)
 
     def find(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By nibble and cell: whether the slot is here, and if so its row. Cells in order are found fastest."""
+        """By nibble and cell: whether the slot is here, and if so its row."""
         keys = slots_of(cells)[0]
         if not len(self.keys):
             return np.zeros(keys.shape, bool), np.zeros_like(keys)
-        is_new = starts_run(keys[0])
-        rows = np.empty_like(keys)
-        rows[:] = np.searchsorted(self.keys, keys[0].compress(is_new)).take(np.cumsum(is_new) - 1)
+        shift, firsts, widest = self._ranges
+        high = self._advanced(firsts.take(keys[0] >> shift).astype(np.int64), keys[0], widest)
         # A history has at most 17 slots, which lie together.
-        for stride in (8, 4, 2, 1, 1):
-            rows[1] += (self.keys.take(rows[1] + stride, mode="clip") <= keys[1]) * stride
-        np.minimum(rows, len(self.keys) - 1, out=rows)
+        rows = np.minimum([high, self._advanced(high, keys[1], 16)], len(self.keys) - 1)
         return self.keys.take(rows) == keys, rows
 
     def odds(self, cells: np.ndarray) -> np.ndarray:
@@ -108,6 +111,69 @@ class Slots:
         odds = self.evidence.take(forks) * found[:, None]
         return (odds.reshape(8, -1).T.copy() * _SIGNS.take(byte, axis=0)).view(np.uint64)[:, 0]
 
+    def odds_by_context(self, windows: np.ndarray, contexts: tuple[Context, ...]) -> np.ndarray:
+        """The ``odds`` by context and window. Memos live as long as the slots, so they serve a worker's next task."""
+        if contexts not in self._memos:
+            self._memos[contexts] = _Memo(contexts, len(self.keys))
+        return self._memos[contexts].odds(windows, self)
+
+    @cached_property
+    def _memos(self) -> dict[tuple[Context, ...], "_Memo"]:
+        return {}
+
+    @cached_property
+    def _ranges(self) -> tuple[int, np.ndarray, int]:
+        """The shift that leaves the range of a key, each range's first row, and the most rows that one has."""
+        bits = max(len(self.keys).bit_length() - 1, 1)
+        sizes = np.bincount((self.keys >> 64 - bits) + (1 << bits - 1), minlength=1 << bits).astype(np.uint32)
+        return 64 - bits, np.roll(np.cumsum(sizes, dtype=np.uint32) - sizes, 1 << bits - 1), int(sizes.max())
+
+    def _advanced(self, rows: np.ndarray, wanted: np.ndarray, reach: int) -> np.ndarray:
+        """From each row on, the first whose key is not below the wanted one. Most are near, all within ``reach``."""
+
+        def bisected(rows: np.ndarray, wanted: np.ndarray, bits: int) -> np.ndarray:
+            for bit in reversed(range(bits)):
+                rows = rows + (self.keys.take(rows + ((1 << bit) - 1), mode="clip") < wanted) * (1 << bit)
+            return rows
+
+        rows = bisected(rows, wanted, 2)
+        if len(far := np.flatnonzero(self.keys.take(rows, mode="clip") < wanted)):
+            rows[far] = bisected(rows[far], wanted[far], reach.bit_length())
+        return rows
+
+
+class _Memo:
+    """The odds of recent grams under some contexts, so that most bytes need no search among the slots.
+
+    Each hash keeps the latest gram of the longest context, whole, so no gram reads the odds of another.
+    """
+
+    def __init__(self, contexts: tuple[Context, ...], n_slots: int):
+        self.context = longest(contexts)
+        self.column = contexts.index(self.context)
+        self.shorter = contexts[: self.column] + contexts[self.column + 1 :]
+        self.bits = min(max(n_slots.bit_length(), 1), 10 + 2 * self.context.order, _MEMO_BITS)
+        self.rows = np.zeros((1 << self.bits, len(contexts) + 1), np.uint64)
+        self.rows[:, -1] = _PAST_END
+
+    def odds(self, windows: np.ndarray, slots: Slots) -> np.ndarray:
+        """The odds by context and window. Those that have to be sought in the ``slots`` are remembered."""
+        grams = self.context.grams(windows)
+        hashes = grams >> 32
+        hashes ^= grams
+        hashes *= GOLDEN
+        hashes = np.right_shift(hashes, 64 - self.bits, out=hashes).view(np.int64)
+        rows = self.rows.take(hashes, axis=0)
+        if len(new := np.flatnonzero(rows[:, -1] != grams)):
+            grams = grams.take(new)
+            columns = list(slots.odds_by_context(grams, self.shorter)) if self.shorter else []
+            own = [slots.odds(cells_of(grams[chunk])) for chunk in _chunks(len(grams))]
+            columns.insert(self.column, np.concatenate(own))
+            sought = np.stack([*columns, grams], axis=1).view(f"V{rows.strides[0]}")
+            rows.view(sought.dtype).put(new, sought)
+            self.rows.view(sought.dtype).put(hashes.take(new), sought)
+        return rows.T[:-1]
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -205,32 +271,41 @@ def neutral_state(n_contexts: int) -> np.ndarray:
 
 
 def code(
-    texts: Texts, contexts: Sequence[Context], evidence: Slots, state: np.ndarray, *more_evidence: Slots
-) -> tuple[np.ndarray, np.ndarray]:
-    """The bits that each text costs, and the state that its own mixer has reached at the end.
+    texts: Texts,
+    contexts: Sequence[Context],
+    evidence: Slots,
+    state: np.ndarray,
+    *more_evidence: Slots,
+    with_bits: bool = True,
+) -> tuple[np.ndarray | None, np.ndarray]:
+    """The bits that each text costs, if they are wanted, and the state that its own mixer has reached at the end.
 
     Every text starts from ``state``. It is predicted a step at a time and learnt from afterwards, so no prediction
     sees its own outcome. Steps grow with the position, and many texts take the same step side by side.
     """
-    table, gates, which = _odds(texts.windows, contexts, [evidence, *more_evidence])
-    which = np.pad(which, (0, _LONGEST_STEP))
+    sources = [evidence, *(more for more in more_evidence if len(more.keys))]
+    stretches = sliding_window_view(np.pad(texts.windows, (0, _LONGEST_STEP)), _LONGEST_STEP)
     order = np.argsort(-texts.lengths)
     starts, lengths = texts.starts[order], texts.lengths[order]
     states, nats = np.tile(state, (len(order), 1)), np.zeros(len(order))
     squares, done = np.full_like(states, _INERTIA), 0
     while active := np.count_nonzero(lengths > done):
         step = min(max(done // 6, _SHORTEST_STEP), _LONGEST_STEP)
-        rows, left = sliding_window_view(which, step)[starts[:active] + done].astype(np.intp), lengths[:active] - done
-        # Beyond a text's end there is no evidence, which teaches nothing and costs exactly eight bits a byte.
-        ending = np.count_nonzero(left >= step)
-        rows[ending:][np.arange(step) >= left[ending:, None]] = len(table) - 1
-        costs, slopes = _predict(table, rows, gates.take(rows), states[:active])
-        squares[:active] += slopes * slopes
-        states[:active] += _RATE * slopes / np.sqrt(squares[:active])
-        nats[:active] += costs - 8 * float(np.log(np.float32(2))) * np.maximum(step - left, 0)
+        for lanes in _chunks(active, _STEP_BYTES // step):
+            windows, left = stretches[starts[lanes] + done, :step], lengths[lanes] - done
+            # Beyond a text's end there is no evidence, which teaches nothing and costs exactly eight bits a byte.
+            ending = np.count_nonzero(left >= step)
+            windows[ending:][np.arange(step) >= left[ending:, None]] = _PAST_END
+            odds = reduce(ior, (slots.odds_by_context(windows.ravel(), tuple(contexts)) for slots in sources))
+            has_evidence = odds[-1].astype(np.uint8).reshape(-1, step) != 0
+            gates = (windows.view(np.uint8)[:, 6::8] == 0x20) + np.uint8(2) * has_evidence
+            costs, slopes = _predict(odds.reshape(len(contexts), -1, step), gates, states[lanes], with_bits)
+            squares[lanes] += slopes * slopes
+            states[lanes] += _RATE * slopes / np.sqrt(squares[lanes])
+            nats[lanes] += costs - 8 * float(np.log(np.float32(2))) * np.maximum(step - left, 0)
         done += step
     back = np.argsort(order)
-    return nats[back] / np.log(2), states[back]
+    return nats[back] / np.log(2) if with_bits else None, states[back]
 
 
 def _chunks(length: int, size: int = _CHUNK_GRAMS) -> Iterator[slice]:
@@ -259,64 +334,53 @@ def _distinct(windows: np.ndarray, context: Context) -> tuple[np.ndarray, np.nda
     return np.concatenate(distinct), which
 
 
-def _odds(
-    windows: np.ndarray, contexts: Sequence[Context], evidence: Sequence[Slots]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Odds by gram and context, each gram's gate, and each window's gram. One more row follows, with even odds."""
-    grams, found = windows, []
-    for column in sorted(range(len(contexts)), key=lambda column: -contexts[column].order):
-        grams, which = _distinct(grams, contexts[column])
-        odds = np.zeros(len(grams) + 1, np.uint64)
-        for own, slots in product(_chunks(len(grams)), evidence):
-            odds[own] |= slots.odds(cells_of(grams[own]))
-        found.append((column, grams, odds, which))
-    # Each gram takes over the row of the next shorter gram that it ends with.
-    table, which = np.zeros((1, len(contexts)), np.uint64), np.zeros(len(grams), np.uint32)
-    for column, grams, odds, longer in reversed(found):
-        table, which = table.take(np.append(which, -1), axis=0), longer
-        table[:, column] = odds
-    begins_word = np.append(grams.view(np.uint8)[6::8] == 0x20, False)
-    return table, begins_word + np.uint8(2) * (table.view(np.int8)[:, -8] != 0), which
-
-
 def _predict(
-    table: np.ndarray, rows: np.ndarray, gates: np.ndarray, states: np.ndarray
+    odds: np.ndarray, gates: np.ndarray, states: np.ndarray, with_costs: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each lane's cost in nats for one step, and its downhill slopes. ``rows`` and ``gates`` are by lane and byte."""
-    (n_lanes, step), n_contexts = rows.shape, table.shape[1]
+    """Each lane's cost in nats for one step, and its downhill slopes. ``odds`` are by context, lane and byte."""
+    n_contexts, n_lanes, step = odds.shape
     at_once, lane = _CHUNK_BYTES // step, np.arange(n_lanes)[:, None]
     weights = states[:, :-MAP_STEPS].reshape(n_lanes, n_contexts, GATES, 8).swapaxes(0, 1)
     weights = np.divide(weights, _EVIDENCE_SCALE, order="C").reshape(n_contexts, -1, 8)
-    in_gate = gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]
+    weight_rows = gates + GATES * lane
+    in_gate = (gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).view(np.uint8)
     corrections = -states[:, -MAP_STEPS:] @ _SIDES
-    zero_levels = (_TOP_LEVEL + len(_LEVELS) * lane[:at_once]).astype(np.float32).repeat(8 * step, axis=1)
+    zero_levels = (_TOP_LEVEL + len(_LEVELS) * lane[:at_once]).astype(np.int16).repeat(8 * step)
+    one, lowest, highest = (np.array(number, np.float32) for number in (1, 1 - MAP_STEPS, MAP_STEPS - 1))
 
-    costs, by_level = np.empty(n_lanes, np.float32), []
+    costs, by_level = np.zeros(n_lanes, np.float32), np.empty((n_lanes, len(_LEVELS)))
     by_gate = np.empty((n_contexts, n_lanes, GATES, 8), np.float32)
+    # All chunks share these arrays, and use each again as soon as it is free, so that they stay in the cache.
+    floats = np.empty((n_contexts + 3) * len(zero_levels), np.float32)
     for lanes in _chunks(n_lanes, at_once):
-        odds = table.take(rows[lanes].ravel(), axis=0).T.copy().view(np.int8)
-        inputs = odds.astype(np.float32).reshape(n_contexts, -1, step, 8)
-        votes = weights.take(gates[lanes] + GATES * lane[lanes], axis=1)
-        votes *= inputs
-        mixed = reduce(iadd, votes).reshape(-1, 8 * step)
-
-        # Each array is used again as soon as it is free, so that all of them stay in the cache.
-        spare = 2 * mixed
-        levels = np.floor(spare.clip(1 - MAP_STEPS, MAP_STEPS - 1, out=spare))
+        chosen = weight_rows[lanes].ravel()
+        arrays = floats[: (n_contexts + 3) * 8 * len(chosen)].reshape(n_contexts + 3, -1)
+        inputs, mixed, spare, levels = arrays[3:], arrays[0], arrays[1], arrays[2]
+        inputs[:] = odds[:, lanes].copy().view(np.int8).reshape(inputs.shape)
+        for context in range(n_contexts):
+            votes = spare if context else mixed
+            weights[context].take(chosen, axis=0, mode="wrap", out=votes.reshape(-1, 8))
+            votes *= inputs[context]
+            if context:
+                mixed += votes
+
+        np.floor(np.add(mixed, mixed, out=spare).clip(lowest, highest, out=spare), out=levels)
         levels += np.ceil(spare, out=spare)
+        levels = levels.astype(np.int16)
         levels += zero_levels[: len(levels)]
-        levels = levels.astype(np.int32).astype(np.intp)
+        levels = levels.astype(np.intp)
         against = np.subtract(corrections[lanes].take(levels, mode="wrap", out=spare), mixed, out=mixed)
         if against.max() > 40:
             np.minimum(against, 40, out=against)
         inverse_chances = np.exp(against, out=spare)
-        inverse_chances += 1
-        costs[lanes] = np.log(inverse_chances, out=mixed).sum(axis=1)
-        errors = np.subtract(1, np.divide(1, inverse_chances, out=spare), out=spare)
-
-        inputs *= errors.reshape(-1, step, 8)
-        by_gate[:, lanes] = in_gate[lanes].astype(np.float32) @ inputs
-        by_level.append(np.bincount(levels.ravel(), errors.ravel(), len(levels) * len(_LEVELS)))
+        inverse_chances += one
+        if with_costs:
+            np.add.reduce(np.log(inverse_chances, out=mixed).reshape(-1, 8 * step), axis=1, out=costs[lanes])
+        errors = np.subtract(one, np.divide(one, inverse_chances, out=spare), out=spare)
+
+        inputs *= errors
+        np.matmul(in_gate[lanes].astype(np.float32), inputs.reshape(n_contexts, -1, step, 8), out=by_gate[:, lanes])
+        sums = by_level[lanes].ravel()
+        sums[:] = np.bincount(levels, errors, len(sums))
     by_weight = by_gate.swapaxes(0, 1).reshape(n_lanes, -1) / _EVIDENCE_SCALE
-    by_step = np.concatenate(by_level).reshape(n_lanes, -1) @ _SIDES.T
-    return costs, np.hstack([by_weight, by_step], dtype=np.float32)
+    return costs, np.hstack([by_weight, by_level @ _SIDES.T], dtype=np.float32)

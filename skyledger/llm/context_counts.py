@@ -70,13 +70,26 @@ def _by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]
         yield fold, pa.concat_arrays(waiting.pop(fold))
 
 
-def _merged(tallies: Sequence[Tally], kind: str = "stable") -> Tally:
-    """The sum of some tallies. The stable sort is the quicker one if each is sorted already."""
+def _merged(tallies: Sequence[Tally]) -> Tally:
+    """The sum of some tallies. The stable sort is quick on values that are mostly in order already."""
     values, counts = map(np.concatenate, zip(*tallies))
-    order = np.argsort(values, kind=kind)
+    order = np.argsort(values, kind="stable")
     return _summed(values[order], counts[order])
 
 
+def _rough_order(cells: np.ndarray) -> np.ndarray:
+    """The indices that sort cells by their leading bits, and leave those of one history in their order.
+
+    Sorting numbers is much quicker than sorting their indices, so each cell's index replaces its end.
+    """
+    index_mask = (1 << max(len(cells).bit_length(), 8)) - 1
+    tags = cells & ~index_mask
+    tags |= np.arange(len(cells))
+    tags.sort()
+    tags &= index_mask
+    return tags
+
+
 def _summed(values: np.ndarray, counts: np.ndarray) -> Tally:
     """The tally of sorted values that may repeat."""
     is_last = np.ones(len(values), bool)
@@ -86,9 +99,11 @@ def _summed(values: np.ndarray, counts: np.ndarray) -> Tally:
 
 
 def _striped(fold: int, tally: Tally, contexts: Sequence[Context], stripe_bits: int) -> pa.RecordBatch:
-    """A tally of the longest context's grams as the cells of all contexts, in a row per stripe."""
+    """A tally of the longest context's grams as the cells of all contexts, nearly in order, in a row per stripe."""
     by_order = {context.order: _summed(context.grams(tally[0]), tally[1]) for context in contexts}
-    cells, counts = _merged([(cells_of(grams), counts) for grams, counts in by_order.values()], "quicksort")
+    cells, counts = map(np.concatenate, zip(*((cells_of(grams), counts) for grams, counts in by_order.values())))
+    order = _rough_order(cells)
+    cells, counts = cells.take(order), counts.take(order)
     stripes, rows = cells >> 64 - stripe_bits, []
     for start, end in pairwise([0, *(np.flatnonzero(np.diff(stripes)) + 1), len(cells)]):
         narrow = counts[start:end].astype(np.min_scalar_type(counts[start:end].max()))

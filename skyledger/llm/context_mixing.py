@@ -73,12 +73,14 @@ class MixingModel:
 
         return F.arrow_udf(cost, "bits double, n_bytes long")(text, RARE_SLOTS)
 
-    def coded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Texts, np.ndarray, np.ndarray]]:
-        """Inside a task: each slice of texts ``with_rare_slots``, with their bits and final states."""
+    def coded(
+        self, batches: Iterator[pa.RecordBatch], with_bits: bool = True
+    ) -> Iterator[tuple[Texts, np.ndarray | None, np.ndarray]]:
+        """Inside a task: each slice of texts ``with_rare_slots``, with their bits, if wanted, and final states."""
         for batch in in_slices(batches, _CODED_AT_ONCE):
             prepared = Texts.of(batch["text"])
             rare = Slots.of([pa.RecordBatch.from_struct_array(batch[RARE_SLOTS].flatten())])
-            yield prepared, *code(prepared, self.contexts, self.evidence.value, self.state, rare)
+            yield prepared, *code(prepared, self.contexts, self.evidence.value, self.state, rare, with_bits=with_bits)
 
 
 def train(docs: DataFrame, contexts: Sequence[Context] = CONTEXTS) -> MixingModel:
@@ -135,7 +137,7 @@ def _mean_final_state(texts: DataFrame, model: MixingModel) -> np.ndarray:
     texts, model = model.with_rare_slots(texts.select("text")), replace(model, rare=None)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for prepared, _, states in model.coded(batches):
+        for prepared, _, states in model.coded(batches, with_bits=False):
             n_bytes = np.full(len(model.state), prepared.lengths.sum())
             yield pa.record_batch({"place": np.arange(len(n_bytes)), "total": prepared.lengths @ states, "n": n_bytes})
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from skyledger.llm import context_mixing, queries
-from skyledger.llm.bit_mixer import Context, Slots, Texts, code, evidence_of, neutral_state, slots_of
+from skyledger.llm.bit_mixer import Context, Slots, Texts, cells_of, code, evidence_of, neutral_state, slots_of
 from skyledger.llm.context_counts import count_slots
 from skyledger.llm.unigram import count_tokens, unigram_scores
 from tests.llm.corpus import ODD, documents, in_any_order, lower_words, prose
@@ -95,6 +95,31 @@ def test_slots_are_found_among_repeated_keys_and_partial_histories():
     assert np.array_equal(abs(slots.odds(cells).view(np.int8)), ((wanted % 100 + 1) * found).T.repeat(4))
 
 
+def test_grams_met_before_are_seldom_sought_again(model, monkeypatch):
+    slots, sought, find = Slots(model.evidence.value.keys, model.evidence.value.evidence), [], Slots.find
+    monkeypatch.setattr(Slots, "find", lambda own, cells: sought.append(len(cells)) or find(own, cells))
+    texts = Texts.of(pa.array([prose(1000, 100, 300)]))
+    first, at_first = code(texts, CONTEXTS, slots, model.state)[0], sum(sought)
+    assert code(texts, CONTEXTS, slots, model.state)[0] == first
+    assert sum(sought) - at_first < at_first / 4
+
+
+@pytest.mark.parametrize("contexts", [CONTEXTS, CONTEXTS[::-1]])
+@pytest.mark.parametrize("every", [1, 100])
+def test_remembered_odds_equal_a_search_however_many_grams_share_a_hash(model, contexts, every):
+    slots = Slots(model.evidence.value.keys[::every], model.evidence.value.evidence[::every])
+    for seed in (1000, 1001, 1000):
+        windows = Texts.of(pa.array([prose(seed, 3000, 300), "\0" * 9, ""])).windows
+        expected = [slots.odds(cells_of(context.grams(windows))) for context in contexts]
+        assert np.any(expected) and np.array_equal(slots.odds_by_context(windows, contexts), expected)
+
+
+def test_the_mixer_learns_the_same_without_adding_up_bits(model):
+    arguments = (Texts.of(pa.array([prose(1000, 300, 300), ""])), CONTEXTS, model.evidence.value, model.state)
+    no_bits, states = code(*arguments, with_bits=False)
+    assert no_bits is None and np.array_equal(states, code(*arguments)[1])
+
+
 def test_any_text_teaches_the_mixer(spark):
     rows = TRAINING[:6]
     states = [context_mixing.train(documents(spark, own), CONTEXTS).state for own in (rows, rows[1:])]
