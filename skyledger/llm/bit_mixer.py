@@ -9,12 +9,12 @@ follows is odd in them, so the probabilities of a bit's two values add up to one
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from math import isqrt
 from operator import ior
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 
 from skyledger.llm.text import GOLDEN, as_lists, bounds_of, is_word_byte, owners, places, text_bytes
 
@@ -26,6 +26,8 @@ _PAST_END = np.uint64(2**64 - 1)
 
 _EVIDENCE_SCALE = 12
 _PRIOR_COUNT = 0.3
+# No bit costs more than this.
+_MOST_NATS = 40
 
 # A slot keeps the odds of a 0 at each fork of a binary tree. A nibble passes four forks, and a 1 negates the odds.
 FORKS = 15
@@ -47,11 +49,11 @@ _RATE, _INERTIA = 0.1, 100.0
 _SHORTEST_STEP, _LONGEST_STEP = 32, 2048
 
 # So many bytes are mixed at once, and so many grams looked up, for their arrays to stay in the processor's cache.
-_CHUNK_BYTES, _CHUNK_GRAMS = 3072, 1 << 14
+_CHUNK_BYTES, _CHUNK_GRAMS = 5120, 1 << 13
 # So many bytes take a step side by side, and share one search for the grams that are not remembered.
 _STEP_BYTES = 1 << 17
 
-# A worker remembers the odds of at most 2 ** 21 grams of one context, 84 MB for the longest of four.
+# A worker remembers the odds of at most 2 ** 21 grams of one context, 67 MB for the longest of four.
 _MEMO_BITS = 21
 
 
@@ -114,8 +116,8 @@ class Slots:
     def odds_by_context(self, windows: np.ndarray, contexts: tuple[Context, ...]) -> np.ndarray:
         """The ``odds`` by context and window. Memos live as long as the slots, so they serve a worker's next task."""
         if contexts not in self._memos:
-            self._memos[contexts] = _Memo(contexts, len(self.keys))
-        return self._memos[contexts].odds(windows, self)
+            self._memos[contexts] = _Memo(contexts, self)
+        return self._memos[contexts].odds(windows, self).T
 
     @cached_property
     def _memos(self) -> dict[tuple[Context, ...], "_Memo"]:
@@ -145,34 +147,55 @@ class Slots:
 class _Memo:
     """The odds of recent grams under some contexts, so that most bytes need no search among the slots.
 
-    Each hash keeps the latest gram of the longest context, whole, so no gram reads the odds of another.
+    Each hash keeps the latest gram of the longest context, whole, so no gram reads the odds of another. A context of
+    one byte has so few grams that all their odds are listed, and it leaves its column to the gram.
     """
 
-    def __init__(self, contexts: tuple[Context, ...], n_slots: int):
-        self.context = longest(contexts)
+    def __init__(self, contexts: tuple[Context, ...], slots: Slots):
+        self.context, self.n_contexts = longest(contexts), len(contexts)
         self.column = contexts.index(self.context)
-        self.shorter = contexts[: self.column] + contexts[self.column + 1 :]
-        self.bits = min(max(n_slots.bit_length(), 1), 10 + 2 * self.context.order, _MEMO_BITS)
-        self.rows = np.zeros((1 << self.bits, len(contexts) + 1), np.uint64)
-        self.rows[:, -1] = _PAST_END
+        self.gram_column = next((n for n, context in enumerate(contexts) if context.order == 1), len(contexts))
+        self.shorter = {n: context for n, context in enumerate(contexts) if n not in (self.column, self.gram_column)}
+        self.listed = None
+        if self.gram_column < len(contexts):
+            pairs = np.arange(1 << 16, dtype=np.uint64) << 48
+            self.listed = slots.odds(cells_of(contexts[self.gram_column].grams(pairs)))
+        self.bits = min(max(len(slots.keys).bit_length(), 1), 10 + 2 * self.context.order, _MEMO_BITS)
+        self.rows = np.zeros((1 << self.bits, max(len(contexts), self.gram_column + 1)), np.uint64)
+        self.rows[:, self.gram_column] = _PAST_END
 
     def odds(self, windows: np.ndarray, slots: Slots) -> np.ndarray:
-        """The odds by context and window. Those that have to be sought in the ``slots`` are remembered."""
-        grams = self.context.grams(windows)
+        """The odds by window and context. Those that have to be sought in the ``slots`` are remembered."""
+        rows, is_new = np.empty((len(windows), self.rows.shape[1]), np.uint64), np.empty(len(windows), bool)
+        for own in _chunks(len(windows)):
+            grams = self.context.grams(windows[own])
+            self.rows.take(self._hashes(grams), axis=0, mode="clip", out=rows[own])
+            np.not_equal(rows[own, self.gram_column], grams, out=is_new[own])
+            self._complete(rows[own], grams)
+        if len(new := np.flatnonzero(is_new)):
+            grams, whole = self.context.grams(windows[new]), f"V{rows.strides[0]}"
+            sought = np.empty((len(new), rows.shape[1]), np.uint64)
+            if self.shorter:
+                for column, odds in zip(self.shorter, slots.odds_by_context(grams, tuple(self.shorter.values()))):
+                    sought[:, column] = odds
+            if self.column != self.gram_column:
+                for own in _chunks(len(new)):
+                    sought[own, self.column] = slots.odds(cells_of(grams[own]))
+            sought[:, self.gram_column] = grams
+            self.rows.view(whole).put(self._hashes(grams), sought.view(whole))
+            self._complete(sought, grams)
+            rows.view(whole).put(new, sought.view(whole))
+        return rows[:, : self.n_contexts]
+
+    def _hashes(self, grams: np.ndarray) -> np.ndarray:
         hashes = grams >> 32
         hashes ^= grams
         hashes *= GOLDEN
-        hashes = np.right_shift(hashes, 64 - self.bits, out=hashes).view(np.int64)
-        rows = self.rows.take(hashes, axis=0)
-        if len(new := np.flatnonzero(rows[:, -1] != grams)):
-            grams = grams.take(new)
-            columns = list(slots.odds_by_context(grams, self.shorter)) if self.shorter else []
-            own = [slots.odds(cells_of(grams[chunk])) for chunk in _chunks(len(grams))]
-            columns.insert(self.column, np.concatenate(own))
-            sought = np.stack([*columns, grams], axis=1).view(f"V{rows.strides[0]}")
-            rows.view(sought.dtype).put(new, sought)
-            self.rows.view(sought.dtype).put(hashes.take(new), sought)
-        return rows.T[:-1]
+        return np.right_shift(hashes, 64 - self.bits, out=hashes).view(np.int64)
+
+    def _complete(self, rows: np.ndarray, grams: np.ndarray) -> None:
+        if self.listed is not None:
+            rows[:, self.gram_column] = self.listed.take((grams >> 48).view(np.int64), mode="clip")
 
 
 @dataclass(frozen=True)
@@ -209,6 +232,11 @@ class Texts:
         in_text = grams >> 56 != _BEFORE
         return grams[in_text], counts[in_text]
 
+    def stretches(self, length: int) -> np.ndarray:
+        """A row of ``length`` windows from each one on. The rows overlap, so that they take a byte each."""
+        parts = [self.windows[:-1].astype(np.uint8), self.windows[-1:].view(np.uint8), np.zeros(length, np.uint8)]
+        return np.ndarray((len(self.windows), length), "<u8", np.concatenate(parts), strides=(1, 1))
+
     def all_windows(self) -> Iterator[np.ndarray]:
         """The window of every byte, in chunks that fit the processor's cache."""
         positions = np.repeat(self.starts, self.lengths) + places(self.lengths)
@@ -284,7 +312,7 @@ def code(
     sees its own outcome. Steps grow with the position, and many texts take the same step side by side.
     """
     sources = [evidence, *(more for more in more_evidence if len(more.keys))]
-    stretches = sliding_window_view(np.pad(texts.windows, (0, _LONGEST_STEP)), _LONGEST_STEP)
+    stretches = texts.stretches(_LONGEST_STEP)
     order = np.argsort(-texts.lengths)
     starts, lengths = texts.starts[order], texts.lengths[order]
     states, nats = np.tile(state, (len(order), 1)), np.zeros(len(order))
@@ -293,16 +321,17 @@ def code(
         step = min(max(done // 6, _SHORTEST_STEP), _LONGEST_STEP)
         for lanes in _chunks(active, _STEP_BYTES // step):
             windows, left = stretches[starts[lanes] + done, :step], lengths[lanes] - done
-            # Beyond a text's end there is no evidence, which teaches nothing and costs exactly eight bits a byte.
-            ending = np.count_nonzero(left >= step)
-            windows[ending:][np.arange(step) >= left[ending:, None]] = _PAST_END
-            odds = reduce(ior, (slots.odds_by_context(windows.ravel(), tuple(contexts)) for slots in sources))
-            has_evidence = odds[-1].astype(np.uint8).reshape(-1, step) != 0
-            gates = (windows.view(np.uint8)[:, 6::8] == 0x20) + np.uint8(2) * has_evidence
-            costs, slopes = _predict(odds.reshape(len(contexts), -1, step), gates, states[lanes], with_bits)
+            is_past_end = np.arange(step, dtype=np.int16) >= np.minimum(left, step).astype(np.int16)[:, None]
+            windows[is_past_end] = _PAST_END
+            windows = np.append(windows, _PAST_END)
+            odds = reduce(ior, (slots.odds_by_context(windows, tuple(contexts)) for slots in sources))
+            gates = (windows.view(np.uint8)[6::8] == 0x20) + np.uint8(2) * (odds[-1].astype(np.uint8) != 0)
+            gates = gates[:-1].reshape(-1, step) + np.uint8(GATES) * is_past_end
+            with np.errstate(over="ignore"):
+                costs, slopes = _predict(np.ascontiguousarray(odds.T), gates, states[lanes], with_bits)
             squares[lanes] += slopes * slopes
             states[lanes] += _RATE * slopes / np.sqrt(squares[lanes])
-            nats[lanes] += costs - 8 * float(np.log(np.float32(2))) * np.maximum(step - left, 0)
+            nats[lanes] += costs
         done += step
     back = np.argsort(order)
     return nats[back] / np.log(2) if with_bits else None, states[back]
@@ -334,53 +363,80 @@ def _distinct(windows: np.ndarray, context: Context) -> tuple[np.ndarray, np.nda
     return np.concatenate(distinct), which
 
 
+def _bundles(gates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bundles of bytes that share a lane and a gate, and thus their weights. A byte of no gate is in no bundle.
+
+    Gives the bytes' indices with a column per bundle, each bundle's ``lane * GATES + gate``, and its number of gaps.
+    A gap has the index after the last byte's.
+    """
+    step = gates.shape[1]
+    size = isqrt(step // 2)
+    by_gate = np.flatnonzero(gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None])
+    bounds = np.searchsorted(by_gate, step * np.arange(len(gates) * GATES + 1))
+    n_bundles = -(-np.diff(bounds) // size)
+    groups = owners(bounds_of(n_bundles))
+    firsts, rank = bounds.take(groups) + size * places(n_bundles), np.arange(size)[:, None]
+    filled = np.minimum(bounds.take(groups + 1) - firsts, size)
+    members = by_gate.take(firsts + rank, mode="clip")
+    members -= step * (groups - groups // GATES)
+    members[rank >= filled] = gates.size
+    return members, groups, size - filled
+
+
 def _predict(
     odds: np.ndarray, gates: np.ndarray, states: np.ndarray, with_costs: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each lane's cost in nats for one step, and its downhill slopes. ``odds`` are by context, lane and byte."""
-    n_contexts, n_lanes, step = odds.shape
-    at_once, lane = _CHUNK_BYTES // step, np.arange(n_lanes)[:, None]
+    """Each lane's cost in nats for one step, and its downhill slopes.
+
+    ``gates`` are by lane and byte. ``odds`` are by byte and context, and end with even ones that fill any gaps.
+    """
+    members, groups, gaps = _bundles(gates)
+    n_contexts, n_lanes, size, lanes = odds.shape[1], len(gates), len(members), groups // GATES
     weights = states[:, :-MAP_STEPS].reshape(n_lanes, n_contexts, GATES, 8).swapaxes(0, 1)
     weights = np.divide(weights, _EVIDENCE_SCALE, order="C").reshape(n_contexts, -1, 8)
-    weight_rows = gates + GATES * lane
-    in_gate = (gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).view(np.uint8)
-    corrections = -states[:, -MAP_STEPS:] @ _SIDES
-    zero_levels = (_TOP_LEVEL + len(_LEVELS) * lane[:at_once]).astype(np.int16).repeat(8 * step)
+    corrections = (-states[:, -MAP_STEPS:] @ _SIDES).ravel()
+    zero_levels = (_TOP_LEVEL + len(_LEVELS) * lanes).astype(np.int32).repeat(8).reshape(-1, 8)
     one, lowest, highest = (np.array(number, np.float32) for number in (1, 1 - MAP_STEPS, MAP_STEPS - 1))
 
-    costs, by_level = np.zeros(n_lanes, np.float32), np.empty((n_lanes, len(_LEVELS)))
-    by_gate = np.empty((n_contexts, n_lanes, GATES, 8), np.float32)
+    # The type is named because ``add.at`` is many times slower on one inherited from an unpickled array.
+    costs, by_level = np.empty((len(groups), 8), np.float32), np.zeros(len(corrections), np.float32)
+    by_bundle, columns = np.empty((n_contexts, len(groups), 8), np.float32), np.arange(n_contexts)[:, None, None]
     # All chunks share these arrays, and use each again as soon as it is free, so that they stay in the cache.
-    floats = np.empty((n_contexts + 3) * len(zero_levels), np.float32)
-    for lanes in _chunks(n_lanes, at_once):
-        chosen = weight_rows[lanes].ravel()
-        arrays = floats[: (n_contexts + 3) * 8 * len(chosen)].reshape(n_contexts + 3, -1)
-        inputs, mixed, spare, levels = arrays[3:], arrays[0], arrays[1], arrays[2]
-        inputs[:] = odds[:, lanes].copy().view(np.int8).reshape(inputs.shape)
-        for context in range(n_contexts):
-            votes = spare if context else mixed
-            weights[context].take(chosen, axis=0, mode="wrap", out=votes.reshape(-1, 8))
-            votes *= inputs[context]
-            if context:
-                mixed += votes
-
-        np.floor(np.add(mixed, mixed, out=spare).clip(lowest, highest, out=spare), out=levels)
-        levels += np.ceil(spare, out=spare)
-        levels = levels.astype(np.int16)
-        levels += zero_levels[: len(levels)]
-        levels = levels.astype(np.intp)
-        against = np.subtract(corrections[lanes].take(levels, mode="wrap", out=spare), mixed, out=mixed)
-        if against.max() > 40:
-            np.minimum(against, 40, out=against)
-        inverse_chances = np.exp(against, out=spare)
+    floats, indices = np.empty((n_contexts + 3) * 8 * _CHUNK_BYTES, np.float32), np.empty(8 * _CHUNK_BYTES, np.intp)
+    for own in _chunks(len(groups), _CHUNK_BYTES // size):
+        chosen = odds.take(n_contexts * members[:, own] + columns, mode="clip").view(np.int8)
+        arrays = floats[: (n_contexts + 3) * chosen[0].size].reshape(n_contexts + 3, size, -1)
+        inputs, mixed, spare, rounded, levels = arrays[3:], *arrays[:3], indices[: chosen[0].size]
+        inputs[:] = chosen
+        np.einsum("cmb,cb->mb", inputs, weights.take(groups[own], axis=1).reshape(n_contexts, -1), out=mixed)
+
+        np.floor(np.add(mixed, mixed, out=spare).clip(lowest, highest, out=spare), out=rounded)
+        rounded += np.ceil(spare, out=spare)
+        whole = spare.view(np.int32)
+        whole[:] = rounded
+        whole += zero_levels[own].ravel()
+        levels[:] = whole.ravel()
+        corrections.take(levels, mode="clip", out=spare.ravel())
+        inverse_chances = np.exp(np.subtract(spare, mixed, out=mixed), out=spare)
         inverse_chances += one
         if with_costs:
-            np.add.reduce(np.log(inverse_chances, out=mixed).reshape(-1, 8 * step), axis=1, out=costs[lanes])
+            costs[own] = _nats(inverse_chances).reshape(-1, 8)
         errors = np.subtract(one, np.divide(one, inverse_chances, out=spare), out=spare)
 
-        inputs *= errors
-        np.matmul(in_gate[lanes].astype(np.float32), inputs.reshape(n_contexts, -1, step, 8), out=by_gate[:, lanes])
-        sums = by_level[lanes].ravel()
-        sums[:] = np.bincount(levels, errors, len(sums))
-    by_weight = by_gate.swapaxes(0, 1).reshape(n_lanes, -1) / _EVIDENCE_SCALE
-    return costs, np.hstack([by_weight, by_level @ _SIDES.T], dtype=np.float32)
+        by_bundle[:, own] = np.einsum("cmb,mb->cb", inputs, errors).reshape(n_contexts, -1, 8)
+        np.add.at(by_level, levels, errors.ravel())
+
+    by_gate, firsts = np.zeros_like(weights), np.flatnonzero(starts_run(groups))
+    by_gate[:, groups[firsts]] = np.add.reduceat(by_bundle, firsts, axis=1)
+    by_weight = by_gate.reshape(n_contexts, n_lanes, -1).swapaxes(0, 1).reshape(n_lanes, -1) / _EVIDENCE_SCALE
+    # A gap has no evidence, so it teaches nothing and costs exactly eight bits.
+    costs = np.bincount(lanes, costs @ np.ones(8) - 8 * np.log(2) * gaps) if with_costs else np.zeros(n_lanes)
+    return costs, np.hstack([by_weight, by_level.reshape(n_lanes, -1) @ _SIDES.T])
+
+
+def _nats(inverse_chances: np.ndarray) -> np.ndarray:
+    """What each column of bits costs. It takes one logarithm, unless one of the bits may have cost too much."""
+    nats = np.log(inverse_chances.prod(axis=0))
+    if len(dear := np.flatnonzero(nats > _MOST_NATS)):
+        nats[dear] = np.minimum(np.log(inverse_chances.take(dear, axis=1)), _MOST_NATS).sum(axis=0)
+    return nats

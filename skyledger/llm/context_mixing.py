@@ -19,9 +19,9 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.bit_mixer import Context, Slots, Texts, code, missing_slots, neutral_state
+from skyledger.llm.bit_mixer import FORKS, Context, Slots, Texts, code, missing_slots, neutral_state
 from skyledger.llm.context_counts import count_slots
-from skyledger.llm.text import id_and_text, in_slices
+from skyledger.llm.text import id_and_text, in_slices, text_bytes
 from skyledger.operators.joins import attach
 from skyledger.storage.scratch import new_folder, written
 
@@ -31,7 +31,9 @@ CONTEXTS = (Context(1, 14), Context(2, 16), Context(4, 19), Context(6, 22))
 # The column in which a text carries those of its slots that are not broadcast.
 RARE_SLOTS = "_rare_slots"
 
-_CODED_AT_ONCE = 2 << 20
+# The more texts are coded together, the fewer steps the longest ones take alone.
+_CODED_AT_ONCE = 8 << 20
+_SOUGHT_AT_ONCE = 2 << 20
 
 # The mixer's start is learnt in so many passes, each over its own fold of the training texts.
 _TUNING_PASSES = 3
@@ -53,7 +55,7 @@ class MixingModel:
         contexts, common = self.contexts, self.evidence
 
         def missing(texts: pa.Array) -> pa.Array:
-            slices = in_slices([pa.record_batch({"text": texts})], _CODED_AT_ONCE)
+            slices = in_slices([pa.record_batch({"text": texts})], _SOUGHT_AT_ONCE)
             return pa.concat_arrays([missing_slots(Texts.of(own["text"]), contexts, common.value) for own in slices])
 
         texts = texts.withColumn("_digest", F.unhex(F.sha2("text", 256)))
@@ -93,12 +95,21 @@ def train(docs: DataFrame, contexts: Sequence[Context] = CONTEXTS) -> MixingMode
     contexts, texts = tuple(contexts), id_and_text(docs).select("text", folds.alias("fold"))
     slots = written(count_slots(texts, contexts, _TUNING_PASSES), new_folder(docs.sparkSession, "slots"))
     least = _least_common_count(slots, sum(1 << context.slot_bits for context in contexts))
+    common = slots.where(F.col("count") >= least)
+    rare = slots.where(F.col("count") < least) if least > 1 else None
+    keys = np.sort(common.select("key").toArrow()["key"].to_numpy())
+
+    def model_of(column: str, state: np.ndarray) -> MixingModel:
+        columns = ["key", F.col(column).alias("evidence")]
+        evidence = docs.sparkSession.sparkContext.broadcast(_collected(common.select(columns), keys))
+        return MixingModel(contexts, evidence, state, None if rare is None else rare.select(columns))
+
     state = neutral_state(len(contexts))
     for fold in range(_TUNING_PASSES):
-        model = _model(slots, f"without_{fold}", least, contexts, state)
+        model = model_of(f"without_{fold}", state)
         state = _mean_final_state(texts.where(F.col("fold") == fold), model)
         model.evidence.destroy()
-    return _model(slots, "evidence", least, contexts, state)
+    return model_of("evidence", state)
 
 
 def score(docs: DataFrame, model: MixingModel) -> DataFrame:
@@ -124,12 +135,18 @@ def _least_common_count(slots: DataFrame, room: int) -> int:
     return 1
 
 
-def _model(slots: DataFrame, column: str, least: int, contexts: tuple[Context, ...], state: np.ndarray) -> MixingModel:
-    """The model with the evidence in ``column``. Slots that were counted ``least`` times or more are broadcast."""
-    is_common, columns = F.col("count") >= least, ["key", F.col(column).alias("evidence")]
-    common = Slots.of(slots.where(is_common).select(columns).toArrow().to_batches())
-    rare = slots.where(~is_common).select(columns) if least > 1 else None
-    return MixingModel(contexts, slots.sparkSession.sparkContext.broadcast(common), state, rare)
+def _collected(slots: DataFrame, keys: np.ndarray) -> Slots:
+    """The slots that have these sorted ``keys``. They arrive a partition at a time, so they are never held twice."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {"keys": batch["key"].to_numpy(), "evidence": text_bytes(batch["evidence"])[0]}
+            yield pa.record_batch({name: [values.tobytes()] for name, values in columns.items()})
+
+    evidence = np.zeros((len(keys), FORKS), np.int8)
+    for own, rows in slots.mapInArrow(pack, "keys binary, evidence binary").toLocalIterator(prefetchPartitions=True):
+        evidence[np.searchsorted(keys, np.frombuffer(own, np.int64))] = np.frombuffer(rows, np.int8).reshape(-1, FORKS)
+    return Slots(keys, evidence)
 
 
 def _mean_final_state(texts: DataFrame, model: MixingModel) -> np.ndarray:

@@ -114,6 +114,56 @@ def test_remembered_odds_equal_a_search_however_many_grams_share_a_hash(model, c
         assert np.any(expected) and np.array_equal(slots.odds_by_context(windows, contexts), expected)
 
 
+@pytest.mark.parametrize("contexts", [CONTEXTS[:1], CONTEXTS[:2]])
+def test_a_context_of_one_byte_needs_no_search_for_new_grams(model, monkeypatch, contexts):
+    slots, sought, find = Slots(model.evidence.value.keys, model.evidence.value.evidence), [], Slots.find
+    windows = Texts.of(pa.array([prose(1000, 300, 300)])).windows
+    expected = [slots.odds(cells_of(context.grams(windows))) for context in contexts]
+    slots.odds_by_context(windows[:1], contexts)
+    monkeypatch.setattr(Slots, "find", lambda own, cells: sought.extend(cells) or find(own, cells))
+    assert np.array_equal(slots.odds_by_context(windows, contexts), expected)
+    assert set(cells_of(contexts[0].grams(windows))).isdisjoint(sought)
+
+
+def plainly_coded(model: context_mixing.MixingModel, text: str, state: np.ndarray) -> float:
+    windows = Texts.of(pa.array([text])).windows
+    odds = np.array([model.evidence.value.odds(cells_of(context.grams(windows))) for context in CONTEXTS])
+    inputs = odds.view(np.int8).reshape(len(CONTEXTS), -1, 8) / 12
+    state, squares, done, nats = state.astype(float), 100.0, 0, 0.0
+    while done < len(windows):
+        step, slopes = min(max(done // 6, 32), 2048), np.zeros_like(state)
+        for at, bit in product(range(done, min(done + step, len(windows))), range(8)):
+            gate = (int(windows[at]) >> 48 & 255 == 0x20) + 2 * (inputs[-1, at, 0] != 0)
+            weights = np.arange(len(CONTEXTS)) * 32 + gate * 8 + bit
+            mixed = state[weights] @ inputs[:, at, bit]
+            correction = min(int(2 * abs(mixed)), 23) - 24
+            against = min(-mixed - np.sign(mixed) * state[correction], 40)
+            error = 1 - 1 / (1 + math.exp(against))
+            nats += math.log1p(math.exp(against))
+            slopes[weights] += error * inputs[:, at, bit]
+            slopes[correction] += error * np.sign(mixed)
+        squares += slopes**2
+        state += 0.1 * slopes / np.sqrt(squares)
+        done += step
+    return nats / math.log(2)
+
+
+@pytest.mark.parametrize("trust", [1, -20])
+def test_bits_equal_those_of_mixing_one_bit_at_a_time(model, trust):
+    texts, state = [prose(1000, 300, 300), "", "quite foreign syllables " * 9, prose(1001, 7, 300)], trust * model.state
+    assert bits(model, texts, state) == pytest.approx([plainly_coded(model, text, state) for text in texts], rel=1e-4)
+
+
+def test_training_never_collects_the_evidence_as_one_table(spark, monkeypatch):
+    docs, collected = documents(spark, TRAINING), set()
+    to_arrow = type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda rows: collected.update(rows.columns) or to_arrow(rows))
+    found = context_mixing.train(docs, CONTEXTS).evidence.value
+    assert "evidence" not in collected
+    expected = Slots.of(count_slots(docs.selectExpr("text", "0 AS fold"), CONTEXTS, 1).toArrow().to_batches())
+    assert np.array_equal(found.keys, expected.keys) and np.array_equal(found.evidence, expected.evidence)
+
+
 def test_the_mixer_learns_the_same_without_adding_up_bits(model):
     arguments = (Texts.of(pa.array([prose(1000, 300, 300), ""])), CONTEXTS, model.evidence.value, model.state)
     no_bits, states = code(*arguments, with_bits=False)
